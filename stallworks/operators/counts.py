@@ -1,4 +1,4 @@
-"""Small summaries of several tables in one result."""
+"""Counting rows: across several tables in one result, and per key."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallworks.operators.joins import lookup
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
@@ -44,3 +46,9 @@ def null_counts(
         )
         for name, rows in tables.items()
     )
+
+
+def unambiguous_rows(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose non-null key stands in no other row."""
+    keyed = rows.where(F.col(key).isNotNull())
+    return lookup(keyed, keyed.groupBy(key).count().where("count > 1"), key, "left_anti")
