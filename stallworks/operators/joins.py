@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A table this small on disk does no harm even if one task gets all of it.
-SMALL_TABLE_BYTES = 256 * 1024 * 1024
+from stallworks.operators.sizes import is_small
+
 HOT_KEY_ROWS = 1_000_000
 SAMPLED_ROWS_PER_HOT_KEY = 100
 MAX_SALTED_KEYS = 1000
@@ -44,7 +44,7 @@ def join_dimension(
     every salt. `hot_keys` must occur in `dimension`; by default they are searched for.
     """
     if hot_keys is None:
-        hot_keys = find_hot_keys(dimension, key) if input_bytes(dimension) > SMALL_TABLE_BYTES else []
+        hot_keys = [] if is_small(dimension) else find_hot_keys(dimension, key)
     if not hot_keys:
         return rows.join(dimension, key, "left")
 
@@ -70,9 +70,3 @@ def find_hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> li
     sampled = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
     hottest = sampled.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
     return [row[key] for row in hottest.take(MAX_SALTED_KEYS)]
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the tables that `rows` are read from, as the planner knows it."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))

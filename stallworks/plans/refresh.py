@@ -24,6 +24,11 @@ from stallworks.sources.store import Store
 log = logging.getLogger(__name__)
 
 
+def new_run_id() -> str:
+    """An id that no earlier run has, and that sorts by time."""
+    return f"{time.strftime('%Y%m%d-%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+
+
 @dataclass(frozen=True)
 class Refresh:
     """One run of the refresh.
@@ -36,7 +41,7 @@ class Refresh:
     raw_dir: str
     lake: Lake
     warehouse: Warehouse
-    run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    run_id: str = field(default_factory=new_run_id)
     single_line: Collection[str] = ()
     before_table: Callable[[str], None] | None = None
 

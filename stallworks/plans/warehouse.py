@@ -144,6 +144,8 @@ class Warehouse:
         )
         if layout:
             self.spark.catalog.recoverPartitions(name)
+            # Without this the planner takes a partitioned table to be of unlimited size.
+            self.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
 
 
 def _quoted(text: str) -> str:

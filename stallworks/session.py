@@ -35,7 +35,6 @@ def build_session(
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.session.timeZone": "UTC",
             # Recording the Python call site of every column expression slows plan building.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
@@ -47,8 +46,13 @@ def build_session(
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `JOB_SETTINGS` to a session, keeping every value that its owner has set."""
-    for key, value in JOB_SETTINGS.items():
+    """Apply the jobs' settings to a session, keeping every value that its owner has set."""
+    cores = spark.sparkContext.defaultParallelism
+    # Spark's default is one task for each partition folder that it lists.
+    settings = {**JOB_SETTINGS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * cores}
+    if runs_on_one_machine(spark):
+        settings["spark.sql.shuffle.partitions"] = cores
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from stallworks.operators.sizes import is_small
 from stallworks.sources.schemas import INPUT_SCHEMAS
 from stallworks.sources.store import Store
 
@@ -102,14 +103,17 @@ class PartitionedTable:
         save_table(no_rows(self.spark, self.schema), folder)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        # Rebalancing gives a quiet date one file and spreads a busy date over many tasks.
-        arranged = (
-            rows.select(*self.schema.names, F.expr(self.layout.date_sql).alias(self.layout.column))
-            .hint("rebalance", self.layout.column)
-            .sortWithinPartitions(self.layout.column, *self.layout.cluster_by)
-        )
+        date = self.layout.column
+        dated = rows.select(*self.schema.names, F.expr(self.layout.date_sql).alias(date))
+        if is_small(rows):
+            # The time goes into opening files, so use all cores however few the bytes are.
+            dated = dated.repartition(self.spark.sparkContext.defaultParallelism, date)
+        else:
+            # This gives a quiet date one file and spreads a busy date over many tasks.
+            dated = dated.hint("rebalance", date)
+        arranged = dated.sortWithinPartitions(date, *self.layout.cluster_by)
         writer = _overwriting(arranged).option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(self.layout.column).parquet(self.path)
+        writer.partitionBy(date).parquet(self.path)
 
 
 def _overwriting(rows: DataFrame) -> DataFrameWriter:

@@ -46,9 +46,9 @@ def replay_files(
     folder = scratch_folder(spark, "replay")
     store = Store(spark, folder)
     job = job_type(spark, f"{folder}/inbox", f"{folder}/output", tables)
-    for delivery in zip(*files.values()):
+    for number, delivery in enumerate(zip(*files.values())):
         for table, entries in zip(files, delivery):
             for entry in entries:
-                store.move_file(entry.path, f"{job.inbox}/{table}/{entry.name}")
+                store.move_file(entry.path, f"{job.inbox}/{table}/{number}-{entry.name}")
         job.catch_up()
     return job.result()
