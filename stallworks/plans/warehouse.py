@@ -86,7 +86,7 @@ class Warehouse:
     def link_sources(self, paths: Mapping[str, str]) -> None:
         """Name Parquet files that lie elsewhere as source tables, without copying them."""
         for table, path in paths.items():
-            self._register(table, Store(self.spark, path).qualified(path), SOURCE_SCHEMAS[table])
+            self._register(table, Store(self.spark, path).require(path), SOURCE_SCHEMAS[table])
 
     def build_models(self) -> None:
         """Create the staging views, then rebuild the fact tables from them."""

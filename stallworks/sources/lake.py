@@ -29,6 +29,8 @@ def read_export(
 
     `single_line` names the tables whose records never span lines; their files can be split.
     """
+    # A mistyped folder must not pass for an export of nine empty tables.
+    Store(spark, raw_dir).require(raw_dir)
     return {
         table: read_csv_table(spark, raw_dir, table, multiline=table not in single_line)
         for table in SOURCE_TABLES

@@ -37,6 +37,12 @@ class Store:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def require(self, path: str) -> str:
+        """The `qualified` form of a path that must exist."""
+        if not self.exists(path):
+            raise FileNotFoundError(path)
+        return self.qualified(path)
+
     def size(self, path: str) -> int:
         return self._fs.getFileStatus(self._path(path)).getLen()
 
