@@ -46,13 +46,13 @@ def land(args: argparse.Namespace) -> None:
 
 def convert(args: argparse.Namespace) -> None:
     """Convert the raw CSV files to one Parquet folder per table."""
-    convert_export(build_session(), args.raw, args.processed, args.single_line)
+    convert_export(build_session(), args.raw, args.processed, dict(args.file))
 
 
 def publish(args: argparse.Namespace) -> None:
     """Publish the raw CSV files as the lake's next release."""
     spark = build_session()
-    print(Lake(spark, args.lake).publish(read_export(spark, args.raw, args.single_line)))
+    print(Lake(spark, args.lake).publish(read_export(spark, args.raw, dict(args.file))))
 
 
 def load(args: argparse.Namespace) -> None:
@@ -77,7 +77,8 @@ def test(args: argparse.Namespace) -> None:
 def refresh(args: argparse.Namespace) -> None:
     """Run publish, load and build as one resumable run."""
     warehouse = _warehouse(args)
-    run = Refresh(args.raw, Lake(warehouse.spark, args.lake), warehouse, args.run_id, args.single_line)
+    lake = Lake(warehouse.spark, args.lake)
+    run = Refresh(args.raw, lake, warehouse, args.run_id, dict(args.file))
     print(f"run id: {run.run_id}", flush=True)
     require_passed(run.run(args.retries, args.retry_delay))
 
@@ -135,7 +136,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="stallworks", description="Marketplace analytics on Spark.")
+    parser = argparse.ArgumentParser("stallworks", description="Marketplace analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, *shared: argparse.ArgumentParser) -> Callable:
@@ -146,12 +147,12 @@ def _parser() -> argparse.ArgumentParser:
     raw, lake, warehouse = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     raw.add_argument("--raw", required=True, help="folder of <table>/*.csv")
     raw.add_argument(
-        "--single-line",
-        nargs="+",
-        default=(),
-        choices=SOURCE_TABLES,
-        metavar="TABLE",
-        help="tables whose records never span lines, so that their files can be split",
+        "--file",
+        action="append",
+        default=[],
+        type=_table_files,
+        metavar="TABLE=PATTERN",
+        help="where else below the raw folder a table's files are; may be given several times",
     )
     lake.add_argument("--lake", required=True, help="folder of the lake's releases")
     warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse")
@@ -185,6 +186,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _table_files(text: str) -> tuple[str, str]:
+    table, _, pattern = text.partition("=")
+    if table not in SOURCE_TABLES or not pattern:
+        raise argparse.ArgumentTypeError(f"expected TABLE=PATTERN with one of {SOURCE_TABLES}")
+    return table, pattern
+
+
 def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), args.warehouse, args.name)
 

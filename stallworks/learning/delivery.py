@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,16 +22,11 @@ from stallworks.learning.evaluation import (
     ranking_metrics,
     report_metrics,
 )
-from stallworks.learning.stored import (
-    apply_model,
-    constant_prediction,
-    positive_probability,
-    store_model,
-)
+from stallworks.learning.stored import apply_model, constant_prediction, store_model
 from stallworks.models.tables import TablesByName, open_tables
-from stallworks.operators.counts import unambiguous_rows
+from stallworks.operators.counts import unambiguous_rows, union_all
 from stallworks.operators.joins import lookup
-from stallworks.reports.geography import CUSTOMER_ZIP, SELLER_ZIP, with_distance, zip_locations
+from stallworks.reports.geography import ZIP, with_distance, zip_locations
 from stallworks.reports.logistics import FULFILMENT_STAGES, delay_days
 from stallworks.scratch import materialize, output_folder
 from stallworks.sources.parquet import save_table
@@ -50,12 +44,8 @@ def order_legs(tables: TablesByName) -> DataFrame:
     """One row per unambiguous order and seller, or one without a seller for an order with none."""
     promised = "order_estimated_delivery_date"
     orders = unambiguous_rows(tables["shop_orders"], "order_id").where(F.col(PURCHASED).isNotNull())
-    customers = tables["stg_customers"].groupBy("customer_id").agg(
-        F.min(CUSTOMER_ZIP).alias(CUSTOMER_ZIP), F.min(F.trim("customer_state")).alias("customer_state")
-    )
-    sellers = tables["stg_sellers"].groupBy("seller_id").agg(
-        F.min(SELLER_ZIP).alias(SELLER_ZIP), F.min(F.trim("seller_state")).alias("seller_state")
-    )
+    customers = _one_place_each(tables["stg_customers"], "customer")
+    sellers = _one_place_each(tables["stg_sellers"], "seller")
     parcels = tables["order_items"].select("order_id", "seller_id").distinct()
     # Starting from the parcels lets Spark split an order with very many sellers.
     orders = materialize(lookup(orders, customers, "customer_id"))
@@ -82,13 +72,12 @@ def order_legs(tables: TablesByName) -> DataFrame:
 
 def track_records(training_legs: DataFrame) -> DataFrame:
     """Per `stage` and `owner`: their `orders` and the summed logarithm of the days these took."""
-    stages = (
-        F.struct(F.lit(stage).alias("stage"), F.col(owner).alias("owner"), F.col(stage).alias("days"))
+    stages = union_all(
+        training_legs.select(F.lit(stage), owner, stage).toDF("stage", "owner", "days")
         for stage, owner in STAGE_OWNERS.items()
     )
     return (
-        training_legs.select(F.inline(F.array(*stages)))
-        .dropna()
+        stages.dropna()
         .groupBy("stage", "owner")
         .agg(F.count("*").alias("orders"), F.sum(F.log1p("days")).alias("log_days"))
     )
@@ -109,7 +98,7 @@ def order_features(legs: DataFrame, records: DataFrame, in_records: bool = False
         steadied = (F.zeroifnull(log_days) + PRIOR_ORDERS * usual.get(stage, 0.0)) / (
             F.zeroifnull(orders) + PRIOR_ORDERS
         )
-        record = records.where(records.stage == stage).selectExpr(f"owner AS {owner}", "orders", "log_days")
+        record = records.where(records.stage == stage).withColumnRenamed("owner", owner)
         legs = legs.join(record, owner, "left").select(
             *legs.columns, F.expm1(steadied).alias(f"usual_{stage}")
         )
@@ -142,7 +131,7 @@ def train_delivery_days(legs: DataFrame, folder: str) -> None:
     if training.isEmpty():
         store_model(folder, constant_prediction("0D"))
     else:
-        store_model(folder, LinearRegression(solver="normal", regParam=1e-3).fit(training))
+        store_model(folder, GeneralizedLinearRegression(regParam=1e-4).fit(training))
 
 
 def predict_delivery_days(legs: DataFrame, folder: str) -> DataFrame:
@@ -152,19 +141,29 @@ def predict_delivery_days(legs: DataFrame, folder: str) -> DataFrame:
 
 
 def train_late_risk(legs: DataFrame, folder: str) -> None:
-    """Fit and store the model of lateness on legs whose `label` says whether they were late."""
+    """Fit and store the model of lateness on legs whose `label` says whether they were late.
+
+    It is a logistic regression, fitted by Newton steps, which need only a few passes.
+    """
     training = _training_features(legs, folder).withColumn("label", F.col("label").cast("double"))
     late_share = training.agg(F.zeroifnull(F.avg("label"))).first()[0]
     if 0 < late_share < 1:
-        store_model(folder, LogisticRegression(regParam=1e-4, tol=1e-4).fit(training))
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-2)
+        store_model(folder, logistic.fit(training))
     else:
         store_model(folder, constant_prediction(f"{late_share}D"))
 
 
 def predict_late_risk(legs: DataFrame, folder: str) -> DataFrame:
     """Each order's `late_risk` by the model in `folder`, beside its `label`."""
-    scored = _score(legs, folder)
-    return scored.select("order_id", "label", positive_probability(scored).alias("late_risk"))
+    return _score(legs, folder).selectExpr("order_id", "label", "prediction AS late_risk")
+
+
+def _one_place_each(parties: DataFrame, party: str) -> DataFrame:
+    zip_code, state = f"{party}_{ZIP}", f"{party}_state"
+    return parties.groupBy(f"{party}_id").agg(
+        F.min(zip_code).alias(zip_code), F.min(F.trim(state)).alias(state)
+    )
 
 
 def _training_features(legs: DataFrame, folder: str) -> DataFrame:
@@ -193,7 +192,8 @@ def delivery_days_model(
     train_delivery_days(training, folder)
 
     predicted = predict_delivery_days(legs.where(F.col(PURCHASED) >= training_end), folder)
-    predicted = save_table(predicted.withColumnRenamed("label", "actual_days"), f"{folder}/predictions")
+    predicted = predicted.withColumnRenamed("label", "actual_days")
+    predicted = save_table(predicted, f"{folder}/predictions")
     # The median holds one counter per distinct number of days, so its memory is bounded.
     median = training.select("order_id", "label").distinct().agg(F.median("label")).scalar()
     judged = predicted.withColumn("baseline", median)
@@ -216,6 +216,7 @@ def late_delivery_model(
     train_late_risk(legs.where(is_earlier & (F.col(DELIVERED) < training_end)), folder)
 
     predicted = predict_late_risk(legs.where(~is_earlier), folder)
-    predicted = save_table(predicted.withColumnRenamed("label", "was_late"), f"{folder}/predictions")
+    predicted = predicted.withColumnRenamed("label", "was_late")
+    predicted = save_table(predicted, f"{folder}/predictions")
     report_metrics(ranking_metrics(predicted, "was_late", "late_risk"), folder)
     return predicted

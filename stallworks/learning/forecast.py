@@ -42,11 +42,12 @@ def weekly_forecast(item_facts: DataFrame, first_week: dt.date, weeks: int) -> D
     history = F.when((week < 0) & (revenue < float("inf")), revenue)
     baseline = F.avg(history).over(category)
     slope, level = (fit(history, week).over(category) for fit in (F.regr_slope, F.regr_intercept))
+    forecast = F.greatest(F.coalesce(level + slope * week, baseline), F.lit(0.0))
     return series.select(
         CATEGORY,
         F.date_add(F.lit(first_week), week * 7).alias("week_start"),
         revenue,
-        F.greatest(F.coalesce(level + slope * week, baseline), F.lit(0.0)).alias("forecast_revenue"),
+        forecast.alias("forecast_revenue"),
         baseline.alias("baseline_revenue"),
     ).where(F.col("week_start") >= first_week)
 
@@ -63,5 +64,6 @@ def category_revenue_forecast(
     folder = f"{output_folder(spark, output_dir)}/category_revenue_forecast"
     forecast = weekly_forecast(open_tables(spark, data_dir)["fct_order_items"], first_week, weeks)
     stored = save_table(forecast, f"{folder}/predictions")
-    report_metrics(error_metrics(stored, "actual_revenue", "forecast_revenue", "baseline_revenue"), folder)
+    errors = error_metrics(stored, "actual_revenue", "forecast_revenue", "baseline_revenue")
+    report_metrics(errors, folder)
     return stored.drop("baseline_revenue")

@@ -16,7 +16,7 @@ from stallworks.jobs import job
 from stallworks.learning.evaluation import TRAINING_END, report_metrics
 from stallworks.models.tables import TablesByName, open_tables
 from stallworks.operators.joins import lookup
-from stallworks.operators.ordered import OrderedGroups
+from stallworks.operators.ordered import Following, GroupSum, OrderedGroups, RowNumber
 from stallworks.reports.buyers import BUYER, buyer_orders
 from stallworks.scratch import materialize, output_folder
 from stallworks.sources.parquet import save_table
@@ -26,16 +26,22 @@ EVERYONE = "everyone"
 # Added to a product's buyers, so that one chance pair on a rare product counts for little.
 PRIOR_BUYERS = 3
 
+# Page n of a list ends at the rank (n * PAGE_GROWTH) ** 2.
+PAGE_GROWTH = 4
+
 
 def first_purchases(tables: TablesByName) -> DataFrame:
     """When each buyer first bought each of their products: `bought_at`."""
-    items = tables["stg_order_items"].where(F.col("product_id").isNotNull())
-    orders = buyer_orders(tables).where(F.col("order_purchase_timestamp").isNotNull())
-    return (
-        items.join(orders, "order_id")
-        .groupBy(BUYER, "product_id")
+    # Repeats are merged on both sides first, so that they cannot multiply in the join.
+    items = tables["stg_order_items"].select("order_id", "product_id").dropna().distinct()
+    orders = (
+        buyer_orders(tables)
+        .where(F.col("order_purchase_timestamp").isNotNull())
+        .groupBy("order_id", BUYER)
         .agg(F.min("order_purchase_timestamp").alias("bought_at"))
     )
+    purchases = items.join(orders, "order_id").groupBy(BUYER, "product_id")
+    return purchases.agg(F.min("bought_at").alias("bought_at"))
 
 
 def fit_rankings(purchases: DataFrame) -> DataFrame:
@@ -46,7 +52,7 @@ def fit_rankings(purchases: DataFrame) -> DataFrame:
     """
     timeline = OrderedGroups.of(purchases, [BUYER], ["bought_at", "product_id"])
     neighbours = (
-        timeline.annotate(following={"next": F.col("product_id")})
+        timeline.annotate(next=Following("product_id"))
         .rows()
         .where("next IS NOT NULL")
         .selectExpr("stack(2, product_id, next, next, product_id) AS (product_id, neighbour)")
@@ -62,26 +68,31 @@ def fit_rankings(purchases: DataFrame) -> DataFrame:
     scores = related.union(popular).toDF("anchor", "product_id", "score")
     ranked = OrderedGroups.of(
         scores.withColumn("best_first", -scores.score), ["anchor"], ["best_first", "product_id"]
-    ).annotate(running={"rank": F.lit(1)}, total={"length": F.lit(1)})
+    ).annotate(rank=RowNumber(), length=GroupSum(F.lit(1)))
     return ranked.rows().drop("best_first")
 
 
 def recommend(purchases: DataFrame, rankings: DataFrame, choices: int = 5) -> DataFrame:
     """Each buyer's best products among those they do not have, numbered by `choice_no`.
 
-    For a buyer who has n products, the best `choices` are sure to be among the first n + `choices`
-    of some list. Lists are read exactly that far, so the result is that of reading them whole.
+    The result is that of reading all lists whole. The head of a list is enough unless the buyer has
+    most of it already. Such a list is read further: for a buyer with n products, its first
+    n + `choices` entries are sure to hold its best `choices` new ones.
     """
     owned = purchases.groupBy(BUYER).agg(F.count("*").alias("owned"))
     anchors = lookup(purchases, owned, BUYER).select(BUYER, "owned", _product_anchor())
-    anchors = anchors.union(owned.withColumn("anchor", F.lit(EVERYONE)))
-    lengths = rankings.where("rank = 1").select("anchor", "length")
-    ranks = F.sequence(F.lit(1), F.least(F.col("owned") + choices, "length"))
-    offers = (
-        anchors.join(lengths, "anchor")
-        .select(BUYER, "anchor", F.explode(ranks).alias("rank"))
-        .join(rankings, ["anchor", "rank"])
-        .select(BUYER, "product_id", "score", F.lit(False).alias("is_owned"))
+    anchors = materialize(anchors.union(owned.withColumn("anchor", F.lit(EVERYONE))))
+    enough = F.col("owned") + choices
+    heads = anchors.withColumn("depth", F.least(enough, F.lit(2 * choices)))
+    exhausted = (
+        _read_lists(heads.where(F.col("owned") > choices), rankings)
+        .join(purchases, [BUYER, "product_id"], "left_semi")
+        .groupBy(*anchors.columns, F.least(enough, "length").alias("depth"))
+        .count()
+        .where(F.col("count") > choices)
+    )
+    offers = _read_lists(heads.union(exhausted.drop("count")), rankings).select(
+        BUYER, "product_id", "score", F.lit(False).alias("is_owned")
     )
     best_first = Window.partitionBy(BUYER).orderBy(F.desc("score"), "product_id")
     return (
@@ -94,7 +105,9 @@ def recommend(purchases: DataFrame, rankings: DataFrame, choices: int = 5) -> Da
     )
 
 
-def hit_metrics(recommended: DataFrame, baseline: DataFrame, later_purchases: DataFrame) -> DataFrame:
+def hit_metrics(
+    recommended: DataFrame, baseline: DataFrame, later_purchases: DataFrame
+) -> DataFrame:
     """How many buyers went on to buy a recommended product, and one of the baseline's."""
     offers = recommended.withColumn("is_baseline", F.lit(False)).unionByName(
         baseline.withColumn("is_baseline", F.lit(True))
@@ -107,6 +120,24 @@ def hit_metrics(recommended: DataFrame, baseline: DataFrame, later_purchases: Da
     )
 
 
+def _read_lists(readings: DataFrame, rankings: DataFrame) -> DataFrame:
+    """For each buyer and `anchor`, the entries of the anchor's list down to the rank `depth`.
+
+    Lists are fetched by pages of growing length, so a deep reading is a few requests that spread
+    over many tasks.
+    """
+
+    def page(rank: str) -> Column:
+        return F.ceil(F.sqrt(rank) / PAGE_GROWTH)
+
+    pages = F.explode(F.sequence(F.lit(1), page("depth")))
+    return (
+        readings.withColumn("page", pages)
+        .join(rankings.withColumn("page", page("rank")), ["anchor", "page"])
+        .where("rank <= depth")
+    )
+
+
 def _product_anchor() -> Column:
     return F.concat(F.lit("product:"), "product_id").alias("anchor")
 

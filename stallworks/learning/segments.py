@@ -9,7 +9,7 @@ from stallworks.jobs import job
 from stallworks.models.tables import open_tables
 from stallworks.operators.clustering import fit_centres, nearest_centre
 from stallworks.reports.buyers import buyer_measures, buyer_orders
-from stallworks.scratch import materialize, output_folder
+from stallworks.scratch import output_folder
 from stallworks.sources.parquet import save_table
 
 # Orders and spend have long tails; their logarithms keep a few large buyers from ruling the fit.
@@ -22,9 +22,9 @@ SEGMENT_TOLERANCE = 0.004
 def with_positions(measures: DataFrame) -> DataFrame:
     """Add the `AXES`, each scaled to mean 0 and deviation 1; 0 if all buyers agree on it."""
     values = {axis: F.expr(sql) for axis, sql in AXES.items()}
-    finite = {axis: F.when(value < float("inf"), value) for axis, value in values.items()}
+    finite = (F.when(value < float("inf"), value) for value in values.values())
     spreads = measures.agg(
-        *(F.struct(F.avg(v), F.stddev_pop(v), F.min(v) < F.max(v), F.max(v)) for v in finite.values())
+        *(F.struct(F.avg(v), F.stddev_pop(v), F.min(v) < F.max(v), F.max(v)) for v in finite)
     ).first()
     return measures.withColumns(
         {
@@ -38,8 +38,8 @@ def segment_buyers(measures: DataFrame, segments: int = 5) -> DataFrame:
     """Add to `buyer_measures` each buyer's position and k-means `segment`."""
     axes = list(AXES)
     buyers = with_positions(measures)
-    positions = materialize(buyers.groupBy(*axes).count())
-    centres = fit_centres(positions, axes, "count", segments, SEGMENT_TOLERANCE)
+    positions = buyers.select(*axes, F.lit(1).alias("buyers"))
+    centres = fit_centres(positions, axes, "buyers", segments, SEGMENT_TOLERANCE)
     return buyers.withColumn("segment", nearest_centre(axes, centres)["number"])
 
 

@@ -75,6 +75,7 @@ def review_sentiment_model(
     train_sentiment(reviews.where(is_earlier), folder)
 
     predicted = predict_sentiment(reviews.where(~is_earlier), folder)
-    predicted = save_table(predicted.drop("review_answer_timestamp", "words"), f"{folder}/predictions")
+    predicted = predicted.drop("review_answer_timestamp", "words")
+    predicted = save_table(predicted, f"{folder}/predictions")
     report_metrics(ranking_metrics(predicted, "is_low", "low_probability"), folder)
     return predicted

@@ -35,7 +35,8 @@ BATCH_SHARE = 0.25
 def vocabulary(comments: DataFrame, max_share: float = MAX_TERM_SHARE) -> list[str]:
     """The telling terms of comments with `words`, commonest first."""
     most_comments = max(MIN_TERM_COMMENTS, max_share * comments.count())
-    counts = comments.select(F.explode(F.array_distinct("words")).alias("term")).groupBy("term").count()
+    terms = comments.select(F.explode(F.array_distinct("words")).alias("term"))
+    counts = terms.groupBy("term").count()
     telling = counts.where(F.col("count").between(MIN_TERM_COMMENTS, most_comments))
     return [row.term for row in telling.orderBy(F.desc("count"), "term").take(MAX_TERMS)]
 
@@ -66,10 +67,11 @@ def comment_topics(
         for topic in model.describeTopics(TERMS_SHOWN).orderBy("topic").collect()
     ]
     strongest = F.array_max("shares")
+    leading_topic = F.when(strongest > 0, F.array_position("shares", strongest))
     return (
         model.transform(documents)
         .select("review_score", vector_to_array("topicDistribution").alias("shares"))
-        .groupBy(F.when(strongest > 0, F.array_position("shares", strongest)).cast("int").alias("topic_no"))
+        .groupBy(leading_topic.cast("int").alias("topic_no"))
         .agg(
             F.get(F.lit(names), F.col("topic_no") - 1).alias("top_terms"),
             F.count("*").alias("review_count"),

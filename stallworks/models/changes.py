@@ -12,11 +12,12 @@ from pyspark.sql.types import StructType
 
 from stallworks.functions.dates import utc_month_sql
 from stallworks.jobs import job
-from stallworks.models.facts import order_facts
+from stallworks.models.facts import item_facts, order_facts
 from stallworks.models.staging import STAGING_MODELS
 from stallworks.models.tables import TablesByName, open_tables, store_fact_table
+from stallworks.operators.joins import referred_to
 from stallworks.operators.merge import merge_changes
-from stallworks.operators.ordered import OrderedGroups
+from stallworks.operators.ordered import Following, GroupSum, OrderedGroups, Previous, RowNumber
 from stallworks.scratch import materialize, output_folder
 from stallworks.sources.parquet import Layout, PartitionedTable, read_input, save_table
 from stallworks.sources.schemas import INPUT_SCHEMAS, ORDER_COLUMNS
@@ -46,20 +47,38 @@ def update_order_facts(facts: PartitionedTable, changes: DataFrame, tables: Tabl
     """Recompute the stored order facts of the changed orders only."""
 
     def facts_after(news: DataFrame) -> DataFrame:
-        orders = STAGING_MODELS["stg_orders"].apply(news.where("NOT is_deleted"))
-        related = (
-            tables[model].join(orders.select(key), key, "left_semi")
-            for model, key in (
-                ("stg_customers", "customer_id"),
-                ("stg_order_payments", "order_id"),
-                ("stg_order_reviews", "order_id"),
+        orders = _staged_orders(news)
+        return materialize(
+            order_facts(
+                orders,
+                referred_to(tables["stg_customers"], orders, "customer_id"),
+                referred_to(tables["stg_order_payments"], orders, "order_id"),
+                referred_to(tables["stg_order_reviews"], orders, "order_id"),
             )
         )
-        return materialize(order_facts(orders, *related))
 
     merge_changes(facts, changes, "order_id", VERSION, facts_after)
 
 
+def update_item_facts(facts: PartitionedTable, changes: DataFrame, tables: TablesByName) -> None:
+    """Recompute the stored item facts of the changed orders only.
+
+    As in a full rebuild, the items of a deleted order stay, without a date and a status.
+    """
+
+    def facts_after(news: DataFrame) -> DataFrame:
+        items = materialize(referred_to(tables["stg_order_items"], news, "order_id"))
+        products = referred_to(tables["stg_products"], items, "product_id")
+        sellers = referred_to(tables["stg_sellers"], items, "seller_id")
+        return materialize(item_facts(items, products, sellers, _staged_orders(news)))
+
+    merge_changes(facts, changes, "order_id", VERSION, facts_after)
+
+
+def _staged_orders(latest_changes: DataFrame) -> DataFrame:
+    return STAGING_MODELS["stg_orders"].apply(latest_changes.where("NOT is_deleted"))
+
+
 def status_periods(changes: DataFrame) -> DataFrame:
     """One row per order and unbroken run of changes with the same status or deletion."""
     status = F.when(~F.col("is_deleted"), F.col("order_status")).alias("order_status")
@@ -71,19 +90,12 @@ def status_periods(changes: DataFrame) -> DataFrame:
     state = F.struct("is_deleted", "order_status")
     versions = (
         OrderedGroups.of(distinct_changes, ["order_id"], VERSION)
-        .annotate(
-            running={"change_no": F.lit(1)},
-            total={"order_changes": F.lit(1)},
-            previous={"state_before": state},
-        )
+        .annotate(change_no=RowNumber(), changes=GroupSum(F.lit(1)), state_before=Previous(state))
         .where(~state.eqNullSafe(F.col("state_before")))
-        .annotate(
-            running={"version_no": F.lit(1)},
-            following={"next": F.struct("changed_at", "change_no")},
-        )
+        .annotate(version_no=RowNumber(), next=Following(F.struct("changed_at", "change_no")))
         .rows()
     )
-    end = F.coalesce(F.col("next.change_no"), F.col("order_changes") + 1)
+    end = F.coalesce(F.col("next.change_no"), F.col("changes") + 1)
     return versions.select(
         "order_id",
         F.col("version_no").cast("int"),
@@ -115,6 +127,17 @@ def fct_orders_incremental(
     return facts.rows()
 
 
+@job
+def fct_order_items_incremental(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the item facts and carry the feed's changes into them, in step with the order facts."""
+    tables = open_tables(spark, data_dir)
+    facts = store_fact_table(tables, "fct_order_items", output_folder(spark, output_dir))
+    update_item_facts(facts, tables["order_changes"], tables)
+    return facts.rows()
+
+
 @job
 def order_status_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stallworks.jobs import job
+from stallworks.models.dictionary import FACT_SCHEMAS
 from stallworks.models.facts import BY_PURCHASE_MONTH, FACT_MODELS, DerivedModel, locate_orders
 from stallworks.models.staging import STAGING_MODELS
 from stallworks.scratch import output_folder
@@ -54,9 +55,10 @@ class WarehouseFiles(Tables):
         self._location = location
 
     def __getitem__(self, name: str) -> DataFrame:
-        derived = super().__getitem__(name)
         fact = "fct_orders" if name == LOCATED_ORDERS else name
-        return self._stored(MARTS_FOLDER, fact, derived.schema) if fact in FACT_MODELS else derived
+        if fact in FACT_SCHEMAS:
+            return self._stored(MARTS_FOLDER, fact, FACT_SCHEMAS[fact])
+        return super().__getitem__(name)
 
     def _source(self, table: str) -> DataFrame:
         return self._stored(SOURCES_FOLDER, table, INPUT_SCHEMAS[table])
@@ -79,7 +81,7 @@ def open_tables(spark: SparkSession, data_dir: str) -> Tables:
 def store_fact_table(tables: TablesByName, name: str, folder: str) -> PartitionedTable:
     """Build a fact table in full into `<folder>/<name>`, partitioned by purchase month."""
     model = FACT_MODELS[name]
-    rows = model.apply(*(tables[staged] for staged in model.reads))
+    rows = model.apply(*(tables[staged] for staged in model.reads)).to(FACT_SCHEMAS[name])
     return PartitionedTable.write(rows, f"{folder}/{name}", BY_PURCHASE_MONTH)
 
 

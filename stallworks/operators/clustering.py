@@ -10,24 +10,33 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallworks.scratch import materialize
 from stallworks.session import concurrently
 
 Centre = tuple[float, ...]
 
 MAX_ITERATIONS = 200
 
+# The width of the grid cells that points are merged into for the search, in tolerances.
+CELL_WIDTH = 20
+
 
 def fit_centres(
     points: DataFrame, axes: Sequence[str], weight: str, k: int, tolerance: float, starts: int = 3
 ) -> list[Centre]:
     """The best `k` centres from several starts, sorted; fewer only for fewer distinct points.
 
-    `points` is read many times and should be stored. Each centre ends within `tolerance` of the
-    weighted mean of the points that are nearest to it.
+    Each centre ends within `tolerance` of the weighted mean of the points nearest to it. The many
+    steps of the search run on grid cells, whose number levels off as points are added. Only the
+    last few read all `points`, which should be stored.
     """
-    if points.isEmpty():
+    grid = (F.floor(F.col(axis) / (CELL_WIDTH * tolerance)) for axis in axes)
+    means = (_weighted_mean(axis, weight).alias(axis) for axis in axes)
+    cells = points.groupBy(*grid).agg(*means, F.sum(weight).alias(weight))
+    cells = materialize(cells.select(*axes, weight))
+    if cells.isEmpty():
         return []
-    vectors = VectorAssembler(inputCols=list(axes), outputCol="features").transform(points)
+    vectors = VectorAssembler(inputCols=list(axes), outputCol="features").transform(cells)
     kmeans = KMeans(k=k, weightCol=weight, tol=tolerance / 2, maxIter=MAX_ITERATIONS)
     fitted = concurrently(
         points.sparkSession, lambda seed: kmeans.fit(vectors, {kmeans.seed: seed}), range(starts)
@@ -45,12 +54,12 @@ def settle_centres(
     k: int,
     tolerance: float,
 ) -> list[Centre]:
-    """Go on with Lloyd's steps until `centres` have settled, which mostly takes one to confirm.
+    """Go on with Lloyd's steps until `centres` have settled.
 
     MLlib may return fewer than `k` centres or leave one without points. Each missing centre is
     started anew at a point that is far from its own.
     """
-    mean = F.array(*(F.sum(F.col(axis) * F.col(weight)) / F.sum(weight) for axis in axes))
+    mean = F.array(*(_weighted_mean(axis, weight) for axis in axes))
     outlier = F.max(F.struct("nearest.distance", F.array(*axes).alias("point")))
     for _ in range(MAX_ITERATIONS):
         centres = sorted(centres)
@@ -81,3 +90,7 @@ def nearest_centre(axes: Sequence[str], centres: Sequence[Centre]) -> Column:
     return F.expr(f"array_min(array({candidates}))").cast(
         "struct<distance: double, number: int, position: array<double>>"
     )
+
+
+def _weighted_mean(axis: str, weight: str) -> Column:
+    return F.sum(F.col(axis) * F.col(weight)) / F.sum(weight)

@@ -42,7 +42,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Each node hands its other lesser neighbours over to its least neighbour."""
     return (
         lookup(edges, _least_neighbours(edges), "high")
-        .selectExpr("if(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved")
+        .selectExpr(
+            "if(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved"
+        )
         .groupBy("high", "low")
         .agg(F.bool_or("moved").alias("moved"))
     )

@@ -10,10 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallworks.operators.sizes import is_small
+from stallworks.operators.sizes import is_small, large_groups
 
-HOT_KEY_ROWS = 1_000_000
-SAMPLED_ROWS_PER_HOT_KEY = 100
+# A key that is not among this many hottest has less than a thousandth of the rows.
 MAX_SALTED_KEYS = 1000
 SALTS = 1024
 
@@ -23,33 +22,34 @@ _NO_FEWER_PARTITIONS = 2**31 - 1
 def lookup(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join `rows`, which may have hot keys, to a `summary` that was grouped by the join key.
+    """Join `rows`, which may have hot keys, to a `summary` that was grouped by the join key."""
+    keys = [on] if isinstance(on, str) else list(on)
+    return rows.join(_to_be_shuffled(summary), keys, how)
+
 
-    Adaptive execution splits a hot partition only if both sides of a join come straight from a
-    shuffle. A grouped side is already partitioned by its key and would get none, which leaves
-    all rows of a hot key to one task. The coalesce merges nothing, but makes Spark forget that
-    partitioning, at the price of shuffling the grouped rows once more.
+def referred_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of `table` that `rows` refer to.
+
+    When there are few `rows`, Spark sends their keys to the table's scan. A left join from
+    `rows` to what remains then spares the whole table a shuffle.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(summary.coalesce(_NO_FEWER_PARTITIONS), keys, how)
+    return _to_be_shuffled(lookup(table, rows.select(key).distinct(), key, "left_semi"))
 
 
-def join_dimension(
-    rows: DataFrame, dimension: DataFrame, key: str, hot_keys: Sequence[str] | None = None
-) -> DataFrame:
+def join_dimension(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Left join to a table whose key should be unique but is not guaranteed to be.
 
     Adaptive execution splits hot keys of `rows`, but cannot split the right side of a left join.
     So the rows of each hot key of `dimension` are salted here, and their partners are sent to
-    every salt. `hot_keys` must occur in `dimension`; by default they are searched for.
+    every salt. All other keys are joined as usual.
     """
-    if hot_keys is None:
-        hot_keys = [] if is_small(dimension) else find_hot_keys(dimension, key)
+    hot_keys = _hot_keys(dimension, key)
     if not hot_keys:
         return rows.join(dimension, key, "left")
 
-    is_hot = F.col(key).isNotNull() & F.col(key).isin(list(hot_keys))
-    # Salting by input split spreads identical copies, and a retried task picks the same salts.
+    is_hot = F.col(key).isNotNull() & F.col(key).isin(hot_keys)
+    # Salting by input split spreads identical copies. Whichever salt a retried task picks, the
+    # row finds its partners there.
     salt = F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
     salted = dimension.withColumns({"_salt": salt, "_matched": F.lit(True)})
@@ -61,12 +61,18 @@ def join_dimension(
     )
 
 
-def find_hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list[str]:
-    """The hottest keys with about `min_rows` rows or more, judged from a sample of the key column.
+def _to_be_shuffled(side: DataFrame) -> DataFrame:
+    """Have Spark shuffle a side of a join even if it is already partitioned by the key.
 
-    The answer only steers how work is spread. A key that it misses is still joined in full.
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle.
+    The coalesce merges nothing, but makes Spark forget the partitioning. Unlike `repartition`,
+    it costs nothing when the side is broadcast.
     """
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-    sampled = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
-    hottest = sampled.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"))
+    return side.coalesce(_NO_FEWER_PARTITIONS)
+
+
+def _hot_keys(rows: DataFrame, key: str) -> list[str]:
+    if is_small(rows):
+        return []
+    hottest = large_groups(rows.dropna(subset=key), [key]).orderBy(F.desc("estimated_rows"))
     return [row[key] for row in hottest.take(MAX_SALTED_KEYS)]

@@ -68,13 +68,11 @@ def merge_changes(
     """
     log_path = f"{table.path}/_changes/applied"
     log = read_or_empty(table.spark, log_path, changes.select(key, *version).schema)
-    applied = log.groupBy(key).agg(F.max(F.struct(*version)).alias("_applied"))
-    news = materialize(
-        latest_per_key(changes, key, version)
-        .join(applied, key, "left")
-        .where(F.col("_applied").isNull() | (F.struct(*version) > F.col("_applied")))
-        .drop("_applied")
-    )
+    news = materialize(latest_per_key(changes, key, version))
+    if not log.isEmpty():
+        applied = log.select(key, F.struct(*version).alias("_applied"))
+        stale = news.join(applied, key).where(F.struct(*version) <= F.col("_applied"))
+        news = materialize(news.join(stale.select(key), key, "left_anti"))
     if news.isEmpty():
         return
     replace_rows(table, news.select(key), rows_after(news))

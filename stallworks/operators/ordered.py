@@ -1,114 +1,182 @@
-"""Window functions over groups that are too large for one task.
+"""Window functions that also work on groups too large for one task.
 
-A plain window sends each group to a single task. Here the rows are first cut into slices of
-similar size along the sort order, so a large group spans many slices. Windows run within a slice,
-and only a summary of each slice is passed on to the following ones.
+A plain window sends each group to a single task, and that is what ordinary groups get. Large
+groups are first cut into slices of similar size along the sort order. Their windows run within a
+slice, and only a summary of each slice is carried to the others.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stallworks.operators.sizes import is_small, large_groups
 from stallworks.scratch import materialize
 
-_SLICE = "_slice"
-_ONLY_GROUP = "_only_group"
+_GROUP, _SLICE = "_group", "_slice"
+_FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
+
+
+class Measure(ABC):
+    """A window function of `value` that can be put together from slices."""
+
+    def __init__(self, value: Column | str) -> None:
+        self.value = value
+
+    @abstractmethod
+    def over(self, rows: WindowSpec) -> Column:
+        """The function over the rows of one task."""
+
+    @abstractmethod
+    def carry(self, slices: WindowSpec, position: Column) -> Column:
+        """What a slice needs to know of the others, as a window over one aggregate per slice."""
+
+    @abstractmethod
+    def over_slice(self, rows: WindowSpec, carry: Column) -> Column:
+        """The function over the whole group, from the rows of one slice and its `carry`."""
+
+
+class RunningSum(Measure):
+    """The sum up to and including the row."""
+
+    def over(self, rows: WindowSpec) -> Column:
+        return F.sum(self.value).over(rows.rowsBetween(_FIRST, 0))
+
+    def carry(self, slices: WindowSpec, position: Column) -> Column:
+        return F.sum(F.sum(self.value)).over(slices.rowsBetween(_FIRST, -1))
+
+    def over_slice(self, rows: WindowSpec, carry: Column) -> Column:
+        return F.coalesce(self.over(rows) + F.zeroifnull(carry), carry)
+
+
+class RowNumber(RunningSum):
+    """The row's number in its group, from 1."""
+
+    def __init__(self) -> None:
+        super().__init__(F.lit(1))
+
+
+class RunningMax(Measure):
+    """The greatest value up to and including the row."""
+
+    def over(self, rows: WindowSpec) -> Column:
+        return F.max(self.value).over(rows.rowsBetween(_FIRST, 0))
+
+    def carry(self, slices: WindowSpec, position: Column) -> Column:
+        return F.max(F.max(self.value)).over(slices.rowsBetween(_FIRST, -1))
+
+    def over_slice(self, rows: WindowSpec, carry: Column) -> Column:
+        return F.greatest(self.over(rows), carry)
+
+
+class GroupSum(Measure):
+    """The sum over the row's whole group."""
+
+    def over(self, rows: WindowSpec) -> Column:
+        return F.sum(self.value).over(rows.rowsBetween(_FIRST, _LAST))
+
+    def carry(self, slices: WindowSpec, position: Column) -> Column:
+        return F.sum(F.sum(self.value)).over(slices.rowsBetween(_FIRST, _LAST))
+
+    def over_slice(self, rows: WindowSpec, carry: Column) -> Column:
+        return carry
+
+
+class Previous(Measure):
+    """The value in the row before; null in a group's first row."""
+
+    def over(self, rows: WindowSpec) -> Column:
+        return F.lag(self.value).over(rows)
+
+    def carry(self, slices: WindowSpec, position: Column) -> Column:
+        return F.lag(F.max_by(self.value, position)).over(slices)
+
+    def over_slice(self, rows: WindowSpec, carry: Column) -> Column:
+        return F.when(F.lag(F.lit(True)).over(rows), self.over(rows)).otherwise(carry)
+
+
+class Following(Measure):
+    """The value in the row after; null in a group's last row."""
+
+    def over(self, rows: WindowSpec) -> Column:
+        return F.lead(self.value).over(rows)
+
+    def carry(self, slices: WindowSpec, position: Column) -> Column:
+        return F.lead(F.min_by(self.value, position)).over(slices)
+
+    def over_slice(self, rows: WindowSpec, carry: Column) -> Column:
+        return F.when(F.lead(F.lit(True)).over(rows), self.over(rows)).otherwise(carry)
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by `keys` and sorted by `order_by`, ascending with nulls first.
 
-    Rows that tie on `order_by` share a slice, so aggregate ties away first if there can be many.
+    `whole` holds the rows of ordinary groups and `sliced` those of large ones; either may be
+    absent. Rows that tie on `order_by` share a slice, so aggregate ties away if there can be many.
     """
 
-    sliced: DataFrame
-    keys: tuple[str, ...]
-    order_by: tuple[str, ...]
+    keys: Sequence[str]
+    order_by: Sequence[str]
+    whole: DataFrame | None = None
+    sliced: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> OrderedGroups:
-        """Slice `rows`. Without `keys`, they all form one group."""
+        """Find the large groups of `rows` and slice them. No `keys` means one large group."""
         if not keys:
-            rows, keys = rows.withColumn(_ONLY_GROUP, F.lit(0)), [_ONLY_GROUP]
-        ranged = rows.repartitionByRange(*keys, *order_by).withColumn(_SLICE, F.spark_partition_id())
-        # Range bounds come from a sample, so they are fixed by storing the rows once.
-        return cls(materialize(ranged), tuple(keys), tuple(order_by))
-
-    def annotate(
-        self,
-        *,
-        running: Mapping[str, Column] | None = None,
-        total: Mapping[str, Column] | None = None,
-        previous: Mapping[str, Column] | None = None,
-        following: Mapping[str, Column] | None = None,
-    ) -> OrderedGroups:
-        """Add columns, each given as its name and the value it is taken from.
-
-        `running` sums up to and including the row, so a running sum of 1 is the row's number.
-        `total` sums the whole group. `previous` and `following` take the neighbouring row's value.
-        """
-        inside = Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order_by)
-        across = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        first, last = Window.unboundedPreceding, Window.unboundedFollowing
-        position = F.struct(*self.order_by)
-        summaries, carried, results = {}, {}, {}
-
-        for name, value in (running or {}).items():
-            so_far = F.sum(value).over(inside.rowsBetween(first, 0))
-            summaries[name] = F.sum(value)
-            carried[name] = F.sum(name).over(across.rowsBetween(first, -1))
-            results[name] = F.coalesce(so_far + _carry(name), so_far, _carry(name))
-        for name, value in (total or {}).items():
-            in_slice = F.sum(value).over(inside.rowsBetween(first, last))
-            summaries[name] = F.sum(value)
-            carried[name] = F.sum(name).over(across.rowsBetween(first, last))
-            results[name] = F.coalesce(_carry(name), in_slice)
-        for values, at_edge, shift in ((previous, F.max_by, F.lag), (following, F.min_by, F.lead)):
-            for name, value in (values or {}).items():
-                # Wrapping tells a neighbour whose value is null from no neighbour in the slice.
-                wrapped = F.struct(value.alias("value"))
-                summaries[name] = at_edge(wrapped, position)
-                carried[name] = shift(name).over(across)
-                results[name] = F.coalesce(shift(wrapped).over(inside), _carry(name))["value"]
-
-        carries = (
-            self._rows_of_edge_groups()
-            .groupBy(_SLICE, *self.keys)
-            .agg(*(summary.alias(name) for name, summary in summaries.items()))
-            .select(
-                self._part().alias("_part"),
-                F.struct(*(carry.alias(name) for name, carry in carried.items())).alias("_carry"),
-            )
-        )
-        # At most two groups per slice carry anything, whatever the number of rows.
-        joined = self.sliced.join(F.broadcast(carries), self._part() == F.col("_part"), "left")
-        return replace(self, sliced=joined.withColumns(results).drop("_part", "_carry"))
+            return cls(keys, order_by, sliced=_slice(rows.withColumn(_GROUP, F.lit(0)), order_by))
+        if is_small(rows):
+            return cls(keys, order_by, whole=rows)
+
+        rows, key = materialize(rows), F.struct(*keys)
+        numbered = key.alias("_key"), F.monotonically_increasing_id().alias(_GROUP)
+        large = materialize(large_groups(rows, keys).select(*numbered))
+        if large.isEmpty():
+            return cls(keys, order_by, whole=rows)
+        is_large = key == F.col("_key")
+        sliced = _slice(rows.join(large, is_large).drop("_key"), order_by)
+        return cls(keys, order_by, rows.join(large, is_large, "left_anti"), sliced)
+
+    def annotate(self, **measures: Measure) -> OrderedGroups:
+        """Add one column per measure."""
+        whole, sliced = self.whole, self.sliced
+        if whole is not None:
+            group = Window.partitionBy(*self.keys).orderBy(*self.order_by)
+            whole = whole.withColumns({name: each.over(group) for name, each in measures.items()})
+        if sliced is not None:
+            sliced = self._annotate_slices(measures)
+        return replace(self, whole=whole, sliced=sliced)
 
     def where(self, condition: Column) -> OrderedGroups:
-        """Keep some of the rows, to be annotated again without being sliced again."""
-        return replace(self, sliced=materialize(self.sliced.where(condition)))
+        """Keep some of the rows, to be annotated again without another shuffle."""
+        whole, sliced = (
+            None if part is None else part.where(condition) for part in (self.whole, self.sliced)
+        )
+        return replace(self, whole=whole, sliced=sliced)
 
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.sliced.drop(_SLICE, _ONLY_GROUP)
-
-    def _part(self) -> Column:
-        return F.struct(_SLICE, *self.keys)
-
-    def _rows_of_edge_groups(self) -> DataFrame:
-        """Rows of each slice's first and last group, the only ones that can reach beyond it."""
-        edges = (
-            self.sliced.groupBy(_SLICE)
-            .agg(F.array(F.min(self._part()), F.max(self._part())).alias("_edges"))
-            .select(F.explode("_edges").alias("_edge"))
-        )
-        return self.sliced.join(F.broadcast(edges), self._part() == F.col("_edge"), "left_semi")
+        if self.sliced is None:
+            return self.whole
+        sliced = self.sliced.drop(_GROUP, _SLICE)
+        return sliced if self.whole is None else self.whole.unionByName(sliced)
+
+    def _annotate_slices(self, measures: Mapping[str, Measure]) -> DataFrame:
+        slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
+        rows = Window.partitionBy(_GROUP, _SLICE).orderBy(*self.order_by)
+        position = F.struct(*self.order_by)
+        carry = F.struct(*(m.carry(slices, position).alias(name) for name, m in measures.items()))
+        carries = self.sliced.groupBy(_GROUP, _SLICE).agg(carry.alias("_carry"))
+        results = {name: m.over_slice(rows, F.col("_carry")[name]) for name, m in measures.items()}
+        return self.sliced.join(carries, [_GROUP, _SLICE]).withColumns(results).drop("_carry")
 
 
-def _carry(name: str) -> Column:
-    return F.col("_carry")[name]
+def _slice(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    ranged = rows.repartitionByRange(_GROUP, *order_by)
+    # Range bounds come from a sample, so they are fixed by storing the rows once.
+    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))

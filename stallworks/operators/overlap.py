@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallworks.operators.joins import lookup
-from stallworks.operators.ordered import OrderedGroups
+from stallworks.operators.ordered import GroupSum, OrderedGroups, RowNumber
+from stallworks.scratch import materialize
 
 ROWS_PER_TILE = 1024
 MAX_TILES = 256
@@ -60,11 +61,11 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
     """
     members = memberships.toDF("owner", "element").dropna().distinct()
     popularity = members.groupBy("element").agg(F.count("*").alias("owners"))
-    ranked = (
+    ranked = materialize(
         OrderedGroups.of(lookup(members, popularity, "element"), ["owner"], ["owners", "element"])
-        .annotate(running={"position": F.lit(1)}, total={"size": F.lit(1)})
-        .where(F.col("size") >= min_size)
+        .annotate(position=RowNumber(), size=GroupSum(F.lit(1)))
         .rows()
+        .where(F.col("size") >= min_size)
     )
 
     def rarest(side: str, needed_share: float) -> DataFrame:
@@ -81,8 +82,9 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
     small, large = F.col("small"), F.col("large")
     share_of_both = threshold / (1 + threshold)
     needed = share_of_both * (small["size"] + large["size"]) - _SLACK
+    sides = rarest("small", 2 * share_of_both), rarest("large", threshold)
     candidates = (
-        tiled_join(rarest("small", 2 * share_of_both), rarest("large", threshold), "element", "owners")
+        tiled_join(*sides, "element", "owners")
         .where((small < large) & (F.least(small["remaining"], large["remaining"]) >= needed))
         .select(
             by_name("owner", True).alias("a"),

@@ -77,13 +77,13 @@ class SiteIndex:
         reach = chord_length(radius_km)
         whole = F.col("whole")
         frontier = _top_cells(origins).withColumn("whole", F.lit(False))
+        to_open = (F.col("cell") == F.col("parent")) & ~whole
         for level in range(1, LEVELS):
             frontier = (
-                frontier.join(self._level(level), (F.col("cell") == F.col("parent")) & ~whole, "left")
+                frontier.join(self._level(level), to_open, "left")
                 .where(whole | (F.col("child").isNotNull() & (_closest() <= reach + _MARGIN)))
-                .withColumns(
-                    {"cell": F.coalesce("child", "cell"), "whole": whole | (_farthest() < reach - _MARGIN)}
-                )
+                .withColumn("cell", F.coalesce("child", "cell"))
+                .withColumn("whole", whole | (_farthest() < reach - _MARGIN))
                 .select(*frontier.columns)
             )
         # Tenants of one site are simply added up. Those of several keep their name, so that
@@ -121,7 +121,8 @@ def _cell_number(level: int, steps: Iterable[int | Column]) -> int | Column:
 
 def _cell(level: int) -> Column:
     per_unit = 2 ** (BITS_PER_LEVEL * level)
-    steps = (F.least(F.floor((F.col(axis) + 1) * per_unit), F.lit(2 * per_unit - 1)) for axis in _AXES)
+    last_step = F.lit(2 * per_unit - 1)
+    steps = (F.least(F.floor((F.col(axis) + 1) * per_unit), last_step) for axis in _AXES)
     return _cell_number(level, steps)
 
 

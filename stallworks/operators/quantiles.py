@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallworks.operators.ordered import OrderedGroups
+from stallworks.operators.ordered import GroupSum, OrderedGroups, RunningSum
 
 
 def exact_quantiles(
@@ -17,13 +17,13 @@ def exact_quantiles(
 
     Quantile p lies at position p * (n - 1) of the n sorted values and is interpolated linearly.
     Spark's `percentile` holds all distinct values of a group in one task's memory. This counts
-    each value, ranks the counts in slices and picks the values at the wanted positions.
+    each value, ranks the counts and picks the values at the wanted positions.
     """
     copies = F.col("count")
     histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
     ranked = (
         OrderedGroups.of(histogram, keys, [value])
-        .annotate(running={"values_so_far": copies}, total={"value_count": copies})
+        .annotate(values_so_far=RunningSum(copies), value_count=GroupSum(copies))
         .rows()
     )
 

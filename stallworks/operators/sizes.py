@@ -1,15 +1,51 @@
-"""Telling small inputs from large ones without running anything."""
+"""Judging sizes, to decide how work is spread. No result depends on these judgements."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-# Inputs this small on disk do no harm even if one task gets all of them.
-SMALL_INPUT_BYTES = 32 * 1024 * 1024
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+ROWS_PER_TASK_SETTING = "spark.stallworks.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 250_000
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the tables that `rows` are read from are small. An unknown size counts as large."""
+# Every large table has a random id in each row, so its rows take at least this much on disk.
+STORED_BYTES_PER_ROW = 32
+
+SAMPLED_ROWS_PER_TASK = 100
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows of one key, group or file may go to one task before they are split up."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that `rows` are read from, without running anything.
+
+    Spark takes a table whose size it does not know to be huge.
+    """
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
-    return sum(sizes) <= SMALL_INPUT_BYTES
+    return sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows` come from so little input that one task could take them all."""
+    return input_bytes(rows) <= rows_per_task(rows.sparkSession) * STORED_BYTES_PER_ROW
+
+
+def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `keys` that seem to have more rows than one task should take, with `estimated_rows`.
+
+    Only a sample of the key columns is shuffled, so the search costs little more than a scan.
+    """
+    limit = rows_per_task(rows.sparkSession)
+    fraction = min(1.0, SAMPLED_ROWS_PER_TASK / limit)
+    return (
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .groupBy(*keys)
+        .agg((F.count("*") / fraction).alias("estimated_rows"))
+        .where(F.col("estimated_rows") > limit)
+    )

@@ -28,7 +28,8 @@ def plain_sql(name: str) -> str:
         current = pending.pop()
         reads[current] = sorted(set(_TABLE_NAME.findall(statements[current])) & statements.keys())
         pending.extend(read for read in reads[current] if read not in reads)
-    tables = (f"{part} AS (\n{statements[part]})" for part in TopologicalSorter(reads).static_order())
+    parts = TopologicalSorter(reads).static_order()
+    tables = (f"{part} AS (\n{statements[part]})" for part in parts)
     return "WITH " + ",\n".join(tables) + f"\nSELECT * FROM {name}"
 
 

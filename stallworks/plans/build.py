@@ -93,8 +93,9 @@ def orders_partition_scan(
 ) -> DataFrame:
     """Store the orders by day and status, then report one period without reading other days."""
     path = f"{output_folder(spark, output_dir)}/orders_by_day"
-    orders = PartitionedTable.write(read_input(spark, data_dir, "shop_orders"), path, BY_PURCHASE_DAY)
-    return daily_orders(orders, first_day, last_day, status)
+    orders = read_input(spark, data_dir, "shop_orders")
+    stored = PartitionedTable.write(orders, path, BY_PURCHASE_DAY)
+    return daily_orders(stored, first_day, last_day, status)
 
 
 @job

@@ -31,7 +31,8 @@ def is_drawn(share: float) -> Column:
 
 def write_extract(tables: TablesByName, folder: str, share: float = 0.1) -> dict[str, DataFrame]:
     """Write a share of the orders with all rows that belong to them, as a folder of inputs."""
-    orders = save_table(tables["shop_orders"].where(is_drawn(share)), input_path(folder, "shop_orders"))
+    drawn = is_drawn(share)
+    orders = save_table(tables["shop_orders"].where(drawn), input_path(folder, "shop_orders"))
     extract = {"shop_orders": orders}
 
     def write(selection: Mapping[str, DataFrame]) -> None:
@@ -45,7 +46,7 @@ def write_extract(tables: TablesByName, folder: str, share: float = 0.1) -> dict
     # The draw is repeated on each table's own rows, so only the sample reaches the join.
     write(
         {
-            table: tables[table].where(is_drawn(share)).join(orders, "order_id", "left_semi")
+            table: tables[table].where(drawn).join(orders, "order_id", "left_semi")
             for table in ROWS_PER_ORDER
             if table != "shop_orders"
         }

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import time
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,14 +35,14 @@ class Refresh:
 
     Every stage replaces its output in full and leaves a marker in the warehouse when it is done.
     Running the same `run_id` again, from any process, goes on with the first unfinished stage.
-    `single_line` is passed to `read_export`, and `before_table` to `Warehouse.load_sources`.
+    `files` is passed to `read_export`, and `before_table` to `Warehouse.load_sources`.
     """
 
     raw_dir: str
     lake: Lake
     warehouse: Warehouse
     run_id: str = field(default_factory=new_run_id)
-    single_line: Collection[str] = ()
+    files: Mapping[str, str] | None = None
     before_table: Callable[[str], None] | None = None
 
     def run(self, retries: int = 1, retry_delay_seconds: float = 0) -> DataFrame:
@@ -72,7 +72,7 @@ class Refresh:
         return Store(self.warehouse.spark, self.warehouse.location)
 
     def _publish(self) -> None:
-        self.lake.publish(read_export(self.lake.spark, self.raw_dir, self.single_line))
+        self.lake.publish(read_export(self.lake.spark, self.raw_dir, self.files))
 
     def _load(self) -> None:
         self.warehouse.load_sources(self.lake.tables(), self.before_table)

@@ -9,21 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stallworks.functions.dates import utc_date_sql
+from stallworks.models.dictionary import FACT_SCHEMAS
 from stallworks.models.facts import BY_PURCHASE_MONTH, FACT_MODELS
 from stallworks.models.staging import STAGING_MODELS
-from stallworks.models.tables import MARTS_FOLDER, MODELS, SOURCES_FOLDER, Tables, store_fact_table
+from stallworks.models.tables import MARTS_FOLDER, MODELS, SOURCES_FOLDER, store_fact_table
 from stallworks.quality.checks import Check, run_checks
 from stallworks.quality.suite import MODEL_CHECKS
 from stallworks.scratch import output_folder
 from stallworks.session import concurrently
-from stallworks.sources.parquet import Layout, PartitionedTable, no_rows, save_table
+from stallworks.sources.parquet import Layout, PartitionedTable, save_table
 from stallworks.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from stallworks.sources.store import Store
 
 DEFAULT_NAME = "marketplace"
 STAGING = "staging"
 
-BY_PURCHASE_DAY = Layout("purchase_day", utc_date_sql("order_purchase_timestamp"), ("order_status",))
+BY_PURCHASE_DAY = Layout(
+    "purchase_day", utc_date_sql("order_purchase_timestamp"), cluster_by=("order_status",)
+)
 LAYOUTS = {"shop_orders": BY_PURCHASE_DAY, **dict.fromkeys(FACT_MODELS, BY_PURCHASE_MONTH)}
 
 
@@ -93,7 +96,7 @@ class Warehouse:
 
         def build(fact: str) -> None:
             stored = store_fact_table(self, fact, f"{self.location}/{MARTS_FOLDER}")
-            self._register(fact, stored.path, stored.schema, stored.layout)
+            self._register(fact, stored.path, FACT_SCHEMAS[fact], stored.layout)
 
         concurrently(self.spark, self._create_view, STAGING_MODELS)
         concurrently(self.spark, build, FACT_MODELS)
@@ -112,7 +115,7 @@ class Warehouse:
         def is_named(table: str) -> bool:
             return self.spark.catalog.tableExists(self.identifier(table))
 
-        declared = Tables(lambda table: no_rows(self.spark, SOURCE_SCHEMAS[table]))
+        declared = SOURCE_SCHEMAS | FACT_SCHEMAS
         for table in (*SOURCE_TABLES, *MODELS):
             if is_named(table):
                 continue
@@ -120,7 +123,7 @@ class Warehouse:
                 if all(map(is_named, STAGING_MODELS[table].reads)):
                     self._create_view(table)
             elif self._store.exists(self._path(table)):
-                self._register(table, self._path(table), declared[table].schema, LAYOUTS.get(table))
+                self._register(table, self._path(table), declared[table], LAYOUTS.get(table))
         return self
 
     def _path(self, table: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from stallworks.models.tables import TablesByName, open_tables
 from stallworks.operators.counts import null_counts, union_all
 from stallworks.operators.joins import lookup
 from stallworks.operators.sketches import distinct_sketch
-from stallworks.quality.checks import Relationship
+from stallworks.quality.checks import Relationship, Unique
 from stallworks.scratch import output_folder
 from stallworks.session import concurrently
 from stallworks.sources.parquet import save_table
@@ -38,7 +40,9 @@ TIMELINE_VIOLATIONS = {
     "carrier_before_approval": "order_delivered_carrier_date < order_approved_at",
     "delivery_before_carrier": "order_delivered_customer_date < order_delivered_carrier_date",
     "delivery_before_purchase": "order_delivered_customer_date < order_purchase_timestamp",
-    "delivered_without_date": "order_status = 'delivered' AND order_delivered_customer_date IS NULL",
+    "delivered_without_date": (
+        "order_status = 'delivered' AND order_delivered_customer_date IS NULL"
+    ),
     "date_without_delivered": (
         "order_status IS DISTINCT FROM 'delivered' AND order_delivered_customer_date IS NOT NULL"
     ),
@@ -78,7 +82,7 @@ def audit_staging_drops(tables: TablesByName, quarantine_dir: str) -> DataFrame:
     )
 
 
-def link_integrity(tables: TablesByName, links: tuple[Relationship, ...] = SOURCE_LINKS) -> DataFrame:
+def link_integrity(tables: TablesByName, links: Sequence[Relationship] = SOURCE_LINKS) -> DataFrame:
     """Per link, the child rows whose key is null, has no parent or has several.
 
     Child and parent keys are stacked and counted side by side. That takes one shuffle of
@@ -98,11 +102,15 @@ def link_integrity(tables: TablesByName, links: tuple[Relationship, ...] = SOURC
         child = tables[link.model]
         # A null parent key counts for nothing, but gives a link between empty tables its row.
         no_key = child.sparkSession.sql(f"SELECT CAST(NULL AS STRING) AS {link.column}")
-        stacked += [keys(link, child, True), keys(link, link.parent_keys(tables).union(no_key), False)]
+        stacked.append(keys(link, child, is_child=True))
+        stacked.append(keys(link, link.parent_keys(tables).union(no_key), is_child=False))
     per_key = (
         union_all(stacked)
         .groupBy("child_table", "child_column", "key")
-        .agg(F.count_if("is_child").alias("children"), F.count_if(~F.col("is_child")).alias("parents"))
+        .agg(
+            F.count_if("is_child").alias("children"),
+            F.count_if(~F.col("is_child")).alias("parents"),
+        )
     )
     has_key = F.col("key").isNotNull()
     is_orphan = has_key & (F.col("parents") == 0)
@@ -119,7 +127,35 @@ def link_integrity(tables: TablesByName, links: tuple[Relationship, ...] = SOURC
     )
 
 
-def untranslated_revenue(products: DataFrame, translation: DataFrame, items: DataFrame) -> DataFrame:
+def double_counted_revenue(tables: TablesByName) -> DataFrame:
+    """Per repeated key of a model that items are joined to, the fact rows and revenue it adds.
+
+    Each key is judged as if it were the only repeated one.
+    """
+
+    def surplus(model: str, key: str) -> DataFrame:
+        sales = (
+            tables["stg_order_items"]
+            .groupBy(key)
+            .agg(F.count("*").alias("item_count"), F.sum("total_item_value").alias("revenue"))
+        )
+        extra_copies = F.col("row_count") - 1
+        return sales.join(Unique(model, key).failures(tables), key).select(
+            F.lit(model).alias("model"),
+            F.col(key).alias("key_value"),
+            "row_count",
+            "item_count",
+            (F.col("item_count") * extra_copies).alias("surplus_items"),
+            (F.col("revenue") * extra_copies).alias("surplus_revenue"),
+        )
+
+    keys = {"stg_products": "product_id", "stg_sellers": "seller_id", "stg_orders": "order_id"}
+    return union_all(surplus(model, key) for model, key in keys.items())
+
+
+def untranslated_revenue(
+    products: DataFrame, translation: DataFrame, items: DataFrame
+) -> DataFrame:
     """Per category name without an English one: its products, and their staged items' revenue."""
     name = "product_category_name"
     translated = translation.where(F.col(CATEGORY).isNotNull()).select(name)
@@ -153,7 +189,10 @@ def unbalanced_orders(items: DataFrame, payments: DataFrame) -> DataFrame:
         items.select("order_id", "total_item_value")
         .unionByName(payments.select("order_id", "payment_value"), allowMissingColumns=True)
         .groupBy("order_id")
-        .agg(cents("total_item_value").alias("item_cents"), cents("payment_value").alias("paid_cents"))
+        .agg(
+            cents("total_item_value").alias("item_cents"),
+            cents("payment_value").alias("paid_cents"),
+        )
     )
     difference = F.zeroifnull("paid_cents") - F.zeroifnull("item_cents")
     finding = (
@@ -218,6 +257,12 @@ def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def repeated_key_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much revenue each repeated key counts twice, to decide which to repair first."""
+    return double_counted_revenue(open_tables(spark, data_dir))
+
+
 @job
 def untranslated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much revenue each untranslated category hides, to decide what to translate first."""

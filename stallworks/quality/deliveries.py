@@ -1,17 +1,22 @@
-"""Checks of a delivery's text, for faults that typing would turn into nulls or shifted cells."""
+"""Checks of a delivery, for faults that typing would turn into nulls or shifted cells."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from stallworks.jobs import job
+from stallworks.models.tables import open_tables
+from stallworks.operators.counts import null_counts
 from stallworks.scratch import output_folder
 from stallworks.sources.csv_format import cell_count, split_record, typed_cell
+from stallworks.sources.lake import read_export
 from stallworks.sources.parquet import read_input, save_table
-from stallworks.sources.raw_zone import by_table, is_data_record, table_records
-from stallworks.sources.schemas import SOURCE_SCHEMAS, TEXT
+from stallworks.sources.raw_zone import by_table, is_data_record, table_records, unpack_for_reading
+from stallworks.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES, TEXT
 
 _MOST_COLUMNS = max(len(schema) for schema in SOURCE_SCHEMAS.values())
 _CELLS = StructType([StructField(f"cell_{position}", TEXT) for position in range(_MOST_COLUMNS)])
@@ -38,11 +43,11 @@ def rejected_records(delivery: DataFrame) -> DataFrame:
     )
     # Unnesting a single struct keeps the filter below from being pushed into these expressions,
     # which would split each record again for every cell that it mentions.
-    parsed = F.inline(F.array(F.struct(split_record(text, _CELLS), surplus))).alias("cells", "surplus")
+    parsed = F.inline(F.array(F.struct(split_record(text, _CELLS), surplus)))
     return (
         table_records(delivery)
         .where(is_data_record())
-        .select("*", parsed)
+        .select("*", parsed.alias("cells", "surplus"))
         .withColumn("bad_column", F.when(F.col("surplus") == 0, by_table(first_bad_column)))
         .select(
             "file_path",
@@ -74,7 +79,7 @@ def header_verdicts(delivery: DataFrame) -> DataFrame:
     files = records.groupBy("file_path", "table_name").agg(
         F.count_if(is_data_record()).alias("data_records")
     )
-    without_byte_order_mark = F.regexp_replace("record_text", r"\A﻿", "")
+    without_byte_order_mark = F.regexp_replace("record_text", r"\A\uFEFF", "")
     headers = records.where("record_no = 0").select(
         "file_path", F.lower(without_byte_order_mark).alias("header")
     )
@@ -96,6 +101,38 @@ def header_verdicts(delivery: DataFrame) -> DataFrame:
     )
 
 
+def column_drift(
+    before: Mapping[str, DataFrame],
+    after: Mapping[str, DataFrame],
+    min_change: float = 0.01,
+    standard_errors: float = 4,
+) -> DataFrame:
+    """Each column's rows and share of nulls in two sets of tables, and whether it `has_drifted`.
+
+    It has if its table has lost all rows, or if the share has moved by `min_change` more than
+    chance explains in tables of these sizes.
+    """
+
+    def counts(tables: Mapping[str, DataFrame], side: str) -> DataFrame:
+        return null_counts(tables).toDF(*column, f"rows_{side}", f"nulls_{side}")
+
+    column = ["table_name", "column_name"]
+    old, new = F.col("rows_before"), F.col("rows_after")
+    old_share, new_share = F.try_divide("nulls_before", old), F.try_divide("nulls_after", new)
+    pooled = (F.col("nulls_before") + F.col("nulls_after")) / (old + new)
+    chance = standard_errors * F.sqrt(pooled * (1 - pooled) * (1 / old + 1 / new))
+    has_moved = F.abs(new_share - old_share) > min_change + chance
+    compared = counts(before, "before").join(counts(after, "after"), column)
+    return compared.select(
+        *column,
+        old,
+        new,
+        old_share.alias("null_share_before"),
+        new_share.alias("null_share_after"),
+        F.when((old > 0) & (new > 0), has_moved).otherwise(old > 0).alias("has_drifted"),
+    )
+
+
 @job
 def csv_reject_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -112,3 +149,11 @@ def csv_reject_quarantine(
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files whose header has drifted, since their cells would land in the wrong columns."""
     return header_verdicts(read_input(spark, data_dir, "raw_csv"))
+
+
+@job
+def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare a delivery with the tables it would replace, to catch columns that turn to null."""
+    tables = open_tables(spark, data_dir)
+    export = read_export(spark, unpack_for_reading(read_input(spark, data_dir, "raw_csv")))
+    return column_drift({table: tables[table] for table in SOURCE_TABLES}, export)

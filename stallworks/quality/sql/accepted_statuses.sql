@@ -1,3 +1,4 @@
 SELECT unnest([
-    'created', 'approved', 'invoiced', 'processing', 'shipped', 'delivered', 'canceled', 'unavailable'
+    'created', 'approved', 'invoiced', 'processing', 'shipped', 'delivered',
+    'canceled', 'unavailable'
 ]) AS status

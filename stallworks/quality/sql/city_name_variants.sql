@@ -6,7 +6,8 @@ FROM (
     SELECT
         trim(upper(found_state), ' ') AS state,
         spelling,
-        trim(regexp_replace(lower(strip_accents(spelling)), '[^\p{L}\p{Nd}]+', ' ', 'g')) AS city_key,
+        trim(regexp_replace(lower(strip_accents(spelling)), '[^\p{L}\p{Nd}]+', ' ', 'g'))
+            AS city_key,
         count(*) AS row_count
     FROM (
         SELECT customer_city AS spelling, customer_state AS found_state FROM customers

@@ -7,7 +7,9 @@ WITH nulls AS (
         count(*) - count(COLUMNS(['order_id', 'order_item_id', 'product_id', 'seller_id', 'price']))
         FROM stg_order_items
     UNION ALL BY NAME SELECT 'fct_order_items' AS model,
-        count(*) - count(COLUMNS(['order_id', 'price', 'seller_id', 'product_category_name_english']))
+        count(*) - count(
+            COLUMNS(['order_id', 'price', 'seller_id', 'product_category_name_english'])
+        )
         FROM fct_order_items
     UNION ALL BY NAME SELECT 'stg_order_payments' AS model,
         count(*) - count(COLUMNS(['order_id', 'payment_sequential'])) FROM stg_order_payments

@@ -22,11 +22,15 @@ WITH children (child_table, child_column, key, parents) AS (
         WHERE product_category_name = child.product_category_name
     )
     FROM products AS child
-    UNION ALL SELECT 'customers', 'customer_zip_code_prefix', customer_zip_code_prefix,
-        (SELECT count(*) FROM geolocation WHERE geolocation_zip_code_prefix = customer_zip_code_prefix)
+    UNION ALL SELECT 'customers', 'customer_zip_code_prefix', customer_zip_code_prefix, (
+        SELECT count(*) FROM geolocation
+        WHERE geolocation_zip_code_prefix = customer_zip_code_prefix
+    )
     FROM customers
-    UNION ALL SELECT 'sellers', 'seller_zip_code_prefix', seller_zip_code_prefix,
-        (SELECT count(*) FROM geolocation WHERE geolocation_zip_code_prefix = seller_zip_code_prefix)
+    UNION ALL SELECT 'sellers', 'seller_zip_code_prefix', seller_zip_code_prefix, (
+        SELECT count(*) FROM geolocation
+        WHERE geolocation_zip_code_prefix = seller_zip_code_prefix
+    )
     FROM sellers
 )
 SELECT
@@ -37,7 +41,8 @@ SELECT
     count(DISTINCT key) FILTER (parents = 0) AS orphan_keys,
     count(key) FILTER (parents > 1) AS ambiguous_rows
 FROM (
-    VALUES ('shop_orders', 'customer_id'), ('order_items', 'order_id'), ('order_payments', 'order_id'),
+    VALUES
+        ('shop_orders', 'customer_id'), ('order_items', 'order_id'), ('order_payments', 'order_id'),
         ('order_reviews', 'order_id'), ('order_items', 'product_id'), ('order_items', 'seller_id'),
         ('products', 'product_category_name'), ('customers', 'customer_zip_code_prefix'),
         ('sellers', 'seller_zip_code_prefix')

@@ -10,7 +10,7 @@ from stallworks.jobs import job
 from stallworks.models.facts import purchase_month
 from stallworks.models.tables import TablesByName, open_tables
 from stallworks.operators.joins import lookup
-from stallworks.operators.ordered import OrderedGroups
+from stallworks.operators.ordered import GroupSum, OrderedGroups, Previous, RowNumber, RunningSum
 from stallworks.operators.sketches import distinct_sketch
 from stallworks.scratch import materialize, output_folder
 from stallworks.sources.parquet import save_table
@@ -39,9 +39,8 @@ def journeys(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each buyer's events in order, numbered, with the hours since the one before."""
     # Copies of an order go first, so they cannot multiply that order's reviews.
     orders = materialize(orders.select(BUYER, "order_id", *ORDER_EVENTS.values()).distinct())
-    order_events = orders.select(
-        BUYER, "order_id", F.posexplode(F.array(*ORDER_EVENTS.values())).alias("event_no", "event_time")
-    )
+    each_event = F.posexplode(F.array(*ORDER_EVENTS.values())).alias("event_no", "event_time")
+    order_events = orders.select(BUYER, "order_id", each_event)
     answers = reviews.select("order_id", F.col("review_answer_timestamp").alias("event_time"))
     review_events = (
         orders.select(BUYER, "order_id")
@@ -51,7 +50,7 @@ def journeys(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     )
     events = order_events.unionByName(review_events).dropna(subset="event_time").distinct()
     steps = OrderedGroups.of(events, [BUYER], ["event_time", "event_no", "order_id"]).annotate(
-        running={"step_no": F.lit(1)}, previous={"previous_time": F.col("event_time")}
+        step_no=RowNumber(), previous_time=Previous("event_time")
     )
     return steps.rows().select(
         BUYER,
@@ -77,7 +76,8 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
         .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
         .groupBy("cohort_month", months_since)
         .agg(F.count("*").alias("active_buyers"))
-        .withColumns({"cohort_size": cohort_size, "retention": F.col("active_buyers") / cohort_size})
+        .withColumn("cohort_size", cohort_size)
+        .withColumn("retention", F.col("active_buyers") / F.col("cohort_size"))
     )
 
 
@@ -125,7 +125,7 @@ def rfm_scores(measures: DataFrame) -> DataFrame:
         .count()
     )
     ranked = OrderedGroups.of(histogram, ["score_name"], ["merit"]).annotate(
-        running={"at_most": buyers}, total={"everyone": buyers}
+        at_most=RunningSum(buyers), everyone=GroupSum(buyers)
     )
     score = F.expr(f"1 + {SCORE_LEVELS} * (at_most - count) DIV everyone").alias("score")
     thresholds = ranked.rows().groupBy("score_name", score).agg(F.min("merit")).collect()
@@ -177,4 +177,5 @@ def approx_distinct_buyers(
 ) -> DataFrame:
     """Store a sketch of the buyers per state and month, and roll all totals up from those."""
     sketches = buyer_sketches(buyer_orders(open_tables(spark, data_dir), "customer_state"))
-    return roll_up_buyers(save_table(sketches, f"{output_folder(spark, output_dir)}/buyer_sketches"))
+    path = f"{output_folder(spark, output_dir)}/buyer_sketches"
+    return roll_up_buyers(save_table(sketches, path))

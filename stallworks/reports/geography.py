@@ -15,6 +15,7 @@ from stallworks.scratch import materialize
 
 ZIP = "zip_code_prefix"
 CUSTOMER_ZIP, SELLER_ZIP = f"customer_{ZIP}", f"seller_{ZIP}"
+AXES = ["lat", "lng"]
 
 # How close, in degrees, a hub must come to the centre of its demand.
 HUB_TOLERANCE = 0.01
@@ -27,17 +28,17 @@ def zip_locations(geolocation: DataFrame) -> DataFrame:
         .toDF(ZIP, "lat", "lng")
         .where(f"{ZIP} IS NOT NULL AND lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180")
         .distinct()
-        .unpivot(ZIP, ["lat", "lng"], "axis", "degrees")
+        .unpivot(ZIP, AXES, "axis", "degrees")
     )
     medians = exact_quantiles(points, [ZIP, "axis"], "degrees", {"median": 0.5})
     return medians.groupBy(ZIP).agg(
         F.max("value_count").alias("point_count"),
-        *(F.max(F.when(medians.axis == axis, medians.median)).alias(axis) for axis in ("lat", "lng")),
+        *(F.max(F.when(medians.axis == axis, medians.median)).alias(axis) for axis in AXES),
     )
 
 
 def with_distance(rows: DataFrame, locations: DataFrame) -> DataFrame:
-    """Add the places of the seller's and the customer's zip prefix, and the `distance_km` between."""
+    """Add the places of the seller's and the customer's zip prefix, and their `distance_km`."""
     for party in ("seller", "customer"):
         places = locations.select(*(F.col(c).alias(f"{party}_{c}") for c in (ZIP, "lat", "lng")))
         rows = rows.join(places, f"{party}_{ZIP}", "left")
@@ -94,9 +95,8 @@ def seller_coverage(
 def propose_hubs(customers: DataFrame, locations: DataFrame, hubs: int = 12) -> DataFrame:
     """Place hubs at the centres of demand and give each customer zip prefix its nearest."""
     demand = located_demand(customers, locations)
-    axes = ["lat", "lng"]
-    centres = fit_centres(demand, axes, "customer_count", hubs, HUB_TOLERANCE)
-    return demand.withColumn("hub", nearest_centre(axes, centres)).selectExpr(
+    centres = fit_centres(demand, AXES, "customer_count", hubs, HUB_TOLERANCE)
+    return demand.withColumn("hub", nearest_centre(AXES, centres)).selectExpr(
         *demand.columns,
         "hub.number AS hub_no",
         "hub.position[0] AS hub_lat",

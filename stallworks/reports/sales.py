@@ -35,21 +35,30 @@ def cube_totals(item_facts: DataFrame) -> DataFrame:
     `total_level` has a bit set for each dimension that is totalled, which tells a total from a
     null value: 4 for months, 2 for categories and 1 for states.
     """
+    level, sums = F.col("total_level"), ("item_count", "revenue")
+    levels = F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))
+    untotalled = (
+        F.when(F.getbit(level, F.lit(bit)) == 0, F.col(dimension)).alias(dimension)
+        for bit, dimension in enumerate(reversed(CUBE_DIMENSIONS))
+    )
+    # A cube with a distinct count shuffles every order id once per level. Here an order's few
+    # cells meet in one task first, where all levels are counted without a further shuffle.
     return (
         item_facts.withColumn("purchase_month", purchase_month())
-        .cube(*CUBE_DIMENSIONS)
-        .agg(
-            F.grouping_id().cast("int").alias("total_level"),
-            F.count("*").alias("item_count"),
-            F.count_distinct("order_id").alias("order_count"),
-            _revenue(),
-        )
-        .select("total_level", *CUBE_DIMENSIONS, "item_count", "order_count", "revenue")
+        .groupBy("order_id", *CUBE_DIMENSIONS)
+        .agg(F.count("*").alias("item_count"), _revenue())
+        .repartition("order_id")
+        .withColumn("total_level", F.explode(levels))
+        .groupBy("order_id", level, *untotalled)
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .groupBy(level, *CUBE_DIMENSIONS)
+        .agg(F.count("*").alias("order_count"), *(F.sum(name).alias(name) for name in sums))
+        .select(level, *CUBE_DIMENSIONS, "item_count", "order_count", "revenue")
     )
 
 
 def monthly_growth(item_facts: DataFrame) -> DataFrame:
-    """Each category's monthly revenue against a month and a year earlier, and against the market."""
+    """Each category's monthly revenue against a month earlier, a year earlier and the market."""
     monthly = _dated(item_facts).groupBy(CATEGORY, purchase_month()).agg(_revenue())
     history = Window.partitionBy(CATEGORY).orderBy(month_number("purchase_month"))
 
@@ -69,9 +78,8 @@ def monthly_growth(item_facts: DataFrame) -> DataFrame:
 def revenue_spikes(item_facts: DataFrame, baseline_days: int = 28, factor: float = 2) -> DataFrame:
     """Every calendar day's revenue beside the mean of the days before it, quiet days included."""
     day = F.col("purchase_date")
-    daily = materialize(
-        _dated(item_facts).groupBy(F.col("order_purchase_date").alias("purchase_date")).agg(_revenue())
-    )
+    sales = _dated(item_facts).withColumnRenamed("order_purchase_date", "purchase_date")
+    daily = materialize(sales.groupBy(day).agg(_revenue()))
     calendar = daily.agg(F.sequence(F.min(day), F.max(day)).alias("days")).select(
         F.posexplode("days").alias("days_before", "purchase_date")
     )
@@ -173,7 +181,9 @@ def monthly_payment_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def best_sellers(items: DataFrame, min_share: float = 0.005, max_error: float = 0.0005) -> DataFrame:
+def best_sellers(
+    items: DataFrame, min_share: float = 0.005, max_error: float = 0.0005
+) -> DataFrame:
     """The sellers and products on at least `min_share` of all items, from one pass of sketches."""
     ids = items.select(F.col("seller_id").alias("seller"), F.col("product_id").alias("product"))
     stacked = ids.unpivot([], ["seller", "product"], "kind", "key_value")

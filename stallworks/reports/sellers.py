@@ -9,7 +9,11 @@ from stallworks.jobs import job
 from stallworks.models.staging import kept_rows
 from stallworks.models.tables import open_tables
 from stallworks.operators.joins import lookup
-from stallworks.operators.ordered import OrderedGroups
+from stallworks.operators.ordered import GroupSum, OrderedGroups, RowNumber, RunningSum
+from stallworks.scratch import materialize
+
+# This many reviews of an order are always copied to each of its sellers.
+FEW_REVIEWS = 32
 
 
 def revenue_ranking(items: DataFrame) -> DataFrame:
@@ -22,7 +26,7 @@ def revenue_ranking(items: DataFrame) -> DataFrame:
         .withColumn("highest_first", -revenue)
     )
     ranked = OrderedGroups.of(sellers, [], ["highest_first", "seller_id"]).annotate(
-        running={"seller_rank": F.lit(1), "revenue_so_far": revenue}, total={"market": revenue}
+        seller_rank=RowNumber(), revenue_so_far=RunningSum(revenue), market=GroupSum(revenue)
     )
     return ranked.rows().select(
         "seller_id",
@@ -72,7 +76,8 @@ def rating_at_purchase(items: DataFrame, orders: DataFrame, reviews: DataFrame)
     """For each sale, the number and mean score of the reviews that its seller had by then.
 
     Sales and reviews are merged into one timeline per seller and the reviews are summed along it,
-    so no sale is ever paired with the reviews before it.
+    so no sale is ever paired with the reviews before it. An order with very many sellers and
+    reviews would multiply the two; it gets a timeline of its own, which those sellers' sales read.
     """
     sales = items.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id").distinct()
     purchases = (
@@ -87,21 +92,56 @@ def rating_at_purchase(items: DataFrame, orders: DataFrame, reviews: DataFrame)
         .agg(F.count("*").alias("reviews"), F.sum("review_score").alias("points"))
         .withColumn("is_review", F.lit(True))
     )
-    timeline = sales.join(purchases.unionByName(answers), "order_id")
+
+    def on_sellers_timelines(answers: DataFrame) -> DataFrame:
+        return _prior_reviews(sales.join(purchases.unionByName(answers), "order_id"), "seller_id")
+
+    def on_orders_timelines(reviewed: DataFrame) -> DataFrame:
+        sellers = sales.join(reviewed, "order_id").withColumnRenamed("order_id", "reviewed")
+        readers = lookup(sales.join(sellers, "seller_id"), purchases, "order_id", "inner")
+        read = answers.join(reviewed, "order_id").withColumn("reviewed", F.col("order_id"))
+        return _prior_reviews(readers.unionByName(read, allowMissingColumns=True), "reviewed")
+
+    costly = _orders_costly_to_copy(sales, answers)
+    if costly.isEmpty():
+        rated = on_sellers_timelines(answers)
+    else:
+        rated = (
+            on_sellers_timelines(answers.join(costly, "order_id", "left_anti"))
+            .union(on_orders_timelines(costly))
+            .groupBy("order_id", "seller_id", "purchased_at")
+            .agg(*(F.sum(total).alias(total) for total in ("prior_reviews", "prior_points")))
+        )
+    score = F.try_divide("prior_points", "prior_reviews")
+    return rated.withColumn("prior_avg_score", score).drop("prior_points")
+
+
+def _prior_reviews(events: DataFrame, timeline: str) -> DataFrame:
+    """For each sale among `events`, the reviews and their points before it on its `timeline`."""
     # At the same moment a sale sorts before a review, which it must not see.
-    rated = OrderedGroups.of(timeline, ["seller_id"], ["moment", "is_review", "order_id"]).annotate(
-        running={"prior_reviews": F.col("reviews"), "prior_points": F.col("points")}
-    )
+    in_order = OrderedGroups.of(events, [timeline], ["moment", "is_review", "order_id"])
     return (
-        rated.rows()
+        in_order.annotate(prior_reviews=RunningSum("reviews"), prior_points=RunningSum("points"))
+        .rows()
         .where("NOT is_review")
-        .select(
-            "order_id",
-            "seller_id",
-            F.col("moment").alias("purchased_at"),
-            "prior_reviews",
-            F.try_divide("prior_points", "prior_reviews").alias("prior_avg_score"),
-        )
+        .withColumnRenamed("moment", "purchased_at")
+        .select("order_id", "seller_id", "purchased_at", "prior_reviews", "prior_points")
+    )
+
+
+def _orders_costly_to_copy(sales: DataFrame, answers: DataFrame) -> DataFrame:
+    """Orders whose sellers have fewer sales in all than they would get copies of its reviews."""
+    counts = answers.groupBy("order_id").agg(F.count("*").alias("copies"))
+    much_reviewed = materialize(counts.where(F.col("copies") > FEW_REVIEWS))
+    if much_reviewed.isEmpty():
+        return much_reviewed.select("order_id")
+    seller_sales = sales.groupBy("seller_id").agg(F.count("*").alias("sales"))
+    return materialize(
+        lookup(sales.join(much_reviewed, "order_id"), seller_sales, "seller_id")
+        .groupBy("order_id")
+        .agg((F.sum("copies") > F.sum("sales")).alias("is_costly"))
+        .where("is_costly")
+        .select("order_id")
     )
 
 

@@ -1,5 +1,7 @@
 WITH monthly AS (
-    SELECT product_category_name_english AS category, purchase_month, sum(total_item_value) AS revenue
+    SELECT
+        product_category_name_english AS category, purchase_month,
+        sum(total_item_value) AS revenue
     FROM monthly_item_facts
     WHERE purchase_month IS NOT NULL
     GROUP BY ALL

@@ -9,7 +9,8 @@ FROM stg_orders, LATERAL (
     VALUES
         ('approval', epoch_us(order_approved_at) - epoch_us(order_purchase_timestamp)),
         ('handling', epoch_us(order_delivered_carrier_date) - epoch_us(order_approved_at)),
-        ('transit', epoch_us(order_delivered_customer_date) - epoch_us(order_delivered_carrier_date))
+        ('transit',
+            epoch_us(order_delivered_customer_date) - epoch_us(order_delivered_carrier_date))
 ) AS stages (stage, micros)
 WHERE order_purchase_date IS NOT NULL AND micros >= 0
 GROUP BY purchase_month, stage

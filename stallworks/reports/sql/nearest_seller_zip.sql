@@ -1,7 +1,8 @@
 SELECT
     customer_zip_code_prefix,
     customer_count,
-    first(seller_zip_code_prefix ORDER BY distance_km, seller_zip_code_prefix) AS nearest_seller_zip,
+    first(seller_zip_code_prefix ORDER BY distance_km, seller_zip_code_prefix)
+        AS nearest_seller_zip,
     min(distance_km) AS distance_km,
     count(DISTINCT seller_id) FILTER (distance_km <= 50) AS sellers_within_50km
 FROM (

@@ -15,7 +15,8 @@ SELECT
     count(*) FILTER (order_purchase_date = calendar_day) AS placed_count,
     count(*) FILTER (delivery_date = calendar_day) AS delivered_count,
     count(*) FILTER (
-        order_purchase_date <= calendar_day AND (delivery_date IS NULL OR delivery_date > calendar_day)
+        order_purchase_date <= calendar_day
+        AND (delivery_date IS NULL OR delivery_date > calendar_day)
     ) AS open_count
 FROM pursued, calendar
 GROUP BY customer_state, calendar_day

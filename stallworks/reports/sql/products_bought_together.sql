@@ -1,6 +1,7 @@
 SELECT
     *,
-    pair_orders * (SELECT count(DISTINCT order_id) FROM basket_members) / (orders_a * orders_b) AS lift
+    pair_orders * (SELECT count(DISTINCT order_id) FROM basket_members) / (orders_a * orders_b)
+        AS lift
 FROM (
     SELECT
         *,

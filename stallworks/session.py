@@ -48,8 +48,11 @@ def build_session(
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the jobs' settings to a session, keeping every value that its owner has set."""
     cores = spark.sparkContext.defaultParallelism
-    # Spark's default is one task for each partition folder that it lists.
-    settings = {**JOB_SETTINGS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * cores}
+    settings = {
+        **JOB_SETTINGS,
+        # Spark's default is one task for each partition folder that it lists.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * cores,
+    }
     if runs_on_one_machine(spark):
         settings["spark.sql.shuffle.partitions"] = cores
     for key, value in settings.items():

@@ -1,4 +1,4 @@
-"""The CSV dialect of the export, and reading its files as typed rows.
+"""The CSV dialect of the export: how a record falls into cells, and how a cell gets its type.
 
 Cells bind to the declared columns by position. A cell that is missing, empty or not of its
 column's type becomes null; the record and its other cells stay.
@@ -6,13 +6,11 @@ column's type becomes null; the record and its other cells stay.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from stallworks.sources.parquet import no_rows
 from stallworks.sources.schemas import DOUBLE, INT, SOURCE_SCHEMAS, TEXT, TIME
-from stallworks.sources.store import Store
 
 # Inside double quotes, two quotes stand for one. A backslash is an ordinary character.
 CELL_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
@@ -26,20 +24,8 @@ CELL_PATTERNS = {
     TIME: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
 
-
-def read_csv_table(
-    spark: SparkSession, raw_dir: str, table: str, multiline: bool = True
-) -> DataFrame:
-    """Read the files `<raw_dir>/<table>/*.csv` as typed rows; no rows if there are none.
-
-    A file whose records may span lines is read by one task. Pass `multiline=False` for huge
-    files known to hold one record per line, and Spark splits them.
-    """
-    folder = f"{raw_dir}/{table}"
-    if not Store(spark, raw_dir).exists(folder):
-        return no_rows(spark, SOURCE_SCHEMAS[table])
-    reader = spark.read.schema(text_schema(table)).options(**FILE_OPTIONS)
-    return typed_rows(reader.option("multiLine", multiline).csv(folder), table)
+# A quote opens a cell only at the cell's start; anywhere else it is an ordinary character.
+_OPENED_CELL = r'(?<![^,])"(?:[^"]++|"")*+'
 
 
 def text_schema(table: str) -> StructType:
@@ -70,5 +56,14 @@ def split_record(record: Column, schema: StructType) -> Column:
 
 def cell_count(record: Column) -> Column:
     """How many cells a record has, counting empty ones at its end."""
-    unquoted = F.regexp_replace(record, r'(?<![^,])"(?:[^"]++|"")*+"', "")
+    unquoted = _without_quoted_text(record)
     return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether the beginning of a record breaks off within a quoted cell."""
+    return text.contains('"') & _without_quoted_text(text).rlike(_OPENED_CELL)
+
+
+def _without_quoted_text(record: Column) -> Column:
+    return F.regexp_replace(record, _OPENED_CELL + '"', "")

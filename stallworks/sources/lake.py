@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,28 +13,32 @@ from stallworks.jobs import job
 from stallworks.operators.counts import null_counts, row_counts
 from stallworks.scratch import output_folder
 from stallworks.session import concurrently
-from stallworks.sources.csv_format import read_csv_table
-from stallworks.sources.parquet import read_input, save_table
+from stallworks.sources.csv_files import read_csv_table
+from stallworks.sources.parquet import no_rows, read_input, save_table
 from stallworks.sources.raw_zone import unpack_for_reading
-from stallworks.sources.schemas import SOURCE_TABLES
+from stallworks.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from stallworks.sources.store import Store
 
 PUBLISHED_MARKER = "_PUBLISHED"
 
 
 def read_export(
-    spark: SparkSession, raw_dir: str, single_line: Collection[str] = ()
+    spark: SparkSession, raw_dir: str, files: Mapping[str, str] | None = None
 ) -> dict[str, DataFrame]:
-    """All source tables, typed from the CSV files of a raw folder.
+    """All source tables, typed from `<raw_dir>/<table>/*.csv`. One without a folder is empty.
 
-    `single_line` names the tables whose records never span lines; their files can be split.
+    For an export that is laid out otherwise, `files` gives tables their file name or glob
+    pattern below `raw_dir`.
     """
     # A mistyped folder must not pass for an export of nine empty tables.
     Store(spark, raw_dir).require(raw_dir)
-    return {
-        table: read_csv_table(spark, raw_dir, table, multiline=table not in single_line)
-        for table in SOURCE_TABLES
-    }
+
+    def read(table: str) -> DataFrame:
+        if files and table in files:
+            return read_csv_table(spark, f"{raw_dir}/{files[table]}", table)
+        return _read_folder(spark, raw_dir, table)
+
+    return dict(zip(SOURCE_TABLES, concurrently(spark, read, SOURCE_TABLES)))
 
 
 def write_folders(
@@ -48,10 +52,10 @@ def write_folders(
 
 
 def convert_export(
-    spark: SparkSession, raw_dir: str, processed_dir: str, single_line: Collection[str] = ()
+    spark: SparkSession, raw_dir: str, processed_dir: str, files: Mapping[str, str] | None = None
 ) -> dict[str, DataFrame]:
-    """Convert `<raw_dir>/<table>/*.csv` to the Parquet folders `<processed_dir>/<table>`."""
-    return write_folders(spark, read_export(spark, raw_dir, single_line), processed_dir)
+    """Store what `read_export` reads as the Parquet folders `<processed_dir>/<table>`."""
+    return write_folders(spark, read_export(spark, raw_dir, files), processed_dir)
 
 
 class Lake:
@@ -144,9 +148,16 @@ def lake_republish(spark: SparkSession, data_dir: str, output_dir: str | None =
     return functools.reduce(lambda left, right: left.join(right, "table_name"), counts)
 
 
+def _read_folder(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
+    folder = f"{raw_dir}/{table}"
+    if Store(spark, raw_dir).exists(folder):
+        return read_csv_table(spark, folder, table)
+    return no_rows(spark, SOURCE_SCHEMAS[table])
+
+
 def _ingest_table(
     spark: SparkSession, data_dir: str, table: str, output_dir: str | None
 ) -> DataFrame:
     raw_dir = unpack_for_reading(read_input(spark, data_dir, "raw_csv"), table)
     folder = f"{output_folder(spark, output_dir)}/processed/{table}"
-    return save_table(read_csv_table(spark, raw_dir, table), folder)
+    return save_table(_read_folder(spark, raw_dir, table), folder)

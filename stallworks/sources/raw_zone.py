@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallworks.jobs import job
+from stallworks.operators.sizes import rows_per_task
 from stallworks.scratch import materialize, output_folder, scratch_folder
 from stallworks.session import concurrently
 from stallworks.sources.parquet import read_input
@@ -25,7 +26,6 @@ from stallworks.sources.store import Entry, Store
 
 RAW_PREFIX = "raw/"
 CSV_SUFFIX = ".csv"
-RECORDS_PER_PIECE = 1_000_000
 FILES_PER_BATCH = 1024
 
 
@@ -60,9 +60,7 @@ def by_table(value_for: Callable[[StructType], Column]) -> Column:
     )
 
 
-def land_delivery(
-    delivery: DataFrame, raw_dir: str, records_per_piece: int = RECORDS_PER_PIECE
-) -> DataFrame:
+def land_delivery(delivery: DataFrame, raw_dir: str) -> DataFrame:
     """Write each `raw/**.csv` file of a delivery into `raw_dir`, byte for byte.
 
     A file gets its name only once it is complete, and replaces an earlier file of that name.
@@ -82,7 +80,7 @@ def land_delivery(
     folder = F.sha2("file_path", 256).alias("folder")
     # A store that can neither join files nor write at an offset needs each file in one piece.
     joinable = store.is_mounted or store.can_concatenate
-    piece = F.floor(F.col("record_no") / records_per_piece) if joinable else F.lit(0)
+    piece = _piece_number(spark) if joinable else F.lit(0)
     lines = delivery.where(landed).select(folder, piece.alias("piece"), "record_no", "record_text")
 
     with store.work_folder(raw_dir) as work_dir:
@@ -118,18 +116,16 @@ def contained_path(file_path: str) -> str:
     return "/".join([*folders, name])
 
 
-def unpack_for_reading(
-    delivery: DataFrame, table: str | None = None, records_per_piece: int = RECORDS_PER_PIECE
-) -> str:
+def unpack_for_reading(delivery: DataFrame, table: str | None = None) -> str:
     """Write a delivery's tables, or one of them, as CSV files in a new raw folder; return it.
 
     Unlike `land_delivery`, this leaves long files in pieces, each under a header of its own.
-    Files whose records span lines cannot be split when read, so this keeps reading parallel.
+    Joining them would only make the reader split them again.
     """
     spark = delivery.sparkSession
     raw_dir = f"{scratch_folder(spark, 'delivery')}/raw"
     store = Store(spark, raw_dir)
-    piece = F.concat_ws("-", F.md5("file_path"), F.floor(F.col("record_no") / records_per_piece))
+    piece = F.concat_ws("-", F.md5("file_path"), _piece_number(spark))
     records = table_records(delivery, table).withColumn("piece", piece).drop("file_path")
     header = by_table(lambda schema: F.lit(",".join(schema.names)))
     headers = records.select("table_name", "piece").distinct().withColumn("record_text", header)
@@ -146,6 +142,10 @@ def unpack_for_reading(
     return raw_dir
 
 
+def _piece_number(spark: SparkSession) -> Column:
+    return F.floor(F.col("record_no") / rows_per_task(spark))
+
+
 def _write_pieces(lines: DataFrame, work_dir: str) -> None:
     """Write one text file per `folder` and `piece`, in record order; a null number comes first."""
     (
@@ -195,7 +195,9 @@ def _copy_to_offsets(spark: SparkSession, store: Store, pieces: list[Entry], tar
 
 
 @job
-def raw_zone_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def raw_zone_landing(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Land a delivery's CSV files in the raw zone and say which table each file feeds."""
     raw_dir = f"{output_folder(spark, output_dir)}/raw"
     return land_delivery(read_input(spark, data_dir, "raw_csv"), raw_dir)

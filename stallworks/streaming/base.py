@@ -1,23 +1,21 @@
-"""What the streaming jobs share: watched folders, checkpoints and sinks that are safe to repeat."""
+"""What the streaming jobs share: watched folders, checkpoints, and starting and stopping."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from stallworks.models.tables import TablesByName
-from stallworks.scratch import materialize, scratch_scope
 from stallworks.session import configure
-from stallworks.sources.parquet import read_or_empty, save_table
 from stallworks.sources.schemas import INPUT_SCHEMAS
 from stallworks.sources.store import Store
 
 # A backlog is worked off in batches of this size, which also bounds a hot key's share of a task.
-MAX_BATCH_BYTES = 16 * 1024**3
+MAX_BATCH_BYTES = 4 * 1024**3
 
 
 class StreamJob(ABC):
@@ -63,68 +61,19 @@ class StreamJob(ABC):
         """The job's queries by name, each after those whose output it reads."""
 
     def _checkpointed_writers(self) -> Iterator[DataStreamWriter]:
-        for table in self.watches:
-            Store(self.spark, self.inbox).make_folder(f"{self.inbox}/{table}")
         for name, writer in self._writers():
             yield writer.option("checkpointLocation", self._path(f"checkpoints/{name}"))
 
-    def _reader(self) -> DataStreamReader:
-        # Without a generous age, a file copied in with an old modification time is passed over.
-        return self.spark.readStream.options(
-            maxBytesPerTrigger=self.max_batch_bytes, maxFileAge="36500d"
-        )
-
     def _arrivals(self, table: str) -> DataFrame:
-        return self._reader().schema(INPUT_SCHEMAS[table]).parquet(f"{self.inbox}/{table}")
+        return self._watch(f"{self.inbox}/{table}", INPUT_SCHEMAS[table])
+
+    def _watch(
+        self, folder: str, schema: StructType | str, file_format: str = "parquet", **options: str
+    ) -> DataFrame:
+        Store(self.spark, folder).make_folder(folder)
+        # Without a generous age, a file copied in with an old modification time is passed over.
+        limits = {"maxBytesPerTrigger": self.max_batch_bytes, "maxFileAge": "36500d"}
+        return self.spark.readStream.load(folder, file_format, schema, **limits, **options)
 
     def _path(self, name: str) -> str:
         return f"{self.output_dir}/{name}"
-
-
-def append_to(rows: DataFrame, path: str) -> DataStreamWriter:
-    """Append a stream to a Parquet table. The sink's own log makes each row appear once."""
-    return rows.writeStream.format("parquet").option("path", path)
-
-
-def keep_totals(totals: DataFrame, path: str) -> DataStreamWriter:
-    """Store a streaming aggregate anew after each batch. It must have few rows."""
-    writer = totals.writeStream.outputMode("complete")
-    return writer.foreachBatch(lambda batch, _: save_table(batch, path))
-
-
-def each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Call `apply` with each batch and its number, freeing its scratch tables afterwards.
-
-    The batch is stored first. `apply` can then read it often without running the stream's stateful
-    steps again, and in the job's own session, where adaptive execution splits hot join keys.
-    """
-    spark = rows.sparkSession
-
-    def apply_stored(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(spark):
-            apply(materialize(batch, spark), batch_id)
-
-    return rows.writeStream.foreachBatch(apply_stored)
-
-
-class BatchLog:
-    """A table that grows by one folder per batch. A batch that is run again replaces its own."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: tuple[str, ...] = ()
-    ) -> None:
-        self._spark = spark
-        self._path = path
-        self._schema = schema
-        self._partition_by = partition_by
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        writer = rows.write.mode("overwrite").partitionBy(*self._partition_by)
-        writer.parquet(f"{self._path}/batch_id={batch_id}")
-
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """All rows, or those of the batches before the given one."""
-        rows = read_or_empty(self._spark, self._path, f"{self._schema}, batch_id bigint")
-        if before_batch is not None:
-            rows = rows.where(F.col("batch_id") < before_batch)
-        return rows.drop("batch_id")

@@ -11,27 +11,27 @@ from pyspark.sql.types import StructType
 
 from stallworks.functions.dates import utc_date, utc_hour, utc_midnight, utc_month_sql
 from stallworks.jobs import job
-from stallworks.models.changes import (
-    CURRENT_ORDERS_LAYOUT,
-    CURRENT_ORDERS_SCHEMA,
-    VERSION,
-    merge_order_changes,
-)
+from stallworks.models.changes import CURRENT_ORDERS_LAYOUT, CURRENT_ORDERS_SCHEMA, VERSION
 from stallworks.models.tables import open_tables
-from stallworks.operators.joins import lookup
-from stallworks.operators.merge import replace_rows
+from stallworks.operators.joins import lookup, referred_to
+from stallworks.operators.merge import latest_per_key
 from stallworks.quality.suite import ORDER_STATUSES
 from stallworks.scratch import materialize
-from stallworks.sources.parquet import Layout, PartitionedTable, read_or_empty, save_table
+from stallworks.sources.parquet import Layout, PartitionedTable
 from stallworks.sources.schemas import INPUT_SCHEMAS
-from stallworks.streaming.base import BatchLog, StreamJob, each_batch
+from stallworks.streaming.base import StreamJob
 from stallworks.streaming.replay import replay_tables
+from stallworks.streaming.sinks import BatchLog, LiveTable, RunningTotals, each_batch
 
 CLOSING_STATUSES = ("delivered", "canceled", "unavailable")
 
 
 class OrderState(StreamJob):
-    """Keeps each order's latest state in the table `current_orders`."""
+    """Keeps each order's latest state in the table `current_orders`.
+
+    The stream's state holds each order's winning change, deletions included, so an older change
+    that comes later has no effect.
+    """
 
     watches = ("order_changes",)
 
@@ -39,15 +39,14 @@ class OrderState(StreamJob):
         return self._orders.rows()
 
     @property
-    def _orders(self) -> PartitionedTable:
+    def _orders(self) -> LiveTable:
         path = self._path("current_orders")
-        return PartitionedTable(self.spark, path, CURRENT_ORDERS_SCHEMA, CURRENT_ORDERS_LAYOUT)
+        table = PartitionedTable(self.spark, path, CURRENT_ORDERS_SCHEMA, CURRENT_ORDERS_LAYOUT)
+        return LiveTable(table, "order_id")
 
     def _writers(self) -> Iterator[tuple[str, DataStreamWriter]]:
-        def merge(changes: DataFrame, _: int) -> None:
-            merge_order_changes(self._orders, changes)
-
-        yield "current_orders", each_batch(self._arrivals("order_changes"), merge)
+        winners = latest_per_key(self._arrivals("order_changes"), "order_id", VERSION)
+        yield "current_orders", each_batch(winners, self._orders.apply).outputMode("update")
 
 
 class QualityMonitor(StreamJob):
@@ -56,16 +55,20 @@ class QualityMonitor(StreamJob):
     watches = ("order_changes",)
 
     _FAULTS = ("null_keys", "bad_statuses", "unknown_customers")
-    _COUNTS = ("change_count", *_FAULTS, "failed_count")
-    _COUNTS_SCHEMA = ", ".join(["hour_start timestamp", *(f"{name} bigint" for name in _COUNTS)])
 
     def result(self) -> DataFrame:
-        return read_or_empty(self.spark, self._path("hourly_counts"), self._COUNTS_SCHEMA)
+        return self._counts.read()
 
     def quarantine(self) -> DataFrame:
         """Each failing change with the list of its `faults`."""
         return self._quarantine.read()
 
+    @property
+    def _counts(self) -> RunningTotals:
+        counts = (f"{name} bigint" for name in ("change_count", *self._FAULTS, "failed_count"))
+        schema = ", ".join(["hour_start timestamp", *counts])
+        return RunningTotals(self.spark, self._path("hourly_counts"), schema, ["hour_start"])
+
     @property
     def _quarantine(self) -> BatchLog:
         schema = f"{INPUT_SCHEMAS['order_changes'].toDDL()}, faults array<string>"
@@ -79,27 +82,25 @@ class QualityMonitor(StreamJob):
         tested = materialize(self._with_faults(changes))
         failed = F.size("faults") > 0
         self._quarantine.write(tested.where(failed), batch_id)
-
-        batch_counts = BatchLog(self.spark, self._path("batch_counts"), self._COUNTS_SCHEMA)
         counts = tested.groupBy(utc_hour("changed_at").alias("hour_start")).agg(
             F.count("*").alias("change_count"),
             *(F.count_if(F.array_contains("faults", fault)).alias(fault) for fault in self._FAULTS),
             F.count_if(failed).alias("failed_count"),
         )
-        batch_counts.write(counts, batch_id)
-        sums = (F.sum(name).alias(name) for name in self._COUNTS)
-        save_table(batch_counts.read().groupBy("hour_start").agg(*sums), self._path("hourly_counts"))
+        self._counts.add(counts, batch_id)
 
     def _with_faults(self, changes: DataFrame) -> DataFrame:
         customer, status = F.col("customer_id"), F.col("order_status")
-        known = self.tables["stg_customers"].select(customer, F.lit(True).alias("known")).distinct()
+        customers = referred_to(self.tables["stg_customers"], changes, "customer_id")
+        known = customers.select(customer, F.lit(True).alias("known")).distinct()
         conditions = (
             F.col("order_id").isNull() | customer.isNull(),
             status.isNull() | ~status.isin(*ORDER_STATUSES),
             customer.isNotNull() & F.col("known").isNull(),
         )
         faults = F.array_compact(F.array(*map(F.when, conditions, self._FAULTS)))
-        return lookup(changes, known, "customer_id").select(*changes.columns, faults.alias("faults"))
+        tested = lookup(changes, known, "customer_id")
+        return tested.select(*changes.columns, faults.alias("faults"))
 
 
 class OverdueOrders(StreamJob):
@@ -117,11 +118,12 @@ class OverdueOrders(StreamJob):
         return self._deadlines.rows().where("alerted").drop("alerted")
 
     @property
-    def _deadlines(self) -> PartitionedTable:
+    def _deadlines(self) -> LiveTable:
         schema = "order_id string, deadline timestamp, closed_at timestamp, alerted boolean"
         layout = Layout("alert_month", f"if(alerted, {utc_month_sql('deadline')}, NULL)")
         path = self._path("deadlines")
-        return PartitionedTable(self.spark, path, StructType.fromDDL(schema), layout)
+        table = PartitionedTable(self.spark, path, StructType.fromDDL(schema), layout)
+        return LiveTable(table, "order_id")
 
     def _writers(self) -> Iterator[tuple[str, DataStreamWriter]]:
         status, deleted = F.col("order_status"), F.col("is_deleted")
@@ -136,28 +138,28 @@ class OverdueOrders(StreamJob):
             .agg(
                 first_promise["deadline"].alias("deadline"),
                 F.min(F.when(closes, F.col("changed_at"))).alias("closed_at"),
-                F.max(F.unix_micros("changed_at")).alias("feed_micros"),
+                F.max(utc_date("changed_at")).alias("feed_day"),
             )
         )
         yield "deadlines", each_batch(orders, self._update_deadlines).outputMode("update")
 
     def _update_deadlines(self, changed: DataFrame, batch_id: int) -> None:
-        clock = BatchLog(self.spark, self._path("feed_time"), "feed_micros bigint")
-        clock.write(changed.agg(F.max("feed_micros").alias("feed_micros")), batch_id)
-        feed_micros = clock.read().agg(F.max("feed_micros")).first()[0]
-        has_passed = F.unix_micros("deadline") <= F.lit(feed_micros)
-
-        table = self._deadlines
-        columns = ("order_id", "deadline", "closed_at")
-        now_due = table.scan().where(table.layout.among([None]) & has_passed)
-        affected = materialize(
-            now_due.join(changed, "order_id", "left_anti")
-            .select(*columns)
-            .union(changed.select(*columns))
-            .withColumn("alerted", has_passed)
-        )
-        still_open = "deadline IS NOT NULL AND (closed_at IS NULL OR closed_at >= deadline)"
-        replace_rows(table, affected.select("order_id"), affected.where(still_open))
+        # Deadlines are midnights, so the day is all that matters of the feed's time.
+        clock = BatchLog(self.spark, self._path("feed_time"), "feed_day date")
+        day_before = clock.read(before_batch=batch_id).agg(F.max("feed_day")).first()[0]
+        batch_day = changed.agg(F.max("feed_day").alias("feed_day"))
+        day = max(filter(None, (day_before, batch_day.first()[0])), default=None)
+        has_passed = utc_date("deadline") <= F.lit(day)
+
+        deadlines, affected = self._deadlines, changed.drop("feed_day")
+        if day != day_before:
+            clock.write(batch_day, batch_id)
+            waiting = deadlines.rows(deadlines.table.layout.among([None]), before_batch=batch_id)
+            now_due = waiting.where(has_passed).join(changed, "order_id", "left_anti")
+            affected = affected.union(now_due.select(*affected.columns))
+        is_settled = F.expr("deadline IS NULL OR (closed_at < deadline) IS TRUE")
+        updates = affected.withColumns({"alerted": has_passed, "is_deleted": is_settled})
+        deadlines.apply(updates, batch_id)
 
 
 @job

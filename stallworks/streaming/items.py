@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stallworks.jobs import job
+from stallworks.models.dictionary import FACT_SCHEMAS
 from stallworks.models.facts import CATEGORY, item_facts, purchase_month
 from stallworks.models.staging import STAGING_MODELS
 from stallworks.models.tables import open_tables
+from stallworks.operators.joins import referred_to
 from stallworks.sources.csv_format import FILE_OPTIONS, text_schema, typed_rows
 from stallworks.sources.parquet import read_input, read_or_empty
 from stallworks.sources.raw_zone import unpack_for_reading
 from stallworks.sources.schemas import SOURCE_SCHEMAS
 from stallworks.sources.store import Store
-from stallworks.streaming.base import StreamJob, append_to, keep_totals
+from stallworks.streaming.base import StreamJob
 from stallworks.streaming.replay import DELIVERIES, replay_files, replay_tables
+from stallworks.streaming.sinks import BatchLog, RunningTotals, append_to, each_batch
 
 
 class ItemCsvIngest(StreamJob):
@@ -30,34 +33,51 @@ class ItemCsvIngest(StreamJob):
         return read_or_empty(self.spark, self._path("order_items"), SOURCE_SCHEMAS["order_items"])
 
     def _writers(self) -> Iterator[tuple[str, DataStreamWriter]]:
-        reader = self._reader().schema(text_schema("order_items")).options(**FILE_OPTIONS)
-        items = typed_rows(reader.csv(f"{self.inbox}/order_items"), "order_items")
-        yield "order_items", append_to(items, self._path("order_items"))
+        (table,) = self.watches
+        cells = self._watch(f"{self.inbox}/{table}", text_schema(table), "csv", **FILE_OPTIONS)
+        yield table, append_to(typed_rows(cells, table), self._path(table))
 
 
 class ItemRevenue(StreamJob):
-    """Appends arriving items to `fct_order_items`, and sums that table into `revenue`."""
+    """Appends arriving items to `fct_order_items`, and adds them to the totals in `revenue`."""
 
     watches = ("order_items",)
 
     def result(self) -> DataFrame:
+        return self._revenue.read()
+
+    def facts(self) -> DataFrame:
+        """The fact rows of all items so far."""
+        return self._facts.read()
+
+    @property
+    def _facts(self) -> BatchLog:
+        schema = FACT_SCHEMAS["fct_order_items"].toDDL()
+        return BatchLog(self.spark, self._path("fct_order_items"), schema)
+
+    @property
+    def _revenue(self) -> RunningTotals:
+        keys = ("purchase_month", CATEGORY)
         schema = f"purchase_month date, {CATEGORY} string, item_count bigint, revenue double"
-        return read_or_empty(self.spark, self._path("revenue"), schema)
+        return RunningTotals(self.spark, self._path("revenue"), schema, keys)
 
     def _writers(self) -> Iterator[tuple[str, DataStreamWriter]]:
+        items = STAGING_MODELS["stg_order_items"].apply(self._arrivals("order_items"))
+        yield "revenue", each_batch(items, self._add_items)
+
+    def _add_items(self, items: DataFrame, batch_id: int) -> None:
         facts = item_facts(
-            STAGING_MODELS["stg_order_items"].apply(self._arrivals("order_items")),
-            self.tables["stg_products"],
-            self.tables["stg_sellers"],
-            self.tables["stg_orders"],
+            items,
+            referred_to(self.tables["stg_products"], items, "product_id"),
+            referred_to(self.tables["stg_sellers"], items, "seller_id"),
+            referred_to(self.tables["stg_orders"], items, "order_id"),
         )
-        yield "fct_order_items", append_to(facts, self._path("fct_order_items"))
-
-        stored_facts = self._reader().schema(facts.schema).parquet(self._path("fct_order_items"))
-        revenue = stored_facts.groupBy(purchase_month(), CATEGORY).agg(
-            F.count("*").alias("item_count"), F.sum("total_item_value").alias("revenue")
+        revenue = (
+            self._facts.write(facts, batch_id)
+            .groupBy(purchase_month(), CATEGORY)
+            .agg(F.count("*").alias("item_count"), F.sum("total_item_value").alias("revenue"))
         )
-        yield "revenue", keep_totals(revenue, self._path("revenue"))
+        self._revenue.add(revenue, batch_id)
 
 
 @job

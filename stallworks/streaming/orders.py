@@ -12,36 +12,54 @@ from stallworks.functions.dates import SECONDS_PER_HOUR
 from stallworks.jobs import job
 from stallworks.models.staging import STAGING_MODELS
 from stallworks.models.tables import open_tables
+from stallworks.operators.joins import lookup, referred_to
 from stallworks.sources.parquet import read_or_empty
-from stallworks.streaming.base import BatchLog, StreamJob, each_batch, keep_totals
+from stallworks.streaming.base import StreamJob
 from stallworks.streaming.replay import replay_tables
+from stallworks.streaming.sinks import BatchLog, each_batch, keep_totals
 
 REVIEW_WINDOW_HOURS = 720
 
 
 class DailyOrders(StreamJob):
-    """Keeps the exact number of distinct orders per day and customer state in `daily_orders`."""
+    """Keeps the exact number of distinct orders per day and customer state in `daily_orders`.
+
+    Spark cannot adapt a stateful query to hot keys, so a first query without state finds each
+    order's place and merges the copies within a batch. The second remembers the orders that it has
+    counted, which also absorbs any batch that the first one writes twice.
+    """
 
     watches = ("shop_orders",)
 
+    _KEYS = "purchase_date date, customer_state string"
+
     def result(self) -> DataFrame:
-        schema = "purchase_date date, customer_state string, order_count bigint"
+        schema = f"{self._KEYS}, order_count bigint"
         return read_or_empty(self.spark, self._path("daily_orders"), schema)
 
     def _writers(self) -> Iterator[tuple[str, DataStreamWriter]]:
-        states = self.tables["stg_customers"].select("customer_id", "customer_state").distinct()
-        counts = (
+        orders = (
             STAGING_MODELS["stg_orders"]
             .apply(self._arrivals("shop_orders"))
             .where(F.col("order_purchase_timestamp").isNotNull())
-            .join(states, "customer_id", "left")
-            .selectExpr("order_purchase_date AS purchase_date", "customer_state", "order_id")
+            .selectExpr("order_id", "customer_id", "order_purchase_date AS purchase_date")
+        )
+        yield "located_orders", each_batch(orders, self._locate)
+
+        counts = (
+            self._watch(self._path("located_orders"), f"{self._KEYS}, order_id string")
             .dropDuplicates()
             .groupBy("purchase_date", "customer_state")
             .agg(F.count("*").alias("order_count"))
         )
         yield "daily_orders", keep_totals(counts, self._path("daily_orders"))
 
+    def _locate(self, orders: DataFrame, _: int) -> None:
+        customers = referred_to(self.tables["stg_customers"], orders, "customer_id")
+        states = customers.select("customer_id", "customer_state").distinct()
+        located = lookup(orders, states, "customer_id").drop("customer_id").distinct()
+        located.write.mode("append").parquet(self._path("located_orders"))
+
 
 class ReviewMatcher(StreamJob):
     """Matches each purchase with the reviews answered in the 30 days after it.
@@ -67,7 +85,9 @@ class ReviewMatcher(StreamJob):
 
     @property
     def _events(self) -> BatchLog:
-        schema = "order_id string, moment timestamp, review_id string, review_score int, period bigint"
+        schema = (
+            "order_id string, moment timestamp, review_id string, review_score int, period bigint"
+        )
         return BatchLog(self.spark, self._path("events"), schema, ("period",))
 
     @property
@@ -85,7 +105,8 @@ class ReviewMatcher(StreamJob):
         reviews = (
             STAGING_MODELS["stg_order_reviews"]
             .apply(self._arrivals("order_reviews"))
-            .selectExpr("order_id", "review_answer_timestamp AS moment", "review_id", "review_score")
+            .withColumnRenamed("review_answer_timestamp", "moment")
+            .select("order_id", "moment", "review_id", "review_score")
         )
         period = F.floor(F.unix_seconds("moment") / (REVIEW_WINDOW_HOURS * SECONDS_PER_HOUR))
         events = (
@@ -100,7 +121,8 @@ class ReviewMatcher(StreamJob):
         periods = [row.period for row in new.select("period").distinct().collect()]
         nearby = sorted({period + step for period in periods for step in (-1, 0, 1)})
         earlier = self._events.read(before_batch=batch_id).where(F.col("period").isin(nearby))
-        self._matches.write(_pairs(new, earlier.unionByName(new)).union(_pairs(earlier, new)), batch_id)
+        pairs = _pairs(new, earlier.unionByName(new)).union(_pairs(earlier, new))
+        self._matches.write(pairs, batch_id)
         self._events.write(new.hint("rebalance", "period"), batch_id)
 
 

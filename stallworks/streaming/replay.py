@@ -21,7 +21,10 @@ DELIVERIES = 2
 
 
 def replay_tables(
-    spark: SparkSession, job_type: type[StreamJob], tables: TablesByName, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    job_type: type[StreamJob],
+    tables: TablesByName,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Feed every row of the tables that a job watches to it, and return its result."""
     folder = scratch_folder(spark, "deliveries")
@@ -29,8 +32,9 @@ def replay_tables(
 
     def deal(table: str) -> list[list[Entry]]:
         rows = tables[table].withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-        rows.write.partitionBy("delivery").parquet(f"{folder}/{table}")
-        return [store.entries(f"{folder}/{table}/delivery={number}") for number in range(deliveries)]
+        dealt = f"{folder}/{table}"
+        rows.write.partitionBy("delivery").parquet(dealt)
+        return [store.entries(f"{dealt}/delivery={number}") for number in range(deliveries)]
 
     files = dict(zip(job_type.watches, concurrently(spark, deal, job_type.watches)))
     return replay_files(spark, job_type, files, tables)

@@ -26,9 +26,11 @@ PLACES += [(10.0, 179.9), (10.0, -179.9), (89.9, 180.0), (21.0, 133.0)]
 
 # Deliberately damaged cells among sound ones, by the type of their column.
 CELLS = {
-    TEXT: ["k1", "k2", "k3", '"k1"', " k2 ", "", '""', '"a,b"', '"two\nlines"', '"say ""hi"""', "c\\"],
+    TEXT: ["k1", "k2", "k3", '"k1"', " k2 ", "", '""', '"a,b"']
+    + ['"two\nlines"', '"say ""hi"""', "c\\"],
     INT: ["1", "2", "+3", "-4", '"5"', "", "4.0", " 2", "2147483648", "x", "٣"],
-    DOUBLE: ["1.5", "20", ".5", "7.", "1e2", "-2", "NaN", "-Inf", "", '"12,5"', "1d", "nan", "0x1p3"],
+    DOUBLE: ["1.5", "20", ".5", "7.", "1e2", "-2", "NaN", "-Inf", ""]
+    + ['"12,5"', "1d", "nan", "0x1p3"],
     TIME: [
         "2018-01-18 00:00:00",
         "2018-02-28 23:59:59",
@@ -59,7 +61,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         if rng.random() < 0.1:
             return None
         start = around or at(pick(["2017-09-29", "2017-12-29", "2018-05-29", "2018-09-29"]))
-        return start + dt.timedelta(days=pick([-1, 0, 0, 1, 2, 3, 30]), seconds=pick([0, 0, 1, 86399]))
+        days, seconds = pick([-1, 0, 0, 1, 2, 3, 30]), pick([0, 0, 1, 86399])
+        return start + dt.timedelta(days, seconds)
 
     def order() -> tuple:
         placed = moment()
@@ -73,7 +76,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         zip_code, *town = place()
         lat, lng = PLACES[sum(map(ord, zip_code or "")) % len(PLACES)]
         lat += pick([0, 0, -0.01, -0.3])
-        return (zip_code, pick([lat] * 6 + [NAN, -999.0, None]), pick([lng] * 8 + [NAN, 181.0]), *town)
+        lat, lng = pick([lat] * 6 + [NAN, -999.0, None]), pick([lng] * 8 + [NAN, 181.0])
+        return (zip_code, lat, lng, *town)
 
     def item() -> tuple:
         ids = (key("o", 80), pick([1, 2, None]), key("p", 90, hot=0.15), key("s", 25))
@@ -81,11 +85,20 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
     def review() -> tuple:
         score = pick([1, 2, 3, 4, 5, 5, 0, 6, None])
-        return (key("r", 60), key("o", 80), score, pick(COMMENTS), pick(COMMENTS), moment(), moment())
+        ids = (key("r", 60), key("o", 80))
+        return (*ids, score, pick(COMMENTS), pick(COMMENTS), moment(), moment())
 
     def product() -> tuple:
-        figures = (*(pick([0, 3, 50, -1, None]) for _ in range(3)), *(pick(AMOUNTS) for _ in range(4)))
-        return (key("p", 85, hot=0.02), pick(CATEGORIES), *figures)
+        counts = [pick([0, 3, 50, -1, None]) for _ in range(3)]
+        measures = [pick(AMOUNTS) for _ in range(4)]
+        return (key("p", 85, hot=0.02), pick(CATEGORIES), *counts, *measures)
+
+    def payment() -> tuple:
+        kinds = ["voucher", "Voucher", "credit_card", None]
+        return (key("o", 80), pick([1, None]), pick(kinds), pick([0, 3, None]), pick(AMOUNTS))
+
+    def change(number: int) -> tuple:
+        return (number, moment() or at("2018-01-01"), rng.random() < 0.15, *order())
 
     def with_repeats(rows: list[tuple]) -> list[tuple]:
         rows += rng.choices(rows, k=len(rows) // 8)
@@ -100,14 +113,10 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         for seller, numbers in {"t1": range(4), "t2": range(4), "t3": range(1, 6)}.items()
         for number in numbers
     ]
-    payment_types = ["voucher", "Voucher", "credit_card", None]
     return {
         "shop_orders": rows(order, 100),
         "order_items": rows(item, 600) + twins,
-        "order_payments": rows(
-            lambda: (key("o", 80), pick([1, None]), pick(payment_types), pick([0, 3, None]), pick(AMOUNTS)),
-            150,
-        ),
+        "order_payments": rows(payment, 150),
         "order_reviews": rows(review, 200),
         "customers": rows(lambda: (key("c", 55, hot=0.03), key("b", 20), *place()), 70),
         "sellers": rows(lambda: (key("s", 22, hot=0.05), *place()), 30),
@@ -123,9 +132,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             ("sem_nome", None),
             (None, "nothing"),
         ],
-        "order_changes": with_repeats(
-            [(number, moment() or at("2018-01-01"), rng.random() < 0.15, *order()) for number in range(300)]
-        ),
+        "order_changes": with_repeats([change(number) for number in range(300)]),
         "raw_csv": _awkward_delivery(rng),
     }
 
@@ -156,6 +163,6 @@ def _awkward_delivery(rng: random.Random) -> list[tuple]:
     for name, header in headers.items():
         files[f"raw/order_items/{name}"] = [header, *records("order_items", 6)]
     files["raw/sellers/only-header.csv"] = ["seller_id,seller_id,seller_city,seller_state"]
-    files |= {path: ["x", "é"] for path in ("raw/refunds/a.csv", "raw/../out.csv", "old/raw/a.csv")}
+    files |= dict.fromkeys(["raw/refunds/a.csv", "raw/../out.csv", "old/raw/a.csv"], ["x", "é"])
     without_header = [("raw/shop_orders/b.csv", 7, "k9,k1,created")]
     return delivery(files) + without_header

@@ -1,15 +1,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from stallworks.operators.sizes import ROWS_PER_TASK_SETTING
 from stallworks.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_inputs
+from tests.support import session_with, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -32,28 +33,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture
-def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
-    """A function that changes session settings until the test ends."""
-    before: dict[str, str | None] = {}
-
-    def change(values: dict[str, str]) -> None:
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
-
-
-@pytest.fixture
-def many_slices(settings) -> None:
-    """Keeps small shuffles in several partitions, so that groups do reach across slices."""
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+@pytest.fixture(scope="session")
+def crowded(spark: SparkSession) -> SparkSession:
+    """A session in which a few rows count as many, so that small inputs take the large paths.
+
+    Nothing is broadcast, shuffles keep all their partitions, and hot keys, large groups and long
+    files are split.
+    """
+    return session_with(
+        spark,
+        {
+            ROWS_PER_TASK_SETTING: "4",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        },
+    )
 
 
 @pytest.fixture(scope="session")

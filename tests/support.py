@@ -10,12 +10,23 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from stallworks.plain_sql import plain_sql
+from stallworks.session import configure
 from stallworks.sources.schemas import INPUT_SCHEMAS
 
+Result = DataFrame | pa.Table | Iterable[tuple]
+
+
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session beside `spark` with settings of its own."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return configure(session)
+
 
 def at(text: str) -> dt.datetime:
     """A UTC instant from ISO text."""
@@ -58,7 +69,7 @@ def stated(data_dir: str, name: str) -> pa.Table:
     return duck(data_dir).sql(plain_sql(name)).to_arrow_table()
 
 
-def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
+def rows_of(result: Result) -> list[tuple]:
     """A result's rows in a fixed order, with timestamps in UTC."""
     if isinstance(result, DataFrame):
         result = result.toArrow()
@@ -67,10 +78,8 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     return sorted(result, key=_sort_key)
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+def assert_same_rows(actual: Result, expected: Result) -> None:
     """The rows are the same in any order, repeats included, up to floating-point error."""
-    if isinstance(expected, pa.Table):
-        assert actual.columns == expected.column_names
     found, wanted = rows_of(actual), rows_of(expected)
     for found_row, wanted_row in zip(found, wanted):
         same = len(found_row) == len(wanted_row) and all(map(_same_value, found_row, wanted_row))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stallworks.jobs import all_jobs
@@ -11,17 +13,37 @@ from tests.support import assert_same_rows, stated
 JOBS = all_jobs()
 STATED_JOBS = sorted(JOBS.keys() & set(statement_names()))
 
+# The fixtures for the session and the tables of each case.
+CASES = {
+    "sample": ("spark", "sample_dir"),
+    "awkward": ("spark", "awkward_dir"),
+    "crowded": ("crowded", "awkward_dir"),
+    "empty": ("spark", "empty_dir"),
+}
+JOBS_AT_ONCE = 5
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_same_rows(JOBS[name](spark, sample_dir), stated(sample_dir, name))
 
+@pytest.fixture(scope="module", params=CASES)
+def case(request):
+    """A case's folder of tables, and the pending results of its selected jobs by name.
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_awkward_tables(spark, awkward_dir, many_slices, name):
-    assert_same_rows(JOBS[name](spark, awkward_dir), stated(awkward_dir, name))
+    The jobs run side by side in one session, which must not disturb any of them.
+    """
+    session, data_dir = map(request.getfixturevalue, CASES[request.param])
+    tests = (test.callspec.params for test in request.session.items if test.parent is request.node)
+    names = [test["name"] for test in tests if test["case"] == request.param]
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+
+    def run(name: str):
+        return JOBS[name](session, data_dir).toArrow()
+
+    yield data_dir, {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_same_rows(JOBS[name](spark, empty_dir), stated(empty_dir, name))
+def test_job_gives_what_sql_states(case, name):
+    data_dir, results = case
+    found, expected = results[name].result(), stated(data_dir, name)
+    assert found.column_names == expected.column_names
+    assert_same_rows(found, expected)
