@@ -94,7 +94,7 @@ class Baskets:
         leaders = items.groupBy("fingerprint").agg(
             F.min("item").alias("leader"), F.count("*").alias("followers")
         )
-        return materialize(lookup(items, leaders, "fingerprint").drop("fingerprint"))
+        return materialize(items.join(materialize(leaders), "fingerprint").drop("fingerprint"))
 
     def _small_pairs(self) -> DataFrame:
         """One row per pair and small basket that holds it."""

@@ -75,7 +75,8 @@ class Store:
         """Give a finished file its final name, taking the place of a file of that name."""
         destination = self._path(target)
         self._fs.mkdirs(destination.getParent())
-        if self._fs.exists(destination):
+        # A mounted disk replaces by a plain rename, and only that also replaces the checksum file.
+        if not self.is_mounted and self._fs.exists(destination):
             hadoop = self._gateway.jvm.org.apache.hadoop.fs
             rename = getattr(hadoop, "Options$Rename")
             overwrite = self._array(rename, [rename.OVERWRITE])

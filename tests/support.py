@@ -48,6 +48,14 @@ def write_inputs(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     return str(folder)
 
 
+def change(
+    number: int, changed_at: str, order_id: str | None, status: str | None = None, **columns: object
+) -> dict:
+    """A row of the change feed."""
+    identity = {"change_id": number, "changed_at": at(changed_at), "order_id": order_id}
+    return identity | {"is_deleted": False, "order_status": status} | columns
+
+
 def delivery(files: dict[str, Sequence[str]]) -> list[tuple]:
     """The rows of a delivery, from each file's records with the header first."""
     return [(path, *record) for path, records in files.items() for record in enumerate(records)]
