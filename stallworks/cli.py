@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from stallworks.jobs import all_jobs
+from stallworks.jobs import all_jobs, stores_output
 from stallworks.models.tables import open_tables
 from stallworks.plans.refresh import Refresh, new_run_id
 from stallworks.plans.warehouse import DEFAULT_NAME, Warehouse
@@ -96,8 +96,8 @@ def sql(args: argparse.Namespace) -> None:
 def run(args: argparse.Namespace) -> None:
     """Run one named job, and store or show its result."""
     job = all_jobs()[args.job]
-    stores_more = "output_dir" in inspect.signature(job).parameters
-    result = job(build_session(), args.data, **({"output_dir": args.output} if stores_more else {}))
+    options = {"output_dir": args.output} if stores_output(job) else {}
+    result = job(build_session(), args.data, **options)
     if args.output:
         save_table(result, f"{args.output}/results/{args.job}")
     else:

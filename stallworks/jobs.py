@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import functools
 import importlib
+import inspect
 import pkgutil
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 import stallworks
+from stallworks.scratch import scratch_scope
 from stallworks.session import configure
 
 Job = Callable[..., DataFrame]
@@ -18,16 +21,26 @@ _JOBS: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
-    """Offer a function on the command line, and have it configure the session it is given."""
+    """Offer a function on the command line, and have it configure the session it is given.
+
+    The result of a job that `stores_output` must read only that output and the inputs, because
+    the job's scratch tables are freed when it returns.
+    """
 
     @functools.wraps(function)
     def run(spark: SparkSession, data_dir: str, *args, **options) -> DataFrame:
-        return function(configure(spark), data_dir, *args, **options)
+        with scratch_scope(spark) if stores_output(function) else nullcontext():
+            return function(configure(spark), data_dir, *args, **options)
 
     _JOBS[function.__name__] = run
     return run
 
 
+def stores_output(function: Job) -> bool:
+    """Whether a job writes tables or models, and so takes an `output_dir`."""
+    return "output_dir" in inspect.signature(function).parameters
+
+
 def all_jobs() -> dict[str, Job]:
     """Every job of the library, by name."""
     for module in pkgutil.walk_packages(stallworks.__path__, "stallworks."):

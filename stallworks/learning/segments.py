@@ -45,11 +45,12 @@ def segment_buyers(measures: DataFrame, segments: int = 5) -> DataFrame:
 
 @job
 def buyer_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Divide the buyers into five segments, and store each segment's size and mean position."""
-    tables = open_tables(spark, data_dir)
-    buyers = segment_buyers(buyer_measures(buyer_orders(tables), tables["stg_order_payments"]))
+    """Divide the buyers into five segments; store those with their sizes and mean positions."""
+    folder, tables = output_folder(spark, output_dir), open_tables(spark, data_dir)
+    measures = buyer_measures(buyer_orders(tables), tables["stg_order_payments"])
+    buyers = save_table(segment_buyers(measures), f"{folder}/buyer_segments")
     profiles = buyers.groupBy("segment").agg(
         F.count("*").alias("buyer_count"), *(F.avg(axis).alias(axis) for axis in AXES)
     )
-    save_table(profiles, f"{output_folder(spark, output_dir)}/segment_profiles")
+    save_table(profiles, f"{folder}/segment_profiles")
     return buyers.drop(*AXES)

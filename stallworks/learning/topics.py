@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
+import numpy as np
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,7 @@ from stallworks.models.staging import kept_rows
 from stallworks.models.tables import open_tables
 from stallworks.reports.reviews import comment_words, is_low
 from stallworks.scratch import materialize, output_folder
-from stallworks.sources.parquet import no_rows
-
-TOPICS_SCHEMA = (
-    "topic_no int, top_terms string, review_count bigint, "
-    "low_count bigint, low_share double, avg_score double"
-)
+from stallworks.sources.parquet import save_table
 
 # The model's memory is topics times terms. Terms in very few comments are noise, and those in
 # very many are the language's filler words, whichever language it is.
@@ -28,52 +24,61 @@ MIN_TERM_COMMENTS = 3
 MAX_TERM_SHARE = 0.1
 
 TERMS_SHOWN = 8
-ITERATIONS = 20
-BATCH_SHARE = 0.25
+
+# Each step learns from a batch of at least this many comments. Together the batches are always at
+# least as large as the whole table.
+STEPS = 20
+MIN_BATCH_COMMENTS = 3000
 
 
-def vocabulary(comments: DataFrame, max_share: float = MAX_TERM_SHARE) -> list[str]:
-    """The telling terms of comments with `words`, commonest first."""
-    most_comments = max(MIN_TERM_COMMENTS, max_share * comments.count())
+def vocabulary(comments: DataFrame, most_comments: float) -> list[str]:
+    """The terms that are neither rare nor in more than `most_comments`, commonest first."""
     terms = comments.select(F.explode(F.array_distinct("words")).alias("term"))
     counts = terms.groupBy("term").count()
     telling = counts.where(F.col("count").between(MIN_TERM_COMMENTS, most_comments))
     return [row.term for row in telling.orderBy(F.desc("count"), "term").take(MAX_TERMS)]
 
 
-def comment_topics(
-    source_reviews: DataFrame, folder: str, topics: int = 8, max_term_share: float = MAX_TERM_SHARE
-) -> DataFrame:
-    """Fit and store a topic model; per topic, its terms and the scores of the reviews it leads."""
-    spark = source_reviews.sparkSession
-    comments = materialize(
-        kept_rows("stg_order_reviews", source_reviews)
-        .select("review_score", comment_words().alias("words"))
-        .where(F.size("words") > 0)
-    )
-    terms = vocabulary(comments, max_term_share)
+def with_topics(comments: DataFrame, folder: str, topics: int, max_term_share: float) -> DataFrame:
+    """Fit and store a model of comments with `words`, and give each its leading topic.
+
+    Adds `topic_no` and `top_terms`, which are null for a comment without any telling term.
+    """
+    count = comments.count()
+    terms = vocabulary(comments, max(MIN_TERM_COMMENTS, max_term_share * count))
     if not terms:
-        return no_rows(spark, TOPICS_SCHEMA)
+        return comments.selectExpr("*", "int(NULL) AS topic_no", "string(NULL) AS top_terms")
 
     counter = CountVectorizerModel.from_vocabulary(terms, inputCol="words", outputCol="features")
     documents = counter.transform(comments)
-    model = LDA(
-        k=topics, maxIter=ITERATIONS, subsamplingRate=BATCH_SHARE, learningOffset=1.0, seed=0
-    ).fit(documents)
+    batch_share = min(1.0, max(1 / STEPS, MIN_BATCH_COMMENTS / count))
+    learner = LDA(k=topics, maxIter=STEPS, subsamplingRate=batch_share, learningOffset=1.0, seed=0)
+    model = learner.fit(documents)
     store_model(folder, counter, model)
 
-    names = [
-        " ".join(terms[index] for index in topic.termIndices)
-        for topic in model.describeTopics(TERMS_SHOWN).orderBy("topic").collect()
-    ]
     strongest = F.array_max("shares")
     leading_topic = F.when(strongest > 0, F.array_position("shares", strongest))
     return (
         model.transform(documents)
-        .select("review_score", vector_to_array("topicDistribution").alias("shares"))
-        .groupBy(leading_topic.cast("int").alias("topic_no"))
+        .withColumn("shares", vector_to_array("topicDistribution"))
+        .select(*comments.columns, leading_topic.cast("int").alias("topic_no"))
+        .withColumn("top_terms", F.get(F.lit(_topic_names(model, terms)), F.col("topic_no") - 1))
+    )
+
+
+def comment_topics(
+    source_reviews: DataFrame, folder: str, topics: int = 8, max_term_share: float = MAX_TERM_SHARE
+) -> DataFrame:
+    """Per topic, its terms and the scores of the reviews that it leads."""
+    comments = materialize(
+        kept_rows("stg_order_reviews", source_reviews)
+        .select("review_score", comment_words().alias("words"))
+        .where(F.size("words") > 0)
+    )
+    return (
+        with_topics(comments, folder, topics, max_term_share)
+        .groupBy("topic_no", "top_terms")
         .agg(
-            F.get(F.lit(names), F.col("topic_no") - 1).alias("top_terms"),
             F.count("*").alias("review_count"),
             F.count_if(is_low()).alias("low_count"),
             F.avg(is_low().cast("int")).alias("low_share"),
@@ -82,8 +87,17 @@ def comment_topics(
     )
 
 
+def _topic_names(model: LDAModel, terms: list[str]) -> list[str]:
+    """For each topic, the terms that are both common in it and uncommon in the others."""
+    weights = model.topicsMatrix().toArray()
+    relevance = weights * (weights / weights.sum(axis=1, keepdims=True))
+    best_first = np.argsort(-relevance, axis=0)[:TERMS_SHOWN]
+    return [" ".join(terms[index] for index in topic) for topic in best_first.T]
+
+
 @job
 def review_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the themes of review comments and show which of them go with low scores."""
     folder = f"{output_folder(spark, output_dir)}/review_topics"
-    return comment_topics(open_tables(spark, data_dir)["order_reviews"], folder)
+    themes = comment_topics(open_tables(spark, data_dir)["order_reviews"], folder)
+    return save_table(themes, f"{folder}/themes")

@@ -37,7 +37,8 @@ def fit_centres(
     if cells.isEmpty():
         return []
     vectors = VectorAssembler(inputCols=list(axes), outputCol="features").transform(cells)
-    kmeans = KMeans(k=k, weightCol=weight, tol=tolerance / 2, maxIter=MAX_ITERATIONS)
+    # The default solver fails when there are fewer distinct points than centres.
+    kmeans = KMeans(k=k, weightCol=weight, tol=tolerance / 2, maxIter=MAX_ITERATIONS, solver="row")
     fitted = concurrently(
         points.sparkSession, lambda seed: kmeans.fit(vectors, {kmeans.seed: seed}), range(starts)
     )

@@ -58,28 +58,32 @@ def basket_pagerank(members: DataFrame, iterations: int = 10, damping: float = 0
     iteration costs the number of members, not the number of pairs.
     """
     members = members.where("size > 1")
+    # The iterations shuffle and sort numbers, which is several times cheaper than ids.
+    number = F.monotonically_increasing_id()
+    baskets = materialize(members.select("basket").distinct().withColumn("pool", number))
     items = materialize(
-        members.groupBy("item").agg(
-            F.count("*").alias("baskets"), (1 / F.sum(F.col("size") - 1)).alias("pays")
-        )
+        members.groupBy("item")
+        .agg(F.count("*").alias("baskets"), (1 / F.sum(F.col("size") - 1)).alias("pays"))
+        .withColumn("node", number)
     )
     # Every item also has a pool of its own, through which it takes its payments off again.
     pools = materialize(
         members.join(items, "item")
-        .selectExpr("item", "basket AS pool", "false AS is_own", "pays", "1L AS gets")
-        .union(items.selectExpr("item", "item", "true", "pays", "-baskets"))
+        .join(baskets, "basket")
+        .selectExpr("node", "pool", "pays", "1L AS gets")
+        .union(items.selectExpr("node", "-1 - node", "pays", "-baskets"))
     )
     even_share = 1 / max(items.count(), 1)
     new_score = (1 - damping) * even_share + damping * F.sum(F.col("total") * F.col("gets"))
-    scores = items.select("item", F.lit(even_share).alias("score"))
+    scores = items.select("node", F.lit(even_share).alias("score"))
     for done in range(1, iterations + 1):
         totals = (
-            lookup(pools, scores, "item", "inner")
-            .groupBy("pool", "is_own")
+            lookup(pools, scores, "node", "inner")
+            .groupBy("pool")
             .agg(F.sum(F.col("score") * F.col("pays")).alias("total"))
         )
-        received = lookup(pools, totals, ["pool", "is_own"], "inner")
-        scores = received.groupBy("item").agg(new_score.alias("score"))
+        received = lookup(pools, totals, "pool", "inner")
+        scores = received.groupBy("node").agg(new_score.alias("score"))
         if done % ITERATIONS_PER_CUT == 0:
             scores = materialize(scores)
-    return scores
+    return scores.join(items, "node").select("item", "score")

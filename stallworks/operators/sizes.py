@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK_SETTING = "spark.stallworks.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 250_000
+DEFAULT_ROWS_PER_TASK = 500_000
 
 # Every large table has a random id in each row, so its rows take at least this much on disk.
 STORED_BYTES_PER_ROW = 32
 
+# In an input that fills no more tasks than this, a search for hot keys costs more than it saves.
+TASKS_WORTH_A_SEARCH = 3
+
 SAMPLED_ROWS_PER_TASK = 100
 
 
@@ -30,9 +33,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
 
 
+def input_rows(rows: DataFrame) -> int:
+    """A generous estimate of the rows in the tables that `rows` are read from."""
+    return input_bytes(rows) // STORED_BYTES_PER_ROW
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether `rows` come from so little input that one task could take them all."""
-    return input_bytes(rows) <= rows_per_task(rows.sparkSession) * STORED_BYTES_PER_ROW
+    """Whether `rows` come from so little input that no key in them can hold up a job."""
+    return input_rows(rows) <= TASKS_WORTH_A_SEARCH * rows_per_task(rows.sparkSession)
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -21,20 +21,21 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty folder that every executor can reach. It goes when the application ends."""
+    """Make a new, empty folder that every executor can reach.
+
+    It is removed at the end of the enclosing `scratch_scope`, or else of the application.
+    """
     scope = _scope.get()
-    root = scope or _shared_folder(spark)
-    folder = f"{root}/{purpose}-{uuid.uuid4().hex}"
-    if scope:
-        Store(spark, root).make_folder(folder)
-    else:
-        Store(spark, root).make_folder_until_exit(folder)
+    if scope is None:
+        return _folder_until_exit(spark, _shared_folder(spark), purpose)
+    folder = f"{scope}/{purpose}-{uuid.uuid4().hex}"
+    Store(spark, scope).make_folder(folder)
     return folder
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch folders made in a block at its end, for applications that run on and on."""
+    """Free the scratch folders that are made in a block at its end."""
     root = _shared_folder(spark)
     with Store(spark, root).work_folder(root) as folder:
         token = _scope.set(folder)
@@ -45,8 +46,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """The folder a job writes to: the one its caller named, or else a scratch folder."""
-    return output_dir.rstrip("/") if output_dir else scratch_folder(spark, "output")
+    """The folder a job writes to: its caller's, or a new one that goes with the application."""
+    if output_dir:
+        return output_dir.rstrip("/")
+    return _folder_until_exit(spark, _shared_folder(spark), "output")
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -60,6 +63,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _folder_until_exit(spark: SparkSession, parent: str, purpose: str) -> str:
+    folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    Store(spark, parent).make_folder_until_exit(folder)
+    return folder
+
+
 def _shared_folder(spark: SparkSession) -> str:
     with _fallback_lock:
         named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -67,7 +76,6 @@ def _shared_folder(spark: SparkSession) -> str:
             return named.rstrip("/")
         if not runs_on_one_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = f"file://{tempfile.gettempdir()}/stallworks-{uuid.uuid4().hex}"
-        Store(spark, folder).make_folder_until_exit(folder)
+        folder = _folder_until_exit(spark, f"file://{tempfile.gettempdir()}", "stallworks")
         spark.sparkContext.setCheckpointDir(folder)
         return spark.sparkContext.getCheckpointDir()

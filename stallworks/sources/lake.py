@@ -7,7 +7,6 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stallworks.jobs import job
 from stallworks.operators.counts import null_counts, row_counts

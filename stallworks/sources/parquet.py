@@ -53,10 +53,6 @@ class Layout:
     date_sql: str
     cluster_by: tuple[str, ...] = ()
 
-    def partitions_of(self, rows: DataFrame) -> set[dt.date | None]:
-        """The partitions that `rows` belong in. The calendar bounds how many there can be."""
-        return {row[0] for row in rows.selectExpr(self.date_sql).distinct().collect()}
-
     def among(self, partitions: Collection[dt.date | None]) -> Column:
         """A filter that Spark answers from folder names."""
         column = F.col(self.column)

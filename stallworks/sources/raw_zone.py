@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallworks.jobs import job
-from stallworks.operators.sizes import rows_per_task
-from stallworks.scratch import materialize, output_folder, scratch_folder
+from stallworks.operators.sizes import input_rows, rows_per_task
+from stallworks.scratch import output_folder, scratch_folder
 from stallworks.session import concurrently
 from stallworks.sources.parquet import read_input
 from stallworks.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
@@ -27,12 +27,12 @@ from stallworks.sources.store import Entry, Store
 RAW_PREFIX = "raw/"
 CSV_SUFFIX = ".csv"
 FILES_PER_BATCH = 1024
+MIN_PIECE_RECORDS = 10_000
 
 
-def table_of(file_path: str) -> Column:
-    """The source table that a path `raw/<table>/<name>.csv` feeds; null for any other path."""
-    pattern = rf"\Araw/({'|'.join(SOURCE_TABLES)})/[^/]*\.csv\z"
-    return F.nullif(F.regexp_extract(file_path, pattern, 1), F.lit(""))
+def feeds_table() -> Column:
+    """Whether a record's file is `raw/<table>/<name>.csv` for one of the source tables."""
+    return F.col("file_path").rlike(rf"\Araw/(?:{'|'.join(SOURCE_TABLES)})/[^/]*\.csv\z")
 
 
 def is_data_record() -> Column:
@@ -43,11 +43,8 @@ def is_data_record() -> Column:
 def table_records(delivery: DataFrame, table: str | None = None) -> DataFrame:
     """The records of the files that feed source tables, or one of them, with `table_name`."""
     folder = RAW_PREFIX if table is None else f"{RAW_PREFIX}{table}/"
-    return (
-        delivery.where(F.col("file_path").startswith(folder))
-        .withColumn("table_name", table_of("file_path"))
-        .where(F.col("table_name").isNotNull())
-    )
+    records = delivery.where(F.col("file_path").startswith(folder) & feeds_table())
+    return records.withColumn("table_name", _table_folder())
 
 
 def by_table(value_for: Callable[[StructType], Column]) -> Column:
@@ -69,18 +66,16 @@ def land_delivery(delivery: DataFrame, raw_dir: str) -> DataFrame:
     spark = delivery.sparkSession
     store = Store(spark, raw_dir)
     landed = F.col("file_path").startswith(RAW_PREFIX) & F.col("file_path").endswith(CSV_SUFFIX)
-    manifest = materialize(
-        delivery.groupBy("file_path").agg(
-            landed.alias("landed"),
-            table_of("file_path").alias("table_name"),
-            F.count("*").alias("record_count"),
-            F.when(landed, F.sum(F.octet_length("record_text") + 1)).alias("byte_count"),
-        )
+    manifest = delivery.groupBy("file_path").agg(
+        landed.alias("landed"),
+        F.when(feeds_table(), _table_folder()).alias("table_name"),
+        F.count("*").alias("record_count"),
+        F.when(landed, F.sum(F.octet_length("record_text") + 1)).alias("byte_count"),
     )
     folder = F.sha2("file_path", 256).alias("folder")
     # A store that can neither join files nor write at an offset needs each file in one piece.
     joinable = store.is_mounted or store.can_concatenate
-    piece = _piece_number(spark) if joinable else F.lit(0)
+    piece = _piece_number(delivery) if joinable else F.lit(0)
     lines = delivery.where(landed).select(folder, piece.alias("piece"), "record_no", "record_text")
 
     with store.work_folder(raw_dir) as work_dir:
@@ -125,7 +120,7 @@ def unpack_for_reading(delivery: DataFrame, table: str | None = None) -> str:
     spark = delivery.sparkSession
     raw_dir = f"{scratch_folder(spark, 'delivery')}/raw"
     store = Store(spark, raw_dir)
-    piece = F.concat_ws("-", F.md5("file_path"), _piece_number(spark))
+    piece = F.xxhash64("file_path", _piece_number(delivery))
     records = table_records(delivery, table).withColumn("piece", piece).drop("file_path")
     header = by_table(lambda schema: F.lit(",".join(schema.names)))
     headers = records.select("table_name", "piece").distinct().withColumn("record_text", header)
@@ -135,15 +130,22 @@ def unpack_for_reading(delivery: DataFrame, table: str | None = None) -> str:
 
         def name_files(folder: str) -> None:
             for name, file in _written_pieces(store, work_dir, folder).items():
-                store.move_file(file.path, f"{raw_dir}/{folder}/{name}{CSV_SUFFIX}")
+                store.move_file(file.path, f"{raw_dir}/{folder}/piece{name}{CSV_SUFFIX}")
 
         _write_pieces(lines.withColumnRenamed("table_name", "folder"), work_dir)
         concurrently(spark, name_files, SOURCE_TABLES if table is None else [table])
     return raw_dir
 
 
-def _piece_number(spark: SparkSession) -> Column:
-    return F.floor(F.col("record_no") / rows_per_task(spark))
+def _table_folder() -> Column:
+    return F.substring_index(F.substring_index("file_path", "/", 2), "/", -1)
+
+
+def _piece_number(delivery: DataFrame) -> Column:
+    """A piece is one task's worth of records, or fewer if cores would otherwise stay idle."""
+    spark = delivery.sparkSession
+    share = input_rows(delivery) // (4 * spark.sparkContext.defaultParallelism)
+    return F.floor(F.col("record_no") / min(rows_per_task(spark), max(share, MIN_PIECE_RECORDS)))
 
 
 def _write_pieces(lines: DataFrame, work_dir: str) -> None:

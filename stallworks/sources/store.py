@@ -73,15 +73,10 @@ class Store:
 
     def move_file(self, source: str, target: str) -> None:
         """Give a finished file its final name, taking the place of a file of that name."""
-        destination = self._path(target)
+        finished, destination = self._path(source), self._path(target)
         self._fs.mkdirs(destination.getParent())
-        # A mounted disk replaces by a plain rename, and only that also replaces the checksum file.
-        if not self.is_mounted and self._fs.exists(destination):
-            hadoop = self._gateway.jvm.org.apache.hadoop.fs
-            rename = getattr(hadoop, "Options$Rename")
-            overwrite = self._array(rename, [rename.OVERWRITE])
-            hadoop.FileUtil.rename(self._fs, self._path(source), destination, overwrite)
-        elif not self._fs.rename(self._path(source), destination):
+        rename = self._replace if self._fs.exists(destination) else self._fs.rename
+        if not rename(finished, destination):
             raise OSError(f"could not move {source} to {target}")
 
     def concatenate(self, pieces: list[str], target: str) -> None:
@@ -107,6 +102,18 @@ class Store:
         finally:
             self._fs.delete(self._path(folder), True)
 
+    def _replace(self, source, destination) -> bool:
+        hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        if self.is_mounted:
+            # The general way below would leave the earlier file's checksums beside the new one.
+            disk = hadoop.LocalFileSystem()
+            disk.initialize(self._fs.getUri(), self._fs.getConf())
+            return disk.rename(source, destination)
+        option = getattr(hadoop, "Options$Rename")
+        overwrite = self._array(option, [option.OVERWRITE])
+        hadoop.FileUtil.rename(self._fs, source, destination, overwrite)
+        return True
+
     def _array(self, java_class, values: list):
         array = self._gateway.new_array(java_class, len(values))
         for position, value in enumerate(values):

@@ -156,7 +156,8 @@ def test_segments_are_compact_and_their_profiles_are_stored(spark, data_dir, tmp
     expected = duck(data_dir, "buyer_rfm").sql(measures).fetchall()
     assert_same_rows(buyers.iloc[:, :4].itertuples(index=False), expected)
 
-    raw = pd.concat([buyers.recency_days, np.log(buyers.order_count), np.log1p(buyers.spend)], axis=1)
+    axes = [buyers.recency_days, np.log(buyers.order_count), np.log1p(buyers.spend)]
+    raw = pd.concat(axes, axis=1)
     positions = (raw - raw.mean()) / raw.std(ddof=0)
     means = positions.groupby(buyers.segment).mean()
     assert list(means.index) == [1, 2, 3, 4, 5]

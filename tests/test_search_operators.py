@@ -12,7 +12,7 @@ import pytest
 
 from stallworks.functions.geo import EARTH_RADIUS_KM
 from stallworks.operators.baskets import Baskets
-from stallworks.operators.clustering import fit_centres, nearest_centre, settle_centres
+from stallworks.operators.clustering import fit_centres, settle_centres
 from stallworks.operators.graph import basket_pagerank, connected_components
 from stallworks.operators.overlap import ROWS_PER_TILE, similar_sets, tiled_join
 from stallworks.operators.proximity import SiteIndex
@@ -169,10 +169,7 @@ def test_centres_lie_at_the_weighted_means_of_clear_clusters(spark):
 
 def test_fewer_distinct_points_than_centres_get_one_each_however_close(spark):
     points = weighted_points(spark, [(0.0, 0.0, 1), (0.0, 0.0, 1), (0.001, 0.0, 1)])
-    centres = fit_centres(points, "xy", "weight", k=5, tolerance=0.01)
-    assert len(centres) == 2
-    served = points.select("x", nearest_centre("xy", centres)["number"])
-    assert_same_rows(served, [(0.0, 1), (0.0, 1), (0.001, 2)])
+    assert fit_centres(points, "xy", "weight", k=5, tolerance=0.01) == [(0, 0), (0.001, 0)]
 
 
 def test_an_idle_centre_is_started_anew(spark):

@@ -132,7 +132,7 @@ def test_referred_to_keeps_all_copies_and_multiplies_none(spark):
 
 
 def test_sizes_are_judged_by_the_setting(spark, crowded):
-    rows = spark.range(1_000_000).selectExpr("if(id % 2 = 0, -1, id) AS key")
+    rows = spark.range(2_000_000).selectExpr("if(id % 2 = 0, -1, id) AS key")
     assert [row.key for row in large_groups(rows, ["key"]).collect()] == [-1]
     stored = materialize(spark.range(100))
     assert is_small(stored)
