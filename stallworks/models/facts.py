@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallworks.operators.joins import join_dimension, lookup
+from stallworks.operators.joins import join_dimensions, salted_lookup
 from stallworks.sources.parquet import Layout
 
 CATEGORY = "product_category_name_english"
@@ -27,7 +27,7 @@ def purchase_month() -> Column:
 def locate_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The rows of the order facts without payments and reviews: each order with its place."""
     places = customers.select("customer_id", "customer_city", "customer_state")
-    return join_dimension(orders, places, "customer_id").select(
+    return join_dimensions(orders, customer_id=places).select(
         "order_id",
         "customer_id",
         "order_status",
@@ -59,23 +59,19 @@ def order_facts(
             F.avg("review_score").alias("avg_review_score"),
         )
     )
-    return lookup(locate_orders(orders, customers), totals, "order_id")
+    return salted_lookup(locate_orders(orders, customers), totals, "order_id", keys_from=orders)
 
 
 def item_facts(
     items: DataFrame, products: DataFrame, sellers: DataFrame, orders: DataFrame
 ) -> DataFrame:
     """Each sold item with its category, its seller's place and its order's date and status."""
-    facts = items
-    for dimension, key, columns in (
-        (products, "product_id", [CATEGORY]),
-        (sellers, "seller_id", ["seller_city", "seller_state"]),
-        (orders, "order_id", ["order_purchase_date", "order_status"]),
-    ):
-        facts = join_dimension(facts, dimension.select(key, *columns), key).select(
-            *facts.columns, *columns
-        )
-    return facts
+    return join_dimensions(
+        items,
+        product_id=products.select("product_id", CATEGORY),
+        seller_id=sellers.select("seller_id", "seller_city", "seller_state"),
+        order_id=orders.select("order_id", "order_purchase_date", "order_status"),
+    )
 
 
 @dataclass(frozen=True)

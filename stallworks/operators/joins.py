@@ -1,20 +1,26 @@
 """Joins that stay balanced when one key holds a large part of either side.
 
-None of them forces a broadcast: Spark chooses one when it measures a side to be small enough.
+Adaptive execution splits a hot partition by itself, with two gaps. It cannot split the right side
+of a left join. And it goes by compressed bytes, so it overlooks a mass of identical rows. Where
+either can happen, the hot keys are searched for beforehand and salted.
+
+No join here forces a broadcast: Spark chooses one when it measures a side to be small enough.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallworks.operators.sizes import is_small, large_groups
+from stallworks.operators.sizes import is_small, large_groups, shuffle_tasks
+from stallworks.session import concurrently
 
 # A key that is not among this many hottest has less than a thousandth of the rows.
 MAX_SALTED_KEYS = 1000
-SALTS = 1024
+SALTS_PER_TASK = 4
 
 _NO_FEWER_PARTITIONS = 2**31 - 1
 
@@ -27,6 +33,26 @@ def lookup(
     return rows.join(_to_be_shuffled(summary), keys, how)
 
 
+def salted_lookup(
+    rows: DataFrame, summary: DataFrame, key: str, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """A left `lookup` for `rows` that may hold a mass of identical copies.
+
+    If `rows` are costly to compute, name the table that their keys stem from as `keys_from`.
+    """
+    hot = _hot_keys(rows if keys_from is None else keys_from, key)
+    return _salted_left_join(rows, summary, key, hot, {})
+
+
+def join_dimensions(rows: DataFrame, **dimensions: DataFrame) -> DataFrame:
+    """Left join to tables, each given under its key, which should be unique but need not be."""
+    sides = [(side, key) for key, dimension in dimensions.items() for side in (rows, dimension)]
+    hot = iter(concurrently(rows.sparkSession, lambda side: _hot_keys(*side), sides))
+    for key, dimension in dimensions.items():
+        rows = _salted_left_join(rows, dimension, key, hot_left=next(hot), hot_right=next(hot))
+    return rows
+
+
 def referred_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The part of `table` that `rows` refer to.
 
@@ -36,30 +62,6 @@ def referred_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return _to_be_shuffled(lookup(table, rows.select(key).distinct(), key, "left_semi"))
 
 
-def join_dimension(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Left join to a table whose key should be unique but is not guaranteed to be.
-
-    Adaptive execution splits hot keys of `rows`, but cannot split the right side of a left join.
-    So the rows of each hot key of `dimension` are salted here, and their partners are sent to
-    every salt. All other keys are joined as usual.
-    """
-    hot_keys = _hot_keys(dimension, key)
-    if not hot_keys:
-        return rows.join(dimension, key, "left")
-
-    is_hot = F.col(key).isNotNull() & F.col(key).isin(hot_keys)
-    # Salting by input split spreads identical copies, and a retried task picks the same salts.
-    salt = F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
-    salted = dimension.withColumns({"_salt": salt, "_matched": F.lit(True)})
-    return (
-        rows.withColumn("_salt", F.explode(salts))
-        .join(salted, [key, "_salt"], "left")
-        .where(~is_hot | F.col("_matched"))
-        .drop("_salt", "_matched")
-    )
-
-
 def _to_be_shuffled(side: DataFrame) -> DataFrame:
     """Have Spark shuffle a side of a join even if it is already partitioned by the key.
 
@@ -70,8 +72,47 @@ def _to_be_shuffled(side: DataFrame) -> DataFrame:
     return side.coalesce(_NO_FEWER_PARTITIONS)
 
 
-def _hot_keys(rows: DataFrame, key: str) -> list[str]:
+def _hot_keys(rows: DataFrame, key: str) -> dict[str | None, float]:
+    """The hottest keys, null included, with their estimated rows."""
     if is_small(rows):
-        return []
-    hottest = large_groups(rows.dropna(subset=key), [key]).orderBy(F.desc("estimated_rows"))
-    return [row[key] for row in hottest.take(MAX_SALTED_KEYS)]
+        return {}
+    return dict(large_groups(rows, [key]).orderBy(F.desc("estimated_rows")).take(MAX_SALTED_KEYS))
+
+
+def _salted_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    hot_left: Mapping[str | None, float],
+    hot_right: Mapping[str | None, float],
+) -> DataFrame:
+    """Deal the rows of each hot key out to its salts, and send their partners to all of them."""
+    columns = [*left.columns, *(column for column in right.columns if column != key)]
+    hot_right = {value: rows for value, rows in hot_right.items() if value is not None}
+    hot = {**hot_left, **hot_right}
+    if not hot:
+        return left.join(right, key, "left").select(*columns)
+
+    salts_per_row = SALTS_PER_TASK * shuffle_tasks(left.sparkSession) / sum(hot.values())
+    salts = _by_key(key, {value: math.ceil(rows * salts_per_row) for value, rows in hot.items()}, 1)
+    # Dealing by input split spreads identical copies, and a retried task picks the same salts.
+    one_salt, all_salts = F.array(F.spark_partition_id() % salts), F.sequence(F.lit(0), salts - 1)
+    deals_right = F.col(key).isNotNull() & F.col(key).isin(list(hot_right))
+    left = left.withColumn("_salt", F.explode(F.when(deals_right, all_salts).otherwise(one_salt)))
+    right = (
+        right.where(F.col(key).isNotNull())
+        .withColumn("_salt", F.explode(F.when(deals_right, one_salt).otherwise(all_salts)))
+        .withColumn("_matched", F.lit(True))
+    )
+    # A key that is hot on the right has partners, so its salts that found none mean nothing.
+    joined = left.join(right, [key, "_salt"], "left").where(~deals_right | F.col("_matched"))
+    return joined.select(*columns)
+
+
+def _by_key(key: str, numbers: Mapping[str | None, int], default: int) -> Column:
+    named = {value: number for value, number in numbers.items() if value is not None}
+    number = F.when(F.col(key).isNull(), numbers.get(None, default))
+    if named:
+        table = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values())))
+        number = number.when(F.col(key).isin(list(named)), table[F.col(key)])
+    return number.otherwise(default)

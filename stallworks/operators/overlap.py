@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stallworks.operators.joins import lookup
 from stallworks.operators.ordered import GroupSum, OrderedGroups, RowNumber
+from stallworks.operators.sizes import shuffle_tasks
 from stallworks.scratch import materialize
 
 ROWS_PER_TILE = 1024
@@ -26,8 +27,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, group_rows: str) ->
     visitors = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     dealt = right.withColumn("_tile", F.pmod(F.hash(*right.columns), tiles)).drop(group_rows)
     # The work lies in the output, so partitions must not be merged for having little input.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    on = [key, "_tile"]
+    tasks, on = shuffle_tasks(left.sparkSession), [key, "_tile"]
     return visitors.repartition(tasks, *on).join(dealt.repartition(tasks, *on), on).drop("_tile")
 
 

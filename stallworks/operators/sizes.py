@@ -24,6 +24,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Into how many partitions a shuffle goes before adaptive execution merges any."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the tables that `rows` are read from, without running anything.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stallworks.jobs import job
 from stallworks.models.tables import TablesByName, open_tables
 from stallworks.operators.counts import union_all
+from stallworks.operators.joins import referred_to
 from stallworks.scratch import output_folder
 from stallworks.session import concurrently
 from stallworks.sources.parquet import input_path, save_table
@@ -46,16 +47,16 @@ def write_extract(tables: TablesByName, folder: str, share: float = 0.1) -> dict
     # The draw is repeated on each table's own rows, so only the sample reaches the join.
     write(
         {
-            table: tables[table].where(drawn).join(orders, "order_id", "left_semi")
+            table: referred_to(tables[table].where(drawn), orders, "order_id")
             for table in ROWS_PER_ORDER
             if table != "shop_orders"
         }
     )
     write(
         {
-            "customers": tables["customers"].join(orders, "customer_id", "left_semi"),
-            "sellers": tables["sellers"].join(extract["order_items"], "seller_id", "left_semi"),
-            "products": tables["products"].join(extract["order_items"], "product_id", "left_semi"),
+            "customers": referred_to(tables["customers"], orders, "customer_id"),
+            "sellers": referred_to(tables["sellers"], extract["order_items"], "seller_id"),
+            "products": referred_to(tables["products"], extract["order_items"], "product_id"),
             "category_translation": tables["category_translation"],
         }
     )

@@ -16,6 +16,7 @@ from stallworks.operators.baskets import Baskets
 from stallworks.operators.graph import basket_pagerank, connected_components
 from stallworks.operators.joins import lookup
 from stallworks.operators.overlap import similar_sets
+from stallworks.operators.sizes import shuffle_tasks
 from stallworks.scratch import materialize
 
 
@@ -74,7 +75,7 @@ def category_sets(
     needed = max(min_orders, math.ceil(orders / at_least_one_in))
     # FP-growth takes a share and rounds its count up; half an order less keeps that exact.
     min_support = min((needed - 0.5) / orders, 1.0)
-    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(items.sparkSession)
     found = FPGrowth(minSupport=min_support, numPartitions=tasks).fit(baskets).freqItemsets
     return found.where(F.col("freq") >= needed).select(
         F.sort_array("items").alias("categories"),

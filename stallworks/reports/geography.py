@@ -51,15 +51,24 @@ def freight_bands(tables: TablesByName, locations: DataFrame, band_km: int = 100
     customers = tables["stg_customers"].select("customer_id", CUSTOMER_ZIP)
     sellers = tables["stg_sellers"].select("seller_id", SELLER_ZIP)
     orders = tables["stg_orders"].join(customers, "customer_id")
-    items = tables["stg_order_items"].join(sellers, "seller_id").join(orders, "order_id")
+    # One seller's items of an order travel together, so they are added up before the joins.
+    parcels = (
+        tables["stg_order_items"]
+        .groupBy("order_id", "seller_id")
+        .agg(F.count("*").alias("items"), F.sum("freight_value").alias("freight"))
+        .join(sellers, "seller_id")
+        .join(orders, "order_id")
+    )
+    items, days = F.col("items"), F.col("delivery_days")
+    mean_days = F.sum(items * days) / F.sum(F.when(days.isNotNull(), items))
     band = (F.floor(F.col("distance_km") / band_km) * band_km).cast("int")
     return (
-        with_distance(items, locations)
+        with_distance(parcels, locations)
         .groupBy(band.alias("band_km"))
         .agg(
-            F.count("*").alias("item_count"),
-            F.avg("freight_value").alias("avg_freight"),
-            F.avg("delivery_days").alias("avg_delivery_days"),
+            F.sum(items).alias("item_count"),
+            (F.sum("freight") / F.sum(items)).alias("avg_freight"),
+            mean_days.alias("avg_delivery_days"),
         )
     )
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from stallworks.functions.text import words
 from stallworks.jobs import job
 from stallworks.models.staging import kept_rows
-from stallworks.models.tables import LOCATED_ORDERS, open_tables
-from stallworks.operators.joins import lookup
+from stallworks.models.tables import open_tables
 from stallworks.reports.logistics import delay_days
 
 HIGHEST_LOW_SCORE = 2
@@ -25,18 +24,13 @@ def is_low(score: str = "review_score") -> Column:
     return F.col(score) <= HIGHEST_LOW_SCORE
 
 
-def scores_by_delay(located_orders: DataFrame, reviews: DataFrame) -> DataFrame:
+def scores_by_delay(order_facts: DataFrame) -> DataFrame:
     """Review scores by days of delay. An order weighs the same however many reviews it has."""
-    scores = reviews.groupBy("order_id").agg(F.avg("review_score").alias("order_score"))
-    return (
-        lookup(located_orders, scores, "order_id")
-        .groupBy(delay_days().alias("delay_days"))
-        .agg(
-            F.count("*").alias("order_count"),
-            F.count("order_score").alias("reviewed_count"),
-            F.avg("order_score").alias("mean_score"),
-            F.avg(is_low("order_score").cast("int")).alias("low_share"),
-        )
+    return order_facts.groupBy(delay_days().alias("delay_days")).agg(
+        F.count("*").alias("order_count"),
+        F.count("avg_review_score").alias("reviewed_count"),
+        F.avg("avg_review_score").alias("mean_score"),
+        F.avg(is_low("avg_review_score").cast("int")).alias("low_share"),
     )
 
 
@@ -59,8 +53,7 @@ def term_scores(source_reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
 @job
 def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how review scores change as deliveries come earlier or later than promised."""
-    tables = open_tables(spark, data_dir)
-    return scores_by_delay(tables[LOCATED_ORDERS], tables["stg_order_reviews"])
+    return scores_by_delay(open_tables(spark, data_dir)["fct_orders"])
 
 
 @job

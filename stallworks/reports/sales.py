@@ -13,7 +13,7 @@ from stallworks.functions.dates import month_number, utc_month
 from stallworks.jobs import job
 from stallworks.models.facts import CATEGORY, purchase_month
 from stallworks.models.tables import LOCATED_ORDERS, open_tables
-from stallworks.operators.joins import lookup
+from stallworks.operators.joins import salted_lookup
 from stallworks.operators.sketches import heavy_hitters
 from stallworks.scratch import materialize, output_folder
 from stallworks.sources.parquet import save_table
@@ -161,7 +161,7 @@ def monthly_payment_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
     )
     month_value = F.sum("paid_value").over(Window.partitionBy("purchase_month"))
     return (
-        lookup(payments, months, "order_id")
+        salted_lookup(payments, months, "order_id")
         .groupBy("purchase_month", "payment_type")
         .agg(
             F.count("*").alias("payment_count"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallworks.jobs import job
 from stallworks.models.staging import kept_rows
 from stallworks.models.tables import open_tables
-from stallworks.operators.joins import lookup
+from stallworks.operators.joins import lookup, salted_lookup
 from stallworks.operators.ordered import GroupSum, OrderedGroups, RowNumber, RunningSum
 from stallworks.scratch import materialize
 
@@ -54,7 +54,7 @@ def scorecard(source_items: DataFrame, orders: DataFrame, reviews: DataFrame) ->
     items = kept_rows("stg_order_items", source_items).where(F.col("seller_id").isNotNull())
     is_late = F.col("handover") > F.col("shipping_limit_date")
     sales = (
-        lookup(items, outcomes, "order_id")
+        salted_lookup(items, outcomes, "order_id")
         .groupBy("seller_id", "order_id", "order_score")
         .agg(
             F.count("*").alias("items"),

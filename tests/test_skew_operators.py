@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallworks.operators.joins import join_dimension, lookup, referred_to
+from stallworks.operators.joins import join_dimensions, lookup, referred_to, salted_lookup
 from stallworks.operators.ordered import (
     Following,
     GroupSum,
@@ -35,8 +36,8 @@ def either_session(request):
 
 
 def largest_task_share(rows: DataFrame) -> float:
-    counts = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(counts) / sum(counts)
+    tasks = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(tasks.values()) / tasks.total()
 
 
 def expected_measures(group: list[tuple]) -> list[tuple]:
@@ -102,15 +103,41 @@ def test_exact_quantiles_are_those_of_numpy(either_session):
     assert_same_rows(exact_quantiles(table, ["key"], "value", shares), expected)
 
 
-def test_salted_join_spreads_copies_and_changes_no_row(crowded):
-    key = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 3 = 1 THEN concat('k', id) END AS key"
-    dimension = crowded.range(0, 900, 1, 30).selectExpr(key, "id % 2 AS detail")
-    rows = crowded.createDataFrame([("hot",), ("hot",), ("k1",), ("lost",), (None,)], "key string")
-    joined = join_dimension(rows, dimension, "key")
+def with_copies(session, copied_key: str, detail: str) -> DataFrame:
+    """Rows in many splits, two thirds of them under one key."""
+    key = f"if(id % 3 = 1, concat('k', id), {copied_key}) AS key"
+    return session.range(0, 900, 1, 30).selectExpr(key, f"id % 2 AS {detail}")
+
+
+def few_keys(session) -> DataFrame:
+    keys = "explode(array('hot', 'hot', 'k1', 'lost', NULL)) AS key"
+    return session.range(1).selectExpr(keys, "'found' AS note")
+
+
+@pytest.mark.parametrize("copied_key", ["'hot'", "'dangling'", "NULL"])
+def test_copies_on_the_left_are_spread_and_no_row_changes(crowded, copied_key):
+    rows, dimension = with_copies(crowded, copied_key, "detail"), few_keys(crowded)
+    for partners, joined in (
+        (dimension, join_dimensions(rows, key=dimension)),
+        (dimension.distinct(), salted_lookup(rows, dimension.distinct(), "key")),
+    ):
+        assert_same_rows(joined, rows.join(partners, "key", "left"))
+        assert largest_task_share(joined) < 0.4
+
+
+def test_copies_on_the_right_are_spread_and_no_row_changes(crowded):
+    rows, dimension = few_keys(crowded), with_copies(crowded, "'hot'", "detail")
+    joined = join_dimensions(rows, key=dimension)
     assert_same_rows(joined, rows.join(dimension, "key", "left"))
     assert largest_task_share(joined) < 0.4
 
 
+@pytest.mark.parametrize("copied_key", ["'hot'", "NULL"])
+def test_a_key_that_is_hot_on_both_sides_changes_no_row(crowded, copied_key):
+    rows, dimension = (with_copies(crowded, copied_key, side).where("id < 90") for side in "ab")
+    assert_same_rows(join_dimensions(rows, key=dimension), rows.join(dimension, "key", "left"))
+
+
 def test_lookup_lets_spark_split_a_hot_key(spark):
     session = session_with(
         spark,
