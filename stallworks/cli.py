@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import logging
 import sys
@@ -10,13 +11,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from stallworks.jobs import all_jobs, stores_output
+from stallworks.jobs import Job, all_jobs, job_parameters, stores_output
 from stallworks.models.tables import open_tables
 from stallworks.plans.refresh import Refresh, new_run_id
 from stallworks.plans.warehouse import DEFAULT_NAME, Warehouse
 from stallworks.quality.checks import DataTestsFailed, require_passed
+from stallworks.quality.deliveries import column_drift, header_verdicts, quarantine_rejects
 from stallworks.reports.dashboard import dashboard_metrics
+from stallworks.scratch import materialize
 from stallworks.session import build_session
+from stallworks.sources.csv_files import read_as_delivery
 from stallworks.sources.lake import Lake, convert_export, read_export
 from stallworks.sources.parquet import save_table
 from stallworks.sources.raw_zone import land_delivery
@@ -44,6 +48,17 @@ def land(args: argparse.Namespace) -> None:
     _show(land_delivery(delivery, args.raw))
 
 
+def audit(args: argparse.Namespace) -> None:
+    """Check the raw CSV files for drifted headers, unfit records and columns that turn to null."""
+    spark = build_session()
+    delivery = materialize(read_as_delivery(spark, args.raw))
+    _show(header_verdicts(delivery).where("verdict != 'ok'"))
+    _show(quarantine_rejects(delivery, args.output).summary)
+    if args.lake:
+        drift = column_drift(Lake(spark, args.lake).tables(), read_export(spark, args.raw))
+        _show(drift.where("has_drifted"))
+
+
 def convert(args: argparse.Namespace) -> None:
     """Convert the raw CSV files to one Parquet folder per table."""
     convert_export(build_session(), args.raw, args.processed, dict(args.file))
@@ -83,6 +98,13 @@ def refresh(args: argparse.Namespace) -> None:
     require_passed(run.run(args.retries, args.retry_delay))
 
 
+def merge(args: argparse.Namespace) -> None:
+    """Apply a feed of order changes to the warehouse's orders and fact tables."""
+    warehouse = _warehouse(args).attach()
+    reader = warehouse.spark.read.schema(INPUT_SCHEMAS["order_changes"])
+    warehouse.merge_changes(reader.parquet(args.changes))
+
+
 def dashboard(args: argparse.Namespace) -> None:
     """Answer the dashboard's four questions from the stored fact tables."""
     _show(dashboard_metrics(_warehouse(args).attach()).orderBy("metric", "label"))
@@ -96,7 +118,9 @@ def sql(args: argparse.Namespace) -> None:
 def run(args: argparse.Namespace) -> None:
     """Run one named job, and store or show its result."""
     job = all_jobs()[args.job]
-    options = {"output_dir": args.output} if stores_output(job) else {}
+    options = dict(_job_parameter(job, text) for text in args.set)
+    if stores_output(job):
+        options["output_dir"] = args.output
     result = job(build_session(), args.data, **options)
     if args.output:
         save_table(result, f"{args.output}/results/{args.job}")
@@ -105,9 +129,11 @@ def run(args: argparse.Namespace) -> None:
 
 
 def jobs(_: argparse.Namespace) -> None:
-    """List the jobs that `run` knows."""
+    """List the jobs that `run` knows, with their parameters."""
     for name, job in all_jobs().items():
         print(f"{name:30} {_summary(job)}")
+        for parameter, default in job_parameters(job).items():
+            print(f"{'':32} --set '{parameter}={default}'")
 
 
 def stream(args: argparse.Namespace) -> None:
@@ -161,6 +187,10 @@ def _parser() -> argparse.ArgumentParser:
     option = add(land)
     option("--delivery", required=True, help="Parquet table of file_path, record_no, record_text")
     option("--raw", required=True, help="folder to land the files in")
+    option = add(audit)
+    option("--raw", required=True, help="folder of <table>/*.csv")
+    option("--output", required=True, help="folder for the rejected records")
+    option("--lake", help="a lake to compare the columns with")
     add(convert, raw)("--processed", required=True, help="folder for the Parquet tables")
     add(publish, raw, lake)
     add(load, lake, warehouse)
@@ -170,12 +200,14 @@ def _parser() -> argparse.ArgumentParser:
     option("--run-id", default=new_run_id(), help="give that of a broken-off run to resume it")
     option("--retries", type=int, default=1, help="further attempts at a stage that fails")
     option("--retry-delay", type=float, default=300, help="seconds to wait before each of them")
+    add(merge, warehouse)("--changes", required=True, help="Parquet table of order changes")
     add(dashboard, warehouse)
     add(sql, warehouse)("statement")
     option = add(run)
     option("job", choices=all_jobs(), metavar="job", help="see the command `jobs`")
     option("--data", required=True, help="folder of <table>.parquet inputs, or of a warehouse")
     option("--output", help="folder for the result and all else that the job stores")
+    option("--set", action="append", default=[], metavar="NAME=VALUE", help="a job's parameter")
     add(jobs)
     option = add(stream)
     option("stream", choices=STREAMS)
@@ -193,6 +225,19 @@ def _table_files(text: str) -> tuple[str, str]:
     return table, pattern
 
 
+def _job_parameter(job: Job, text: str) -> tuple[str, object]:
+    """Read `name=value` as the type of that parameter's default. A time without a zone is UTC."""
+    name, _, value = text.partition("=")
+    defaults = job_parameters(job)
+    if name not in defaults:
+        raise SystemExit(f"{job.__name__} has no parameter {name!r}; see the command `jobs`")
+    kind = type(defaults[name])
+    if kind is dt.datetime:
+        moment = dt.datetime.fromisoformat(value)
+        return name, moment.replace(tzinfo=moment.tzinfo or dt.timezone.utc)
+    return name, dt.date.fromisoformat(value) if kind is dt.date else kind(value)
+
+
 def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), args.warehouse, args.name)
 

@@ -41,6 +41,12 @@ def stores_output(function: Job) -> bool:
     return "output_dir" in inspect.signature(function).parameters
 
 
+def job_parameters(function: Job) -> dict[str, object]:
+    """A job's parameters beyond its folders, with their defaults."""
+    parameters = list(inspect.signature(function).parameters.values())[2:]
+    return {each.name: each.default for each in parameters if each.name != "output_dir"}
+
+
 def all_jobs() -> dict[str, Job]:
     """Every job of the library, by name."""
     for module in pkgutil.walk_packages(stallworks.__path__, "stallworks."):

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallworks.operators.joins import lookup
+from stallworks.operators.sizes import is_small
+from stallworks.operators.sketches import distinct_sketch, task_group
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -24,27 +26,27 @@ def row_counts(tables: Mapping[str, DataFrame], name_column: str = "table_name")
     )
 
 
-def null_counts(
-    tables: Mapping[str, DataFrame], **measures: Callable[[Column], Column]
-) -> DataFrame:
-    """One row per table and column: `row_count`, `null_count` and any further `measures`.
+def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table and column with its `row_count` and `null_count`, from one scan each."""
+    return union_all(_per_column(name, rows) for name, rows in tables.items())
 
-    Each table is read once, however many columns it has.
-    """
 
-    def describe(column: str) -> Column:
-        return F.struct(
-            F.lit(column).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(column).isNull()).alias("null_count"),
-            *(measure(F.col(column)).alias(name) for name, measure in measures.items()),
-        )
+def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The `null_counts`, with an estimate of each column's distinct values: `approx_distinct`."""
 
-    return union_all(
-        rows.agg(F.array(*map(describe, rows.columns)).alias("columns")).select(
-            F.lit(name).alias("table_name"), F.inline("columns")
+    def sketched(name: str, rows: DataFrame) -> DataFrame:
+        # Only an aggregate without groups gives an empty table its rows.
+        by = [] if is_small(rows) or rows.isEmpty() else [task_group()]
+        return _per_column(name, rows, by, sketch=distinct_sketch)
+
+    return (
+        union_all(sketched(name, rows) for name, rows in tables.items())
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("null_count").alias("null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
         )
-        for name, rows in tables.items()
     )
 
 
@@ -52,3 +54,18 @@ def unambiguous_rows(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose non-null key stands in no other row."""
     keyed = rows.where(F.col(key).isNotNull())
     return lookup(keyed, keyed.groupBy(key).count().where("count > 1"), key, "left_anti")
+
+
+def _per_column(
+    table: str, rows: DataFrame, by: Sequence[Column] = (), **measures: Callable[[Column], Column]
+) -> DataFrame:
+    def describe(column: str) -> Column:
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.col(column).isNull()).alias("null_count"),
+            *(measure(F.col(column)).alias(name) for name, measure in measures.items()),
+        )
+
+    described = rows.groupBy(*by).agg(F.array(*map(describe, rows.columns)).alias("columns"))
+    return described.select(F.lit(table).alias("table_name"), F.inline("columns"))

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 # 2**14 registers give a standard error of 0.8% in 16 KB.
 HLL_REGISTER_BITS = 14
 
-# Sketches of this many input tasks are merged at a time, rather than all in one final task.
 MERGE_FAN_IN = 256
 
 
+def task_group() -> Column:
+    """A key to group by first, so that no one task has to merge the sketches of all others."""
+    return F.floor(F.spark_partition_id() / MERGE_FAN_IN)
+
+
 def distinct_sketch(value: Column) -> Column:
     """An aggregate: a mergeable HyperLogLog sketch of the non-null values, of any type."""
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), HLL_REGISTER_BITS)
@@ -30,11 +34,9 @@ def heavy_hitters(
     # A frequent-items sketch with m counters is off by at most 3.5 / m of the rows.
     counters = math.ceil(3.5 / max_error)
     reported = math.ceil(1 / (min_share - 2 * max_error))
-    task_group = F.floor(F.spark_partition_id() / MERGE_FAN_IN)
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {reported})"
     return (
-        rows.withColumn("task_group", task_group)
-        .groupBy(group, "task_group")
+        rows.groupBy(group, task_group())
         .agg(
             F.expr(f"approx_top_k_accumulate({value}, {counters})").alias("sketch"),
             F.count("*").alias("row_count"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
@@ -9,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stallworks.functions.dates import utc_date_sql
+from stallworks.models.changes import merge_order_changes, update_item_facts, update_order_facts
 from stallworks.models.dictionary import FACT_SCHEMAS
 from stallworks.models.facts import BY_PURCHASE_MONTH, FACT_MODELS
 from stallworks.models.staging import STAGING_MODELS
 from stallworks.models.tables import MARTS_FOLDER, MODELS, SOURCES_FOLDER, store_fact_table
 from stallworks.quality.checks import Check, run_checks
 from stallworks.quality.suite import MODEL_CHECKS
-from stallworks.scratch import output_folder
+from stallworks.scratch import output_folder, scratch_scope
 from stallworks.session import concurrently
 from stallworks.sources.parquet import Layout, PartitionedTable, save_table
 from stallworks.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
@@ -28,6 +30,7 @@ BY_PURCHASE_DAY = Layout(
     "purchase_day", utc_date_sql("order_purchase_timestamp"), cluster_by=("order_status",)
 )
 LAYOUTS = {"shop_orders": BY_PURCHASE_DAY, **dict.fromkeys(FACT_MODELS, BY_PURCHASE_MONTH)}
+SCHEMAS = SOURCE_SCHEMAS | FACT_SCHEMAS
 
 
 def layer_of(table: str) -> str:
@@ -95,12 +98,29 @@ class Warehouse:
         """Create the staging views, then rebuild the fact tables from them."""
 
         def build(fact: str) -> None:
-            stored = store_fact_table(self, fact, f"{self.location}/{MARTS_FOLDER}")
-            self._register(fact, stored.path, FACT_SCHEMAS[fact], stored.layout)
+            store_fact_table(self, fact, f"{self.location}/{MARTS_FOLDER}")
+            self._register_stored(fact)
 
         concurrently(self.spark, self._create_view, STAGING_MODELS)
         concurrently(self.spark, build, FACT_MODELS)
 
+    def merge_changes(self, changes: DataFrame) -> None:
+        """Apply a feed of order changes to the orders and both fact tables, without a rebuild."""
+        updates = {
+            "shop_orders": merge_order_changes,
+            "fct_orders": functools.partial(update_order_facts, tables=self),
+            "fct_order_items": functools.partial(update_item_facts, tables=self),
+        }
+        paths = {table: self._store.require(self._path(table)) for table in updates}
+
+        def merge(table: str) -> None:
+            stored = PartitionedTable(self.spark, paths[table], SCHEMAS[table], LAYOUTS[table])
+            updates[table](stored, changes)
+            self._register_stored(table)
+
+        with scratch_scope(self.spark):
+            concurrently(self.spark, merge, updates)
+
     def run_tests(self, checks: Sequence[Check] = MODEL_CHECKS) -> DataFrame:
         """Test the built models, store the report and return it."""
         return save_table(run_checks(self, checks), f"{self.location}/test_report")
@@ -115,7 +135,6 @@ class Warehouse:
         def is_named(table: str) -> bool:
             return self.spark.catalog.tableExists(self.identifier(table))
 
-        declared = SOURCE_SCHEMAS | FACT_SCHEMAS
         for table in (*SOURCE_TABLES, *MODELS):
             if is_named(table):
                 continue
@@ -123,7 +142,7 @@ class Warehouse:
                 if all(map(is_named, STAGING_MODELS[table].reads)):
                     self._create_view(table)
             elif self._store.exists(self._path(table)):
-                self._register(table, self._path(table), declared[table], LAYOUTS.get(table))
+                self._register_stored(table)
         return self
 
     def _path(self, table: str) -> str:
@@ -134,6 +153,9 @@ class Warehouse:
         select = model.sql({table: self.identifier(table) for table in model.reads})
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier(name)} AS {select}")
 
+    def _register_stored(self, table: str) -> None:
+        self._register(table, self._path(table), SCHEMAS[table], LAYOUTS.get(table))
+
     def _register(
         self, table: str, path: str, schema: StructType, layout: Layout | None = None
     ) -> None:

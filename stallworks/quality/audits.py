@@ -12,9 +12,8 @@ from stallworks.jobs import job
 from stallworks.models.facts import CATEGORY
 from stallworks.models.staging import STAGING_MODELS, StagingModel
 from stallworks.models.tables import TablesByName, open_tables
-from stallworks.operators.counts import null_counts, union_all
+from stallworks.operators.counts import column_profiles, union_all
 from stallworks.operators.joins import lookup
-from stallworks.operators.sketches import distinct_sketch
 from stallworks.quality.checks import Relationship, Unique
 from stallworks.scratch import output_folder
 from stallworks.session import concurrently
@@ -251,10 +250,7 @@ def source_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rows and nulls, and estimate distinct values, for every column of the sources."""
     tables = open_tables(spark, data_dir)
-    return null_counts(
-        {table: tables[table] for table in SOURCE_TABLES},
-        approx_distinct=lambda column: F.hll_sketch_estimate(distinct_sketch(column)),
-    )
+    return column_profiles({table: tables[table] for table in SOURCE_TABLES})
 
 
 @job

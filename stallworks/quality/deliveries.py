@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,13 @@ _MOST_COLUMNS = max(len(schema) for schema in SOURCE_SCHEMAS.values())
 _CELLS = StructType([StructField(f"cell_{position}", TEXT) for position in range(_MOST_COLUMNS)])
 
 
+class Quarantine(NamedTuple):
+    """The stored `rejected_records` of a delivery and their `reject_summary`."""
+
+    records: DataFrame
+    summary: DataFrame
+
+
 def rejected_records(delivery: DataFrame) -> DataFrame:
     """The records that do not fit their table, with the `reason` and their original text."""
 
@@ -73,6 +81,13 @@ def reject_summary(delivery: DataFrame, rejects: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_rejects(delivery: DataFrame, folder: str) -> Quarantine:
+    """Store a delivery's rejected records, and their count per table, in `folder`."""
+    rejects = save_table(rejected_records(delivery), f"{folder}/csv_quarantine")
+    summary = save_table(reject_summary(delivery, rejects), f"{folder}/csv_reject_summary")
+    return Quarantine(rejects, summary)
+
+
 def header_verdicts(delivery: DataFrame) -> DataFrame:
     """Per table file, whether its header is 'ok', 'reordered', 'different' or 'missing'."""
     records = table_records(delivery)
@@ -138,11 +153,8 @@ def csv_reject_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the CSV records that do not fit their schema, and store a count per table."""
-    folder = output_folder(spark, output_dir)
     delivery = read_input(spark, data_dir, "raw_csv")
-    rejects = save_table(rejected_records(delivery), f"{folder}/csv_quarantine")
-    save_table(reject_summary(delivery, rejects), f"{folder}/csv_reject_summary")
-    return rejects
+    return quarantine_rejects(delivery, output_folder(spark, output_dir)).records
 
 
 @job

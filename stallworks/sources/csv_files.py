@@ -19,6 +19,7 @@ from stallworks.sources.csv_format import (
     text_schema,
     typed_rows,
 )
+from stallworks.sources.raw_zone import RAW_PREFIX, is_data_record
 
 # Few records are longer, so a file of `rows_per_task` records counts as short.
 BYTES_PER_RECORD = 1024
@@ -41,13 +42,20 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     if long_lines().where(ends_inside_quotes(F.col("value"))).isEmpty():
         split_files = cells(multiLine="false").where(is_long)
     else:
-        records = _data_records(long_lines(lineSep="\n"))
-        split_files = records.select(F.inline(F.array(split_record(F.col("record"), schema))))
+        records = _records(long_lines(lineSep="\n")).where(is_data_record())
+        split_files = records.select(F.inline(F.array(split_record(records.record_text, schema))))
     return typed_rows(whole_files.where(~is_long).union(split_files), table)
 
 
-def _data_records(text_files: DataFrame) -> DataFrame:
-    """Join the lines of text files into each `record`, leaving out headers and blank ones.
+def read_as_delivery(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The files `<raw_dir>/*/*.csv` as a delivery, one row per record, to be checked as text."""
+    records = _records(spark.read.text(f"{raw_dir}/*/*.csv", lineSep="\n"))
+    folder_and_name = F.substring_index("file_path", "/", -2)
+    return records.withColumn("file_path", F.concat(F.lit(RAW_PREFIX), folder_and_name))
+
+
+def _records(text_files: DataFrame) -> DataFrame:
+    """Join the lines of text files into records: `file_path`, `record_no` and `record_text`.
 
     A line is judged twice: as if it began outside quotes, and inside. Where both agree, the line
     settles the state whatever came before. From the last such line on, every line that would open
@@ -59,7 +67,7 @@ def _data_records(text_files: DataFrame) -> DataFrame:
 
     line, opens = F.col("value"), F.col("opens")
     lines = text_files.select(
-        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_no"),
         line,
@@ -70,12 +78,11 @@ def _data_records(text_files: DataFrame) -> DataFrame:
     ends_record = count_if((F.col("opened") - F.col("settled")) % 2 == 0)
     in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", line)))["value"]
     return (
-        OrderedGroups.of(lines, ["file"], ["block", "line_no"])
+        OrderedGroups.of(lines, ["file_path"], ["block", "line_no"])
         .annotate(opened=RunningSum(opens))
         .annotate(settled=RunningMax(settles))
         .annotate(ended=RunningSum(ends_record))
         .rows()
-        .groupBy("file", (F.col("ended") - ends_record).alias("record_no"))
-        .agg(F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record"))
-        .where("record_no > 0 AND record != ''")
+        .groupBy("file_path", (F.col("ended") - ends_record).alias("record_no"))
+        .agg(F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record_text"))
     )

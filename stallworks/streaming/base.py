@@ -27,6 +27,7 @@ class StreamJob(ABC):
     """
 
     watches: tuple[str, ...]
+    joins_tables = False
 
     def __init__(
         self,
@@ -36,6 +37,8 @@ class StreamJob(ABC):
         tables: TablesByName | None = None,
         max_batch_bytes: int = MAX_BATCH_BYTES,
     ) -> None:
+        if self.joins_tables and tables is None:
+            raise ValueError(f"{type(self).__name__} needs the tables that stand still")
         self.spark = configure(spark)
         self.inbox = inbox
         self.output_dir = output_dir

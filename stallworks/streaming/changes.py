@@ -53,6 +53,7 @@ class QualityMonitor(StreamJob):
     """Tests each change once, keeps `hourly_counts` of the faults and fills a `quarantine`."""
 
     watches = ("order_changes",)
+    joins_tables = True
 
     _FAULTS = ("null_keys", "bad_statuses", "unknown_customers")
 

@@ -42,6 +42,7 @@ class ItemRevenue(StreamJob):
     """Appends arriving items to `fct_order_items`, and adds them to the totals in `revenue`."""
 
     watches = ("order_items",)
+    joins_tables = True
 
     def result(self) -> DataFrame:
         return self._revenue.read()

@@ -30,6 +30,7 @@ class DailyOrders(StreamJob):
     """
 
     watches = ("shop_orders",)
+    joins_tables = True
 
     _KEYS = "purchase_date date, customer_state string"
 

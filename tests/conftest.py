@@ -50,6 +50,11 @@ def crowded(spark: SparkSession) -> SparkSession:
     )
 
 
+@pytest.fixture(params=["spark", "crowded"])
+def either_session(request: pytest.FixtureRequest) -> SparkSession:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

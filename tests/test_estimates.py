@@ -32,9 +32,9 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((points[:, None] - centres) ** 2).sum(axis=2)
 
 
-def test_column_profile(spark, data_dir):
+def test_column_profile(either_session, data_dir):
     exact = duck(data_dir)
-    profile = source_column_profile(spark, data_dir).collect()
+    profile = source_column_profile(either_session, data_dir).collect()
     assert len(profile) == 52
     for table, column, rows, nulls, estimate in profile:
         counts = f"SELECT count(*), count({column}), count(DISTINCT {column}) FROM {table}"

@@ -30,11 +30,6 @@ from tests.support import assert_same_rows, at, final_plan, session_with, stated
 KEYS = ["hot"] * 12 + [None] * 6 + [f"k{number}" for number in range(18)]
 
 
-@pytest.fixture(params=["spark", "crowded"])
-def either_session(request):
-    return request.getfixturevalue(request.param)
-
-
 def largest_task_share(rows: DataFrame) -> float:
     tasks = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
     return max(tasks.values()) / tasks.total()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,7 +19,15 @@ from stallworks.quality.suite import MODEL_CHECKS
 from stallworks.reports.dashboard import revenue_by_category
 from stallworks.sources.lake import Lake
 from stallworks.sources.parquet import PartitionedTable
-from tests.support import assert_same_rows, at, files_below, final_plan, write_inputs, write_rows
+from tests.support import (
+    assert_same_rows,
+    at,
+    change,
+    files_below,
+    final_plan,
+    write_inputs,
+    write_rows,
+)
 
 # A made-up export that passes all data tests.
 SOUND_EXPORT = {
@@ -102,6 +111,50 @@ def test_commands_that_read_the_warehouse(spark, built, tmp_path, capsys):
     assert_same_rows(stored, [("AA", 1), ("BB", 1)])
 
 
+def test_merging_changes_keeps_orders_and_facts_in_step(spark, built, tmp_path):
+    location = shutil.copytree(built.location.removeprefix("file:"), tmp_path / "warehouse")
+    moved = {"customer_id": "c2", "order_purchase_timestamp": at("2018-03-03")}
+    feed = [
+        change(1, "2018-08-01", "o1", is_deleted=True),
+        change(2, "2018-08-01", "o2", "delivered", **moved),
+    ]
+    write_rows(tmp_path / "feed.parquet", "order_changes", feed)
+    run_command("merge", warehouse=location, name="merged", changes=tmp_path / "feed.parquet")
+
+    merged = Warehouse(spark, str(location), "merged")
+    columns = ("order_id", "order_status", "order_purchase_date")
+    current = ("o2", "delivered", dt.date(2018, 3, 3))
+    assert_same_rows(merged["stg_orders"].select(*columns), [current])
+    assert_same_rows(merged["fct_orders"].select(*columns), [current])
+    assert_same_rows(merged["fct_order_items"].select(*columns), [current, ("o1", None, None)])
+
+
+def test_the_audit_command_checks_real_files(spark, built, tmp_path, capsys):
+    # A deliberately damaged review, whose comment spans two lines.
+    damaged = 'r3,o1,4.0,,"two\nlines",,'
+    raw = write_export(tmp_path / "raw", order_reviews=[damaged])
+    (tmp_path / "raw" / "sellers" / "export.csv").write_text("seller_id\n")
+    lake = f"{built.location}/../lake"
+    assert run_command("audit", raw=raw, output=tmp_path, lake=lake) == 0
+
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "csv_quarantine")).drop("table_name"),
+        [("raw/order_reviews/export.csv", 3, "bad_cell", "review_score", damaged)],
+    )
+    shown = capsys.readouterr().out
+    assert "raw/sellers/export.csv" in shown and "seller_city" in shown
+
+
+def test_job_parameters_are_read_as_their_types(spark, tmp_path):
+    orders = [("o", "c", "shipped", at(day)) for day in ("2017-12-31", "2018-01-01", "2018-01-02")]
+    where = {"data": write_inputs(tmp_path / "inputs", shop_orders=orders), "output": tmp_path}
+    parameters = ("--set=last_day=2018-01-01", "--set=status=shipped")
+    run_command("run", "orders_partition_scan", *parameters, **where)
+    assert spark.read.parquet(str(tmp_path / "results" / "orders_partition_scan")).count() == 2
+    with pytest.raises(SystemExit, match="no parameter 'day'"):
+        run_command("run", "orders_partition_scan", "--set=day=1", **where)
+
+
 def test_single_steps_replace_earlier_content_and_fail_on_a_failed_test(spark, tmp_path, capsys):
     lake, where = tmp_path / "lake", {"warehouse": tmp_path / "warehouse", "name": "stepwise"}
     warehouse = Warehouse(spark, str(where["warehouse"]), where["name"])
