@@ -15,8 +15,9 @@ WORD_DELIMITERS = " \t\n\v\f\r" + r'[](){}/|\<>!?@"^#$&~_,.:;*%+-'
 def title_case_sql(text: str) -> str:
     """SQL text of `title_case`."""
     delimiters = "".join(f"\\x{ord(character):02x}" for character in WORD_DELIMITERS)
-    words = f"regexp_extract_all(lower({text}), r'[^{delimiters}]+|[{delimiters}]+', 0)"
-    return f"array_join(transform({words}, word -> upper(left(word, 1)) || substr(word, 2)), '')"
+    words = f"regexp_extract_all({text}, r'[^{delimiters}]+|[{delimiters}]+', 0)"
+    capitalised = "word -> upper(left(word, 1)) || lower(substr(word, 2))"
+    return f"array_join(transform({words}, {capitalised}), '')"
 
 
 def title_case(text: str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stallworks.jobs import job
 from stallworks.learning.evaluation import TRAINING_END, report_metrics
 from stallworks.models.tables import TablesByName, open_tables
-from stallworks.operators.joins import lookup
+from stallworks.operators.joins import lookup, referred_to
 from stallworks.operators.ordered import Following, GroupSum, OrderedGroups, RowNumber
 from stallworks.reports.buyers import BUYER, buyer_orders
 from stallworks.scratch import materialize, output_folder
@@ -29,6 +29,9 @@ PRIOR_BUYERS = 3
 # Page n of a list ends at the rank (n * PAGE_GROWTH) ** 2.
 PAGE_GROWTH = 4
 
+# The offers to a buyer with more products than this are weighed in several tasks.
+PRODUCTS_PER_PART = 1000
+
 
 def first_purchases(tables: TablesByName) -> DataFrame:
     """When each buyer first bought each of their products: `bought_at`."""
@@ -80,25 +83,30 @@ def recommend(purchases: DataFrame, rankings: DataFrame, choices: int = 5) -> Da
     n + `choices` entries are sure to hold its best `choices` new ones.
     """
     owned = purchases.groupBy(BUYER).agg(F.count("*").alias("owned"))
-    anchors = lookup(purchases, owned, BUYER).select(BUYER, "owned", _product_anchor())
-    anchors = materialize(anchors.union(owned.withColumn("anchor", F.lit(EVERYONE))))
+    has = materialize(lookup(purchases, owned, BUYER).select(BUYER, "owned", "product_id"))
+    anchors = has.select(BUYER, "owned", _product_anchor())
+    anchors = anchors.union(owned.withColumn("anchor", F.lit(EVERYONE)))
     enough = F.col("owned") + choices
     heads = anchors.withColumn("depth", F.least(enough, F.lit(2 * choices)))
     exhausted = (
         _read_lists(heads.where(F.col("owned") > choices), rankings)
-        .join(purchases, [BUYER, "product_id"], "left_semi")
+        .join(has.where(F.col("owned") > choices), [BUYER, "product_id"], "left_semi")
         .groupBy(*anchors.columns, F.least(enough, "length").alias("depth"))
         .count()
         .where(F.col("count") > choices)
     )
-    offers = _read_lists(heads.union(exhausted.drop("count")), rankings).select(
-        BUYER, "product_id", "score", F.lit(False).alias("is_owned")
-    )
+    offers = _read_lists(heads.union(exhausted.drop("count")), rankings)
+
+    # An ordinary buyer's offers meet in one task, and only the best few leave it again.
+    part = F.pmod(F.hash("product_id"), F.ceil(F.col("owned") / PRODUCTS_PER_PART))
     best_first = Window.partitionBy(BUYER).orderBy(F.desc("score"), "product_id")
     return (
-        offers.union(purchases.select(BUYER, "product_id", F.lit(None), F.lit(True)))
-        .groupBy(BUYER, "product_id")
-        .agg(F.max("score").alias("score"), F.bool_or("is_owned").alias("is_owned"))
+        offers.select(*has.columns, "score")
+        .unionByName(has, allowMissingColumns=True)
+        .withColumn("part", part)
+        .repartition(BUYER, "part")
+        .groupBy(BUYER, "part", "product_id")
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
         .where("NOT is_owned")
         .select(BUYER, F.row_number().over(best_first).alias("choice_no"), "product_id")
         .where(F.col("choice_no") <= choices)
@@ -153,10 +161,12 @@ def product_recommendations(
     folder = f"{output_folder(spark, output_dir)}/product_recommendations"
     purchases = materialize(first_purchases(open_tables(spark, data_dir)))
     is_earlier = F.col("bought_at") < training_end
-    training = purchases.where(is_earlier)
+    training, later = purchases.where(is_earlier), purchases.where(~is_earlier)
     rankings = save_table(fit_rankings(training), f"{folder}/model")
 
     recommended = save_table(recommend(training, rankings), f"{folder}/predictions")
-    baseline = recommend(training, rankings.where(F.col("anchor") == EVERYONE))
-    report_metrics(hit_metrics(recommended, baseline, purchases.where(~is_earlier)), folder)
+    # Only a buyer who came back can be a hit, so only those need the baseline's choices.
+    returning = materialize(referred_to(training, later, BUYER))
+    baseline = recommend(returning, rankings.where(F.col("anchor") == EVERYONE))
+    report_metrics(hit_metrics(recommended, baseline, later), folder)
     return recommended

@@ -3,7 +3,7 @@ SELECT
     coalesce(array_to_string([
         CASE
             WHEN i = 1 OR regexp_matches(city[i - 1], '[\s\v\[\](){}/|\\<>!?@"^#$&~_,.:;*%+-]')
-            THEN upper(lower(city[i]))
+            THEN upper(city[i])
             ELSE lower(city[i])
         END
         FOR i IN range(1, length(city) + 1)

@@ -18,7 +18,9 @@ from stallworks.operators.sketches import heavy_hitters
 from stallworks.scratch import materialize, output_folder
 from stallworks.sources.parquet import save_table
 
-CUBE_DIMENSIONS = ("purchase_month", CATEGORY, "seller_state")
+# The dimensions of the cube, and what each adds to `total_level` in rows that total over it.
+TOTALLED = {"purchase_month": 4, CATEGORY: 2, "seller_state": 1}
+CUBE_DIMENSIONS = tuple(TOTALLED)
 
 
 def _revenue() -> Column:
@@ -32,28 +34,41 @@ def _dated(item_facts: DataFrame) -> DataFrame:
 def cube_totals(item_facts: DataFrame) -> DataFrame:
     """Items, distinct orders and revenue for every subset of the `CUBE_DIMENSIONS`.
 
-    `total_level` has a bit set for each dimension that is totalled, which tells a total from a
-    null value: 4 for months, 2 for categories and 1 for states.
+    `total_level` tells a total from a null value; see `TOTALLED`.
+
+    A cube with a distinct count would shuffle every order id once per level. Instead, of an
+    order's cells that a level merges, only the first counts the order there. Those counts add up,
+    so the cube is taken over totals. Three sort orders of the cells serve all eight levels.
     """
-    level, sums = F.col("total_level"), ("item_count", "revenue")
-    levels = F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))
-    untotalled = (
-        F.when(F.getbit(level, F.lit(bit)) == 0, F.col(dimension)).alias(dimension)
-        for bit, dimension in enumerate(reversed(CUBE_DIMENSIONS))
-    )
-    # A cube with a distinct count shuffles every order id once per level. Here an order's few
-    # cells meet in one task first, where all levels are counted without a further shuffle.
-    return (
+    cells = (
         item_facts.withColumn("purchase_month", purchase_month())
         .groupBy("order_id", *CUBE_DIMENSIONS)
         .agg(F.count("*").alias("item_count"), _revenue())
-        .repartition("order_id")
-        .withColumn("total_level", F.explode(levels))
-        .groupBy("order_id", level, *untotalled)
-        .agg(*(F.sum(name).alias(name) for name in sums))
-        .groupBy(level, *CUBE_DIMENSIONS)
-        .agg(F.count("*").alias("order_count"), *(F.sum(name).alias(name) for name in sums))
-        .select(level, *CUBE_DIMENSIONS, "item_count", "order_count", "revenue")
+    )
+    counts_order = {}
+    for turn in range(len(CUBE_DIMENSIONS)):
+        dimensions = CUBE_DIMENSIONS[turn:] + CUBE_DIMENSIONS[:turn]
+        in_order = Window.partitionBy("order_id").orderBy(*dimensions)
+        for kept in range(len(dimensions) + 1):
+            level = sum(TOTALLED[dimension] for dimension in dimensions[kept:])
+            group = F.struct("order_id", *dimensions[:kept])
+            is_first = ~group.eqNullSafe(F.lag(group).over(in_order))
+            counts_order.setdefault(f"orders_{level}", is_first.cast("int"))
+
+    sums = (F.sum(name).alias(name) for name in ("item_count", "revenue", *counts_order))
+    level = F.grouping_id().cast("int")
+    return (
+        cells.withColumns(counts_order)
+        .groupBy(*CUBE_DIMENSIONS)
+        .agg(*sums)
+        .cube(*CUBE_DIMENSIONS)
+        .agg(
+            level.alias("total_level"),
+            F.sum("item_count").alias("item_count"),
+            F.array(*map(F.sum, sorted(counts_order)))[level].alias("order_count"),
+            F.sum("revenue").alias("revenue"),
+        )
+        .select("total_level", *CUBE_DIMENSIONS, "item_count", "order_count", "revenue")
     )
 
 

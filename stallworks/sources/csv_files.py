@@ -14,27 +14,32 @@ from stallworks.operators.ordered import OrderedGroups, RunningMax, RunningSum
 from stallworks.operators.sizes import is_small, rows_per_task
 from stallworks.sources.csv_format import (
     FILE_OPTIONS,
+    FILE_PATTERN,
     ends_inside_quotes,
     split_record,
     text_schema,
     typed_rows,
 )
 from stallworks.sources.raw_zone import RAW_PREFIX, is_data_record
+from stallworks.sources.schemas import SOURCE_TABLES
+from stallworks.sources.store import Store
 
 # Few records are longer, so a file of `rows_per_task` records counts as short.
 BYTES_PER_RECORD = 1024
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read the `.csv` files of a folder or glob pattern, each with a header, as rows of `table`."""
-    schema = text_schema(table)
+def read_csv_table(
+    spark: SparkSession, folder: str, table: str, pattern: str = FILE_PATTERN
+) -> DataFrame:
+    """Read the files of a folder that match a glob pattern, each with a header, as `table`."""
+    schema, file_options = text_schema(table), FILE_OPTIONS | {"pathGlobFilter": pattern}
     is_long = F.col("_metadata.file_size") > rows_per_task(spark) * BYTES_PER_RECORD
 
     def cells(**options: str) -> DataFrame:
-        return spark.read.schema(schema).options(**(FILE_OPTIONS | options)).csv(path)
+        return spark.read.schema(schema).options(**(file_options | options)).csv(folder)
 
     def long_lines(**options: str) -> DataFrame:
-        return spark.read.options(**(FILE_OPTIONS | options)).text(path).where(is_long)
+        return spark.read.options(**(file_options | options)).text(folder).where(is_long)
 
     whole_files = cells()
     if is_small(whole_files):
@@ -48,8 +53,12 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def read_as_delivery(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The files `<raw_dir>/*/*.csv` as a delivery, one row per record, to be checked as text."""
-    records = _records(spark.read.text(f"{raw_dir}/*/*.csv", lineSep="\n"))
+    """The files `<raw_dir>/<table>/*.csv` as a delivery: one row per record, still as text."""
+    entries = Store(spark, raw_dir).entries(raw_dir)
+    folders = [entry.path for entry in entries if entry.name in SOURCE_TABLES]
+    if not folders:
+        raise FileNotFoundError(f"{raw_dir} holds no folder of a source table")
+    records = _records(spark.read.text(folders, lineSep="\n", pathGlobFilter=FILE_PATTERN))
     folder_and_name = F.substring_index("file_path", "/", -2)
     return records.withColumn("file_path", F.concat(F.lit(RAW_PREFIX), folder_and_name))
 

@@ -14,7 +14,8 @@ from stallworks.sources.schemas import DOUBLE, INT, SOURCE_SCHEMAS, TEXT, TIME
 
 # Inside double quotes, two quotes stand for one. A backslash is an ordinary character.
 CELL_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-FILE_OPTIONS = {**CELL_OPTIONS, "header": "true", "multiLine": "true", "pathGlobFilter": "*.csv"}
+FILE_PATTERN = "*.csv"
+FILE_OPTIONS = dict(CELL_OPTIONS, header="true", multiLine="true", pathGlobFilter=FILE_PATTERN)
 
 # What a cell must look like to be read as each type. Spark's own parsers accept more, such as
 # "1d" for a double, and would turn damaged cells into plausible values.

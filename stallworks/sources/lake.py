@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallworks.jobs import job
 from stallworks.operators.counts import null_counts, row_counts
+from stallworks.operators.sizes import input_bytes
 from stallworks.scratch import output_folder
 from stallworks.session import concurrently
 from stallworks.sources.csv_files import read_csv_table
@@ -26,16 +27,20 @@ def read_export(
 ) -> dict[str, DataFrame]:
     """All source tables, typed from `<raw_dir>/<table>/*.csv`. One without a folder is empty.
 
-    For an export that is laid out otherwise, `files` gives tables their file name or glob
-    pattern below `raw_dir`.
+    For an export that is laid out otherwise, `files` gives tables their path below `raw_dir`,
+    whose file name may be a glob pattern.
     """
     # A mistyped folder must not pass for an export of nine empty tables.
     Store(spark, raw_dir).require(raw_dir)
 
     def read(table: str) -> DataFrame:
-        if files and table in files:
-            return read_csv_table(spark, f"{raw_dir}/{files[table]}", table)
-        return _read_folder(spark, raw_dir, table)
+        if not files or table not in files:
+            return _read_folder(spark, raw_dir, table)
+        folder, _, pattern = f"{raw_dir}/{files[table]}".rpartition("/")
+        rows = read_csv_table(spark, folder, table, pattern)
+        if not input_bytes(rows):
+            raise FileNotFoundError(f"nothing in {folder} matches {pattern}")
+        return rows
 
     return dict(zip(SOURCE_TABLES, concurrently(spark, read, SOURCE_TABLES)))
 

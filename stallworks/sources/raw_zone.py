@@ -10,7 +10,7 @@ from __future__ import annotations
 import itertools
 import re
 import shutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from stallworks.sources.store import Entry, Store
 RAW_PREFIX = "raw/"
 CSV_SUFFIX = ".csv"
 FILES_PER_BATCH = 1024
+PIECES_PER_CORE = 4
 MIN_PIECE_RECORDS = 10_000
 
 
@@ -75,23 +76,21 @@ def land_delivery(delivery: DataFrame, raw_dir: str) -> DataFrame:
     folder = F.sha2("file_path", 256).alias("folder")
     # A store that can neither join files nor write at an offset needs each file in one piece.
     joinable = store.is_mounted or store.can_concatenate
-    piece = _piece_number(delivery) if joinable else F.lit(0)
+    piece = _piece_number(rows_per_task(spark)) if joinable else F.lit(0)
     lines = delivery.where(landed).select(folder, piece.alias("piece"), "record_no", "record_text")
 
     with store.work_folder(raw_dir) as work_dir:
 
         def finish(file: Row) -> None:
-            pieces = _written_pieces(store, work_dir, file.folder)
-            in_order = [pieces[number] for number in sorted(pieces, key=int)]
-            whole = _join_pieces(spark, store, in_order, f"{work_dir}/{file.folder}")
+            pieces = [_only_file(store, piece) for piece in _pieces(store, work_dir, file.folder)]
+            whole = _join_pieces(spark, store, pieces, f"{work_dir}/{file.folder}")
             if store.size(whole) != file.byte_count:
                 raise OSError(f"{file.file_path} was not written in full")
             store.move_file(whole, f"{raw_dir}/{contained_path(file.file_path)}")
 
         _write_pieces(lines, work_dir)
-        files = manifest.where("landed").select("file_path", "byte_count", folder).toLocalIterator()
-        while batch := list(itertools.islice(files, FILES_PER_BATCH)):
-            concurrently(spark, finish, batch)
+        files = manifest.where("landed").select("file_path", "byte_count", folder)
+        _for_each(spark, finish, files.toLocalIterator())
     return manifest
 
 
@@ -120,7 +119,7 @@ def unpack_for_reading(delivery: DataFrame, table: str | None = None) -> str:
     spark = delivery.sparkSession
     raw_dir = f"{scratch_folder(spark, 'delivery')}/raw"
     store = Store(spark, raw_dir)
-    piece = F.xxhash64("file_path", _piece_number(delivery))
+    piece = F.xxhash64("file_path", _piece_number(_records_per_reader(delivery)))
     records = table_records(delivery, table).withColumn("piece", piece).drop("file_path")
     header = by_table(lambda schema: F.lit(",".join(schema.names)))
     headers = records.select("table_name", "piece").distinct().withColumn("record_text", header)
@@ -128,12 +127,14 @@ def unpack_for_reading(delivery: DataFrame, table: str | None = None) -> str:
 
     with store.work_folder(raw_dir) as work_dir:
 
-        def name_files(folder: str) -> None:
-            for name, file in _written_pieces(store, work_dir, folder).items():
-                store.move_file(file.path, f"{raw_dir}/{folder}/piece{name}{CSV_SUFFIX}")
+        def name_file(piece: tuple[str, Entry]) -> None:
+            folder, entry = piece
+            name = entry.name.replace("=", "") + CSV_SUFFIX
+            store.move_file(_only_file(store, entry).path, f"{raw_dir}/{folder}/{name}")
 
         _write_pieces(lines.withColumnRenamed("table_name", "folder"), work_dir)
-        concurrently(spark, name_files, SOURCE_TABLES if table is None else [table])
+        pieces = ((name, each) for name in SOURCE_TABLES for each in _pieces(store, work_dir, name))
+        _for_each(spark, name_file, pieces)
     return raw_dir
 
 
@@ -141,11 +142,15 @@ def _table_folder() -> Column:
     return F.substring_index(F.substring_index("file_path", "/", 2), "/", -1)
 
 
-def _piece_number(delivery: DataFrame) -> Column:
-    """A piece is one task's worth of records, or fewer if cores would otherwise stay idle."""
+def _piece_number(records_per_piece: int) -> Column:
+    return F.floor(F.col("record_no") / records_per_piece)
+
+
+def _records_per_reader(delivery: DataFrame) -> int:
+    """One task's worth of records, or fewer if cores would otherwise stay idle."""
     spark = delivery.sparkSession
-    share = input_rows(delivery) // (4 * spark.sparkContext.defaultParallelism)
-    return F.floor(F.col("record_no") / min(rows_per_task(spark), max(share, MIN_PIECE_RECORDS)))
+    share = input_rows(delivery) // (PIECES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return min(rows_per_task(spark), max(share, MIN_PIECE_RECORDS))
 
 
 def _write_pieces(lines: DataFrame, work_dir: str) -> None:
@@ -160,11 +165,20 @@ def _write_pieces(lines: DataFrame, work_dir: str) -> None:
     )
 
 
-def _written_pieces(store: Store, work_dir: str, folder: str) -> dict[str, Entry]:
-    pieces = {}
-    for piece in store.entries(f"{work_dir}/pieces/folder={folder}"):
-        (pieces[piece.name.removeprefix("piece=")],) = store.entries(piece.path)
-    return pieces
+def _pieces(store: Store, work_dir: str, folder: str) -> list[Entry]:
+    """The folders that `_write_pieces` made for one `folder`, in the order of their numbers."""
+    pieces = store.entries(f"{work_dir}/pieces/folder={folder}")
+    return sorted(pieces, key=lambda piece: int(piece.name.removeprefix("piece=")))
+
+
+def _only_file(store: Store, piece: Entry) -> Entry:
+    (file,) = store.entries(piece.path)
+    return file
+
+
+def _for_each(spark: SparkSession, action: Callable, files: Iterator) -> None:
+    while batch := list(itertools.islice(files, FILES_PER_BATCH)):
+        concurrently(spark, action, batch)
 
 
 def _join_pieces(spark: SparkSession, store: Store, pieces: list[Entry], target: str) -> str:

@@ -32,6 +32,7 @@ def test_title_case_starts_words_after_punctuation_but_not_apostrophes_or_digits
         "a\N{NO-BREAK SPACE}b=c": "A\N{NO-BREAK SPACE}b=c",
         decomposed("ÉVORA"): decomposed("Évora"),
         "ǆa ßa ÿa": "Ǆa SSa Ÿa",
+        "İZMIR": "İzmir",
         "новый город": "Новый Город",
         "": "",
         None: None,

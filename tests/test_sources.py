@@ -137,9 +137,11 @@ def test_an_export_of_flat_files_is_mapped_by_name(spark, tmp_path):
     assert (export["customers"].count(), export["products"].count()) == (1, 0)
 
 
-def test_a_missing_raw_folder_is_not_an_empty_export(spark, tmp_path):
+def test_a_mistyped_folder_or_pattern_is_not_an_empty_export(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_export(spark, str(tmp_path / "mistyped"))
+    with pytest.raises(FileNotFoundError):
+        read_export(spark, str(tmp_path), {"sellers": "mistyped*.csv"})
 
 
 def test_converting_again_replaces_the_folders(spark, tmp_path):
