@@ -37,38 +37,36 @@ def cube_totals(item_facts: DataFrame) -> DataFrame:
     `total_level` tells a total from a null value; see `TOTALLED`.
 
     A cube with a distinct count would shuffle every order id once per level. Instead, of an
-    order's cells that a level merges, only the first counts the order there. Those counts add up,
-    so the cube is taken over totals. Three sort orders of the cells serve all eight levels.
+    order's cells that a level merges, only the first counts the order there, and such counts can
+    be added up before the shuffle. Three sort orders of the cells serve all eight levels.
     """
     cells = (
         item_facts.withColumn("purchase_month", purchase_month())
         .groupBy("order_id", *CUBE_DIMENSIONS)
         .agg(F.count("*").alias("item_count"), _revenue())
     )
-    counts_order = {}
+    firsts = {}
     for turn in range(len(CUBE_DIMENSIONS)):
         dimensions = CUBE_DIMENSIONS[turn:] + CUBE_DIMENSIONS[:turn]
         in_order = Window.partitionBy("order_id").orderBy(*dimensions)
         for kept in range(len(dimensions) + 1):
             level = sum(TOTALLED[dimension] for dimension in dimensions[kept:])
             group = F.struct("order_id", *dimensions[:kept])
-            is_first = ~group.eqNullSafe(F.lag(group).over(in_order))
-            counts_order.setdefault(f"orders_{level}", is_first.cast("int"))
+            firsts.setdefault(level, ~group.eqNullSafe(F.lag(group).over(in_order)))
 
-    sums = (F.sum(name).alias(name) for name in ("item_count", "revenue", *counts_order))
-    level = F.grouping_id().cast("int")
+    untotalled = (
+        F.when(F.col("total_level").bitwiseAND(bit) == 0, F.col(dimension)).alias(dimension)
+        for dimension, bit in TOTALLED.items()
+    )
     return (
-        cells.withColumns(counts_order)
-        .groupBy(*CUBE_DIMENSIONS)
-        .agg(*sums)
-        .cube(*CUBE_DIMENSIONS)
+        cells.withColumn("firsts", F.array(*(firsts[level] for level in sorted(firsts))))
+        .select("*", F.posexplode("firsts").alias("total_level", "is_first"))
+        .groupBy("total_level", *untotalled)
         .agg(
-            level.alias("total_level"),
             F.sum("item_count").alias("item_count"),
-            F.array(*map(F.sum, sorted(counts_order)))[level].alias("order_count"),
+            F.count_if("is_first").alias("order_count"),
             F.sum("revenue").alias("revenue"),
         )
-        .select("total_level", *CUBE_DIMENSIONS, "item_count", "order_count", "revenue")
     )
 
 
