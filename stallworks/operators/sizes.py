@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK_SETTING = "spark.stallworks.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 
-# Every large table has a random id in each row, so its rows take at least this much on disk.
+# Roughly what a row with an id or two takes in Parquet.
 STORED_BYTES_PER_ROW = 32
 
 # In an input that fills no more tasks than this, a search for hot keys costs more than it saves.
@@ -39,7 +39,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def input_rows(rows: DataFrame) -> int:
-    """A generous estimate of the rows in the tables that `rows` are read from."""
+    """A rough estimate of the rows in the tables that `rows` are read from."""
     return input_bytes(rows) // STORED_BYTES_PER_ROW
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import functools
-import uuid
+import hashlib
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,14 +55,14 @@ class Warehouse:
         self._store = Store(spark, location)
         self.location = self._store.qualified(location)
         for layer in (SOURCES_FOLDER, STAGING, MARTS_FOLDER):
-            folder = _quoted(f"{self.location}/_namespaces/{layer}")
-            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name}_{layer} LOCATION {folder}")
+            self._claim_namespace(layer)
 
     @classmethod
     def for_job(cls, spark: SparkSession, output_dir: str | None) -> Warehouse:
-        """The warehouse in a job's output folder. One in scratch space gets a name of its own."""
-        name = DEFAULT_NAME if output_dir else f"scratch_{uuid.uuid4().hex[:12]}"
-        return cls(spark, f"{output_folder(spark, output_dir)}/warehouse", name)
+        """The warehouse in a job's output folder, under a name that only this folder gets."""
+        location = f"{output_folder(spark, output_dir)}/warehouse"
+        digest = hashlib.sha256(Store(spark, location).qualified(location).encode()).hexdigest()
+        return cls(spark, location, f"{DEFAULT_NAME}_{digest[:12]}")
 
     def __getitem__(self, table: str) -> DataFrame:
         rows = self.spark.table(self.identifier(table))
@@ -145,6 +145,16 @@ class Warehouse:
                 self._register_stored(table)
         return self
 
+    def _claim_namespace(self, layer: str) -> None:
+        """Create a layer's namespace, unless it is ours already. Another's is never taken over."""
+        namespace, owner = f"{self.name}_{layer}", f"The warehouse at {self.location}"
+        folder = _quoted(f"{self.location}/_namespaces/{layer}")
+        self.spark.sql(
+            f"CREATE NAMESPACE IF NOT EXISTS {namespace} COMMENT {_quoted(owner)} LOCATION {folder}"
+        )
+        if self.spark.catalog.getDatabase(namespace).description != owner:
+            raise ValueError(f"{namespace} is in use for other tables; choose another name")
+
     def _path(self, table: str) -> str:
         return f"{self.location}/{layer_of(table)}/{table}"
 

@@ -27,6 +27,10 @@ JOB_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The width of shuffles on a cluster whose owner has set none.
+TASKS_PER_CORE = 8
+MIN_CLUSTER_TASKS = 200
+
 MAX_CONCURRENT_ACTIONS = 16
 
 
@@ -51,13 +55,13 @@ def build_session(
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the jobs' settings to a session, keeping every value that its owner has set."""
     cores = spark.sparkContext.defaultParallelism
+    tasks = cores if runs_on_one_machine(spark) else max(MIN_CLUSTER_TASKS, TASKS_PER_CORE * cores)
     settings = {
         **JOB_SETTINGS,
         # Spark's default is one task for each partition folder that it lists.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * cores,
+        "spark.sql.shuffle.partitions": tasks,
     }
-    if runs_on_one_machine(spark):
-        settings["spark.sql.shuffle.partitions"] = cores
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -14,8 +14,8 @@ from stallworks.session import configure
 from stallworks.sources.schemas import INPUT_SCHEMAS
 from stallworks.sources.store import Store
 
-# A backlog is worked off in batches of this size, which also bounds a hot key's share of a task.
-MAX_BATCH_BYTES = 4 * 1024**3
+# A backlog is worked off in batches that keep the cluster busy but are cheap to run again.
+BATCH_BYTES_PER_CORE = 256 * 1024**2
 
 
 class StreamJob(ABC):
@@ -35,7 +35,7 @@ class StreamJob(ABC):
         inbox: str,
         output_dir: str,
         tables: TablesByName | None = None,
-        max_batch_bytes: int = MAX_BATCH_BYTES,
+        max_batch_bytes: int | None = None,
     ) -> None:
         if self.joins_tables and tables is None:
             raise ValueError(f"{type(self).__name__} needs the tables that stand still")
@@ -43,7 +43,8 @@ class StreamJob(ABC):
         self.inbox = inbox
         self.output_dir = output_dir
         self.tables = tables
-        self.max_batch_bytes = max_batch_bytes
+        cores = spark.sparkContext.defaultParallelism
+        self.max_batch_bytes = max_batch_bytes or BATCH_BYTES_PER_CORE * cores
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, then stop."""

@@ -21,7 +21,13 @@ from stallworks.sources.parquet import Layout, PartitionedTable
 from stallworks.sources.schemas import INPUT_SCHEMAS
 from stallworks.streaming.base import StreamJob
 from stallworks.streaming.replay import replay_tables
-from stallworks.streaming.sinks import BatchLog, LiveTable, RunningTotals, each_batch
+from stallworks.streaming.sinks import (
+    BatchLog,
+    LiveTable,
+    RunningTotals,
+    each_batch,
+    each_new_batch,
+)
 
 CLOSING_STATUSES = ("delivered", "canceled", "unavailable")
 
@@ -77,7 +83,7 @@ class QualityMonitor(StreamJob):
 
     def _writers(self) -> Iterator[tuple[str, DataStreamWriter]]:
         changes = self._arrivals("order_changes").where("NOT is_deleted")
-        yield "hourly_counts", each_batch(changes.dropDuplicates(["change_id"]), self._test_batch)
+        yield "hourly_counts", each_new_batch(changes, self._test_batch)
 
     def _test_batch(self, changes: DataFrame, batch_id: int) -> None:
         tested = materialize(self._with_faults(changes))

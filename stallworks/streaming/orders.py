@@ -16,7 +16,7 @@ from stallworks.operators.joins import lookup, referred_to
 from stallworks.sources.parquet import read_or_empty
 from stallworks.streaming.base import StreamJob
 from stallworks.streaming.replay import replay_tables
-from stallworks.streaming.sinks import BatchLog, each_batch, keep_totals
+from stallworks.streaming.sinks import BatchLog, each_batch, each_new_batch, keep_totals
 
 REVIEW_WINDOW_HOURS = 720
 
@@ -113,10 +113,9 @@ class ReviewMatcher(StreamJob):
         events = (
             purchases.unionByName(reviews, allowMissingColumns=True)
             .where("order_id IS NOT NULL AND moment IS NOT NULL")
-            .dropDuplicates()
             .withColumn("period", period)
         )
-        yield "matches", each_batch(events, self._match_batch)
+        yield "matches", each_new_batch(events, self._match_batch)
 
     def _match_batch(self, new: DataFrame, batch_id: int) -> None:
         periods = [row.period for row in new.select("period").distinct().collect()]

@@ -45,6 +45,20 @@ def each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> Data
     return rows.writeStream.foreachBatch(apply_stored)
 
 
+def each_new_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Like `each_batch`, but every distinct row is passed on once, when it first arrives.
+
+    In a stream, `dropDuplicates` sends all copies of a row to one task. An aggregation merges them
+    before the shuffle, and a row is new if it has only been seen at the time of this batch.
+    """
+    seen = (
+        rows.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    )
+    return each_batch(seen.where("_is_new").drop("_is_new"), apply).outputMode("update")
+
+
 class BatchLog:
     """A table that grows by one folder per batch. A batch that is run again replaces its own."""
 

@@ -15,11 +15,14 @@ from tests.support import session_with, write_inputs
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """One session for all tests. Its time zone is far from UTC, which must change no result."""
+    """One session for all tests, in which a failed task gets a second attempt.
+
+    Its time zone is far from UTC, which must change no result.
+    """
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "stallworks-tests",
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",

@@ -92,6 +92,11 @@ def test_another_catalog_can_attach_to_the_files(spark, built):
         assert_same_rows(attached[table], built[table])
 
 
+def test_a_name_cannot_be_taken_over_by_another_location(spark, built, tmp_path):
+    with pytest.raises(ValueError, match="choose another name"):
+        Warehouse(spark, str(tmp_path), built.name)
+
+
 def test_reports_on_a_warehouse_read_the_stored_facts(spark, built):
     revenue = revenue_by_category(spark, built.location)
     assert "Join" not in final_plan(revenue)
