@@ -7,21 +7,24 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallworks.operators.joins import salted_lookup
 from stallworks.scratch import materialize
 from stallworks.sources.parquet import PartitionedTable, read_or_empty
 
 
 def replace_rows(table: PartitionedTable, keys: DataFrame, new_rows: DataFrame) -> None:
-    """Remove the stored rows whose key is among `keys` and add `new_rows`.
+    """Remove the stored rows whose key is in the one column of `keys`, and add `new_rows`.
 
     Doing so twice gives the same table, provided that the keys of `new_rows` are among `keys`.
     Both are read more than once and must not depend on the table.
     """
-    layout = table.layout
-    stored = table.scan()
-    marked = stored.join(keys.withColumn("_replaced", F.lit(True)), keys.columns, "left")
-    stays = F.col("_replaced").isNull()
-    old = marked.select(layout.column, (~stays).alias("changes"), stays.alias("keeps_rows"))
+    (key,) = keys.columns
+    layout, stored, stays = table.layout, table.scan(), F.col("_replaced").isNull()
+
+    def marked(rows: DataFrame) -> DataFrame:
+        return salted_lookup(rows, keys.withColumn("_replaced", F.lit(True)), key)
+
+    old = marked(stored).select(layout.column, (~stays).alias("changes"), stays.alias("keeps_rows"))
     new = new_rows.selectExpr(layout.date_sql, "true", "true")
     # One row per partition, so the calendar bounds what is collected.
     touched = dict(
@@ -33,7 +36,7 @@ def replace_rows(table: PartitionedTable, keys: DataFrame, new_rows: DataFrame)
         .collect()
     )
     if any(touched.values()):
-        kept = stored.where(layout.among(touched)).join(keys, keys.columns, "left_anti")
+        kept = marked(stored.where(layout.among(touched))).where(stays)
         columns = table.schema.names
         table.replace_partitions(kept.select(*columns).union(new_rows.select(*columns)))
     for partition, keeps_rows in touched.items():
