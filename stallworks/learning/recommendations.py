@@ -29,9 +29,6 @@ PRIOR_BUYERS = 3
 # Page n of a list ends at the rank (n * PAGE_GROWTH) ** 2.
 PAGE_GROWTH = 4
 
-# The offers to a buyer with more products than this are weighed in several tasks.
-PRODUCTS_PER_PART = 1000
-
 
 def first_purchases(tables: TablesByName) -> DataFrame:
     """When each buyer first bought each of their products: `bought_at`."""
@@ -96,16 +93,10 @@ def recommend(purchases: DataFrame, rankings: DataFrame, choices: int = 5) -> Da
         .where(F.col("count") > choices)
     )
     offers = _read_lists(heads.union(exhausted.drop("count")), rankings)
-
-    # An ordinary buyer's offers meet in one task, and only the best few leave it again.
-    part = F.pmod(F.hash("product_id"), F.ceil(F.col("owned") / PRODUCTS_PER_PART))
     best_first = Window.partitionBy(BUYER).orderBy(F.desc("score"), "product_id")
     return (
-        offers.select(*has.columns, "score")
-        .unionByName(has, allowMissingColumns=True)
-        .withColumn("part", part)
-        .repartition(BUYER, "part")
-        .groupBy(BUYER, "part", "product_id")
+        offers.unionByName(has, allowMissingColumns=True)
+        .groupBy(BUYER, "product_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
         .where("NOT is_owned")
         .select(BUYER, F.row_number().over(best_first).alias("choice_no"), "product_id")

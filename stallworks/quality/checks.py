@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallworks.models.tables import TablesByName
@@ -24,6 +25,9 @@ class Check(ABC):
     model: str
     column: str
 
+    # SQL for the failures that a value stands for, given its `own_rows` and `parent_rows`.
+    failures_per_value: ClassVar[str]
+
     @property
     @abstractmethod
     def test_name(self) -> str:
@@ -33,39 +37,54 @@ class Check(ABC):
     def failures(self, tables: TablesByName) -> DataFrame:
         """One row per failure, for looking into a failed test."""
 
-    def failure_counts(self, tables: TablesByName) -> DataFrame:
-        """Rows whose column `failures` adds up to the number of failures."""
-        return self.failures(tables).select(F.lit(1).alias("failures"))
+
+@dataclass(frozen=True)
+class ValueCheck(Check):
+    """A test that goes by how often each value occurs. Nulls never fail it."""
+
+    def occurrences(self, tables: TablesByName) -> DataFrame:
+        """Each `value` to be counted, as text, and whether it stands in a parent: `is_parent`."""
+        return self._as_occurrences(self._suspects(tables), is_parent=False)
+
+    def _suspects(self, tables: TablesByName) -> DataFrame:
+        return tables[self.model].where(F.col(self.column).isNotNull())
 
     def _value_counts(self, tables: TablesByName) -> DataFrame:
-        rows = tables[self.model].where(F.col(self.column).isNotNull())
-        return rows.groupBy(self.column).agg(F.count("*").alias("row_count"))
+        return self._suspects(tables).groupBy(self.column).agg(F.count("*").alias("row_count"))
+
+    def _as_occurrences(self, rows: DataFrame, is_parent: bool) -> DataFrame:
+        return rows.selectExpr(f"string({self.column}) AS value", f"{is_parent} AS is_parent")
 
 
 @dataclass(frozen=True)
-class Unique(Check):
-    """Fails once for each non-null value that stands in more than one row."""
+class Unique(ValueCheck):
+    """Fails once for each value that stands in more than one row."""
 
     test_name = "unique"
+    failures_per_value = "int(own_rows > 1)"
 
     def failures(self, tables: TablesByName) -> DataFrame:
         return self._value_counts(tables).where(F.col("row_count") > 1)
 
 
 @dataclass(frozen=True)
-class AcceptedValues(Check):
-    """Fails once for each distinct non-null value that is not among `values`."""
+class AcceptedValues(ValueCheck):
+    """Fails once for each distinct value that is not among `values`."""
 
     values: tuple[str | int, ...]
     test_name = "accepted_values"
+    failures_per_value = "int(own_rows > 0)"
 
     def failures(self, tables: TablesByName) -> DataFrame:
-        return self._value_counts(tables).where(~F.col(self.column).isin(*self.values))
+        return self._value_counts(tables)
+
+    def _suspects(self, tables: TablesByName) -> DataFrame:
+        return tables[self.model].where(~F.col(self.column).isin(*self.values))
 
 
 @dataclass(frozen=True)
-class Relationship(Check):
-    """Fails for each row whose non-null value is missing from the model `parent`.
+class Relationship(ValueCheck):
+    """Fails for each row whose value is missing from the model `parent`.
 
     `parent_column` is needed only where the parent's column has another name.
     """
@@ -73,15 +92,15 @@ class Relationship(Check):
     parent: str
     parent_column: str | None = None
     test_name = "relationships"
+    failures_per_value = "if(parent_rows = 0, own_rows, 0)"
 
     def failures(self, tables: TablesByName) -> DataFrame:
-        children = tables[self.model].where(F.col(self.column).isNotNull())
-        return lookup(children, self.parent_keys(tables).distinct(), self.column, "left_anti")
-
-    def failure_counts(self, tables: TablesByName) -> DataFrame:
         parents = self.parent_keys(tables).distinct()
-        orphans = self._value_counts(tables).join(parents, self.column, "left_anti")
-        return orphans.select(F.col("row_count").alias("failures"))
+        return lookup(self._suspects(tables), parents, self.column, "left_anti")
+
+    def occurrences(self, tables: TablesByName) -> DataFrame:
+        in_parent = self._as_occurrences(self.parent_keys(tables), is_parent=True)
+        return super().occurrences(tables).union(in_parent)
 
     def parent_keys(self, tables: TablesByName) -> DataFrame:
         """The parent's column under the child's name, repeats included."""
@@ -95,6 +114,7 @@ class RowRule(Check):
 
     name: str
     violation: str
+    failures_per_value = "own_rows"
 
     @property
     def test_name(self) -> str:
@@ -112,31 +132,34 @@ def not_null(model: str, *columns: str) -> list[RowRule]:
 def run_checks(tables: TablesByName, checks: Sequence[Check]) -> DataFrame:
     """One row per test, with its number of `failures` and whether it `passed`.
 
-    All row rules of a model share one scan, with their conditions pushed down to it.
+    The values of all tests are stacked and counted together. That takes one large shuffle, of
+    pre-aggregated values, and no join that a repeated key could blow up.
     """
-    rules_by_model = defaultdict(list)
-    counts = []
-    for check in checks:
+    stacked, rules_by_model = [], defaultdict(dict)
+    for number, check in enumerate(checks):
         if isinstance(check, RowRule):
-            rules_by_model[check.model].append(check)
+            rules_by_model[check.model][number] = check
         else:
-            counts.append(check.failure_counts(tables).withColumn("test", _label(check)))
-    for model, rules in rules_by_model.items():
-        broken = F.array(*(F.when(F.expr(rule.violation), _label(rule)) for rule in rules))
-        counts.append(
-            tables[model]
-            .where(" OR ".join(f"({rule.violation})" for rule in rules))
-            .select(F.explode(broken).alias("test"), F.lit(1).alias("failures"))
-            .where(F.col("test").isNotNull())
-        )
-    every_test = counts[0].sparkSession.tvf.explode(F.array(*map(_label, checks))).toDF("test")
-    counts.append(every_test.withColumn("failures", F.lit(0)))
+            stacked.append(check.occurrences(tables).selectExpr(f"{number} AS test", "*"))
+    stacked += [_broken_rules(tables[model], rules) for model, rules in rules_by_model.items()]
+    # A null parent counts for nothing, but gives a test that found nothing its row.
+    every_test = f"explode(sequence(0, {len(checks) - 1})) AS test"
+    spark = stacked[0].sparkSession
+    stacked.append(spark.sql(f"SELECT {every_test}, string(NULL) AS value, true AS is_parent"))
+
+    cases = " ".join(f"WHEN {n} THEN {check.failures_per_value}" for n, check in enumerate(checks))
+    labels = zip(*((check.model, check.column, check.test_name) for check in checks))
+    names = (F.lit(list(texts))[F.col("test")].alias(key) for key, texts in zip(TEST_KEY, labels))
     return (
-        union_all(counts)
-        .select("test.*", "failures")
-        .groupBy(*TEST_KEY)
-        .agg(F.sum("failures").alias("failures"))
-        .withColumn("passed", F.col("failures") == 0)
+        union_all(stacked)
+        .groupBy("test", "value")
+        .agg(
+            F.count_if(~F.col("is_parent")).alias("own_rows"),
+            F.count_if("is_parent").alias("parent_rows"),
+        )
+        .groupBy("test")
+        .agg(F.expr(f"sum(CASE test {cases} END)").alias("failures"))
+        .select(*names, "failures", (F.col("failures") == 0).alias("passed"))
     )
 
 
@@ -152,6 +175,12 @@ def require_passed(report: DataFrame) -> None:
         raise DataTestsFailed("\n".join([f"{len(failed)} data tests failed:", *lines]))
 
 
-def _label(check: Check) -> Column:
-    values = (check.model, check.column, check.test_name)
-    return F.struct(*(F.lit(value).alias(name) for name, value in zip(TEST_KEY, values)))
+def _broken_rules(rows: DataFrame, rules: Mapping[int, RowRule]) -> DataFrame:
+    """One occurrence per row and numbered rule that it breaks, from a single filtered scan."""
+    broken = ", ".join(f"if({rule.violation}, {number}, NULL)" for number, rule in rules.items())
+    return (
+        rows.where(" OR ".join(f"({rule.violation})" for rule in rules.values()))
+        .selectExpr(f"explode(array({broken})) AS test")
+        .where("test IS NOT NULL")
+        .selectExpr("test", "string(NULL) AS value", "false AS is_parent")
+    )

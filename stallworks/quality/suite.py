@@ -84,7 +84,7 @@ def quality_test_suite(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run all declared data tests without building a warehouse, and store their report."""
-    tables = open_tables(spark, data_dir)
+    tables = _TestedModels(open_tables(spark, data_dir))
 
     def tested_columns(fact: str) -> DataFrame:
         columns = sorted({check.column for check in MODEL_CHECKS if check.model == fact})
@@ -100,7 +100,7 @@ def quality_test_suite(
 @job
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the key values that stand in more than one row of a model."""
-    tables = _KeysOnly(open_tables(spark, data_dir))
+    tables = _TestedModels(open_tables(spark, data_dir))
     return union_all(
         check.failures(tables).select(
             *_subject(check), F.col(check.column).alias("key_value"), "row_count"
@@ -129,7 +129,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fact rows whose customer or order is missing."""
-    tables = _KeysOnly(open_tables(spark, data_dir))
+    tables = _TestedModels(open_tables(spark, data_dir))
     return union_all(
         check.failures(tables).select(
             *_subject(check), F.col(check.column).alias("missing_key"), "order_id"
@@ -156,8 +156,8 @@ def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(offending_cells, SOURCE_RANGE_CHECKS))
 
 
-class _KeysOnly:
-    """The models for tests of keys, which payments and reviews have no bearing on."""
+class _TestedModels:
+    """The models, but the order facts without payments and reviews, which no test looks at."""
 
     def __init__(self, tables: Tables) -> None:
         self._tables = tables
