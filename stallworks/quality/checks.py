@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import functools
+import operator
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallworks.models.tables import TablesByName
@@ -18,6 +20,15 @@ from stallworks.operators.joins import lookup
 TEST_KEY = ("model", "column_name", "test_name")
 
 
+class Tally(NamedTuple):
+    """Rows that a test needs counted: those of `model` that meet `condition`, per `value`."""
+
+    model: str
+    condition: Column
+    value: str = "NULL"
+    is_parent: bool = False
+
+
 @dataclass(frozen=True)
 class Check(ABC):
     """A test of one column of a model. It passes if it finds no failures."""
@@ -25,7 +36,7 @@ class Check(ABC):
     model: str
     column: str
 
-    # SQL for the failures that a value stands for, given its `own_rows` and `parent_rows`.
+    # SQL for the failures that one value stands for, given its `own_rows` and `parent_rows`.
     failures_per_value: ClassVar[str]
 
     @property
@@ -37,28 +48,21 @@ class Check(ABC):
     def failures(self, tables: TablesByName) -> DataFrame:
         """One row per failure, for looking into a failed test."""
 
+    def tallies(self) -> list[Tally]:
+        """What must be counted to know the number of failures."""
+        return [Tally(self.model, self._can_fail(), self.column)]
 
-@dataclass(frozen=True)
-class ValueCheck(Check):
-    """A test that goes by how often each value occurs. Nulls never fail it."""
-
-    def occurrences(self, tables: TablesByName) -> DataFrame:
-        """Each `value` to be counted, as text, and whether it stands in a parent: `is_parent`."""
-        return self._as_occurrences(self._suspects(tables), is_parent=False)
-
-    def _suspects(self, tables: TablesByName) -> DataFrame:
-        return tables[self.model].where(F.col(self.column).isNotNull())
+    def _can_fail(self) -> Column:
+        return F.col(self.column).isNotNull()
 
     def _value_counts(self, tables: TablesByName) -> DataFrame:
-        return self._suspects(tables).groupBy(self.column).agg(F.count("*").alias("row_count"))
-
-    def _as_occurrences(self, rows: DataFrame, is_parent: bool) -> DataFrame:
-        return rows.selectExpr(f"string({self.column}) AS value", f"{is_parent} AS is_parent")
+        rows = tables[self.model].where(self._can_fail())
+        return rows.groupBy(self.column).agg(F.count("*").alias("row_count"))
 
 
 @dataclass(frozen=True)
-class Unique(ValueCheck):
-    """Fails once for each value that stands in more than one row."""
+class Unique(Check):
+    """Fails once for each non-null value that stands in more than one row."""
 
     test_name = "unique"
     failures_per_value = "int(own_rows > 1)"
@@ -68,8 +72,8 @@ class Unique(ValueCheck):
 
 
 @dataclass(frozen=True)
-class AcceptedValues(ValueCheck):
-    """Fails once for each distinct value that is not among `values`."""
+class AcceptedValues(Check):
+    """Fails once for each distinct non-null value that is not among `values`."""
 
     values: tuple[str | int, ...]
     test_name = "accepted_values"
@@ -78,13 +82,13 @@ class AcceptedValues(ValueCheck):
     def failures(self, tables: TablesByName) -> DataFrame:
         return self._value_counts(tables)
 
-    def _suspects(self, tables: TablesByName) -> DataFrame:
-        return tables[self.model].where(~F.col(self.column).isin(*self.values))
+    def _can_fail(self) -> Column:
+        return ~F.col(self.column).isin(*self.values)
 
 
 @dataclass(frozen=True)
-class Relationship(ValueCheck):
-    """Fails for each row whose value is missing from the model `parent`.
+class Relationship(Check):
+    """Fails for each row whose non-null value is missing from the model `parent`.
 
     `parent_column` is needed only where the parent's column has another name.
     """
@@ -95,12 +99,12 @@ class Relationship(ValueCheck):
     failures_per_value = "if(parent_rows = 0, own_rows, 0)"
 
     def failures(self, tables: TablesByName) -> DataFrame:
-        parents = self.parent_keys(tables).distinct()
-        return lookup(self._suspects(tables), parents, self.column, "left_anti")
+        children = tables[self.model].where(self._can_fail())
+        return lookup(children, self.parent_keys(tables).distinct(), self.column, "left_anti")
 
-    def occurrences(self, tables: TablesByName) -> DataFrame:
-        in_parent = self._as_occurrences(self.parent_keys(tables), is_parent=True)
-        return super().occurrences(tables).union(in_parent)
+    def tallies(self) -> list[Tally]:
+        key = self.parent_column or self.column
+        return [*super().tallies(), Tally(self.parent, F.isnotnull(key), key, is_parent=True)]
 
     def parent_keys(self, tables: TablesByName) -> DataFrame:
         """The parent's column under the child's name, repeats included."""
@@ -123,6 +127,9 @@ class RowRule(Check):
     def failures(self, tables: TablesByName) -> DataFrame:
         return tables[self.model].where(self.violation)
 
+    def tallies(self) -> list[Tally]:
+        return [Tally(self.model, F.expr(self.violation))]
+
 
 def not_null(model: str, *columns: str) -> list[RowRule]:
     """One test per column that fails for each row where the column is null."""
@@ -132,26 +139,22 @@ def not_null(model: str, *columns: str) -> list[RowRule]:
 def run_checks(tables: TablesByName, checks: Sequence[Check]) -> DataFrame:
     """One row per test, with its number of `failures` and whether it `passed`.
 
-    The values of all tests are stacked and counted together. That takes one large shuffle, of
-    pre-aggregated values, and no join that a repeated key could blow up.
+    Each model is read once, however many tests it has, and all tallies are counted together. That
+    takes one large shuffle, of pre-aggregated values, and no join for a repeated key to blow up.
     """
-    stacked, rules_by_model = [], defaultdict(dict)
+    by_model = defaultdict(list)
     for number, check in enumerate(checks):
-        if isinstance(check, RowRule):
-            rules_by_model[check.model][number] = check
-        else:
-            stacked.append(check.occurrences(tables).selectExpr(f"{number} AS test", "*"))
-    stacked += [_broken_rules(tables[model], rules) for model, rules in rules_by_model.items()]
+        for tally in check.tallies():
+            by_model[tally.model].append((number, tally))
+    marks = union_all(_tally_marks(tables[model], tallies) for model, tallies in by_model.items())
     # A null parent counts for nothing, but gives a test that found nothing its row.
-    every_test = f"explode(sequence(0, {len(checks) - 1})) AS test"
-    spark = stacked[0].sparkSession
-    stacked.append(spark.sql(f"SELECT {every_test}, string(NULL) AS value, true AS is_parent"))
+    every_test = marks.sparkSession.range(len(checks), numPartitions=1)
 
     cases = " ".join(f"WHEN {n} THEN {check.failures_per_value}" for n, check in enumerate(checks))
     labels = zip(*((check.model, check.column, check.test_name) for check in checks))
     names = (F.lit(list(texts))[F.col("test")].alias(key) for key, texts in zip(TEST_KEY, labels))
     return (
-        union_all(stacked)
+        marks.union(every_test.selectExpr("int(id)", "NULL", "true"))
         .groupBy("test", "value")
         .agg(
             F.count_if(~F.col("is_parent")).alias("own_rows"),
@@ -175,12 +178,13 @@ def require_passed(report: DataFrame) -> None:
         raise DataTestsFailed("\n".join([f"{len(failed)} data tests failed:", *lines]))
 
 
-def _broken_rules(rows: DataFrame, rules: Mapping[int, RowRule]) -> DataFrame:
-    """One occurrence per row and numbered rule that it breaks, from a single filtered scan."""
-    broken = ", ".join(f"if({rule.violation}, {number}, NULL)" for number, rule in rules.items())
-    return (
-        rows.where(" OR ".join(f"({rule.violation})" for rule in rules.values()))
-        .selectExpr(f"explode(array({broken})) AS test")
-        .where("test IS NOT NULL")
-        .selectExpr("test", "string(NULL) AS value", "false AS is_parent")
-    )
+def _tally_marks(rows: DataFrame, tallies: Sequence[tuple[int, Tally]]) -> DataFrame:
+    """One row for each row and tally that counts it: the `test`'s number, `value`, `is_parent`."""
+    cells = []
+    for test, tally in tallies:
+        value = F.expr(f"string({tally.value})")
+        cells += [tally.condition, F.lit(test), value, F.lit(tally.is_parent)]
+    marks = F.stack(F.lit(len(tallies)), *cells).alias("counts", "test", "value", "is_parent")
+    # This filter changes no result, but Spark can push it down to the files.
+    counted_by_any = functools.reduce(operator.or_, (tally.condition for _, tally in tallies))
+    return rows.where(counted_by_any).select(marks).where("counts").drop("counts")

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallworks.jobs import job
-from stallworks.models.facts import CATEGORY, FACT_MODELS
-from stallworks.models.staging import HIGHEST_SCORE, LOWEST_SCORE, STAGING_MODELS
+from stallworks.models.facts import CATEGORY
+from stallworks.models.staging import HIGHEST_SCORE, LOWEST_SCORE
 from stallworks.models.tables import LOCATED_ORDERS, Tables, open_tables
 from stallworks.operators.counts import union_all
 from stallworks.quality.checks import (
@@ -19,8 +19,7 @@ from stallworks.quality.checks import (
     not_null,
     run_checks,
 )
-from stallworks.scratch import materialize, output_folder
-from stallworks.session import concurrently
+from stallworks.scratch import output_folder
 from stallworks.sources.parquet import save_table
 
 # The statuses that an order may have, in the order of its life.
@@ -84,16 +83,7 @@ def quality_test_suite(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run all declared data tests without building a warehouse, and store their report."""
-    tables = _TestedModels(open_tables(spark, data_dir))
-
-    def tested_columns(fact: str) -> DataFrame:
-        columns = sorted({check.column for check in MODEL_CHECKS if check.model == fact})
-        return materialize(tables[fact].select(*columns))
-
-    # Several tests read each fact table, so its joins are run once beforehand.
-    models = dict(zip(FACT_MODELS, concurrently(spark, tested_columns, FACT_MODELS)))
-    models |= {name: tables[name] for name in STAGING_MODELS}
-    report = run_checks(models, MODEL_CHECKS)
+    report = run_checks(_TestedModels(open_tables(spark, data_dir)), MODEL_CHECKS)
     return save_table(report, f"{output_folder(spark, output_dir)}/test_report")
 
 

@@ -7,10 +7,10 @@ from unittest.mock import MagicMock
 
 import pytest
 
-from stallworks.quality.suite import quality_test_suite
+from stallworks.models.changes import orders_upsert
 from stallworks.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder, scratch_scope
 from stallworks.session import concurrently
-from tests.support import session_with
+from tests.support import assert_same_rows, session_with, stated
 
 
 @pytest.fixture
@@ -46,9 +46,9 @@ def test_a_scope_frees_its_own_folders_only(spark):
 
 def test_a_job_with_an_output_folder_leaves_no_scratch(spark, tiny_dir, shared_folder, tmp_path):
     before = set(shared_folder.iterdir())
-    report = quality_test_suite(spark, tiny_dir, str(tmp_path))
+    orders = orders_upsert(spark, tiny_dir, str(tmp_path))
     assert set(shared_folder.iterdir()) == before
-    assert report.count() == 34
+    assert_same_rows(orders, stated(tiny_dir, "orders_upsert"))
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
