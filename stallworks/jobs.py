@@ -11,12 +11,13 @@ from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
-import stallworks
 from stallworks.scratch import scratch_scope
 from stallworks.session import configure
 
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = ("learning", "models", "plans", "quality", "reports", "sources", "streaming")
+
 _JOBS: dict[str, Job] = {}
 
 
@@ -48,7 +49,9 @@ def job_parameters(function: Job) -> dict[str, object]:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library, by name."""
-    for module in pkgutil.walk_packages(stallworks.__path__, "stallworks."):
-        importlib.import_module(module.name)
+    """Every job of the marketplace, by name."""
+    for name in JOB_PACKAGES:
+        package = importlib.import_module(f"stallworks.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallworks.operators.joins import lookup
-from stallworks.scratch import materialize
+from stallworks.scratch import Relay, materialize
 
 ITERATIONS_PER_CUT = 5
 
@@ -20,10 +20,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     current = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    current = materialize(current.where("high != low").withColumn("moved", F.lit(True)))
-    while not current.where("moved").isEmpty():
-        current = materialize(_small_star(_large_star(current)))
-    return current.selectExpr("high AS node", "low AS component")
+    relay = Relay(current.where("high != low"))
+    relay.advance(lambda edges: edges.withColumn("moved", F.lit(True)))
+    while not relay.rows.where("moved").isEmpty():
+        relay.advance(lambda edges: _small_star(_large_star(edges)))
+    return relay.rows.selectExpr("high AS node", "low AS component")
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -76,6 +77,7 @@ def basket_pagerank(members: DataFrame, iterations: int = 10, damping: float = 0
     even_share = 1 / max(items.count(), 1)
     new_score = (1 - damping) * even_share + damping * F.sum(F.col("total") * F.col("gets"))
     scores = items.select("node", F.lit(even_share).alias("score"))
+    relay = Relay(scores)
     for done in range(1, iterations + 1):
         totals = (
             lookup(pools, scores, "node", "inner")
@@ -85,5 +87,5 @@ def basket_pagerank(members: DataFrame, iterations: int = 10, damping: float = 0
         received = lookup(pools, totals, "pool", "inner")
         scores = received.groupBy("node").agg(new_score.alias("score"))
         if done % ITERATIONS_PER_CUT == 0:
-            scores = materialize(scores)
+            scores = relay.advance(lambda _: scores)
     return scores.join(items, "node").select("item", "score")

@@ -5,14 +5,14 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallworks.session import runs_on_one_machine
-from stallworks.sources.store import Store
+from stallworks.sources.store import OwnFolder, Store
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -63,6 +63,37 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and free all scratch tables that it made on the way."""
+    return _store_alone(spark, compute, scratch_folder(spark, "rows"))
+
+
+class Relay:
+    """Rows that are replaced step by step, with only the latest of them kept in scratch space."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows = rows
+        self._spark = rows.sparkSession
+        self._parent = scratch_folder(self._spark, "relay")
+        self._latest: OwnFolder | None = None
+
+    def advance(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store what `step` makes of the rows. Earlier rows cannot be read afterwards."""
+        folder = Store(self._spark, self._parent).own_folder(self._parent, "rows")
+        self.rows = _store_alone(self._spark, lambda: step(self.rows), folder.path)
+        if self._latest is not None:
+            self._latest.remove()
+        self._latest = folder
+        return self.rows
+
+
+def _store_alone(spark: SparkSession, compute: Callable[[], DataFrame], path: str) -> DataFrame:
+    with scratch_scope(spark):
+        rows = compute()
+        rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _folder_until_exit(spark: SparkSession, parent: str, purpose: str) -> str:
     folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
     Store(spark, parent).make_folder_until_exit(folder)

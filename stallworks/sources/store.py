@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -19,6 +19,14 @@ class Entry:
     size: int
 
 
+@dataclass(frozen=True)
+class OwnFolder:
+    """A folder that this run has made, and so may `remove` again."""
+
+    path: str
+    remove: Callable[[], object]
+
+
 class Store:
     """The Hadoop file system that holds `location`: a mounted disk, HDFS or an object store."""
 
@@ -92,15 +100,20 @@ class Store:
         self.make_folder(path)
         self._fs.deleteOnExit(self._path(path))
 
+    def own_folder(self, parent: str, purpose: str) -> OwnFolder:
+        """Make a folder in `parent` under a name that none has had."""
+        folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        return OwnFolder(folder, lambda: self._fs.delete(self._path(folder), True))
+
     @contextmanager
     def work_folder(self, parent: str) -> Iterator[str]:
         """A new folder in `parent`, hidden from Spark's readers and removed after the block."""
-        folder = f"{parent}/_work-{uuid.uuid4().hex}"
-        self.make_folder(folder)
+        folder = self.own_folder(parent, "_work")
         try:
-            yield folder
+            yield folder.path
         finally:
-            self._fs.delete(self._path(folder), True)
+            folder.remove()
 
     def _replace(self, source, destination) -> bool:
         hadoop = self._gateway.jvm.org.apache.hadoop.fs
