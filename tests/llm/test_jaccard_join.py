@@ -26,7 +26,8 @@ from tests.support import assert_same_rows
 def brute_force(rows: list[tuple], width: int, percent: int) -> list[tuple]:
     def shingles(text: str | None) -> set:
         found = lower_words(text)
-        return {tuple(found[at : at + width]) for at in range(max(len(found) - width, 0) + 1)} - {()}
+        starts = range(max(len(found) - width, 0) + 1)
+        return {tuple(found[at : at + width]) for at in starts} - {()}
 
     sets = [shingles(text) for _, text in rows]
     groups, links = [{number} for number in range(len(rows))], [0] * len(rows)
@@ -45,7 +46,8 @@ def edited(text: str, edits: int, chance: random.Random) -> str:
     found = text.split()
     for _ in range(edits):
         at = chance.randrange(len(found))
-        found[at : at + 1] = chance.choice([[], ["new"], [found[at], f"x{chance.randrange(10**6)}"]])
+        added = [found[at], f"x{chance.randrange(10**6)}"]
+        found[at : at + 1] = chance.choice([[], ["new"], added])
     return " ".join(found)
 
 
@@ -55,7 +57,8 @@ def test_links_equal_brute_force(crowded, monkeypatch, width, percent):
     monkeypatch.setattr(jaccard_join, "COUNTER_BYTES", 90_000)
     monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 50)
     chance = random.Random(width)
-    groups = [(prose(0, 130), 200), (prose(1, 66), 30), *((prose(n, 20 * n), 5) for n in range(2, 14))]
+    groups = [(prose(0, 130), 200), (prose(1, 66), 30)]
+    groups += [(prose(n, 20 * n), 5) for n in range(2, 14)]
     texts = [edited(text, chance.randrange(5), chance) for text, n in groups for _ in range(n)]
     texts += [prose(20, 60) + prose(100 + n, 3 + n % 20) for n in range(60)]
     texts += [" ".join(chance.choices("abc", k=chance.randrange(1, 14))) for _ in range(150)]

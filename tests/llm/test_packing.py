@@ -45,7 +45,7 @@ def test_encoder_gives_the_ids_of_whole_texts(file, monkeypatch):
 
 
 def test_odd_rows_come_back_whole(spark, ids_of):
-    rows = [*enumerate(ODD_TEXTS), (20, prose(1, 30_000)), (21, "twice"), (21, "twice"), (None, "x")]
+    rows = [*enumerate(ODD_TEXTS), (20, prose(1, 30_000)), *[(21, "twice")] * 2, (None, "x")]
     docs = with_extras(identified(spark, rows), "offset", "length", "part", "ids")
     rebuilt = []
     for piece in in_order(pack_documents(docs, sequence_length=64).collect(), 64):
