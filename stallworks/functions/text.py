@@ -44,4 +44,6 @@ def words(*texts: str) -> Column:
 def _normalize(text: Column, direction: Literal["compose", "decompose"]) -> Column:
     """Unicode NFC or NFD. Spark has no function for it, but ships the ICU library that does."""
     normalizer = F.lit("com.ibm.icu.text.Normalizer")
-    return F.when(text.isNotNull(), F.java_method(normalizer, F.lit(direction), text, F.lit(False)))
+    normalized = F.java_method(normalizer, F.lit(direction), text, F.lit(False))
+    # The call is reflective and slow, and leaves ASCII text as it is.
+    return F.when(F.octet_length(text) > F.length(text), normalized).otherwise(text)

@@ -15,7 +15,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallworks.operators.sizes import is_small, large_groups, shuffle_tasks
+from stallworks.operators.sizes import fits_broadcast, is_small, large_groups, shuffle_tasks
+from stallworks.scratch import materialize
 from stallworks.session import concurrently
 
 # A key that is not among this many hottest has less than a thousandth of the rows.
@@ -40,16 +41,16 @@ def salted_lookup(
 
     If `rows` are costly to compute, name the table that their keys stem from as `keys_from`.
     """
-    hot = _hot_keys(rows if keys_from is None else keys_from, key)
+    (hot,) = _hot_keys(rows if keys_from is None else keys_from, key)
     return _salted_left_join(rows, summary, key, hot, {})
 
 
 def join_dimensions(rows: DataFrame, **dimensions: DataFrame) -> DataFrame:
     """Left join to tables, each given under its key, which should be unique but need not be."""
-    sides = [(side, key) for key, dimension in dimensions.items() for side in (rows, dimension)]
-    hot = iter(concurrently(rows.sparkSession, lambda side: _hot_keys(*side), sides))
-    for key, dimension in dimensions.items():
-        rows = _salted_left_join(rows, dimension, key, hot_left=next(hot), hot_right=next(hot))
+    sides = [(rows, *dimensions), *((dimension, key) for key, dimension in dimensions.items())]
+    in_rows, *in_dimensions = concurrently(rows.sparkSession, lambda side: _hot_keys(*side), sides)
+    for key, hot_left, (hot_right,) in zip(dimensions, in_rows, in_dimensions):
+        rows = _salted_left_join(rows, dimensions[key], key, hot_left, hot_right)
     return rows
 
 
@@ -57,9 +58,14 @@ def referred_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The part of `table` that `rows` refer to.
 
     When there are few `rows`, Spark sends their keys to the table's scan. A left join from
-    `rows` to what remains then spares the whole table a shuffle.
+    `rows` to what remains then spares the whole table a shuffle. With too many keys for that, the
+    table's hot keys are salted.
     """
-    return _to_be_shuffled(lookup(table, rows.select(key).distinct(), key, "left_semi"))
+    keys = rows.select(key).distinct()
+    if is_small(table) or fits_broadcast(keys := materialize(keys)):
+        return _to_be_shuffled(lookup(table, keys, key, "left_semi"))
+    marked = salted_lookup(table, keys.withColumn("_referred", F.lit(True)), key)
+    return _to_be_shuffled(marked.where("_referred").drop("_referred"))
 
 
 def _to_be_shuffled(side: DataFrame) -> DataFrame:
@@ -72,11 +78,17 @@ def _to_be_shuffled(side: DataFrame) -> DataFrame:
     return side.coalesce(_NO_FEWER_PARTITIONS)
 
 
-def _hot_keys(rows: DataFrame, key: str) -> dict[str | None, float]:
-    """The hottest keys, null included, with their estimated rows."""
-    if is_small(rows):
-        return {}
-    return dict(large_groups(rows, [key]).orderBy(F.desc("estimated_rows")).take(MAX_SALTED_KEYS))
+def _hot_keys(rows: DataFrame, *keys: str) -> list[dict[str | None, float]]:
+    """Per key column, from one scan, its hottest values with their estimated rows. Null counts."""
+    hot = [{} for _ in keys]
+    if not is_small(rows):
+        which = F.explode(F.lit(list(range(len(keys))))).alias("_which")
+        own = (F.when(F.col("_which") == n, F.col(key)).alias(key) for n, key in enumerate(keys))
+        values = rows.select(which, *keys).select("_which", *own)
+        hottest = large_groups(values, values.columns).orderBy(F.desc("estimated_rows"))
+        for number, *found, estimate in hottest.take(MAX_SALTED_KEYS * len(keys)):
+            hot[number][found[number]] = estimate
+    return hot
 
 
 def _salted_left_join(

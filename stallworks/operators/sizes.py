@@ -48,6 +48,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_rows(rows) <= TASKS_WORTH_A_SEARCH * rows_per_task(rows.sparkSession)
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table is small enough for Spark to broadcast it of its own accord."""
+    return input_bytes(stored) <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `keys` that seem to have more rows than one task should take, with `estimated_rows`.
 

@@ -30,6 +30,8 @@ JOB_SETTINGS = {
 # The width of shuffles on a cluster whose owner has set none.
 TASKS_PER_CORE = 8
 MIN_CLUSTER_TASKS = 200
+# Batch shuffles start wider, since a cluster may grow and adaptive execution can only merge.
+MIN_ADAPTIVE_TASKS = 4000
 
 MAX_CONCURRENT_ACTIONS = 16
 
@@ -61,7 +63,13 @@ def configure(spark: SparkSession) -> SparkSession:
         # Spark's default is one task for each partition folder that it lists.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * cores,
         "spark.sql.shuffle.partitions": tasks,
+        # Two scans of the same files must cut them alike, even if executors come and go between.
+        "spark.sql.files.minPartitionNum": cores,
     }
+    if not runs_on_one_machine(spark) and not spark.conf.get("spark.sql.shuffle.partitions", None):
+        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = max(
+            tasks, MIN_ADAPTIVE_TASKS
+        )
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
