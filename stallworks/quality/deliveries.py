@@ -14,9 +14,9 @@ from stallworks.models.tables import open_tables
 from stallworks.operators.counts import null_counts
 from stallworks.scratch import output_folder
 from stallworks.sources.csv_format import cell_count, split_record, typed_cell
-from stallworks.sources.lake import read_export
+from stallworks.sources.lake import read_delivered_export
 from stallworks.sources.parquet import read_input, save_table
-from stallworks.sources.raw_zone import by_table, is_data_record, table_records, unpack_for_reading
+from stallworks.sources.raw_zone import by_table, is_data_record, table_records
 from stallworks.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES, TEXT
 
 _MOST_COLUMNS = max(len(schema) for schema in SOURCE_SCHEMAS.values())
@@ -167,5 +167,5 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare a delivery with the tables it would replace, to catch columns that turn to null."""
     tables = open_tables(spark, data_dir)
-    export = read_export(spark, unpack_for_reading(read_input(spark, data_dir, "raw_csv")))
+    export = read_delivered_export(read_input(spark, data_dir, "raw_csv"))
     return column_drift({table: tables[table] for table in SOURCE_TABLES}, export)

@@ -1,97 +1,136 @@
-"""Reading the export's CSV files as typed rows, in parallel however long a file is.
-
-A quoted cell may hold line breaks, and Spark's reader then gives each file to one task. That suits
-short files. Long files are split at lines: by Spark's reader if no record in them spans lines,
-and otherwise read as text and joined into records again.
-"""
+"""Finding an export's CSV files, and reading them as typed rows or as records of text."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import functools
+import re
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallworks.operators.ordered import OrderedGroups, RunningMax, RunningSum
-from stallworks.operators.sizes import is_small, rows_per_task
-from stallworks.sources.csv_format import (
-    FILE_OPTIONS,
-    FILE_PATTERN,
-    ends_inside_quotes,
-    split_record,
-    text_schema,
-    typed_rows,
-)
+from stallworks.session import concurrently
+from stallworks.sources.csv_format import FILE_PATTERN, split_record, text_schema, typed_rows
+from stallworks.sources.csv_records import read_records
+from stallworks.sources.parquet import no_rows
 from stallworks.sources.raw_zone import RAW_PREFIX, is_data_record
-from stallworks.sources.schemas import SOURCE_TABLES
+from stallworks.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from stallworks.sources.store import Store
 
-# Few records are longer, so a file of `rows_per_task` records counts as short.
-BYTES_PER_RECORD = 1024
+# The name of each table's file in a flat export. Anything may stand before it.
+FLAT_FILE_NAMES = {
+    "shop_orders": "orders_dataset.csv",
+    "order_items": "order_items_dataset.csv",
+    "order_payments": "order_payments_dataset.csv",
+    "order_reviews": "order_reviews_dataset.csv",
+    "customers": "customers_dataset.csv",
+    "sellers": "sellers_dataset.csv",
+    "products": "products_dataset.csv",
+    "geolocation": "geolocation_dataset.csv",
+    "category_translation": "product_category_name_translation.csv",
+}
+
+
+class IncompleteExport(FileNotFoundError):
+    """An export in which some `tables` have no file."""
+
+    def __init__(self, raw_dir: str, tables: Sequence[str]) -> None:
+        super().__init__(f"{raw_dir} has no file for {', '.join(tables)}")
+        self.tables = tables
+
+
+def read_export(
+    spark: SparkSession,
+    raw_dir: str,
+    files: Mapping[str, str] | None = None,
+    allow_missing: bool = False,
+) -> dict[str, DataFrame]:
+    """All source tables, typed from `<raw_dir>/<table>/*.csv` or from the `FLAT_FILE_NAMES`.
+
+    For an export that is laid out otherwise, `files` gives tables their path below `raw_dir`,
+    whose file name may be a glob pattern. A table without a file would replace its stored rows by
+    none, so it is refused unless `allow_missing` says that this is meant.
+    """
+    found = _find_export(spark, raw_dir, files or {}, allow_missing)
+
+    def read(table: str) -> DataFrame:
+        if table not in found:
+            return no_rows(spark, SOURCE_SCHEMAS[table])
+        return _typed(found[table], table)
+
+    return dict(zip(SOURCE_TABLES, concurrently(spark, read, SOURCE_TABLES)))
 
 
-def read_csv_table(
-    spark: SparkSession, folder: str, table: str, pattern: str = FILE_PATTERN
+def read_as_delivery(
+    spark: SparkSession,
+    raw_dir: str,
+    files: Mapping[str, str] | None = None,
+    allow_missing: bool = False,
 ) -> DataFrame:
-    """Read the files of a folder that match a glob pattern, each with a header, as `table`."""
-    schema, file_options = text_schema(table), FILE_OPTIONS | {"pathGlobFilter": pattern}
-    is_long = F.col("_metadata.file_size") > rows_per_task(spark) * BYTES_PER_RECORD
-
-    def cells(**options: str) -> DataFrame:
-        return spark.read.schema(schema).options(**(file_options | options)).csv(folder)
-
-    def long_lines(**options: str) -> DataFrame:
-        return spark.read.options(**(file_options | options)).text(folder).where(is_long)
-
-    whole_files = cells()
-    if is_small(whole_files):
-        return typed_rows(whole_files, table)
-    if long_lines().where(ends_inside_quotes(F.col("value"))).isEmpty():
-        split_files = cells(multiLine="false").where(is_long)
-    else:
-        records = _records(long_lines(lineSep="\n")).where(is_data_record())
-        split_files = records.select(F.inline(F.array(split_record(records.record_text, schema))))
-    return typed_rows(whole_files.where(~is_long).union(split_files), table)
-
-
-def read_as_delivery(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The files `<raw_dir>/<table>/*.csv` as a delivery: one row per record, still as text."""
-    entries = Store(spark, raw_dir).entries(raw_dir)
-    folders = [entry.path for entry in entries if entry.name in SOURCE_TABLES]
-    if not folders:
-        raise FileNotFoundError(f"{raw_dir} holds no folder of a source table")
-    records = _records(spark.read.text(folders, lineSep="\n", pathGlobFilter=FILE_PATTERN))
-    folder_and_name = F.substring_index("file_path", "/", -2)
-    return records.withColumn("file_path", F.concat(F.lit(RAW_PREFIX), folder_and_name))
-
-
-def _records(text_files: DataFrame) -> DataFrame:
-    """Join the lines of text files into records: `file_path`, `record_no` and `record_text`.
-
-    A line is judged twice: as if it began outside quotes, and inside. Where both agree, the line
-    settles the state whatever came before. From the last such line on, every line that would open
-    a cell turns the state around. So running sums tell the lines at which a record ends.
-    """
+    """The files of `read_export` as one row per record, under the paths `raw/<table>/<name>`."""
+    found = _find_export(spark, raw_dir, files or {}, allow_missing)
+    if not found:
+        raise IncompleteExport(raw_dir, SOURCE_TABLES)
+    name = F.col("_metadata.file_name")
+    name = F.when(name.endswith(".csv"), name).otherwise(F.concat(name, F.lit("%.csv")))
+    tables = (read_records(found[t], F.concat(F.lit(f"{RAW_PREFIX}{t}/"), name)) for t in found)
+    return functools.reduce(DataFrame.union, tables).withColumnRenamed("file", "file_path")
+
+
+def read_csv_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Read the CSV files of a folder as `table`; no rows if there are none."""
+    lines = _find_files(spark, folder, FILE_PATTERN)
+    return no_rows(spark, SOURCE_SCHEMAS[table]) if lines is None else _typed(lines, table)
+
+
+def read_csv_files(spark: SparkSession, paths: Sequence[str], table: str) -> DataFrame:
+    """Read the files of exactly these paths as `table`."""
+    return _typed(spark.read.text([*map(_literal, paths)], lineSep="\n"), table)
+
+
+def refuse_hidden_files(spark: SparkSession, folder: str, pattern: str = FILE_PATTERN) -> None:
+    """Fail if a file's name begins with "_" or ".", since Spark would skip it without a word."""
+    hidden = Store(spark, folder).hidden_names(folder, pattern)
+    if hidden:
+        raise ValueError(f"rename {', '.join(hidden)} in {folder}: Spark cannot read such names")
+
+
+def _find_export(
+    spark: SparkSession, raw_dir: str, files: Mapping[str, str], allow_missing: bool
+) -> dict[str, DataFrame]:
+    """The lines of each table that has files. One that is named in `files` must have some."""
+    store = Store(spark, raw_dir)
+    store.require(raw_dir)
+
+    def find(table: str) -> DataFrame | None:
+        if table in files:
+            return _find_files(spark, *f"{raw_dir}/{files[table]}".rsplit("/", 1))
+        if store.exists(f"{raw_dir}/{table}"):
+            return _find_files(spark, f"{raw_dir}/{table}", FILE_PATTERN)
+        return _find_files(spark, raw_dir, f"*{FLAT_FILE_NAMES[table]}")
+
+    lines = zip(SOURCE_TABLES, concurrently(spark, find, SOURCE_TABLES))
+    found = {table: own for table, own in lines if own is not None}
+    missing = [table for table in (files if allow_missing else SOURCE_TABLES) if table not in found]
+    if missing:
+        raise IncompleteExport(raw_dir, missing)
+    return found
+
+
+def _find_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame | None:
+    if not Store(spark, folder).has_match(folder, pattern):
+        return None
+    refuse_hidden_files(spark, folder, pattern)
+    return spark.read.text(_literal(folder), lineSep="\n", pathGlobFilter=pattern)
+
+
+def _typed(lines: DataFrame, table: str) -> DataFrame:
+    """The first record of a file is its header, whatever it holds."""
+    cells = split_record(F.col("record_text"), text_schema(table))
+    records = read_records(lines).where(is_data_record())
+    return typed_rows(records.select(F.inline(F.array(cells))), table)
+
 
-    def count_if(condition: Column) -> Column:
-        return condition.cast("int")
-
-    line, opens = F.col("value"), F.col("opens")
-    lines = text_files.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        line,
-        count_if(ends_inside_quotes(line)).alias("opens"),
-        count_if(ends_inside_quotes(F.concat(F.lit('"'), line))).alias("stays_open"),
-    )
-    settles = F.when(opens == F.col("stays_open"), F.col("opened") - opens).otherwise(0)
-    ends_record = count_if((F.col("opened") - F.col("settled")) % 2 == 0)
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", line)))["value"]
-    return (
-        OrderedGroups.of(lines, ["file_path"], ["block", "line_no"])
-        .annotate(opened=RunningSum(opens))
-        .annotate(settled=RunningMax(settles))
-        .annotate(ended=RunningSum(ends_record))
-        .rows()
-        .groupBy("file_path", (F.col("ended") - ends_record).alias("record_no"))
-        .agg(F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record_text"))
-    )
+def _literal(path: str) -> str:
+    """A path that Spark does not take for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

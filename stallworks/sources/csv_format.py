@@ -15,7 +15,6 @@ from stallworks.sources.schemas import DOUBLE, INT, SOURCE_SCHEMAS, TEXT, TIME
 # Inside double quotes, two quotes stand for one. A backslash is an ordinary character.
 CELL_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 FILE_PATTERN = "*.csv"
-FILE_OPTIONS = dict(CELL_OPTIONS, header="true", multiLine="true", pathGlobFilter=FILE_PATTERN)
 
 # What a cell must look like to be read as each type. Spark's own parsers accept more, such as
 # "1d" for a double, and would turn damaged cells into plausible values.
@@ -61,9 +60,11 @@ def cell_count(record: Column) -> Column:
     return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 
 
-def ends_inside_quotes(text: Column) -> Column:
-    """Whether the beginning of a record breaks off within a quoted cell."""
-    return text.contains('"') & _without_quoted_text(text).rlike(_OPENED_CELL)
+def ends_inside_quotes(line: Column, begins_inside: bool = False) -> Column:
+    """Whether a line of a record breaks off within a quoted cell."""
+    text = F.concat(F.lit('"'), line) if begins_inside else line
+    is_open = _without_quoted_text(text).rlike(_OPENED_CELL)
+    return F.when(line.contains('"'), is_open).otherwise(begins_inside)
 
 
 def _without_quoted_text(record: Column) -> Column:

@@ -3,46 +3,26 @@
 from __future__ import annotations
 
 import functools
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallworks.jobs import job
 from stallworks.operators.counts import null_counts, row_counts
-from stallworks.operators.sizes import input_bytes
 from stallworks.scratch import output_folder
 from stallworks.session import concurrently
-from stallworks.sources.csv_files import read_csv_table
-from stallworks.sources.parquet import no_rows, read_input, save_table
+from stallworks.sources.csv_files import read_csv_table, read_export
+from stallworks.sources.parquet import read_input, save_table
 from stallworks.sources.raw_zone import unpack_for_reading
-from stallworks.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
-from stallworks.sources.store import Store
+from stallworks.sources.schemas import SOURCE_TABLES
+from stallworks.sources.store import OwnFolder, Store
 
 PUBLISHED_MARKER = "_PUBLISHED"
 
 
-def read_export(
-    spark: SparkSession, raw_dir: str, files: Mapping[str, str] | None = None
-) -> dict[str, DataFrame]:
-    """All source tables, typed from `<raw_dir>/<table>/*.csv`. One without a folder is empty.
-
-    For an export that is laid out otherwise, `files` gives tables their path below `raw_dir`,
-    whose file name may be a glob pattern.
-    """
-    # A mistyped folder must not pass for an export of nine empty tables.
-    Store(spark, raw_dir).require(raw_dir)
-
-    def read(table: str) -> DataFrame:
-        if not files or table not in files:
-            return _read_folder(spark, raw_dir, table)
-        folder, _, pattern = f"{raw_dir}/{files[table]}".rpartition("/")
-        rows = read_csv_table(spark, folder, table, pattern)
-        if not input_bytes(rows):
-            raise FileNotFoundError(f"nothing in {folder} matches {pattern}")
-        return rows
-
-    return dict(zip(SOURCE_TABLES, concurrently(spark, read, SOURCE_TABLES)))
+def read_delivered_export(delivery: DataFrame) -> dict[str, DataFrame]:
+    """All source tables, typed from the landed files of a delivery. One without files is empty."""
+    return read_export(delivery.sparkSession, unpack_for_reading(delivery), allow_missing=True)
 
 
 def write_folders(
@@ -56,10 +36,14 @@ def write_folders(
 
 
 def convert_export(
-    spark: SparkSession, raw_dir: str, processed_dir: str, files: Mapping[str, str] | None = None
+    spark: SparkSession,
+    raw_dir: str,
+    processed_dir: str,
+    files: Mapping[str, str] | None = None,
+    allow_missing: bool = False,
 ) -> dict[str, DataFrame]:
     """Store what `read_export` reads as the Parquet folders `<processed_dir>/<table>`."""
-    return write_folders(spark, read_export(spark, raw_dir, files), processed_dir)
+    return write_folders(spark, read_export(spark, raw_dir, files, allow_missing), processed_dir)
 
 
 class Lake:
@@ -73,19 +57,21 @@ class Lake:
         self.spark = spark
         self.location = location
         self._store = Store(spark, location)
+        self._own_releases: dict[str, OwnFolder] = {}
 
     def publish(self, tables: Mapping[str, DataFrame]) -> str:
         """Replace the lake's content by `tables` and return the folder of the new release."""
         number = max((number for number, _ in self._releases()), default=0) + 1
-        release = f"{self.location}/release-{number:06d}-{uuid.uuid4().hex[:8]}"
-        write_folders(self.spark, tables, release)
-        self._store.touch(f"{release}/{PUBLISHED_MARKER}")
-        return release
+        release = self._store.own_folder(self.location, f"release-{number:06d}")
+        self._own_releases[release.path] = release
+        write_folders(self.spark, tables, release.path)
+        self._store.touch(f"{release.path}/{PUBLISHED_MARKER}")
+        return release.path
 
     def current_release(self) -> str:
         """The folder that holds the published tables."""
         for _, release in reversed(self._releases()):
-            if self._store.exists(f"{release}/{PUBLISHED_MARKER}"):
+            if self._is_published(release):
                 return release
         raise FileNotFoundError(f"nothing has been published to {self.location}")
 
@@ -99,10 +85,27 @@ class Lake:
         )
         return dict(zip(names, read))
 
-    def superseded_releases(self) -> list[str]:
-        """Folders that no new reader will open, for the store's retention rule to expire."""
+    def superseded_releases(self, keep: int = 1) -> list[str]:
+        """The folders older than the `keep` newest published releases, failed ones included."""
+        if keep < 1:
+            raise ValueError("the current release must be kept")
         releases = [release for _, release in self._releases()]
-        return releases[: releases.index(self.current_release())]
+        kept = list(filter(self._is_published, releases))[-keep:]
+        return releases[: releases.index(kept[0])] if kept else []
+
+    def expire(self, keep: int = 1) -> list[str]:
+        """Delete those of the `superseded_releases` that this object published.
+
+        What another run wrote is never deleted here. Those folders are returned instead, for the
+        store's retention rule or whoever owns them.
+        """
+        for release in self.superseded_releases(keep):
+            if release in self._own_releases:
+                self._own_releases[release].remove()
+        return self.superseded_releases(keep)
+
+    def _is_published(self, release: str) -> bool:
+        return self._store.exists(f"{release}/{PUBLISHED_MARKER}")
 
     def _releases(self) -> list[tuple[int, str]]:
         return sorted(
@@ -119,7 +122,7 @@ def csv_to_parquet_lake(
     """Convert a delivery to typed Parquet folders and count the rows and nulls of each column."""
     raw_dir = unpack_for_reading(read_input(spark, data_dir, "raw_csv"))
     processed_dir = f"{output_folder(spark, output_dir)}/processed"
-    return null_counts(convert_export(spark, raw_dir, processed_dir))
+    return null_counts(convert_export(spark, raw_dir, processed_dir, allow_missing=True))
 
 
 @job
@@ -143,7 +146,7 @@ def lake_republish(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Publish a delivery over last month's lake, twice, and count what readers get each time."""
     lake = Lake(spark, f"{output_folder(spark, output_dir)}/lake")
     last_month = {table: read_input(spark, data_dir, table) for table in SOURCE_TABLES}
-    export = read_export(spark, unpack_for_reading(read_input(spark, data_dir, "raw_csv")))
+    export = read_delivered_export(read_input(spark, data_dir, "raw_csv"))
     publications = {"rows_before": last_month, "rows_after": export, "rows_after_rerun": export}
     counts = []
     for column, tables in publications.items():
@@ -152,16 +155,9 @@ def lake_republish(spark: SparkSession, data_dir: str, output_dir: str | None =
     return functools.reduce(lambda left, right: left.join(right, "table_name"), counts)
 
 
-def _read_folder(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
-    folder = f"{raw_dir}/{table}"
-    if Store(spark, raw_dir).exists(folder):
-        return read_csv_table(spark, folder, table)
-    return no_rows(spark, SOURCE_SCHEMAS[table])
-
-
 def _ingest_table(
     spark: SparkSession, data_dir: str, table: str, output_dir: str | None
 ) -> DataFrame:
     raw_dir = unpack_for_reading(read_input(spark, data_dir, "raw_csv"), table)
     folder = f"{output_folder(spark, output_dir)}/processed/{table}"
-    return save_table(_read_folder(spark, raw_dir, table), folder)
+    return save_table(read_csv_table(spark, f"{raw_dir}/{table}", table), folder)

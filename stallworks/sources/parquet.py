@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from stallworks.operators.sizes import is_small
+from stallworks.operators.sizes import is_small, shuffle_tasks
 from stallworks.sources.schemas import INPUT_SCHEMAS
 from stallworks.sources.store import Store
 
@@ -76,6 +76,16 @@ class PartitionedTable:
         table._write(rows, "static")
         return table
 
+    @classmethod
+    def found_at(cls, spark: SparkSession, path: str) -> PartitionedTable:
+        """The table in a folder that is partitioned by one date, as its files describe it."""
+        names = (entry.name for entry in Store(spark, path).entries(path))
+        columns = {name.partition("=")[0] for name in names if "=" in name}
+        *fields, date = spark.read.option("mergeSchema", True).parquet(path).schema.fields
+        if columns != {date.name} or date.dataType != DateType():
+            raise ValueError(f"{path} is not partitioned by one date")
+        return cls(spark, path, StructType(fields), Layout(date.name, date.name))
+
     def scan(self) -> DataFrame:
         """The stored rows with their partition column, to filter on."""
         schema = StructType([*self.schema.fields, StructField(self.layout.column, DateType())])
@@ -93,6 +103,12 @@ class PartitionedTable:
         """
         self._write(rows, "dynamic")
 
+    def replace_files(self, dated: DataFrame, file_column: str) -> None:
+        """Like `replace_partitions` for rows of `scan`, with at most one file per `file_column`."""
+        tasks = shuffle_tasks(self.spark)
+        dealt = dated.repartition(tasks, self.layout.column, file_column).drop(file_column)
+        self._save(dealt, "dynamic")
+
     def empty_partition(self, day: dt.date | None) -> None:
         """Replace one partition by no rows, which `replace_partitions` cannot express."""
         folder = f"{self.path}/{self.layout.column}={day or NULL_PARTITION}"
@@ -107,6 +123,10 @@ class PartitionedTable:
         else:
             # This gives a quiet date one file and spreads a busy date over many tasks.
             dated = dated.hint("rebalance", date)
+        self._save(dated, overwrite_mode)
+
+    def _save(self, dated: DataFrame, overwrite_mode: str) -> None:
+        date = self.layout.column
         arranged = dated.sortWithinPartitions(date, *self.layout.cluster_by)
         writer = _overwriting(arranged).option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(date).parquet(self.path)

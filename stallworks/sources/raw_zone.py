@@ -12,12 +12,12 @@ import re
 import shutil
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallworks.jobs import job
-from stallworks.operators.sizes import input_rows, rows_per_task
+from stallworks.operators.sizes import rows_per_task
 from stallworks.scratch import output_folder, scratch_folder
 from stallworks.session import concurrently
 from stallworks.sources.parquet import read_input
@@ -26,9 +26,8 @@ from stallworks.sources.store import Entry, Store
 
 RAW_PREFIX = "raw/"
 CSV_SUFFIX = ".csv"
+PART_MARK = "%part-"
 FILES_PER_BATCH = 1024
-PIECES_PER_CORE = 4
-MIN_PIECE_RECORDS = 10_000
 
 
 def feeds_table() -> Column:
@@ -63,6 +62,10 @@ def land_delivery(delivery: DataFrame, raw_dir: str) -> DataFrame:
 
     A file gets its name only once it is complete, and replaces an earlier file of that name.
     Returns one row per delivered file, landed or not.
+
+    A store that can neither join files nor write at an offset keeps a long file in its pieces. The
+    later ones repeat the header and have `PART_MARK` and a number in their name, so that readers
+    get the same rows.
     """
     spark = delivery.sparkSession
     store = Store(spark, raw_dir)
@@ -74,21 +77,23 @@ def land_delivery(delivery: DataFrame, raw_dir: str) -> DataFrame:
         F.when(landed, F.sum(F.octet_length("record_text") + 1)).alias("byte_count"),
     )
     folder = F.sha2("file_path", 256).alias("folder")
-    # A store that can neither join files nor write at an offset needs each file in one piece.
+    piece = F.floor(F.col("record_no") / rows_per_task(spark)).alias("piece")
+    lines = delivery.where(landed).select(folder, piece, "record_no", "record_text")
     joinable = store.is_mounted or store.can_concatenate
-    piece = _piece_number(rows_per_task(spark)) if joinable else F.lit(0)
-    lines = delivery.where(landed).select(folder, piece.alias("piece"), "record_no", "record_text")
 
     with store.work_folder(raw_dir) as work_dir:
 
         def finish(file: Row) -> None:
             pieces = [_only_file(store, piece) for piece in _pieces(store, work_dir, file.folder)]
+            target = f"{raw_dir}/{contained_path(file.file_path)}"
+            if not joinable:
+                return _keep_as_parts(store, pieces, target)
             whole = _join_pieces(spark, store, pieces, f"{work_dir}/{file.folder}")
             if store.size(whole) != file.byte_count:
                 raise OSError(f"{file.file_path} was not written in full")
-            store.move_file(whole, f"{raw_dir}/{contained_path(file.file_path)}")
+            store.move_file(whole, target)
 
-        _write_pieces(lines, work_dir)
+        _write_pieces(lines if joinable else _with_repeated_headers(lines), work_dir)
         files = manifest.where("landed").select("file_path", "byte_count", folder)
         _for_each(spark, finish, files.toLocalIterator())
     return manifest
@@ -97,44 +102,31 @@ def land_delivery(delivery: DataFrame, raw_dir: str) -> DataFrame:
 def contained_path(file_path: str) -> str:
     """Where below the raw folder a delivered path lands.
 
-    Ordinary names stay as they are. Whatever could lead out of the folder, or make two paths
-    collide, is percent-encoded.
+    Ordinary names stay as they are. Whatever could lead out of the folder, make two paths
+    collide, or hide a file from Spark's readers is percent-encoded.
     """
     *folders, name = (
-        re.sub(r"[%:\\\x00-\x1f]", lambda found: f"%{ord(found[0]):02X}", segment)
+        re.sub(r"[%:\\\x00-\x1f]", _percent_encoded, segment)
         for segment in file_path.removeprefix(RAW_PREFIX).split("/")
     )
     for position, folder in enumerate(folders):
         if folder in ("", ".", "..") or folder.endswith(CSV_SUFFIX):
             folders[position] = folder.replace(".", "%2E") or "%"
-    return "/".join([*folders, name])
+    return "/".join([*folders, re.sub(r"\A[_.]", _percent_encoded, name)])
 
 
 def unpack_for_reading(delivery: DataFrame, table: str | None = None) -> str:
-    """Write a delivery's tables, or one of them, as CSV files in a new raw folder; return it.
+    """Land the files of a delivery's tables, or of one of them, in a new raw folder; return it.
 
-    Unlike `land_delivery`, this leaves long files in pieces, each under a header of its own.
-    Joining them would only make the reader split them again.
+    A file that came without a header gets a blank one, so that no record is taken for it.
     """
-    spark = delivery.sparkSession
-    raw_dir = f"{scratch_folder(spark, 'delivery')}/raw"
-    store = Store(spark, raw_dir)
-    piece = F.xxhash64("file_path", _piece_number(_records_per_reader(delivery)))
-    records = table_records(delivery, table).withColumn("piece", piece).drop("file_path")
-    header = by_table(lambda schema: F.lit(",".join(schema.names)))
-    headers = records.select("table_name", "piece").distinct().withColumn("record_text", header)
-    lines = records.where(is_data_record()).unionByName(headers, allowMissingColumns=True)
-
-    with store.work_folder(raw_dir) as work_dir:
-
-        def name_file(piece: tuple[str, Entry]) -> None:
-            folder, entry = piece
-            name = entry.name.replace("=", "") + CSV_SUFFIX
-            store.move_file(_only_file(store, entry).path, f"{raw_dir}/{folder}/{name}")
-
-        _write_pieces(lines.withColumnRenamed("table_name", "folder"), work_dir)
-        pieces = ((name, each) for name in SOURCE_TABLES for each in _pieces(store, work_dir, name))
-        _for_each(spark, name_file, pieces)
+    raw_dir = f"{scratch_folder(delivery.sparkSession, 'delivery')}/raw"
+    records = table_records(delivery, table).selectExpr(
+        "file_path", "abs(record_no) AS record_no", "record_text"
+    )
+    first_records = records.groupBy("file_path").agg(F.min("record_no").alias("first_no"))
+    headers = first_records.where("first_no > 0").selectExpr("file_path", "0", "''")
+    land_delivery(records.union(headers), raw_dir)
     return raw_dir
 
 
@@ -142,15 +134,17 @@ def _table_folder() -> Column:
     return F.substring_index(F.substring_index("file_path", "/", 2), "/", -1)
 
 
-def _piece_number(records_per_piece: int) -> Column:
-    return F.floor(F.col("record_no") / records_per_piece)
+def _percent_encoded(found: re.Match) -> str:
+    return f"%{ord(found[0]):02X}"
 
 
-def _records_per_reader(delivery: DataFrame) -> int:
-    """One task's worth of records, or fewer if cores would otherwise stay idle."""
-    spark = delivery.sparkSession
-    share = input_rows(delivery) // (PIECES_PER_CORE * spark.sparkContext.defaultParallelism)
-    return min(rows_per_task(spark), max(share, MIN_PIECE_RECORDS))
+def _with_repeated_headers(lines: DataFrame) -> DataFrame:
+    """Add the first record of each file to all its later pieces."""
+    first = F.min(F.struct("piece", "record_no", "record_text")).alias("first")
+    pieces = lines.groupBy("folder", "piece").agg(first)
+    header = F.min("first").over(Window.partitionBy("folder"))
+    later = pieces.withColumn("header", header).where("piece > header.piece")
+    return lines.union(later.selectExpr("folder", "piece", "NULL", "header.record_text"))
 
 
 def _write_pieces(lines: DataFrame, work_dir: str) -> None:
@@ -181,6 +175,20 @@ def _for_each(spark: SparkSession, action: Callable, files: Iterator) -> None:
         concurrently(spark, action, batch)
 
 
+def _keep_as_parts(store: Store, pieces: list[Entry], target: str) -> None:
+    """Give each piece a name of its own. Parts beyond them, of a longer file before, get empty."""
+    for number in itertools.count():
+        mark = f"{PART_MARK}{number}" if number else ""
+        part = f"{target.removesuffix(CSV_SUFFIX)}{mark}{CSV_SUFFIX}"
+        if number < len(pieces):
+            store.move_file(pieces[number].path, part)
+        elif store.exists(part):
+            store.touch(pieces[0].path)
+            store.move_file(pieces[0].path, part)
+        else:
+            return
+
+
 def _join_pieces(spark: SparkSession, store: Store, pieces: list[Entry], target: str) -> str:
     """Join the pieces of one file without reading them here, and return the whole file's path."""
     if len(pieces) == 1:

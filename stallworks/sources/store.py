@@ -72,6 +72,19 @@ class Store:
             found.append(Entry(name, f"{folder}/{name}", status.getLen()))
         return sorted(found, key=lambda entry: entry.name)
 
+    def count_entries(self, folder: str) -> int:
+        """How many `entries` a folder has."""
+        return len(self._fs.listStatus(self._path(folder))) if self.exists(folder) else 0
+
+    def has_match(self, folder: str, pattern: str) -> bool:
+        """Whether any name in a folder matches a glob pattern."""
+        return len(self._matching(folder, pattern)) > 0
+
+    def hidden_names(self, folder: str, pattern: str) -> list[str]:
+        """The names in a folder that match a glob pattern and begin with "_" or "."."""
+        paths = (status.getPath() for status in self._matching(folder, "[_.]*"))
+        return sorted(path.getName() for path in paths if self._glob(pattern).accept(path))
+
     def touch(self, path: str) -> None:
         """Create an empty file, which serves as a marker: it is either there or not."""
         self._fs.createNewFile(self._path(path))
@@ -115,6 +128,14 @@ class Store:
         finally:
             folder.remove()
 
+    def _matching(self, folder: str, pattern: str):
+        if not self.exists(folder):
+            return []
+        return self._fs.listStatus(self._path(folder), self._glob(pattern))
+
+    def _glob(self, pattern: str):
+        return getattr(self._gateway.jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+
     def _replace(self, source, destination) -> bool:
         hadoop = self._gateway.jvm.org.apache.hadoop.fs
         if self.is_mounted:

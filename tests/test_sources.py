@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import csv
 import random
+import uuid
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from stallworks.operators.sizes import ROWS_PER_TASK_SETTING
-from stallworks.sources.csv_files import read_csv_table
-from stallworks.sources.lake import Lake, convert_export, read_export
+from stallworks.sources import raw_zone
+from stallworks.sources.csv_files import read_as_delivery, read_csv_table, read_export
+from stallworks.sources.csv_format import text_schema, typed_rows
+from stallworks.sources.lake import Lake, convert_export, read_delivered_export
+from stallworks.sources.parquet import read_input
 from stallworks.sources.raw_zone import contained_path, land_delivery, unpack_for_reading
 from stallworks.sources.schemas import INPUT_SCHEMAS, SOURCE_SCHEMAS
-from tests.support import assert_same_rows, at, delivery, files_below, session_with
+from stallworks.sources.store import Store
+from tests.support import assert_same_rows, at, delivery, files_below, final_plan, session_with
 
 SELLER_HEADER = ",".join(SOURCE_SCHEMAS["sellers"].names)
 
@@ -64,13 +68,84 @@ def test_landing_writes_nothing_outside_the_raw_folder(spark, tmp_path):
         assert landed.read_text() == f"{path}\n"
 
 
-def test_unpacking_cuts_long_files_into_pieces_with_headers(crowded):
-    records = [SELLER_HEADER, *(f"s{number}" for number in range(11))]
-    raw_dir = unpack_for_reading(delivered(crowded, {"raw/sellers/a.csv": records}))
-    pieces = [path.read_text().splitlines() for path in Path(raw_dir).glob("sellers/*.csv")]
+def test_unpacked_files_hold_the_delivered_headers_and_blank_records(crowded):
+    records = ["any,header", "", *(f"s{number}" for number in range(11)), " "]
+    raw_dir = unpack_for_reading(delivered(crowded, {"raw/sellers/_a.csv": records}))
+    assert Path(raw_dir, "sellers", "%5Fa.csv").read_text().splitlines() == records
 
-    assert [piece[0] for piece in pieces] == [SELLER_HEADER] * 3
-    assert sorted(line for piece in pieces for line in piece[1:]) == sorted(records[1:])
+
+def test_landed_and_converted_files_give_the_rows_of_pythons_reader(spark, awkward_dir, tmp_path):
+    records = read_input(spark, awkward_dir, "raw_csv")
+    with_header = records.join(records.where("record_no = 0"), "file_path", "left_semi")
+    land_delivery(with_header, str(tmp_path / "raw"))
+    stored = convert_export(spark, f"{tmp_path}/raw", f"{tmp_path}/lake", allow_missing=True)
+
+    for table, delivered_rows in read_delivered_export(with_header).items():
+        width, cells = len(SOURCE_SCHEMAS[table]), []
+        for path in (tmp_path / "raw" / table).glob("*.csv"):
+            with open(path, encoding="utf-8", newline="") as file:
+                _, *rows = csv.reader(file)
+            cells += [[cell or None for cell in row + [""] * width] for row in rows if row]
+        untyped = spark.createDataFrame([row[:width] for row in cells], text_schema(table))
+        assert_same_rows(stored[table], typed_rows(untyped, table))
+        assert_same_rows(stored[table], delivered_rows)
+
+
+@pytest.mark.parametrize("name", ["_b.csv", ".c.csv"])
+def test_a_file_that_spark_would_skip_is_refused(spark, tmp_path, name):
+    write_file(tmp_path / name, SELLER_HEADER, "s1")
+    with pytest.raises(ValueError, match=f"rename {name}"):
+        read_csv_table(spark, str(tmp_path), "sellers")
+
+
+@pytest.fixture
+def remote_dir(spark, tmp_path) -> str:
+    """The test's folder under a scheme that only Hadoop reaches, in place of a remote store."""
+    host = f"store{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{host}.link./d", tmp_path.as_uri())
+    return f"viewfs://{host}/d"
+
+
+def test_a_store_that_cannot_join_files_keeps_long_ones_in_parts(crowded, remote_dir, tmp_path):
+    for count in (18, 6):
+        sellers = [f"s{count}-{number}" for number in range(count)]
+        land_delivery(delivered(crowded, {"raw/sellers/a.csv": ["head", *sellers]}), remote_dir)
+        found = read_csv_table(crowded, f"{remote_dir}/sellers", "sellers")
+        assert sorted(row.seller_id for row in found.collect()) == sorted(sellers)
+        assert len(files_below(tmp_path)) == 5
+
+
+def test_a_store_that_can_join_files_is_given_the_pieces_in_order(
+    crowded, remote_dir, tmp_path, monkeypatch
+):
+    class Joining:
+        """The real file system, with the one ability that it lacks."""
+
+        def __init__(self, real) -> None:
+            self._real = real
+
+        def __getattr__(self, name: str):
+            return getattr(self._real, name)
+
+        def hasPathCapability(self, *_) -> bool:
+            return True
+
+        def concat(self, target, sources) -> None:
+            whole = self._real.create(target)
+            for source in sources:
+                whole.write(self._real.open(source).readAllBytes())
+            whole.close()
+
+    class JoiningStore(Store):
+        def __init__(self, *arguments) -> None:
+            super().__init__(*arguments)
+            self._fs = Joining(self._fs)
+
+    monkeypatch.setattr(raw_zone, "Store", JoiningStore)
+    records = list(map(str, range(50)))
+    land_delivery(delivered(crowded, {"raw/sellers/a.csv": records}), remote_dir)
+    assert files_below(tmp_path) == {"sellers/a.csv"}
+    assert (tmp_path / "sellers" / "a.csv").read_text().split() == records
 
 
 def test_a_bad_cell_becomes_null_and_leaves_its_record_alone(spark, tmp_path):
@@ -95,9 +170,30 @@ def test_a_bad_cell_becomes_null_and_leaves_its_record_alone(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def small_splits(spark):
-    """A session that takes files of a few kilobytes as long and reads them in many splits."""
-    settings = {ROWS_PER_TASK_SETTING: "2", "spark.sql.files.maxPartitionBytes": "700"}
-    return session_with(spark, settings)
+    """A session that reads files of a few kilobytes in many splits, and those in many batches."""
+    batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    return session_with(spark, batches | {"spark.sql.files.maxPartitionBytes": "700"})
+
+
+@pytest.mark.parametrize("session", ["spark", "small_splits"])
+def test_a_file_gives_the_same_rows_whole_and_in_splits(request, tmp_path, session):
+    # Made-up records after a blank header: line breaks of all kinds, and nothing but white space.
+    odd = {
+        's,1,"two\nlines",AA': ("s", "1", "two\nlines", "AA"),
+        " ": (" ", None, None, None),
+        "\t ": ("\t ", None, None, None),
+        "s,2,a\rb,AA": ("s", "2", "a\rb", "AA"),
+        "s,3,c,AA\r": ("s", "3", "c", "AA"),
+        "#s,4": ("#s", "4", None, None),
+    }
+    records, session = ["", *odd] * 60, request.getfixturevalue(session)
+    write_file(tmp_path / "sellers" / "a.csv", *records)
+    sellers = read_csv_table(session, str(tmp_path / "sellers"), "sellers")
+    assert_same_rows(sellers, [*odd.values()] * 60)
+    assert_same_rows(
+        read_as_delivery(session, str(tmp_path), allow_missing=True),
+        delivery({"raw/sellers/a.csv": [record.removesuffix("\r") for record in records]}),
+    )
 
 
 @pytest.mark.parametrize(
@@ -125,12 +221,19 @@ def test_a_long_file_is_read_by_several_tasks(small_splits, tmp_path):
     write_file(tmp_path / "a.csv", SELLER_HEADER, *(f"s{n},1,city,AA" for n in range(400)))
     sellers = read_csv_table(small_splits, str(tmp_path), "sellers")
     assert sellers.select(F.spark_partition_id()).distinct().count() > 5
+    assert "Exchange" not in final_plan(sellers)
+
+
+def test_records_that_span_lines_within_a_split_are_not_shuffled(small_splits, tmp_path):
+    records = [f"s{n},1,city,AA" for n in range(400)]
+    write_file(tmp_path / "a.csv", SELLER_HEADER, 's,1,"two\nlines",AA', *records)
+    assert "Exchange" not in final_plan(read_csv_table(small_splits, str(tmp_path), "sellers"))
 
 
 def test_an_export_of_flat_files_is_mapped_by_name(spark, tmp_path):
     write_file(tmp_path / "shop_sellers_2018.csv", SELLER_HEADER, "s1,007,x,AA")
     write_file(tmp_path / "customers" / "a.csv", "header", "c1")
-    export = read_export(spark, str(tmp_path), {"sellers": "*_sellers_*.csv"})
+    export = read_export(spark, str(tmp_path), {"sellers": "*_sellers_*.csv"}, allow_missing=True)
 
     assert {table: rows.schema for table, rows in export.items()} == SOURCE_SCHEMAS
     assert_same_rows(export["sellers"], [("s1", "007", "x", "AA")])
@@ -139,15 +242,15 @@ def test_an_export_of_flat_files_is_mapped_by_name(spark, tmp_path):
 
 def test_a_mistyped_folder_or_pattern_is_not_an_empty_export(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        read_export(spark, str(tmp_path / "mistyped"))
+        read_export(spark, str(tmp_path / "mistyped"), allow_missing=True)
     with pytest.raises(FileNotFoundError):
-        read_export(spark, str(tmp_path), {"sellers": "mistyped*.csv"})
+        read_export(spark, str(tmp_path), {"sellers": "mistyped*.csv"}, allow_missing=True)
 
 
 def test_converting_again_replaces_the_folders(spark, tmp_path):
     for seller in ("old", "new"):
         write_file(tmp_path / "raw" / "sellers" / "a.csv", SELLER_HEADER, seller)
-        stored = convert_export(spark, str(tmp_path / "raw"), str(tmp_path / "processed"))
+        stored = convert_export(spark, f"{tmp_path}/raw", f"{tmp_path}/processed", None, True)
 
     assert_same_rows(stored["sellers"].select("seller_id"), [("new",)])
     assert all(name.endswith(".parquet") for name in files_below(tmp_path / "processed"))
@@ -169,3 +272,15 @@ def test_readers_of_the_lake_see_whole_releases_only(spark, tmp_path):
     assert {name: rows.count() for name, rows in lake.tables().items()} == {"a": 3}
     assert opened_earlier.count() == 1
     assert first in lake.superseded_releases()
+
+
+def test_expiry_deletes_only_superseded_releases_of_this_run(spark, tmp_path):
+    earlier_run = Lake(spark, str(tmp_path)).publish({"a": spark.range(1)})
+    lake = Lake(spark, str(tmp_path))
+    _, *kept = (lake.publish({"a": spark.range(rows)}) for rows in (2, 3, 4))
+    for _ in range(2):
+        assert lake.expire(keep=2) == [earlier_run]
+        assert set(map(str, tmp_path.iterdir())) == {earlier_run, *kept}
+    assert lake.tables()["a"].count() == 4
+    with pytest.raises(ValueError, match="must be kept"):
+        lake.expire(keep=0)
