@@ -43,42 +43,50 @@ def merge_order_changes(current_orders: PartitionedTable, changes: DataFrame) ->
     )
 
 
-def update_order_facts(facts: PartitionedTable, changes: DataFrame, tables: TablesByName) -> None:
-    """Recompute the stored order facts of the changed orders only."""
+def order_facts_of(keys: DataFrame, orders: DataFrame, tables: TablesByName) -> DataFrame:
+    """The order facts of the `order_id`s in `keys`, given the staged `orders` that they have."""
+    return order_facts(
+        orders,
+        referred_to(tables["stg_customers"], orders, "customer_id"),
+        referred_to(tables["stg_order_payments"], keys, "order_id"),
+        referred_to(tables["stg_order_reviews"], keys, "order_id"),
+    )
 
-    def facts_after(news: DataFrame) -> DataFrame:
-        orders = _staged_orders(news)
-        return materialize(
-            order_facts(
-                orders,
-                referred_to(tables["stg_customers"], orders, "customer_id"),
-                referred_to(tables["stg_order_payments"], orders, "order_id"),
-                referred_to(tables["stg_order_reviews"], orders, "order_id"),
-            )
-        )
 
-    merge_changes(facts, changes, "order_id", VERSION, facts_after)
+def item_facts_of(keys: DataFrame, orders: DataFrame, tables: TablesByName) -> DataFrame:
+    """The item facts of the `order_id`s in `keys`, given the staged `orders` that they have.
+
+    As in a full rebuild, the items of a deleted order stay, without a date and a status.
+    """
+    items = materialize(referred_to(tables["stg_order_items"], keys, "order_id"))
+    products = referred_to(tables["stg_products"], items, "product_id")
+    sellers = referred_to(tables["stg_sellers"], items, "seller_id")
+    return item_facts(items, products, sellers, orders)
+
+
+PARTIAL_FACTS = {"fct_orders": order_facts_of, "fct_order_items": item_facts_of}
+
+
+def update_order_facts(facts: PartitionedTable, changes: DataFrame, tables: TablesByName) -> None:
+    """Recompute the changed orders in order facts that are stored apart from a warehouse."""
+    _update_facts("fct_orders", facts, changes, tables)
 
 
 def update_item_facts(facts: PartitionedTable, changes: DataFrame, tables: TablesByName) -> None:
-    """Recompute the stored item facts of the changed orders only.
+    """Recompute the changed orders in item facts that are stored apart from a warehouse."""
+    _update_facts("fct_order_items", facts, changes, tables)
 
-    As in a full rebuild, the items of a deleted order stay, without a date and a status.
-    """
 
+def _update_facts(
+    name: str, facts: PartitionedTable, changes: DataFrame, tables: TablesByName
+) -> None:
     def facts_after(news: DataFrame) -> DataFrame:
-        items = materialize(referred_to(tables["stg_order_items"], news, "order_id"))
-        products = referred_to(tables["stg_products"], items, "product_id")
-        sellers = referred_to(tables["stg_sellers"], items, "seller_id")
-        return materialize(item_facts(items, products, sellers, _staged_orders(news)))
+        orders = STAGING_MODELS["stg_orders"].apply(news.where("NOT is_deleted"))
+        return materialize(PARTIAL_FACTS[name](news, orders, tables))
 
     merge_changes(facts, changes, "order_id", VERSION, facts_after)
 
 
-def _staged_orders(latest_changes: DataFrame) -> DataFrame:
-    return STAGING_MODELS["stg_orders"].apply(latest_changes.where("NOT is_deleted"))
-
-
 def status_periods(changes: DataFrame) -> DataFrame:
     """One row per order and unbroken run of changes with the same status or deletion."""
     status = F.when(~F.col("is_deleted"), F.col("order_status")).alias("order_status")

@@ -16,6 +16,7 @@ from stallworks.scratch import output_folder
 from stallworks.sources.parquet import PartitionedTable, read_input
 from stallworks.sources.schemas import INPUT_SCHEMAS
 from stallworks.sources.store import Store
+from stallworks.sources.versions import VersionedFolder
 
 MODELS = {**STAGING_MODELS, **FACT_MODELS}
 
@@ -64,7 +65,7 @@ class WarehouseFiles(Tables):
         return self._stored(SOURCES_FOLDER, table, INPUT_SCHEMAS[table])
 
     def _stored(self, folder: str, table: str, schema: StructType) -> DataFrame:
-        path = f"{self._location}/{folder}/{table}"
+        path = VersionedFolder(self._spark, f"{self._location}/{folder}/{table}").current()
         return self._spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
@@ -78,11 +79,15 @@ def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(lambda table: read_input(spark, data_dir, table))
 
 
+def fact_rows(tables: TablesByName, name: str) -> DataFrame:
+    """All rows of a fact table, computed from staging."""
+    model = FACT_MODELS[name]
+    return model.apply(*(tables[staged] for staged in model.reads)).to(FACT_SCHEMAS[name])
+
+
 def store_fact_table(tables: TablesByName, name: str, folder: str) -> PartitionedTable:
     """Build a fact table in full into `<folder>/<name>`, partitioned by purchase month."""
-    model = FACT_MODELS[name]
-    rows = model.apply(*(tables[staged] for staged in model.reads)).to(FACT_SCHEMAS[name])
-    return PartitionedTable.write(rows, f"{folder}/{name}", BY_PURCHASE_MONTH)
+    return PartitionedTable.write(fact_rows(tables, name), f"{folder}/{name}", BY_PURCHASE_MONTH)
 
 
 @job

@@ -16,7 +16,8 @@ from stallworks.plans.warehouse import Warehouse
 from stallworks.quality.checks import TEST_KEY
 from stallworks.reports.dashboard import dashboard_metrics
 from stallworks.scratch import output_folder
-from stallworks.sources.lake import Lake, read_export
+from stallworks.sources.csv_files import read_export
+from stallworks.sources.lake import Lake
 from stallworks.sources.parquet import read_input
 from stallworks.sources.raw_zone import unpack_for_reading
 from stallworks.sources.store import Store
@@ -35,7 +36,7 @@ class Refresh:
 
     Every stage replaces its output in full and leaves a marker in the warehouse when it is done.
     Running the same `run_id` again, from any process, goes on with the first unfinished stage.
-    `files` is passed to `read_export`, and `before_table` to `Warehouse.load_sources`.
+    `files` and `allow_missing` go to `read_export`, and `before_table` to `load_sources`.
     """
 
     raw_dir: str
@@ -44,12 +45,14 @@ class Refresh:
     run_id: str = field(default_factory=new_run_id)
     files: Mapping[str, str] | None = None
     before_table: Callable[[str], None] | None = None
+    allow_missing: bool = False
 
     def run(self, retries: int = 1, retry_delay_seconds: float = 0) -> DataFrame:
         """Run the unfinished stages in order and return the test report.
 
-        A stage that fails is tried `retries` more times before its error ends the run. Failed data
-        tests are no error here, since trying again cannot mend them: see `require_passed`.
+        A stage that fails is tried `retries` more times before its error ends the run; missing
+        files end it at once. Failed data tests are no error here, since trying again cannot mend
+        them: see `require_passed`.
         """
         stages = {"lake": self._publish, "warehouse": self._load, "models": self._build_and_test}
         finished = self.finished_stages()
@@ -72,7 +75,8 @@ class Refresh:
         return Store(self.warehouse.spark, self.warehouse.location)
 
     def _publish(self) -> None:
-        self.lake.publish(read_export(self.lake.spark, self.raw_dir, self.files))
+        export = read_export(self.lake.spark, self.raw_dir, self.files, self.allow_missing)
+        self.lake.publish(export)
 
     def _load(self) -> None:
         self.warehouse.load_sources(self.lake.tables(), self.before_table)
@@ -88,7 +92,7 @@ def _attempt(name: str, stage: Callable[[], None], retries: int, delay_seconds:
             log.info("running stage %s", name)
             return stage()
         except Exception as error:
-            if not retries_left:
+            if not retries_left or isinstance(error, FileNotFoundError):
                 raise
             log.warning("stage %s failed and will be tried again: %s", name, error)
             time.sleep(delay_seconds)
@@ -131,4 +135,5 @@ def _refresh_of_delivery(
 ) -> Refresh:
     raw_dir = unpack_for_reading(read_input(spark, data_dir, "raw_csv"))
     lake = Lake(spark, f"{output_folder(spark, output_dir)}/lake")
-    return Refresh(raw_dir, lake, Warehouse.for_job(spark, output_dir), before_table=before_table)
+    warehouse = Warehouse.for_job(spark, output_dir)
+    return Refresh(raw_dir, lake, warehouse, before_table=before_table, allow_missing=True)

@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-import functools
 import hashlib
+import itertools
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stallworks.functions.dates import utc_date_sql
-from stallworks.models.changes import merge_order_changes, update_item_facts, update_order_facts
+from stallworks.models.changes import PARTIAL_FACTS, merge_order_changes
 from stallworks.models.dictionary import FACT_SCHEMAS
 from stallworks.models.facts import BY_PURCHASE_MONTH, FACT_MODELS
 from stallworks.models.staging import STAGING_MODELS
-from stallworks.models.tables import MARTS_FOLDER, MODELS, SOURCES_FOLDER, store_fact_table
+from stallworks.models.tables import MARTS_FOLDER, MODELS, SOURCES_FOLDER, fact_rows
+from stallworks.operators.joins import referred_to
+from stallworks.operators.merge import replace_rows
 from stallworks.quality.checks import Check, run_checks
 from stallworks.quality.suite import MODEL_CHECKS
-from stallworks.scratch import output_folder, scratch_scope
+from stallworks.scratch import materialize, output_folder, scratch_scope
 from stallworks.session import concurrently
 from stallworks.sources.parquet import Layout, PartitionedTable, save_table
 from stallworks.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from stallworks.sources.store import Store
+from stallworks.sources.versions import VersionedFolder
 
 DEFAULT_NAME = "marketplace"
 STAGING = "staging"
@@ -75,19 +78,11 @@ class Warehouse:
     def load_sources(
         self, tables: Mapping[str, DataFrame], before_table: Callable[[str], None] | None = None
     ) -> None:
-        """Replace source tables in full. `before_table` is told of each table that is started."""
+        """Replace source tables in full. `before_table` is told of each table that is started.
 
-        def load(table: str) -> None:
-            if before_table:
-                before_table(table)
-            rows, path = tables[table], self._path(table)
-            if table in LAYOUTS:
-                PartitionedTable.write(rows, path, LAYOUTS[table])
-            else:
-                save_table(rows, path)
-            self._register(table, path, rows.schema, LAYOUTS.get(table))
-
-        concurrently(self.spark, load, tables)
+        Readers keep the old rows until all tables are written, and for good if any write fails.
+        """
+        self._replace(tables, before_table)
 
     def link_sources(self, paths: Mapping[str, str]) -> None:
         """Name Parquet files that lie elsewhere as source tables, without copying them."""
@@ -96,30 +91,29 @@ class Warehouse:
 
     def build_models(self) -> None:
         """Create the staging views, then rebuild the fact tables from them."""
-
-        def build(fact: str) -> None:
-            store_fact_table(self, fact, f"{self.location}/{MARTS_FOLDER}")
-            self._register_stored(fact)
-
         concurrently(self.spark, self._create_view, STAGING_MODELS)
-        concurrently(self.spark, build, FACT_MODELS)
+        facts = concurrently(self.spark, lambda fact: fact_rows(self, fact), FACT_MODELS)
+        self._replace(dict(zip(FACT_MODELS, facts)))
 
     def merge_changes(self, changes: DataFrame) -> None:
-        """Apply a feed of order changes to the orders and both fact tables, without a rebuild."""
-        updates = {
-            "shop_orders": merge_order_changes,
-            "fct_orders": functools.partial(update_order_facts, tables=self),
-            "fct_order_items": functools.partial(update_item_facts, tables=self),
-        }
-        paths = {table: self._store.require(self._path(table)) for table in updates}
-
-        def merge(table: str) -> None:
-            stored = PartitionedTable(self.spark, paths[table], SCHEMAS[table], LAYOUTS[table])
-            updates[table](stored, changes)
-            self._register_stored(table)
+        """Apply a feed of order changes to the orders and both fact tables, without a rebuild.
+
+        Only the orders remember which changes they have seen. The facts of every order that the
+        feed names are then recomputed from the merged orders. So they equal a full rebuild however
+        merges and builds alternate, and a merge that failed can simply be run again.
+        """
+        stored = {table: self._stored(table) for table in ("shop_orders", *FACT_MODELS)}
+
+        def recompute(fact: str) -> None:
+            replace_rows(stored[fact], keys, materialize(PARTIAL_FACTS[fact](keys, orders, self)))
+            self.spark.catalog.refreshTable(self.identifier(fact))
 
         with scratch_scope(self.spark):
-            concurrently(self.spark, merge, updates)
+            merge_order_changes(stored["shop_orders"], changes)
+            self.spark.catalog.refreshTable(self.identifier("shop_orders"))
+            keys = materialize(changes.select("order_id").dropna().distinct())
+            orders = materialize(referred_to(self["stg_orders"], keys, "order_id"))
+            concurrently(self.spark, recompute, FACT_MODELS)
 
     def run_tests(self, checks: Sequence[Check] = MODEL_CHECKS) -> DataFrame:
         """Test the built models, store the report and return it."""
@@ -141,8 +135,8 @@ class Warehouse:
             if table in STAGING_MODELS:
                 if all(map(is_named, STAGING_MODELS[table].reads)):
                     self._create_view(table)
-            elif self._store.exists(self._path(table)):
-                self._register_stored(table)
+            elif (versions := self._versions(table)).exists():
+                self._register(table, versions.current(), SCHEMAS[table], LAYOUTS.get(table))
         return self
 
     def _claim_namespace(self, layer: str) -> None:
@@ -155,32 +149,62 @@ class Warehouse:
         if self.spark.catalog.getDatabase(namespace).description != owner:
             raise ValueError(f"{namespace} is in use for other tables; choose another name")
 
-    def _path(self, table: str) -> str:
-        return f"{self.location}/{layer_of(table)}/{table}"
+    def _versions(self, table: str) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.location}/{layer_of(table)}/{table}")
+
+    def _stored(self, table: str) -> PartitionedTable:
+        path = self._versions(table).current()
+        return PartitionedTable(self.spark, path, SCHEMAS[table], LAYOUTS[table])
+
+    def _replace(
+        self, tables: Mapping[str, DataFrame], before_table: Callable[[str], None] | None = None
+    ) -> None:
+        def write(table: str) -> None:
+            if before_table:
+                before_table(table)
+            rows, path = tables[table], self._versions(table).spare()
+            if table in LAYOUTS:
+                PartitionedTable.write(rows, path, LAYOUTS[table])
+            else:
+                save_table(rows, path)
+
+        def switch(table: str) -> None:
+            path = self._versions(table).switch()
+            self._register(table, path, tables[table].schema, LAYOUTS.get(table))
+
+        concurrently(self.spark, write, tables)
+        concurrently(self.spark, switch, tables)
 
     def _create_view(self, name: str) -> None:
         model = STAGING_MODELS[name]
         select = model.sql({table: self.identifier(table) for table in model.reads})
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier(name)} AS {select}")
 
-    def _register_stored(self, table: str) -> None:
-        self._register(table, self._path(table), SCHEMAS[table], LAYOUTS.get(table))
-
     def _register(
         self, table: str, path: str, schema: StructType, layout: Layout | None = None
     ) -> None:
-        """Point a name at a folder. The table is external, so dropping the name keeps the data."""
-        name = self.identifier(table)
-        columns = schema.toNullable().toDDL()
-        partitions = f"PARTITIONED BY ({layout.column} DATE)" if layout else ""
+        """Point a name at a folder: in one step, unless the table is new or its columns change.
+
+        The table is external, so dropping the name keeps the data.
+        """
+        name, columns = self.identifier(table), schema.toNullable()
+        wanted = [(field.name, field.dataType.simpleString()) for field in columns]
+        wanted += [(layout.column, "date")] if layout else []
+        if self.spark.catalog.tableExists(name) and self._declared_columns(name) == wanted:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
+            return
+        # Partitions that the catalog listed would keep their old folders when the table moves.
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
+        parts = f"PARTITIONED BY ({layout.column} DATE)" if layout else ""
+        storage = f"USING parquet {parts} LOCATION {_quoted(path)}"
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet {partitions} LOCATION {_quoted(path)}"
-        )
-        if layout:
-            self.spark.catalog.recoverPartitions(name)
-            # Without this the planner takes a partitioned table to be of unlimited size.
-            self.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
+        session.sql(f"CREATE TABLE {name} ({columns.toDDL()}) {storage}")
+
+    def _declared_columns(self, name: str) -> list[tuple[str, str]]:
+        described = self.spark.sql(f"DESCRIBE TABLE {name}").collect()
+        columns = itertools.takewhile(lambda row: not row.col_name.startswith("#"), described)
+        return [(row.col_name, row.data_type) for row in columns]
 
 
 def _quoted(text: str) -> str:
