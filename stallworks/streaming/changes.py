@@ -21,13 +21,7 @@ from stallworks.sources.parquet import Layout, PartitionedTable
 from stallworks.sources.schemas import INPUT_SCHEMAS
 from stallworks.streaming.base import StreamJob
 from stallworks.streaming.replay import replay_tables
-from stallworks.streaming.sinks import (
-    BatchLog,
-    LiveTable,
-    RunningTotals,
-    each_batch,
-    each_new_batch,
-)
+from stallworks.streaming.sinks import BatchLog, RunningTotals, each_batch, each_new_batch, upsert
 
 CLOSING_STATUSES = ("delivered", "canceled", "unavailable")
 
@@ -45,14 +39,16 @@ class OrderState(StreamJob):
         return self._orders.rows()
 
     @property
-    def _orders(self) -> LiveTable:
+    def _orders(self) -> PartitionedTable:
         path = self._path("current_orders")
-        table = PartitionedTable(self.spark, path, CURRENT_ORDERS_SCHEMA, CURRENT_ORDERS_LAYOUT)
-        return LiveTable(table, "order_id")
+        return PartitionedTable(self.spark, path, CURRENT_ORDERS_SCHEMA, CURRENT_ORDERS_LAYOUT)
 
     def _writers(self) -> Iterator[tuple[str, DataStreamWriter]]:
         winners = latest_per_key(self._arrivals("order_changes"), "order_id", VERSION)
-        yield "current_orders", each_batch(winners, self._orders.apply).outputMode("update")
+        yield "current_orders", each_batch(winners, self._update_orders).outputMode("update")
+
+    def _update_orders(self, winners: DataFrame, _: int) -> None:
+        upsert(self._orders, "order_id", winners)
 
 
 class QualityMonitor(StreamJob):
@@ -125,12 +121,11 @@ class OverdueOrders(StreamJob):
         return self._deadlines.rows().where("alerted").drop("alerted")
 
     @property
-    def _deadlines(self) -> LiveTable:
+    def _deadlines(self) -> PartitionedTable:
         schema = "order_id string, deadline timestamp, closed_at timestamp, alerted boolean"
         layout = Layout("alert_month", f"if(alerted, {utc_month_sql('deadline')}, NULL)")
         path = self._path("deadlines")
-        table = PartitionedTable(self.spark, path, StructType.fromDDL(schema), layout)
-        return LiveTable(table, "order_id")
+        return PartitionedTable(self.spark, path, StructType.fromDDL(schema), layout)
 
     def _writers(self) -> Iterator[tuple[str, DataStreamWriter]]:
         status, deleted = F.col("order_status"), F.col("is_deleted")
@@ -161,12 +156,12 @@ class OverdueOrders(StreamJob):
         deadlines, affected = self._deadlines, changed.drop("feed_day")
         if day != day_before:
             clock.write(batch_day, batch_id)
-            waiting = deadlines.rows(deadlines.table.layout.among([None]), before_batch=batch_id)
+            waiting = deadlines.scan().where(deadlines.layout.among([None]))
             now_due = waiting.where(has_passed).join(changed, "order_id", "left_anti")
             affected = affected.union(now_due.select(*affected.columns))
         is_settled = F.expr("deadline IS NULL OR (closed_at < deadline) IS TRUE")
         updates = affected.withColumns({"alerted": has_passed, "is_deleted": is_settled})
-        deadlines.apply(updates, batch_id)
+        upsert(deadlines, "order_id", materialize(updates))
 
 
 @job

@@ -14,28 +14,52 @@ from stallworks.models.facts import CATEGORY, item_facts, purchase_month
 from stallworks.models.staging import STAGING_MODELS
 from stallworks.models.tables import open_tables
 from stallworks.operators.joins import referred_to
-from stallworks.sources.csv_format import FILE_OPTIONS, text_schema, typed_rows
-from stallworks.sources.parquet import read_input, read_or_empty
+from stallworks.scratch import materialize
+from stallworks.session import concurrently
+from stallworks.sources.csv_files import read_csv_files, refuse_hidden_files
+from stallworks.sources.csv_format import FILE_PATTERN
+from stallworks.sources.parquet import read_input
 from stallworks.sources.raw_zone import unpack_for_reading
 from stallworks.sources.schemas import SOURCE_SCHEMAS
 from stallworks.sources.store import Store
 from stallworks.streaming.base import StreamJob
 from stallworks.streaming.replay import DELIVERIES, replay_files, replay_tables
-from stallworks.streaming.sinks import BatchLog, RunningTotals, append_to, each_batch
+from stallworks.streaming.sinks import BatchLog, RunningTotals, each_batch
 
 
 class ItemCsvIngest(StreamJob):
-    """Appends the typed rows of each item CSV file to the table `order_items`, exactly once."""
+    """Appends the typed rows of each item CSV file to the table `order_items`, exactly once.
+
+    The stream carries only the names of new files. Each batch of them is then read as any export
+    is, so a long file is shared among many tasks.
+    """
 
     watches = ("order_items",)
 
+    _FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
     def result(self) -> DataFrame:
-        return read_or_empty(self.spark, self._path("order_items"), SOURCE_SCHEMAS["order_items"])
+        return self._items.read()
 
-    def _writers(self) -> Iterator[tuple[str, DataStreamWriter]]:
+    @property
+    def _items(self) -> BatchLog:
         (table,) = self.watches
-        cells = self._watch(f"{self.inbox}/{table}", text_schema(table), "csv", **FILE_OPTIONS)
-        yield table, append_to(typed_rows(cells, table), self._path(table))
+        return BatchLog(self.spark, self._path(table), SOURCE_SCHEMAS[table].toDDL())
+
+    @property
+    def _folder(self) -> str:
+        return f"{self.inbox}/order_items"
+
+    def _writers(self) -> Iterator[tuple[str, DataStreamWriter]]:
+        refuse_hidden_files(self.spark, self._folder)
+        files = self._watch(self._folder, self._FILES, "binaryFile", pathGlobFilter=FILE_PATTERN)
+        yield "order_items", files.select("path").writeStream.foreachBatch(self._ingest)
+
+    def _ingest(self, files: DataFrame, batch_id: int) -> None:
+        refuse_hidden_files(self.spark, self._folder)
+        paths = [file.path for file in files.collect()]
+        if paths:
+            self._items.write(read_csv_files(self.spark, paths, "order_items"), batch_id)
 
 
 class ItemRevenue(StreamJob):
@@ -67,12 +91,12 @@ class ItemRevenue(StreamJob):
         yield "revenue", each_batch(items, self._add_items)
 
     def _add_items(self, items: DataFrame, batch_id: int) -> None:
-        facts = item_facts(
-            items,
-            referred_to(self.tables["stg_products"], items, "product_id"),
-            referred_to(self.tables["stg_sellers"], items, "seller_id"),
-            referred_to(self.tables["stg_orders"], items, "order_id"),
-        )
+        keys = {"stg_products": "product_id", "stg_sellers": "seller_id", "stg_orders": "order_id"}
+
+        def needed(table: str) -> DataFrame:
+            return materialize(referred_to(self.tables[table], items, keys[table]))
+
+        facts = item_facts(items, *concurrently(self.spark, needed, keys))
         revenue = (
             self._facts.write(facts, batch_id)
             .groupBy(purchase_month(), CATEGORY)

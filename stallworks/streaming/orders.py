@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -109,11 +109,10 @@ class ReviewMatcher(StreamJob):
             .withColumnRenamed("review_answer_timestamp", "moment")
             .select("order_id", "moment", "review_id", "review_score")
         )
-        period = F.floor(F.unix_seconds("moment") / (REVIEW_WINDOW_HOURS * SECONDS_PER_HOUR))
         events = (
             purchases.unionByName(reviews, allowMissingColumns=True)
             .where("order_id IS NOT NULL AND moment IS NOT NULL")
-            .withColumn("period", period)
+            .withColumn("period", _period("moment"))
         )
         yield "matches", each_new_batch(events, self._match_batch)
 
@@ -132,12 +131,22 @@ def _purchases(events: DataFrame) -> DataFrame:
 
 
 def _pairs(purchase_events: DataFrame, review_events: DataFrame) -> DataFrame:
-    reviews = review_events.where(F.col("review_score").isNotNull()).selectExpr(
-        "order_id", "review_id", "review_score", "moment AS review_answer_timestamp"
+    """A purchase meets only the reviews of its order in its own period and the next."""
+    own = _period("order_purchase_timestamp")
+    purchases = _purchases(purchase_events).withColumn("period", F.explode(F.array(own, own + 1)))
+    reviews = review_events.where(F.col("review_score").isNotNull()).withColumnRenamed(
+        "moment", "review_answer_timestamp"
     )
     waited = F.unix_micros("review_answer_timestamp") - F.unix_micros("order_purchase_timestamp")
-    in_window = waited.between(0, REVIEW_WINDOW_HOURS * SECONDS_PER_HOUR * 10**6)
-    return _purchases(purchase_events).join(reviews, "order_id").where(in_window)
+    return (
+        purchases.join(reviews, ["order_id", "period"])
+        .where(waited.between(0, REVIEW_WINDOW_HOURS * SECONDS_PER_HOUR * 10**6))
+        .select(*purchases.columns[:2], "review_id", "review_score", "review_answer_timestamp")
+    )
+
+
+def _period(moment: str) -> Column:
+    return F.floor(F.unix_seconds(moment) / (REVIEW_WINDOW_HOURS * SECONDS_PER_HOUR))
 
 
 @job

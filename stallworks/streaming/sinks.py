@@ -4,24 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stallworks.operators.merge import latest_per_key, replace_rows
-from stallworks.operators.sizes import input_bytes
+from stallworks.operators.merge import replace_rows
 from stallworks.scratch import materialize, scratch_scope
 from stallworks.sources.parquet import PartitionedTable, read_or_empty, save_table
 from stallworks.sources.store import Store
 
-# A live table folds its log in once it has this share of the table's size, or this many batches.
-FOLD_SHARE = 0.1
-FOLD_BATCHES = 1000
 
-
-def append_to(rows: DataFrame, path: str) -> DataStreamWriter:
-    """Append a stream to a Parquet table. The sink's own log makes each row appear once."""
-    return rows.writeStream.format("parquet").option("path", path)
+def upsert(table: PartitionedTable, key: str, updates: DataFrame) -> None:
+    """Apply stored `updates`, at most one per `key`: the table's columns and `is_deleted`."""
+    replace_rows(table, updates.select(key), updates.where("NOT is_deleted"))
 
 
 def keep_totals(totals: DataFrame, path: str) -> DataStreamWriter:
@@ -110,48 +105,3 @@ class RunningTotals:
     def _copy(self, batch_id: int) -> str:
         folder, _, name = self._path.rpartition("/")
         return f"{folder}/_{name}/copy-{batch_id % 2}"
-
-
-class LiveTable:
-    """A partitioned table with one row per `key`, which takes upserts and deletions by the batch.
-
-    Rewriting partitions for every small batch would cost far more than the batch is worth. So a
-    batch goes into a log, which `rows` applies at once, and the log is folded into the partitions
-    when it has grown enough. After each fold a new log begins, named for the batch before it.
-    """
-
-    def __init__(self, table: PartitionedTable, key: str, fold_share: float = FOLD_SHARE) -> None:
-        self.table = table
-        self._key = key
-        self._fold_share = fold_share
-        self._logs = f"{table.path}/_changes"
-        self._store = Store(table.spark, table.path)
-
-    def apply(self, updates: DataFrame, batch_id: int) -> None:
-        """Take a batch of at most one row per key: the table's columns and `is_deleted`."""
-        folded = self._last_folded_batch()
-        log = self._log(folded)
-        log.write(updates.select(*self.table.schema.names, "is_deleted"), batch_id)
-        is_large = input_bytes(log.scan()) >= self._fold_share * input_bytes(self.table.scan())
-        if is_large or batch_id - folded >= FOLD_BATCHES:
-            latest = materialize(latest_per_key(log.scan(), self._key, ["batch_id"]))
-            replace_rows(self.table, latest.select(self._key), latest.where("NOT is_deleted"))
-            self._store.make_folder(f"{self._logs}/after-{batch_id}")
-
-    def rows(self, partitions: Column | None = None, before_batch: int | None = None) -> DataFrame:
-        """The current rows, or only those in some `partitions`, or as they were before a batch."""
-        layout = self.table.layout
-        log = self._log(self._last_folded_batch()).scan(before_batch)
-        latest = latest_per_key(log, self._key, ["batch_id"]).where("NOT is_deleted")
-        changed = latest.selectExpr(*self.table.schema.names, layout.date_sql)
-        rows = self.table.scan()
-        rows = rows.join(log, self._key, "left_anti").select(*rows.columns).union(changed)
-        return (rows if partitions is None else rows.where(partitions)).drop(layout.column)
-
-    def _last_folded_batch(self) -> int:
-        logs = self._store.entries(self._logs)
-        return max((int(log.name.removeprefix("after-")) for log in logs), default=-1)
-
-    def _log(self, folded: int) -> BatchLog:
-        schema = f"{self.table.schema.toDDL()}, is_deleted boolean"
-        return BatchLog(self.table.spark, f"{self._logs}/after-{folded}", schema)

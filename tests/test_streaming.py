@@ -3,20 +3,30 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import re
 import uuid
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.types import StructType
 
 from stallworks.models.tables import open_tables
-from stallworks.sources.parquet import Layout, PartitionedTable
+from stallworks.streaming import changes, items
 from stallworks.streaming.changes import OrderState, OverdueOrders, QualityMonitor
 from stallworks.streaming.items import ItemCsvIngest, ItemRevenue
 from stallworks.streaming.orders import DailyOrders, ReviewMatcher
-from stallworks.streaming.sinks import LiveTable, RunningTotals
-from tests.support import assert_same_rows, at, change, files_below, write_inputs, write_rows
+from stallworks.streaming.sinks import BatchLog, RunningTotals
+from tests.support import (
+    assert_same_rows,
+    at,
+    change,
+    files_below,
+    final_plan,
+    session_with,
+    write_inputs,
+    write_rows,
+)
 
 
 @pytest.fixture
@@ -142,7 +152,7 @@ def test_alerts_are_raised_by_feed_time_and_withdrawn_by_a_late_close(deliver, d
 
     deadline = at("2018-08-11")
     midnight = change(4, "2018-08-11", "other", "shipped")
-    job = deliver_with_crash(OverdueOrders, LiveTable, "apply", order_changes=[midnight])
+    job = deliver_with_crash(OverdueOrders, changes, "upsert", order_changes=[midnight])
     assert_same_rows(job.result(), [("o1", deadline, None), ("o2", deadline, None)])
 
     closes = [change(5, "2018-08-09", "o1", "delivered"), change(6, "2018-08-11", "o2", "canceled")]
@@ -150,25 +160,63 @@ def test_alerts_are_raised_by_feed_time_and_withdrawn_by_a_late_close(deliver, d
     assert_same_rows(job.result(), [("o2", deadline, deadline)])
 
 
-def test_a_live_table_shows_small_batches_at_once_and_folds_them_in_later(spark, tmp_path):
-    schema = "key string, value int, day date"
-    layout = Layout("month", "trunc(day, 'month')")
-    stored = PartitionedTable(spark, str(tmp_path), StructType.fromDDL(schema), layout)
-    eager, patient = LiveTable(stored, "key", fold_share=0), LiveTable(stored, "key", fold_share=99)
-    may, june = dt.date(2018, 5, 1), dt.date(2018, 6, 1)
-
-    def batch(*rows: tuple):
-        return spark.createDataFrame(list(rows), f"{schema}, is_deleted boolean")
-
-    eager.apply(batch(("a", 1, may, False), ("b", 1, may, False), ("c", 1, may, False)), 0)
-    partition_files = files_below(tmp_path, "month=*/*")
-    patient.apply(batch(("a", 2, may, False), ("b", None, None, True)), 1)
-    for _ in range(2):
-        patient.apply(batch(("a", 3, june, False)), 2)
-
-    assert files_below(tmp_path, "month=*/*") == partition_files
-    assert_same_rows(patient.rows(), [("a", 3, june), ("c", 1, may)])
-    in_may_before = patient.rows(layout.among([may]), before_batch=2)
-    assert_same_rows(in_may_before, [("a", 2, may), ("c", 1, may)])
-    eager.apply(batch(), 3)
-    assert_same_rows(stored.rows(), [("a", 3, june), ("c", 1, may)])
+@pytest.mark.parametrize(
+    ("job_type", "table"), [(OrderState, "current_orders"), (OverdueOrders, "deadlines")]
+)
+def test_a_small_batch_reaches_a_large_stored_table_at_once(
+    spark, tmp_path, deliver, deliver_with_crash, job_type, table
+):
+    def stored_orders() -> set[str]:
+        return {row.order_id for row in spark.read.parquet(f"{tmp_path}/output/{table}").collect()}
+
+    orders = {f"o{number}" for number in range(20_000)}
+    promises = [promise(n, "2018-08-01", order, "2018-08-10") for n, order in enumerate(orders)]
+    deliver(job_type, order_changes=promises)
+    crashing = functools.partial(deliver_with_crash, owner=changes, method="upsert")
+    for number, run in enumerate((deliver, crashing)):
+        batch = [
+            change(30_000 + number, "2018-08-02", f"o{number}", is_deleted=True),
+            promise(40_000 + number, "2018-08-02", f"new{number}", "2018-08-10"),
+        ]
+        run(job_type, order_changes=batch)
+        orders ^= {f"o{number}", f"new{number}"}
+        assert stored_orders() == orders
+
+
+def test_a_hot_order_meets_only_the_reviews_of_neighbouring_periods(deliver, monkeypatch):
+    plans, write = [], BatchLog.write
+
+    def note_plan(log, rows, batch_id):
+        plans.append(final_plan(rows))
+        return write(log, rows, batch_id)
+
+    monkeypatch.setattr(BatchLog, "write", note_plan)
+    times = [at("2018-01-01") + dt.timedelta(days=31 * number) for number in range(20)]
+    reviews = [("r", "hot", 5, None, None, None, time) for time in times]
+    purchases = [("hot", "c", None, time) for time in times]
+    job = deliver(ReviewMatcher, shop_orders=purchases, order_reviews=reviews)
+    assert job.matches().count() == 20
+    assert re.search(r"Join \[order_id#\d+, period#\d+L\]", plans[0])
+
+
+def test_a_batch_of_items_is_joined_with_stored_extracts_of_the_tables(deliver, monkeypatch):
+    read, join = [], items.item_facts
+
+    def note_files(*sides):
+        read.extend(file for side in sides for file in side.inputFiles())
+        return join(*sides)
+
+    monkeypatch.setattr(items, "item_facts", note_files)
+    deliver(ItemRevenue, order_items=[("o1", 1, "p1", "s1", None, 10.0, 1.0)])
+    assert read and not any("/tables/" in file for file in read)
+
+
+def test_a_long_arriving_file_is_shared_among_tasks(spark, tmp_path):
+    (tmp_path / "order_items").mkdir()
+    records = "".join(f'"o\n{number}",1\n' for number in range(1000))
+    (tmp_path / "order_items" / "long [1].csv").write_text(f"\n{records}")
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "1001"})
+    job = ItemCsvIngest(session, str(tmp_path), str(tmp_path / "output"))
+    job.catch_up()
+    assert_same_rows(job.result().select("order_id"), [(f"o\n{n}",) for n in range(1000)])
+    assert len(files_below(tmp_path / "output" / "order_items", "*.parquet")) > 5
