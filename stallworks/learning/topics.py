@@ -2,102 +2,115 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import HashingTF, SQLTransformer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallworks.jobs import job
 from stallworks.learning.stored import store_model
 from stallworks.models.staging import kept_rows
 from stallworks.models.tables import open_tables
+from stallworks.operators.joins import lookup
 from stallworks.reports.reviews import comment_words, is_low
 from stallworks.scratch import materialize, output_folder
 from stallworks.sources.parquet import save_table
 
-# The model's memory is topics times terms. Terms in very few comments are noise, and those in
-# very many are the language's filler words, whichever language it is.
-MAX_TERMS = 20_000
-MIN_TERM_COMMENTS = 3
-MAX_TERM_SHARE = 0.1
-
 TERMS_SHOWN = 8
 
-# Each step learns from a batch of at least this many comments. Together the batches are always at
-# least as large as the whole table.
-STEPS = 20
-MIN_BATCH_COMMENTS = 3000
-
+_TELLING_OR_ALL_WORDS = "SELECT *, if(size(telling) > 0, telling, words) AS terms FROM __THIS__"
 
-def vocabulary(comments: DataFrame, most_comments: float) -> list[str]:
-    """The terms that are neither rare nor in more than `most_comments`, commonest first."""
-    terms = comments.select(F.explode(F.array_distinct("words")).alias("term"))
-    counts = terms.groupBy("term").count()
-    telling = counts.where(F.col("count").between(MIN_TERM_COMMENTS, most_comments))
-    return [row.term for row in telling.orderBy(F.desc("count"), "term").take(MAX_TERMS)]
 
+def filler_words(comments: DataFrame, max_term_share: float) -> list[str]:
+    """The words in more than a share of all comments, which tell nothing in any language.
 
-def with_topics(comments: DataFrame, folder: str, topics: int, max_term_share: float) -> DataFrame:
-    """Fit and store a model of comments with `words`, and give each its leading topic.
+    There are at most as many as a comment has words on average, divided by that share.
+    """
+    counts = comments.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
+    common = counts.count().where(F.col("count") > max_term_share * comments.count())
+    return sorted(row.word for row in common.collect())
+
+
+def with_topics(
+    comments: DataFrame,
+    folder: str,
+    topics: int,
+    max_term_share: float,
+    hash_buckets: int,
+    passes: int,
+) -> DataFrame:
+    """Fit and store a model of comments with `words`; add their `terms` and leading `topic_no`.
 
-    Adds `topic_no` and `top_terms`, which are null for a comment without any telling term.
+    Every pass learns from all comments. Terms are hashed, so the model's size is fixed and no
+    term is left out for being rare. A comment of nothing but filler words keeps them.
     """
-    count = comments.count()
-    terms = vocabulary(comments, max(MIN_TERM_COMMENTS, max_term_share * count))
-    if not terms:
-        return comments.selectExpr("*", "int(NULL) AS topic_no", "string(NULL) AS top_terms")
-
-    counter = CountVectorizerModel.from_vocabulary(terms, inputCol="words", outputCol="features")
-    documents = counter.transform(comments)
-    batch_share = min(1.0, max(1 / STEPS, MIN_BATCH_COMMENTS / count))
-    learner = LDA(k=topics, maxIter=STEPS, subsamplingRate=batch_share, learningOffset=1.0, seed=0)
-    model = learner.fit(documents)
-    store_model(folder, counter, model)
-
-    strongest = F.array_max("shares")
-    leading_topic = F.when(strongest > 0, F.array_position("shares", strongest))
+    if comments.isEmpty():
+        return comments.selectExpr("*", "words AS terms", "int(NULL) AS topic_no")
+    fillers = filler_words(comments, max_term_share)
+    stages = [
+        StopWordsRemover(inputCol="words", outputCol="telling", stopWords=fillers),
+        SQLTransformer(statement=_TELLING_OR_ALL_WORDS),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=hash_buckets),
+    ]
+    documents = comments
+    for stage in stages:
+        documents = stage.transform(documents)
+    # Weight on buckets that no term has would let the largest topic swallow all others. So the
+    # prior is thinned by their share, and the first pass replaces the random start in full.
+    terms = comments.select(F.explode("words")).distinct().count()
+    prior = min(1.0, terms / hash_buckets) / topics
+    learner = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1e-6, seed=0)
+    model = learner.setTopicConcentration(prior).fit(documents)
+    store_model(folder, *stages, model)
+
+    leading_topic = F.array_position("shares", F.array_max("shares")).cast("int")
     return (
         model.transform(documents)
         .withColumn("shares", vector_to_array("topicDistribution"))
-        .select(*comments.columns, leading_topic.cast("int").alias("topic_no"))
-        .withColumn("top_terms", F.get(F.lit(_topic_names(model, terms)), F.col("topic_no") - 1))
+        .select(*comments.columns, "terms", leading_topic.alias("topic_no"))
     )
 
 
-def comment_topics(
-    source_reviews: DataFrame, folder: str, topics: int = 8, max_term_share: float = MAX_TERM_SHARE
-) -> DataFrame:
-    """Per topic, its terms and the scores of the reviews that it leads."""
-    comments = materialize(
-        kept_rows("stg_order_reviews", source_reviews)
-        .select("review_score", comment_words().alias("words"))
-        .where(F.size("words") > 0)
-    )
+def topic_names(comments: DataFrame) -> DataFrame:
+    """Each `topic_no` with `top_terms` that are common in its comments and uncommon elsewhere."""
+    terms = comments.select("topic_no", F.explode("terms").alias("term"))
+    counts = terms.groupBy("topic_no", "term").count()
+    totals = counts.groupBy("term").agg(F.sum("count").alias("total"))
+    relevance = F.col("count") * (F.col("count") / F.col("total"))
+    rank = F.row_number().over(Window.partitionBy("topic_no").orderBy(relevance.desc(), "term"))
+    best_first = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
     return (
-        with_topics(comments, folder, topics, max_term_share)
-        .groupBy("topic_no", "top_terms")
-        .agg(
-            F.count("*").alias("review_count"),
-            F.count_if(is_low()).alias("low_count"),
-            F.avg(is_low().cast("int")).alias("low_share"),
-            F.avg("review_score").alias("avg_score"),
-        )
+        lookup(counts, totals, "term")
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= TERMS_SHOWN)
+        .groupBy("topic_no")
+        .agg(F.array_join(best_first, " ").alias("top_terms"))
     )
 
 
-def _topic_names(model: LDAModel, terms: list[str]) -> list[str]:
-    """For each topic, the terms that are both common in it and uncommon in the others."""
-    weights = model.topicsMatrix().toArray()
-    relevance = weights * (weights / weights.sum(axis=1, keepdims=True))
-    best_first = np.argsort(-relevance, axis=0)[:TERMS_SHOWN]
-    return [" ".join(terms[index] for index in topic) for topic in best_first.T]
-
-
 @job
-def review_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def review_topics(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topics: int = 8,
+    max_term_share: float = 0.1,
+    hash_buckets: int = 1 << 16,
+    passes: int = 20,
+) -> DataFrame:
     """Find the themes of review comments and show which of them go with low scores."""
     folder = f"{output_folder(spark, output_dir)}/review_topics"
-    themes = comment_topics(open_tables(spark, data_dir)["order_reviews"], folder)
-    return save_table(themes, f"{folder}/themes")
+    comments = materialize(
+        kept_rows("stg_order_reviews", open_tables(spark, data_dir)["order_reviews"])
+        .select("review_score", comment_words().alias("words"))
+        .where(F.size("words") > 0)
+    )
+    led = materialize(with_topics(comments, folder, topics, max_term_share, hash_buckets, passes))
+    scores = led.groupBy("topic_no").agg(
+        F.count("*").alias("review_count"),
+        F.count_if(is_low()).alias("low_count"),
+        F.avg(is_low().cast("int")).alias("low_share"),
+        F.avg("review_score").alias("avg_score"),
+    )
+    return save_table(topic_names(led).join(scores, "topic_no"), f"{folder}/themes")

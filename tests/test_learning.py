@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import random
 import shutil
 from pathlib import Path
 
@@ -23,7 +25,7 @@ from stallworks.learning.sentiment import review_sentiment_model
 from stallworks.learning.topics import review_topics
 from stallworks.plain_sql import statement_names
 from stallworks.scratch import materialize
-from tests.support import assert_same_rows, duck
+from tests.support import assert_same_rows, duck, write_inputs
 
 CUTOFF = "TIMESTAMPTZ '2018-06-01 00:00:00+00'"
 SINGLE_ORDERS = """(
@@ -247,9 +249,23 @@ def test_topics_cover_all_comments_and_tell_complaints_from_praise(spark, large_
     topics = review_topics(spark, large_dir).toPandas()
     totals = (topics.review_count.sum(), topics.low_count.sum())
     assert [totals] == duck(large_dir).sql(commented).fetchall()
-    themes = topics.dropna()
-    assert themes.top_terms.is_unique
-    assert themes.low_share.max() > 4 * themes.low_share.min()
+    assert topics.top_terms.is_unique and topics.notna().all(axis=None)
+    assert topics.low_share.max() > 4 * topics.low_share.min()
+
+
+def test_a_theme_is_found_among_the_rarest_of_many_terms(spark, tmp_path):
+    # Made-up comments: 21,000 terms in six comments each, and a complaint's terms in five.
+    chance = random.Random(0)
+    terms = ["".join(letters) for letters in itertools.product("abcdefghijklm", repeat=4)][:21_000]
+    comments = []
+    for theme in [terms[start::3] for start in range(3)] * 6:
+        chance.shuffle(theme)
+        comments += [(5, " ".join(theme[start::10])) for start in range(10)]
+    comments += [(1, "zbroken zlate zrude zrefund " * 300)] * 5
+    reviews = [("r", "o", score, None, text) for score, text in comments]
+    themes = review_topics(spark, write_inputs(tmp_path, order_reviews=reviews))
+    complaints = themes.orderBy("low_share").tail(1)[0]
+    assert complaints.low_count == 5 and complaints.top_terms.startswith("zbroken zlate")
 
 
 @pytest.mark.parametrize("job", [review_topics, product_recommendations])
