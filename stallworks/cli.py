@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import datetime as dt
 import inspect
 import logging
@@ -20,9 +21,10 @@ from stallworks.quality.deliveries import column_drift, header_verdicts, quarant
 from stallworks.reports.dashboard import dashboard_metrics
 from stallworks.scratch import materialize
 from stallworks.session import build_session
-from stallworks.sources.csv_files import read_as_delivery
-from stallworks.sources.lake import Lake, convert_export, read_export
-from stallworks.sources.parquet import save_table
+from stallworks.sources.compaction import TARGET_FILE_BYTES, compact_table
+from stallworks.sources.csv_files import read_as_delivery, read_export
+from stallworks.sources.lake import Lake, convert_export
+from stallworks.sources.parquet import PartitionedTable, save_table
 from stallworks.sources.raw_zone import land_delivery
 from stallworks.sources.schemas import INPUT_SCHEMAS, SOURCE_TABLES
 from stallworks.streaming.changes import OrderState, OverdueOrders, QualityMonitor
@@ -39,35 +41,54 @@ STREAMS = {
     "overdue-orders": OverdueOrders,
 }
 
-ROWS_SHOWN = 200
+
+class AuditFailed(Exception):
+    """The audit of an export has findings."""
 
 
 def land(args: argparse.Namespace) -> None:
     """Write the files of a delivery into the raw zone."""
     delivery = build_session().read.schema(INPUT_SCHEMAS["raw_csv"]).parquet(args.delivery)
-    _show(land_delivery(delivery, args.raw))
+    _deliver(land_delivery(delivery, args.raw), args.output)
 
 
 def audit(args: argparse.Namespace) -> None:
     """Check the raw CSV files for drifted headers, unfit records and columns that turn to null."""
     spark = build_session()
-    delivery = materialize(read_as_delivery(spark, args.raw))
-    _show(header_verdicts(delivery).where("verdict != 'ok'"))
-    _show(quarantine_rejects(delivery, args.output).summary)
+    delivery = materialize(read_as_delivery(spark, *_export(args)))
+    headers = save_table(header_verdicts(delivery), f"{args.output}/csv_headers")
+    rejects = quarantine_rejects(delivery, args.output).summary
+    findings = [headers.where("verdict != 'ok'"), rejects.where("records_rejected > 0")]
     if args.lake:
-        drift = column_drift(Lake(spark, args.lake).tables(), read_export(spark, args.raw))
-        _show(drift.where("has_drifted"))
+        drift = column_drift(Lake(spark, args.lake).tables(), read_export(spark, *_export(args)))
+        findings.append(save_table(drift, f"{args.output}/column_drift").where("has_drifted"))
+    for found in findings:
+        _print(found)
+    if args.strict and not all(found.isEmpty() for found in findings):
+        raise AuditFailed(f"the export has faults; see {args.output}")
 
 
 def convert(args: argparse.Namespace) -> None:
     """Convert the raw CSV files to one Parquet folder per table."""
-    convert_export(build_session(), args.raw, args.processed, dict(args.file))
+    convert_export(build_session(), args.raw, args.processed, dict(args.file), args.allow_missing)
 
 
 def publish(args: argparse.Namespace) -> None:
     """Publish the raw CSV files as the lake's next release."""
     spark = build_session()
-    print(Lake(spark, args.lake).publish(read_export(spark, args.raw, dict(args.file))))
+    print(Lake(spark, args.lake).publish(read_export(spark, *_export(args))))
+
+
+def superseded(args: argparse.Namespace) -> None:
+    """List the folders of the lake's old releases, which are safe to delete."""
+    for release in Lake(build_session(), args.lake).superseded_releases(args.keep):
+        print(release)
+
+
+def compact(args: argparse.Namespace) -> None:
+    """Merge the small files of a Parquet table that is partitioned by a date."""
+    table = PartitionedTable.found_at(build_session(), args.table)
+    print(f"partitions rewritten: {len(compact_table(table, args.target_bytes))}")
 
 
 def load(args: argparse.Namespace) -> None:
@@ -93,7 +114,8 @@ def refresh(args: argparse.Namespace) -> None:
     """Run publish, load and build as one resumable run."""
     warehouse = _warehouse(args)
     lake = Lake(warehouse.spark, args.lake)
-    run = Refresh(args.raw, lake, warehouse, args.run_id, dict(args.file))
+    raw_dir, files, allow_missing = _export(args)
+    run = Refresh(raw_dir, lake, warehouse, args.run_id, files, allow_missing=allow_missing)
     print(f"run id: {run.run_id}", flush=True)
     require_passed(run.run(args.retries, args.retry_delay))
 
@@ -107,12 +129,12 @@ def merge(args: argparse.Namespace) -> None:
 
 def dashboard(args: argparse.Namespace) -> None:
     """Answer the dashboard's four questions from the stored fact tables."""
-    _show(dashboard_metrics(_warehouse(args).attach()).orderBy("metric", "label"))
+    _deliver(dashboard_metrics(_warehouse(args).attach()).orderBy("metric", "label"), args.output)
 
 
 def sql(args: argparse.Namespace) -> None:
     """Run a Spark SQL statement on the warehouse's tables and views."""
-    _show(_warehouse(args).attach().spark.sql(args.statement))
+    _deliver(_warehouse(args).attach().spark.sql(args.statement), args.output)
 
 
 def run(args: argparse.Namespace) -> None:
@@ -122,10 +144,7 @@ def run(args: argparse.Namespace) -> None:
     if stores_output(job):
         options["output_dir"] = args.output
     result = job(build_session(), args.data, **options)
-    if args.output:
-        save_table(result, f"{args.output}/results/{args.job}")
-    else:
-        _show(result)
+    _deliver(result, args.output and f"{args.output}/results/{args.job}")
 
 
 def jobs(_: argparse.Namespace) -> None:
@@ -149,15 +168,18 @@ def stream(args: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit status: 0, or 1 if data tests failed."""
+    """Run a command; return its exit status: 1 if the data has faults, 2 if files are missing."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("stallworks").setLevel(logging.INFO)
     try:
         args.command(args)
-    except DataTestsFailed as failure:
+    except (DataTestsFailed, AuditFailed) as failure:
         print(failure, file=sys.stderr)
         return 1
+    except FileNotFoundError as missing:
+        print(f"not found: {missing}", file=sys.stderr)
+        return 2
     return 0
 
 
@@ -170,8 +192,9 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=command)
         return sub.add_argument
 
-    raw, lake, warehouse = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    raw.add_argument("--raw", required=True, help="folder of <table>/*.csv")
+    raw, lake, warehouse, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    raw.add_argument("--raw", required=True, help="folder of <table>/*.csv, or of a flat export")
+    raw.add_argument("--allow-missing", action="store_true", help="a table without files is empty")
     raw.add_argument(
         "--file",
         action="append",
@@ -183,16 +206,21 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--lake", required=True, help="folder of the lake's releases")
     warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse")
     warehouse.add_argument("--name", default=DEFAULT_NAME, help="prefix of its catalog namespaces")
+    result.add_argument("--output", help="Parquet folder for the result, instead of printing it")
 
-    option = add(land)
+    option = add(land, result)
     option("--delivery", required=True, help="Parquet table of file_path, record_no, record_text")
     option("--raw", required=True, help="folder to land the files in")
-    option = add(audit)
-    option("--raw", required=True, help="folder of <table>/*.csv")
-    option("--output", required=True, help="folder for the rejected records")
+    option = add(audit, raw)
+    option("--output", required=True, help="folder for the findings and the rejected records")
+    option("--strict", action="store_true", help="exit with 1 if anything is found")
     option("--lake", help="a lake to compare the columns with")
     add(convert, raw)("--processed", required=True, help="folder for the Parquet tables")
     add(publish, raw, lake)
+    add(superseded, lake)("--keep", type=int, default=1, help="how many releases to leave out")
+    option = add(compact)
+    option("--table", required=True, help="folder of the table")
+    option("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="size of a merged file")
     add(load, lake, warehouse)
     add(build, warehouse)("--no-tests", action="store_true", help="only build")
     add(test, warehouse)
@@ -201,8 +229,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--retries", type=int, default=1, help="further attempts at a stage that fails")
     option("--retry-delay", type=float, default=300, help="seconds to wait before each of them")
     add(merge, warehouse)("--changes", required=True, help="Parquet table of order changes")
-    add(dashboard, warehouse)
-    add(sql, warehouse)("statement")
+    add(dashboard, warehouse, result)
+    add(sql, warehouse, result)("statement")
     option = add(run)
     option("job", choices=all_jobs(), metavar="job", help="see the command `jobs`")
     option("--data", required=True, help="folder of <table>.parquet inputs, or of a warehouse")
@@ -246,5 +274,19 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(ROWS_SHOWN, truncate=False)
+def _export(args: argparse.Namespace) -> tuple[str, dict[str, str], bool]:
+    return args.raw, dict(args.file), args.allow_missing
+
+
+def _deliver(rows: DataFrame, folder: str | None) -> None:
+    if folder:
+        save_table(rows, folder)
+    else:
+        _print(rows)
+
+
+def _print(rows: DataFrame) -> None:
+    """Print all rows as CSV, holding one partition at a time."""
+    writer = csv.writer(sys.stdout, lineterminator="\n")
+    writer.writerow(rows.columns)
+    writer.writerows(rows.toLocalIterator())

@@ -4,21 +4,26 @@ from __future__ import annotations
 
 import datetime as dt
 import shutil
+import uuid
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stallworks.cli import main
 from stallworks.jobs import all_jobs
-from stallworks.models.tables import MODELS, open_tables
+from stallworks.models.tables import MODELS, fact_rows, open_tables
+from stallworks.plans import warehouse as warehouse_module
 from stallworks.plans.build import daily_orders
 from stallworks.plans.refresh import Refresh
 from stallworks.plans.warehouse import BY_PURCHASE_DAY, Warehouse
 from stallworks.quality.suite import MODEL_CHECKS
 from stallworks.reports.dashboard import revenue_by_category
+from stallworks.sources.csv_files import FLAT_FILE_NAMES
 from stallworks.sources.lake import Lake
 from stallworks.sources.parquet import PartitionedTable
+from stallworks.sources.schemas import INPUT_SCHEMAS
 from tests.support import (
     assert_same_rows,
     at,
@@ -41,6 +46,7 @@ SOUND_EXPORT = {
     "customers": ["c1,b1,00001,são luz,aa", "c2,b2,00002,rio-claro,BB"],
     "sellers": ["s1,00001,são luz,aa"],
     "products": ["p1,casa,,,,,,,", "p2,,,,,,,,"],
+    "geolocation": [],
     "category_translation": ["casa,home"],
 }
 
@@ -134,6 +140,94 @@ def test_merging_changes_keeps_orders_and_facts_in_step(spark, built, tmp_path):
     assert_same_rows(merged["fct_order_items"].select(*columns), [current, ("o1", None, None)])
 
 
+@pytest.fixture
+def copied(spark, built, tmp_path) -> Warehouse:
+    location = shutil.copytree(built.location.removeprefix("file:"), tmp_path / "warehouse")
+    return Warehouse(spark, str(location), f"copy_{uuid.uuid4().hex}").attach()
+
+
+def test_facts_stay_in_step_across_merges_builds_and_a_failure(copied, monkeypatch):
+    def merge(*feed: dict) -> None:
+        copied.merge_changes(copied.spark.createDataFrame(feed, INPUT_SCHEMAS["order_changes"]))
+
+    def assert_in_step() -> None:
+        assert_same_rows(copied["fct_orders"].select("order_id", "order_status"), [("o1", "new")])
+        for fact in ("fct_orders", "fct_order_items"):
+            assert_same_rows(copied[fact], fact_rows(copied, fact))
+
+    newer = change(3, "2018-08-03", "o1", "new", customer_id="c1")
+    deletion = change(4, "2018-08-03", "o2", is_deleted=True)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(warehouse_module, "replace_rows", lambda *_: 1 / 0)
+        merge(newer, deletion)
+    merge(newer, deletion)
+    assert_in_step()
+    copied.build_models()
+    merge(*(change(n, "2018-08-01", f"o{n}", "old", customer_id="c1") for n in (1, 2)))
+    assert_in_step()
+
+
+def test_an_incomplete_export_changes_nothing(copied, tmp_path, capsys):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "orders_dataset.csv").write_text("header\no9\n")
+    raw, lake = tmp_path / "raw", tmp_path / "lake"
+    where = {"warehouse": copied.location, "name": copied.name}
+    assert run_command("refresh", raw=raw, lake=lake, **where) == 2
+    assert run_command("publish", raw=raw, lake=lake) == 2
+    assert run_command("convert", raw=raw, processed=lake) == 2
+    assert "has no file for order_items, order_payments" in capsys.readouterr().err
+    assert not lake.exists() and copied["shop_orders"].count() == 2
+    assert run_command("publish", "--allow-missing", raw=raw, lake=lake) == 0
+
+
+def test_a_load_that_fails_in_mid_write_leaves_the_old_rows(spark, built, copied):
+    def renamed(table: str, fails_at: int):
+        name = F.when(F.col("id") == fails_at, F.raise_error("disk full")).otherwise("new")
+        first, *others = built[table].schema.fields
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in others)
+        return spark.range(0, 40, 1, 2).select(name.alias(first.name), *nulls)
+
+    with pytest.raises(Exception, match="disk full"):
+        sound, failing = renamed("shop_orders", -1), renamed("sellers", 39)
+        copied.load_sources({"shop_orders": sound, "sellers": failing})
+    reattached = Warehouse(spark, copied.location, f"{copied.name}_again").attach()
+    for table in ("shop_orders", "sellers"):
+        for reader in (copied, reattached, open_tables(spark, copied.location)):
+            assert_same_rows(reader[table], built[table])
+        spark.sql(f"ALTER TABLE {copied.identifier(table)} SET TBLPROPERTIES (same = 1)")
+        copied.load_sources({table: renamed(table, -1)})
+        assert copied[table].count() == 40
+        assert spark.sql(f"SHOW TBLPROPERTIES {copied.identifier(table)}").first().key == "same"
+
+
+def test_a_flat_export_can_be_audited_and_the_audit_can_fail(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    for table, records in SOUND_EXPORT.items():
+        lines = [",".join(INPUT_SCHEMAS[table].names), *records]
+        (tmp_path / "raw" / f"shop_{FLAT_FILE_NAMES[table]}").write_text("\n".join(lines))
+    (tmp_path / "raw" / "vendors.txt").write_text("id\ns1")
+    where = {"raw": tmp_path / "raw", "output": tmp_path}
+    assert run_command("audit", "--strict", **where) == 0
+    assert run_command("audit", "--strict", file="sellers=vendors.*", **where) == 1
+    headers = spark.read.parquet(str(tmp_path / "csv_headers"))
+    assert_same_rows(headers.where("verdict != 'ok'").select("table_name"), [("sellers",)])
+
+
+def test_long_results_come_back_whole(spark, built, tmp_path, capsys):
+    where = {"warehouse": built.location, "name": built.name}
+    run_command("sql", "FROM range(500)", **where)
+    assert capsys.readouterr().out.split() == ["id", *map(str, range(500))]
+    run_command("sql", "FROM range(500)", output=tmp_path / "result", **where)
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 500
+
+
+@pytest.mark.parametrize("name", [model for model in MODELS if model.startswith("stg_")])
+def test_a_staging_job_offers_its_view_by_name(spark, tiny_dir, name):
+    session = spark.newSession()
+    rows = all_jobs()[name](session, tiny_dir)
+    assert_same_rows(session.table(name), rows)
+
+
 def test_the_audit_command_checks_real_files(spark, built, tmp_path, capsys):
     # A deliberately damaged review, whose comment spans two lines.
     damaged = 'r3,o1,4.0,,"two\nlines",,'
@@ -231,7 +325,7 @@ def test_commands_that_land_convert_and_stream(spark, tmp_path):
     write_rows(tmp_path / "delivery.parquet", "raw_csv", records)
     raw = tmp_path / "raw"
     assert run_command("land", delivery=tmp_path / "delivery.parquet", raw=raw) == 0
-    assert run_command("convert", raw=raw, processed=tmp_path / "converted") == 0
+    assert run_command("convert", "--allow-missing", raw=raw, processed=tmp_path / "converted") == 0
     assert run_command("stream", "item-csv", inbox=raw, output=tmp_path / "streamed") == 0
     for folder in ("converted", "streamed"):
         items = spark.read.parquet(str(tmp_path / folder / "order_items"))
