@@ -22,6 +22,8 @@ _UNSEEN = frozenset(
     "audio button canvas dialog iframe label noscript object select svg template video".split()
 )
 _FURNITURE = frozenset("aside footer form header menu nav".split())
+_WRAPPERS = frozenset("article div form main section".split())
+_LINK_GROUPS = frozenset("div ol section td ul".split())
 # The open elements that a start tag ends although they have no end tag.
 _ENDS = {
     "li": ("li",),
@@ -44,7 +46,7 @@ _CONTENT_WORDS = frozenset("article body content entry main post story text".spl
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(script|style|textarea|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+      | <(script|style|textarea|title)(?=[\s/>])(.*?)(?:</\1\s*>|\Z)
       | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)
         (?P<attributes>(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)(?:>|\Z)
       | <[!?/][^>]*+(?:>|\Z)""",
@@ -58,6 +60,9 @@ _NUMBER = re.compile(r"\d+")
 # A block counts in full for its own container, and by this factor less for each one around that.
 DECAY = 0.6
 ARTICLE_BONUS, NAME_BONUS, HEADLINE_BONUS = 2.0, 1.25, 2.0
+# The headline favours the nearest container around it that has this share of the page's prose.
+STORY_SHARE = 0.2
+MENU_LINKS, MENU_OTHER_CHARS = 3, 30
 MAX_PATH_CHARS = 400
 
 
@@ -76,14 +81,19 @@ class Element:
     is_furniture: bool = False
     in_link: bool = False
     in_article: bool = False
-    has_headline: bool = False
+    has_landmark: bool = False
+    links: int = 0
     chars: int = 0
-    prose: float = 0.0
+    link_chars: int = 0
+    prose: int = 0
+    near_prose: float = 0.0
 
     @property
-    def score(self) -> float:
-        is_story = self.has_headline and self.tag != "body"
-        return self.prose * self.bonus * (HEADLINE_BONUS if is_story else 1.0)
+    def is_menu(self) -> bool:
+        """Whether this is a list or box of several links and next to nothing else."""
+        is_group = self.tag in _LINK_GROUPS and self.links >= MENU_LINKS and not self.has_landmark
+        other_chars = self.chars - self.link_chars
+        return is_group and other_chars <= min(self.link_chars / 2, MENU_OTHER_CHARS)
 
 
 class PageLayout:
@@ -93,6 +103,7 @@ class PageLayout:
         self._elements = [Element("body", None, "", 0)]
         self._open, self._open_tags = self._elements[:], Counter()
         self._blocks: list[list[tuple[Element, str]]] = [[]]
+        self._title = ""
         self._read(markup)
         self._mark_furniture()
         self._containers = self._score_containers()
@@ -118,8 +129,10 @@ class PageLayout:
             if match.start() > done:
                 self._add_text(markup[done : match.start()])
             done = match.end()
-            _, is_end, tag, attributes = match.groups()
-            if is_end:
+            raw_tag, raw_text, is_end, tag, attributes = match.groups()
+            if raw_tag and raw_tag.lower() == "title":
+                self._title += " ".join(_decoded(raw_text).split())
+            elif is_end:
                 self._end_tag(tag.lower())
             elif tag:
                 self._start_tag(tag.lower(), attributes)
@@ -166,28 +179,45 @@ class PageLayout:
         root, *inner = self._elements
         for element in reversed(inner):
             element.parent.chars += element.chars
-            element.parent.has_headline |= element.has_headline
+            element.parent.link_chars += element.chars if element.in_link else element.link_chars
+            element.parent.links += element.links + (element.tag == "a")
+            element.parent.has_landmark |= element.has_landmark
         for element in inner:
             # An article's own header, or a form or the like around the whole page, is no furniture.
-            wraps_page = element.tag in ("div", "form", "section", "main", "article")
-            if element.has_headline and (
-                element.in_article or (wraps_page and 2 * element.chars > root.chars)
-            ):
+            wraps_page = element.tag in _WRAPPERS and 2 * element.chars > root.chars
+            if element.has_landmark and (element.in_article or wraps_page):
                 element.is_furniture = False
-            element.is_furniture |= element.parent.is_furniture
+            element.is_furniture |= element.parent.is_furniture or element.is_menu
 
     def _score_containers(self) -> list[Element]:
-        for element in self._elements:
-            element.has_headline = element.tag == "h1" and not element.is_furniture
         for block in self._blocks:
             for element, text in block:
                 if not element.is_furniture and not element.in_link:
                     element.prose += len(text.strip())
+                    element.near_prose = element.prose
         for element in self._elements[:0:-1]:
-            element.parent.prose += element.prose * (DECAY if element.tag in _CONTAINERS else 1.0)
-            element.parent.has_headline |= element.has_headline
+            parent = element.parent
+            is_apart = element.tag in _CONTAINERS and not parent.in_article
+            parent.prose += element.prose
+            parent.near_prose += element.near_prose * (DECAY if is_apart else 1.0)
+
+        story, least = self._headline(), STORY_SHARE * self._elements[0].prose
+        while story and (story.tag not in _CONTAINERS or story.prose < least):
+            story = story.parent
+        if story and story.parent:
+            story.bonus *= HEADLINE_BONUS
         return [each for each in self._elements if each.tag in _CONTAINERS and each.prose > 0]
 
+    def _headline(self) -> Element | None:
+        """The longest heading that the page's title repeats, or else the longest `h1`."""
+
+        def claim(heading: Element) -> tuple[bool, bool, int]:
+            in_title = _block_text(self._blocks[heading.first]) in self._title
+            return in_title, in_title or heading.tag == "h1", heading.prose
+
+        headings = (each for each in self._elements if each.tag in ("h1", "h2") and each.prose)
+        return max(headings, key=claim, default=None)
+
 
 def _element(tag: str, attributes: str, parent: Element, first: int) -> Element:
     element = Element(tag, parent, parent.path, first)
@@ -195,7 +225,7 @@ def _element(tag: str, attributes: str, parent: Element, first: int) -> Element:
     element.is_furniture = tag in _FURNITURE
     element.in_link = parent.in_link or tag == "a"
     element.in_article = parent.in_article or tag == "article"
-    element.has_headline = tag in ("h1", "main")
+    element.has_landmark = tag in ("h1", "main")
     step = tag
     if attributes:
         given = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)}
@@ -219,7 +249,7 @@ def _element(tag: str, attributes: str, parent: Element, first: int) -> Element:
 
 
 def _score(element: Element) -> float:
-    return element.score
+    return element.near_prose * element.bonus
 
 
 def _decoded(text: str) -> str:

@@ -41,6 +41,11 @@ def site_page(number: int, article: str, chatter: str) -> str:
         f'<TITLE>x</TITLE><DIV title="a>b">{STORY}<script>a="</div><p>x"</script><!-- <p>x -->',
         f"<div><ul>{f'<li><a href=/>{TWO}</a>' * 9}</ul></div><div>{STORY}</div>",
         f'<article class="post tag-social category-search comments-open">{STORY}</article>{TWO}',
+        f"<div><div>{STORY}</div><div><p>{ONE}<p>{TWO}</div><div>{TWO}</div></div>",
+        f"<div>{STORY}<div>Also: {'<a href=/>Another story</a> | ' * 4}</div></div>",
+        f"<article><h1>Title</h1><div><div><div><div><p>{ONE}<p>{TWO}</article><div>x",
+        f"<title>Title</title><div><h1>The Site</h1><div>{STORY.replace('h1', 'h2')}</div><div>x",
+        f"<table><tr><td>{'<a href=/>Menu</a><br>' * 9}<td>{STORY}<td>{TWO}</table>",
     ],
 )
 def test_the_story_is_found_in_common_layouts(page):
