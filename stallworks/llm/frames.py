@@ -24,11 +24,15 @@ def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores. A large one comes in enough splits already."""
+def spread(rows: DataFrame, *order: str) -> DataFrame:
+    """Deal a small input out to all cores. A large one comes in enough splits already.
+
+    Shuffled rows arrive as they happen to; name columns to put them in a repeatable `order`.
+    """
     if not SPREAD_FROM_BYTES <= input_bytes(rows) <= SPREAD_UP_TO_BYTES:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    dealt = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return dealt.sortWithinPartitions(*order) if order else dealt
 
 
 def boxed(rows: DataFrame, **working: Column) -> DataFrame:

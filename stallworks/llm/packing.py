@@ -48,7 +48,7 @@ def pack_documents(
         F.col(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text")
     )
     # Stored, so that both passes see the same partitions whichever tasks are run again.
-    tokens = materialize(_tokenize(spread(texts), read_tokenizer(tokenizer_path), end_id))
+    tokens = materialize(_tokenize(spread(texts, "doc_id"), read_tokenizer(tokenizer_path), end_id))
 
     doc_tokens = (F.length("ids") / ID_BYTES).cast("long")
     first = F.col("part_offset") + F.col("offset_in_part")
