@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from stallworks.plain_sql import plain_sql
 from stallworks.session import configure
-from stallworks.sources.schemas import INPUT_SCHEMAS
+from stallworks.sources.schemas import INPUT_SCHEMAS, SOURCE_SCHEMAS, TIME
 
 Result = DataFrame | pa.Table | Iterable[tuple]
 
@@ -72,6 +72,21 @@ def duck(data_dir: str, *statements: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def write_typed_export(data_dir: str, target: Path) -> str:
+    """Write the tables of a delivery, typed by the second engine, as a folder of inputs."""
+    folder = write_inputs(target)
+    typed = duck(data_dir, "typed_records")
+    for table, schema in SOURCE_SCHEMAS.items():
+        types = ("timestamptz" if f.dataType == TIME else f.dataType.simpleString() for f in schema)
+        columns = ", ".join(
+            f"cells[{position}]::{kind} AS {name}"
+            for position, (name, kind) in enumerate(zip(schema.names, types), 1)
+        )
+        rows = f"SELECT {columns} FROM typed_records WHERE table_name = '{table}'"
+        typed.execute(f"COPY ({rows}) TO '{folder}/{table}.parquet'")
+    return folder
+
+
 def stated(data_dir: str, name: str) -> pa.Table:
     """What the plain SQL statement `name` gives on a folder of inputs."""
     return duck(data_dir).sql(plain_sql(name)).to_arrow_table()

@@ -7,24 +7,13 @@ import pytest
 from stallworks.plans.refresh import warehouse_full_refresh, warehouse_refresh_restart
 from stallworks.quality.audits import staging_drop_audit
 from stallworks.quality.deliveries import column_drift, csv_reject_quarantine
-from stallworks.sources.schemas import SOURCE_SCHEMAS, TIME
-from tests.support import assert_same_rows, duck, rows_of, stated, write_inputs
+from stallworks.sources.schemas import SOURCE_SCHEMAS
+from tests.support import assert_same_rows, duck, rows_of, stated, write_typed_export
 
 
 @pytest.fixture(scope="module")
 def export_dir(sample_dir, tmp_path_factory) -> str:
-    """The tables of the sample's delivery, typed by the second engine."""
-    folder = write_inputs(tmp_path_factory.mktemp("export"))
-    typed = duck(sample_dir, "typed_records")
-    for table, schema in SOURCE_SCHEMAS.items():
-        types = ("timestamptz" if f.dataType == TIME else f.dataType.simpleString() for f in schema)
-        columns = ", ".join(
-            f"cells[{position}]::{kind} AS {name}"
-            for position, (name, kind) in enumerate(zip(schema.names, types), 1)
-        )
-        rows = f"SELECT {columns} FROM typed_records WHERE table_name = '{table}'"
-        typed.execute(f"COPY ({rows}) TO '{folder}/{table}.parquet'")
-    return folder
+    return write_typed_export(sample_dir, tmp_path_factory.mktemp("export"))
 
 
 def test_the_full_refresh_answers_as_sql_does_on_the_export(spark, sample_dir, export_dir):
