@@ -22,6 +22,7 @@ _UNSEEN = frozenset(
     "audio button canvas dialog iframe label noscript object select svg template video".split()
 )
 _FURNITURE = frozenset("aside footer form header menu nav".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _WRAPPERS = frozenset("article div form main section".split())
 _LINK_GROUPS = frozenset("div ol section td ul".split())
 # The open elements that a start tag ends although they have no end tag.
@@ -68,7 +69,12 @@ MAX_PATH_CHARS = 400
 
 @dataclass(eq=False)
 class Element:
-    """An element with the blocks `first` up to `end`. Only a container has a `path` of its own."""
+    """An element with the blocks `first` up to `end`. Only a container has a `path` of its own.
+
+    `marks` are the words in its tag and names that suggest furniture, and a landmark is an `h1` or
+    `main`. `prose` counts its characters outside links and furniture, and `near_prose` does so with
+    the `DECAY`.
+    """
 
     tag: str
     parent: Element | None
@@ -78,9 +84,13 @@ class Element:
     bonus: float = 1.0
     is_named: bool = False
     is_unseen: bool = False
+    marks: frozenset[str] = frozenset()
     is_furniture: bool = False
     in_link: bool = False
+    in_code: bool = False
     in_article: bool = False
+    in_story: bool = False
+    has_heading: bool = False
     has_landmark: bool = False
     links: int = 0
     chars: int = 0
@@ -182,12 +192,14 @@ class PageLayout:
             element.parent.link_chars += element.chars if element.in_link else element.link_chars
             element.parent.links += element.links + (element.tag == "a")
             element.parent.has_landmark |= element.has_landmark
+            element.parent.has_heading |= element.has_heading
         for element in inner:
-            # An article's own header, or a form or the like around the whole page, is no furniture.
+            # A form or the like around most of the page is no furniture, whatever its name.
             wraps_page = element.tag in _WRAPPERS and 2 * element.chars > root.chars
-            if element.has_landmark and (element.in_article or wraps_page):
-                element.is_furniture = False
-            element.is_furniture |= element.parent.is_furniture or element.is_menu
+            holds_story = element.has_landmark and (wraps_page or element.tag == "article")
+            heads_story = element.marks == {"header"} and element.has_heading and element.in_story
+            is_marked = bool(element.marks) and not holds_story and not heads_story
+            element.is_furniture = is_marked or element.is_menu or element.parent.is_furniture
 
     def _score_containers(self) -> list[Element]:
         for block in self._blocks:
@@ -222,24 +234,26 @@ class PageLayout:
 def _element(tag: str, attributes: str, parent: Element, first: int) -> Element:
     element = Element(tag, parent, parent.path, first)
     element.is_unseen = parent.is_unseen or tag in _UNSEEN
-    element.is_furniture = tag in _FURNITURE
     element.in_link = parent.in_link or tag == "a"
+    element.in_code = parent.in_code or tag in ("code", "pre")
     element.in_article = parent.in_article or tag == "article"
-    element.has_landmark = tag in ("h1", "main")
-    step = tag
+    element.has_landmark, element.has_heading = tag in ("h1", "main"), tag in _HEADINGS
+    element.marks, step = _FURNITURE & {tag}, tag
     if attributes:
         given = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)}
         is_hidden = "hidden" in given or given.get("aria-hidden") == "true"
         element.is_unseen |= is_hidden or bool(_HIDING_STYLE.search(given.get("style", "")))
         names = " ".join(given[key] for key in ("class", "id", "role", "itemprop") if key in given)
-        if names:
+        # Headings are named after their text, and parts of code after their syntax.
+        if names and not element.has_heading and not element.in_code:
             words = {word.lower() for word in _NAME_WORD.findall(names)}
-            element.is_furniture |= not words.isdisjoint(_FURNITURE_WORDS)
+            element.marks |= words & _FURNITURE_WORDS
             element.bonus = 1.0 if words.isdisjoint(_CONTENT_WORDS) else NAME_BONUS
             classes = _NUMBER.sub("#", given.get("class") or given.get("id", "")).split()
             step, element.is_named = ".".join([tag, *sorted(set(classes))]), bool(classes)
     if tag == "article":
         element.bonus = ARTICLE_BONUS
+    element.in_story = parent.in_story or tag == "main" or element.bonus > 1
     if tag in _CONTAINERS:
         above = parent.path
         if len(above) > MAX_PATH_CHARS:

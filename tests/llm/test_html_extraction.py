@@ -46,6 +46,9 @@ def site_page(number: int, article: str, chatter: str) -> str:
         f"<article><h1>Title</h1><div><div><div><div><p>{ONE}<p>{TWO}</article><div>x",
         f"<title>Title</title><div><h1>The Site</h1><div>{STORY.replace('h1', 'h2')}</div><div>x",
         f"<table><tr><td>{'<a href=/>Menu</a><br>' * 9}<td>{STORY}<td>{TWO}</table>",
+        f"<main><header><h2 id=search-tips>Title</h2></header><p>{ONE}<p>{TWO}</main>",
+        f"<div><div class=post-header><h1>Title</h1></div>{ONE}<pre><i class=comment>{TWO}</div>",
+        f"<article>{STORY}<aside><h1>Elsewhere</h1></aside><footer>Tags</footer></article>",
     ],
 )
 def test_the_story_is_found_in_common_layouts(page):
