@@ -87,7 +87,7 @@ def cycled_weights(
     docs: DataFrame, cycle: Sequence[float], source_column: str = "source"
 ) -> DataFrame:
     """Each `source` with a `weight`: those of `cycle` in turn, by code point with null last."""
-    sources = docs.select(F.col(source_column).alias("source")).distinct()
+    sources = docs.select(F.col(source_column).cast("string").alias("source")).distinct()
     sources = sources.withColumn("unnamed", F.isnull("source"))
     ranked = OrderedGroups.of(sources, [], ["unnamed", "source"]).annotate(rank=RowNumber()).rows()
     weight = F.lit([float(each) for each in cycle])[(F.col("rank") - 1) % len(cycle)]
