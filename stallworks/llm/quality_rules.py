@@ -63,26 +63,24 @@ def repeated_lines(text: Column) -> Column:
 def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
     """The number of words that lie in a window which the text has twice or more.
 
-    The windows are sorted, so equal ones become neighbours and long texts stay cheap.
+    Sorting makes equal windows neighbours, so long texts stay cheap. All windows are sorted by a
+    hash, and only those that meet there are sorted again by their words.
     """
 
     def spelled(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + step] for step in range(window)))
+        own = F.concat_ws(" ", *_window(words, start, window))
+        return F.struct(own.alias("words"), start.alias("start"))
 
-    def covered(ordered: Column) -> Column:
-        def twins(at: Column) -> Column:
-            starts = ordered[at - 1]["start"], ordered[at]["start"]
-            return F.array(*(start + step for start in starts for step in range(window)))
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.hash(*_window(words, start, window)).cast("long"), 32) + start
 
-        later = F.sequence(F.lit(1), F.size(ordered) - 1)
-        again = F.filter(later, lambda at: ordered[at]["words"] == ordered[at - 1]["words"])
-        return _size(F.array_distinct(F.flatten(F.transform(again, twins))))
+    def covered(twin: Column) -> Column:
+        return F.sequence(twin["start"], twin["start"] + window - 1)
 
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size(words) - window),
-        lambda start: F.struct(spelled(start).alias("words"), start.alias("start")),
-    )
-    return F.when(F.size(words) > window, _let(F.sort_array(windows), covered)).otherwise(0)
+    alike = _with_twin(F.transform(_starts(words, window), hashed), lambda n: F.shiftright(n, 32))
+    starts = F.array_distinct(F.transform(alike, lambda n: n.bitwiseAND(2**32 - 1).cast("int")))
+    equal = _with_twin(F.transform(starts, spelled), lambda each: each["words"])
+    return _size(F.array_distinct(F.flatten(F.transform(equal, covered))))
 
 
 def standard_rules(
@@ -100,7 +98,9 @@ def standard_rules(
         return F.size(words) < min_words
 
     def repeats_words(_: Column, words: Column) -> Column:
-        return 100 * repeated_words(words) > max_repeated_percent * _size(words)
+        limit = max_repeated_percent * _size(words)
+        may_fail = 100 * _most_repeated_words(words) > limit
+        return F.when(may_fail, 100 * repeated_words(words) > limit)
 
     def repeats_lines(text: Column, _: None) -> Column:
         def mostly_repeats(lines: Column) -> Column:
@@ -251,6 +251,37 @@ def _surplus(items: Column) -> Column:
     return _size(items) - _size(F.array_distinct(items))
 
 
+def _numbers(first: int, last: Column) -> Column:
+    """The integers from `first` to `last`; none, rather than a countdown, if `last` is less."""
+    return F.when(last >= first, F.sequence(F.lit(first), last)).otherwise(F.array())
+
+
+def _starts(words: Column, window: int) -> Column:
+    return _numbers(0, F.size(words) - window)
+
+
+def _window(words: Column, start: Column, window: int) -> list[Column]:
+    return [words[start + step] for step in range(window)]
+
+
+def _with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose `key`, by which they sort, another has too. Some are listed twice."""
+
+    def neighbours(ordered: Column) -> Column:
+        later = _numbers(1, F.size(ordered) - 1)
+        again = F.filter(later, lambda at: key(ordered[at]) == key(ordered[at - 1]))
+        return F.flatten(F.transform(again, lambda at: F.array(ordered[at - 1], ordered[at])))
+
+    return _let(F.sort_array(items), neighbours)
+
+
+def _most_repeated_words(words: Column) -> Column:
+    """A bound on `repeated_words` that takes no sort: each repeat adds at most two windows."""
+    starts = _starts(words, REPEAT_WINDOW)
+    hashes = F.transform(starts, lambda start: F.hash(*_window(words, start, REPEAT_WINDOW)))
+    return 2 * REPEAT_WINDOW * _let(hashes, _surplus)
+
+
 def _worded_lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
