@@ -37,6 +37,7 @@ ENDING_LETTERS = 3
 
 # A trainer sends back a whole table of changes, which is worth it for this much stored text.
 BYTES_PER_TRAINER = 16 << 20
+MAX_TRAINERS = 8192
 ROWS_PER_BLOCK = 1024
 
 
@@ -82,8 +83,7 @@ def train_language_model(
     texts = docs.select(text_or_empty(text_column).alias("text"))
     vocabulary = _count_vocabulary(spread(texts), head_words, smoothing)
     softmax = FactoredSoftmax.untrained(vocabulary.slot_mass, table_bits)
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    trainers = max(1, min(cores, math.ceil(input_bytes(texts) / rounds / BYTES_PER_TRAINER)))
+    trainers = min(1 + input_bytes(texts) // (rounds * BYTES_PER_TRAINER), MAX_TRAINERS)
     owners = vocabulary.head["word"][: _owners(vocabulary.head)]
     for number in range(rounds):
         dealt = texts.where(F.pmod(F.xxhash64("text"), rounds) == number).coalesce(trainers)

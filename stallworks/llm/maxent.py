@@ -20,9 +20,13 @@ TOKENS_PER_STEP = 2048
 MAX_LOGIT = 30.0
 
 _BEFORE_TEXT = SLOTS
-_SLOTS_BELOW = FAN_OUT ** np.arange(DEPTH - 1, -1, -1)[:, None]
+_SLOTS_BELOW = FAN_OUT ** np.arange(DEPTH - 1, -1, -1)
 _FIRST_NODE = (FAN_OUT ** np.arange(DEPTH)[:, None] - 1) // (FAN_OUT - 1)
-_NODE_HASHES = combine(np.arange((SLOTS - 1) // (FAN_OUT - 1)))
+_DISTANCES = np.arange(max(map(max, CONTEXTS)) + 1)
+
+# A feature hashes to the sum of one number for its class and one for each slot at its distance.
+_NODE_HASHES = combine(np.arange((SLOTS - 1) // (FAN_OUT - 1))).view(np.int64)
+_SLOT_HASHES = combine(_DISTANCES[:, None], np.arange(SLOTS + 1)).view(np.int64)
 
 
 class FactoredSoftmax(NamedTuple):
@@ -39,7 +43,7 @@ class FactoredSoftmax(NamedTuple):
     @classmethod
     def untrained(cls, slot_mass: np.ndarray, table_bits: int) -> FactoredSoftmax:
         """The model that gives each slot its share of the mass, whatever came before."""
-        levels = [slot_mass.reshape(-1, FAN_OUT, below).sum(axis=2) for below in _SLOTS_BELOW[:, 0]]
+        levels = [slot_mass.reshape(-1, FAN_OUT, below).sum(axis=2) for below in _SLOTS_BELOW]
         mass = np.concatenate(levels)
         totals = mass.sum(axis=1, keepdims=True)
         prior = (mass / np.where(totals > 0, totals, 1.0)).astype(np.float32)
@@ -48,39 +52,42 @@ class FactoredSoftmax(NamedTuple):
 
     def log10_probabilities(self, slots: np.ndarray, per_text: np.ndarray) -> np.ndarray:
         """For each token of consecutive texts, the log probability of its slot in its context."""
-        contexts, found = _context_hashes(slots, per_text), np.empty(len(slots))
+        windows, found = _windows(slots, per_text), np.empty(len(slots))
         for start in range(0, len(slots), TOKENS_PER_STEP):
             step = slice(start, start + TOKENS_PER_STEP)
-            _, shares, chosen = self._predict(slots[step], contexts[:, step])
-            found[step] = np.log10(shares.ravel()[chosen]).reshape(DEPTH, -1).sum(axis=0)
+            _, shares, chosen = self._predict(windows[step])
+            found[step] = np.log10(shares.take(chosen)).reshape(DEPTH, -1).sum(axis=0)
         return found
 
     def learn(
         self, slots: np.ndarray, per_text: np.ndarray, rate: float, random: np.random.Generator
     ) -> None:
         """One pass of minibatch AdaGrad over the tokens, in random order."""
-        contexts, order = _context_hashes(slots, per_text), random.permutation(len(slots))
-        # Seen as complex numbers, the weights are updated two at a time.
-        pairs, pairs_of_row = self.weights.view(np.complex64).ravel(), np.arange(FAN_OUT // 2)
+        windows = _windows(slots, per_text).take(random.permutation(len(slots)), axis=0)
+        # Seen as complex numbers, the columns of weights are updated two at a time.
+        columns = self.weights.view(np.complex64).T
         for start in range(0, len(slots), TOKENS_PER_STEP):
-            step = order[start : start + TOKENS_PER_STEP]
-            rows, gradient, chosen = self._predict(slots[step], contexts[:, step])
+            rows, gradient, chosen = self._predict(windows[start : start + TOKENS_PER_STEP])
             gradient.ravel()[chosen] -= 1
             squared = np.einsum("ij,ij->i", gradient, gradient).astype(np.float64)
+            by_column = np.ascontiguousarray(gradient.view(np.complex64).T)
             for feature in rows:
                 np.add.at(self.squares, feature, squared)
-                size = (-rate / np.sqrt(1 + self.squares[feature])).astype(np.float32)
-                places = feature[:, None] * len(pairs_of_row) + pairs_of_row
-                change = (gradient * size[:, None]).view(np.complex64)
-                np.add.at(pairs, places.ravel(), change.ravel())
+                size = -rate / np.sqrt(1 + self.squares.take(feature).astype(np.float32))
+                for column, change in zip(columns, by_column * size.astype(np.complex64)):
+                    np.add.at(column, feature, change)
 
-    def _predict(self, slots: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _predict(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per level and token: the rows of its features, the softmax, and the place of its pick."""
-        path = slots // _SLOTS_BELOW
-        nodes, picks = _FIRST_NODE + path // FAN_OUT, (path % FAN_OUT).ravel()
-        table_rows = len(self.weights) // len(CONTEXTS)
-        hashed = (contexts[:, None, :] + _NODE_HASHES[nodes]).view(np.int64) & (table_rows - 1)
-        rows = hashed.reshape(len(CONTEXTS), -1) + table_rows * np.arange(len(CONTEXTS))[:, None]
+        slots = np.ascontiguousarray(windows.T, np.int64)
+        path = np.stack([slots[0] // below for below in _SLOTS_BELOW])
+        classes = path // FAN_OUT
+        nodes, picks = _FIRST_NODE + classes, (path - classes * FAN_OUT).ravel()
+        of_class, size = _NODE_HASHES.take(nodes), len(self.weights) // len(CONTEXTS)
+        rows = []
+        for table, distances in enumerate(CONTEXTS):
+            hashed = of_class + sum(_SLOT_HASHES[back].take(slots[back]) for back in distances)
+            rows.append((hashed.ravel() & (size - 1)) + table * size)
 
         logits = self.weights.take(rows[0], axis=0)
         for feature in rows[1:]:
@@ -91,10 +98,9 @@ class FactoredSoftmax(NamedTuple):
         return rows, shares, np.arange(len(picks)) * FAN_OUT + picks
 
 
-def _context_hashes(slots: np.ndarray, per_text: np.ndarray) -> np.ndarray:
-    position = run_positions(per_text)
-    earlier = {
-        distance: np.where(position >= distance, np.roll(slots, distance), _BEFORE_TEXT)
-        for distance in set().union(*CONTEXTS)
-    }
-    return np.stack([combine(*(earlier[distance] for distance in each)) for each in CONTEXTS])
+def _windows(slots: np.ndarray, per_text: np.ndarray) -> np.ndarray:
+    """For each token its own slot, and then those before it from near to far."""
+    slots, position = slots.astype(np.uint16), run_positions(per_text)
+    return np.column_stack(
+        [np.where(position >= back, np.roll(slots, back), _BEFORE_TEXT) for back in _DISTANCES]
+    )
