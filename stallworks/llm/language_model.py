@@ -136,7 +136,7 @@ def _count_vocabulary(texts: DataFrame, head_words: int, smoothing: float) -> Vo
 
     partial = texts.mapInArrow(count, "word string, count long")
     counts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
-    head = _most_frequent(counts, head_words)
+    head = most_frequent(counts, head_words)
     own = head["count"].to_numpy()[: _owners(head)]
 
     slot = OWN_SLOTS + F.crc32(F.right("word", F.lit(ENDING_LETTERS))) % SHARED_SLOTS
@@ -149,7 +149,7 @@ def _count_vocabulary(texts: DataFrame, head_words: int, smoothing: float) -> Vo
     return Vocabulary(counts, head, mass, int(tokens.sum()), int(words.sum()), smoothing)
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> pa.RecordBatch:
+def most_frequent(counts: DataFrame, limit: int) -> pa.RecordBatch:
     """All words above the count that keeps them within `limit`, the most frequent first."""
     by_count = counts.groupBy("count").agg(F.count("*").alias("words"))
     levels = by_count.orderBy(F.desc("count")).limit(limit + 1).toArrow()

@@ -53,7 +53,7 @@ def fit_quality_model(
     """Learn from the texts of those `docs` that have a label of 0 or 1 in `labels`.
 
     Spark computes the `FEATURES` of at most `max_training_rows` labelled texts, chosen by a hash
-    of their ids; the tables are then fitted on the driver. Nothing but the text enters a feature.
+    of their ids; the tables are then fitted in one process. Only the text enters a feature.
 
     Null ids and other labels are left out. An id with several labels gets their mean, and repeats
     of a document count once. Without any label the model scores every text 0.5.

@@ -11,6 +11,7 @@ import pytest
 from stallworks.llm.language_model import OWN_SLOTS, score_documents, train_language_model
 from stallworks.llm.maxent import SLOTS
 from stallworks.llm.queries import language_model_scores
+from stallworks.llm.stored_models import load_language_model, save_language_model
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -88,6 +89,13 @@ def test_odd_rows_and_words_beyond_the_head_are_counted_exactly(spark, training,
     assert all(-math.inf < row.score < 0 for row in scored.collect())
 
 
+def test_a_stored_model_scores_alike(spark, model, tmp_path):
+    save_language_model(spark, model, str(tmp_path))
+    docs = documents(spark, [echoing(7), prose(2, 500, 10**6)])
+    loaded = load_language_model(spark, str(tmp_path))
+    assert_same_rows(score_documents(docs, loaded), score_documents(docs, model))
+
+
 def test_no_rows(spark, model):
     assert score_documents(documents(spark, []), model).isEmpty()
     untaught = train_language_model(documents(spark, []), rounds=1)

@@ -14,6 +14,7 @@ from stallworks.llm.quality_classifier import (
     text_features,
 )
 from stallworks.llm.queries import quality_scores
+from stallworks.llm.stored_models import load_quality_model, save_quality_model
 from tests.llm.corpus import ODD_TEXTS, corpus_tables, documents, identified, prose, with_extras
 from tests.support import assert_same_rows
 
@@ -78,6 +79,14 @@ def test_the_fit_takes_no_more_rows_than_its_bound(labelled, monkeypatch):
     assert 35 <= fit_quality_model(*labelled, max_training_rows=50) <= 50
 
 
+def test_a_stored_model_scores_alike(spark, tmp_path):
+    values = np.random.default_rng(2).random((2000, len(FEATURES)))
+    model = fit_additive_model(values, ((values[:, 0] > 0.5) ^ (values[:, 4] > 0.3)).astype(float))
+    save_quality_model(spark, model, f"{tmp_path}/model")
+    loaded = load_quality_model(spark, f"{tmp_path}/model")
+    assert loaded.probabilities(values) == pytest.approx(model.probabilities(values))
+
+
 def test_no_rows(spark):
     model = fit_quality_model(documents(spark, []), spark.createDataFrame([], LABELS))
     assert classify_quality(documents(spark, []), model).isEmpty()
