@@ -78,10 +78,13 @@ def assemble_sequences(pieces: DataFrame, pad_to: int | None = None, pad_id: int
 
 
 def _tokenize(texts: DataFrame, definition: str, end_id: int) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(definition)
+    shared = texts.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, done = Encoder(shared.value), TaskContext.get().partitionId(), 0
+        # A worker keeps a broadcast value between its tasks, and with it the remembered words.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        encoder, part, done = shared.value["encoder"], TaskContext.get().partitionId(), 0
         for batch in slices(batches):
             ids, lengths = encoder.encode(batch["text"])
             ids = np.insert(ids.astype(ID_TYPE, copy=False), np.cumsum(lengths), end_id)

@@ -15,7 +15,7 @@ from stallworks.llm.words import Words, offsets, run_sums
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 2_000_000
 WORDS_PER_CALL = 256
 
 # A word put after each of the words that are encoded in one call, to tell their ids apart.
@@ -45,7 +45,7 @@ class Encoder:
         by_word = self._encode_each(_PROBE.split()).flatten()
         self._ignores_white_space = by_word.to_pylist() == self._ids(_PROBE)
         self._divider = self._ids(_DIVIDER)
-        self._forget()
+        self._words, self._word_ids = pa.array([], pa.large_string()), self._encode_each([])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many of them each text has."""
@@ -56,14 +56,14 @@ class Encoder:
         ids = self._recall(words.distinct.cast(pa.large_string())).take(words.index)
         return ids.flatten().to_numpy(), run_sums(ids.value_lengths().to_numpy(), words.per_text)
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._word_ids = self._encode_each([])
-
     def _recall(self, words: pa.Array) -> pa.LargeListArray:
         if len(self._words) > REMEMBERED_WORDS:
-            self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+            # Frequent words were met early, so it is the later half that goes.
+            kept = slice(REMEMBERED_WORDS // 2)
+            self._words, self._word_ids = self._words[kept], self._word_ids[kept]
+        asked_as = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[asked_as.drop_null().to_numpy()] = pc.indices_nonzero(asked_as.is_valid())
         is_new = places < 0
         places[is_new] = len(self._words) + np.arange(is_new.sum())
         new = words.filter(is_new)
