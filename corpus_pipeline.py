@@ -6,18 +6,24 @@ tables. All but the last return the columns of the documents.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallworks.llm.frames import boxed, spread, unboxed
 from stallworks.llm.jaccard_join import drop_near_duplicates
 from stallworks.llm.mixing import cycled_weights, plan_mixture, repeat_documents
-from stallworks.llm.packing import pack_documents
+from stallworks.llm.packing import assemble_sequences, pack_documents
 from stallworks.llm.quality_classifier import filter_by_quality, fit_quality_model
 from stallworks.llm.quality_rules import filter_by_rules
 from stallworks.llm.queries import SOURCE_WEIGHT_CYCLE, read_table, training_labels
 from stallworks.llm.words import word_count
 from stallworks.scratch import Relay
+from stallworks.session import build_session
+
+SEQUENCE_LENGTH = 2048
 
 
 def keep_classified_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +55,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of sequences of 2048 tokens, with their token ids and a checksum of those."""
-    return pack_documents(docs).withColumn("ids_crc32", F.crc32("token_ids"))
+    """The pieces of the training sequences, with their token ids and a checksum of those."""
+    return pack_documents(docs, SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 STAGES = [
@@ -72,3 +78,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         relay.advance(lambda docs: stage(spark, docs, sf_dir))
     return relay.rows
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and store whole padded sequences."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the documents and their labels")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    args = parser.parse_args(argv)
+    pieces = run(build_session("corpus-pipeline"), args.data)
+    assemble_sequences(pieces, pad_to=SEQUENCE_LENGTH).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
