@@ -7,7 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main, run
 from stallworks.llm.jaccard_join import similar_documents
 from stallworks.llm.packing import pack_documents
 from stallworks.scratch import SHARED_FOLDER_SETTING, materialize
@@ -75,6 +75,13 @@ def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tiny_dir):
     }
 
 
+def test_the_command_stores_padded_sequences(spark, corpus_dir, tmp_path):
+    main([f"--data={corpus_dir}", f"--output={tmp_path}/sequences"])
+    sequences = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    assert sorted(row.sequence_id for row in sequences) == list(range(len(sequences)))
+    assert {len(row.token_ids) for row in sequences} == {4 * 2048}
+
+
 @pytest.mark.parametrize("operator", [pack_documents, similar_documents])
 def test_tasks_that_are_lost_and_run_again_change_nothing(spark, operator):
     def fail_once(batches):
