@@ -6,7 +6,7 @@ import functools
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallworks.session import concurrently
@@ -95,6 +95,20 @@ def refuse_hidden_files(spark: SparkSession, folder: str, pattern: str = FILE_PA
         raise ValueError(f"rename {', '.join(hidden)} in {folder}: Spark cannot read such names")
 
 
+def listing_options(pattern: str = FILE_PATTERN) -> dict[str, str]:
+    """Have Spark list matching files at any depth, for `lies_directly_in` to choose from.
+
+    Otherwise a subfolder named like a partition would be read in place of the folder's own files.
+    """
+    return {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
+
+
+def lies_directly_in(spark: SparkSession, folder: str, path: Column) -> Column:
+    """Whether the path of a file below a folder leads through no subfolder."""
+    depth = len(re.findall("[^/]+", Store(spark, folder).qualified(folder)))
+    return F.regexp_count(path, F.lit("[^/]+")) == depth + 1
+
+
 def _find_export(
     spark: SparkSession, raw_dir: str, files: Mapping[str, str], allow_missing: bool
 ) -> dict[str, DataFrame]:
@@ -121,7 +135,8 @@ def _find_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame | N
     if not Store(spark, folder).has_match(folder, pattern):
         return None
     refuse_hidden_files(spark, folder, pattern)
-    return spark.read.text(_literal(folder), lineSep="\n", pathGlobFilter=pattern)
+    lines = spark.read.text(_literal(folder), lineSep="\n", **listing_options(pattern))
+    return lines.where(lies_directly_in(spark, folder, F.col("_metadata.file_path")))
 
 
 def _typed(lines: DataFrame, table: str) -> DataFrame:

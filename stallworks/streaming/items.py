@@ -16,8 +16,12 @@ from stallworks.models.tables import open_tables
 from stallworks.operators.joins import referred_to
 from stallworks.scratch import materialize
 from stallworks.session import concurrently
-from stallworks.sources.csv_files import read_csv_files, refuse_hidden_files
-from stallworks.sources.csv_format import FILE_PATTERN
+from stallworks.sources.csv_files import (
+    lies_directly_in,
+    listing_options,
+    read_csv_files,
+    refuse_hidden_files,
+)
 from stallworks.sources.parquet import read_input
 from stallworks.sources.raw_zone import unpack_for_reading
 from stallworks.sources.schemas import SOURCE_SCHEMAS
@@ -52,8 +56,9 @@ class ItemCsvIngest(StreamJob):
 
     def _writers(self) -> Iterator[tuple[str, DataStreamWriter]]:
         refuse_hidden_files(self.spark, self._folder)
-        files = self._watch(self._folder, self._FILES, "binaryFile", pathGlobFilter=FILE_PATTERN)
-        yield "order_items", files.select("path").writeStream.foreachBatch(self._ingest)
+        files = self._watch(self._folder, self._FILES, "binaryFile", **listing_options())
+        paths = files.select("path").where(lies_directly_in(self.spark, self._folder, files.path))
+        yield "order_items", paths.writeStream.foreachBatch(self._ingest)
 
     def _ingest(self, files: DataFrame, batch_id: int) -> None:
         refuse_hidden_files(self.spark, self._folder)
@@ -97,8 +102,9 @@ class ItemRevenue(StreamJob):
             return materialize(referred_to(self.tables[table], items, keys[table]))
 
         facts = item_facts(items, *concurrently(self.spark, needed, keys))
+        self._facts.write(facts, batch_id)
         revenue = (
-            self._facts.write(facts, batch_id)
+            self._facts.read(among=[batch_id])
             .groupBy(purchase_month(), CATEGORY)
             .agg(F.count("*").alias("item_count"), F.sum("total_item_value").alias("revenue"))
         )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stallworks.operators.merge import replace_rows
 from stallworks.scratch import materialize, scratch_scope
-from stallworks.sources.parquet import PartitionedTable, read_or_empty, save_table
+from stallworks.sources.parquet import PartitionedTable, no_rows, read_or_empty, save_table
 from stallworks.sources.store import Store
 
 
@@ -55,30 +55,42 @@ def each_new_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None]) ->
 
 
 class BatchLog:
-    """A table that grows by one folder per batch. A batch that is run again replaces its own."""
+    """A table that grows by one folder per batch. A batch that is run again replaces its own.
+
+    With `partition_by`, the batches' folders lie inside one folder for each value of that column.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
         self._partition_by = partition_by
 
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows of a batch and return them as stored."""
-        folder = f"{self._path}/batch_id={batch_id}"
-        rows.write.mode("overwrite").partitionBy(*self._partition_by).parquet(folder)
-        return self._spark.read.schema(self._schema).parquet(folder)
-
-    def scan(self, before_batch: int | None = None) -> DataFrame:
-        """All rows with their `batch_id`, or those of the batches before the given one."""
-        rows = read_or_empty(self._spark, self._path, f"{self._schema}, batch_id bigint")
-        return rows if before_batch is None else rows.where(F.col("batch_id") < before_batch)
-
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """The rows of `scan` as they were written."""
-        return self.scan(before_batch).drop("batch_id")
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of a batch."""
+        if self._partition_by is None:
+            save_table(rows, f"{self._path}/batch_id={batch_id}")
+        else:
+            writer = rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+            writer.option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(self._partition_by, "batch_id").parquet(self._path)
+
+    def read(self, before_batch: int | None = None, among: Iterable | None = None) -> DataFrame:
+        """All rows, or those of the batches before the given one.
+
+        `among` names the values of the outer folders to read; the others are not even listed.
+        """
+        outer = f"{self._path}/{self._partition_by or 'batch_id'}"
+        folders = [self._path] if among is None else [f"{outer}={value}" for value in among]
+        folders = list(filter(Store(self._spark, self._path).exists, folders))
+        if not folders:
+            return no_rows(self._spark, self._schema)
+        reader = self._spark.read.schema(f"{self._schema}, batch_id bigint")
+        rows = reader.option("basePath", self._path).parquet(*folders)
+        earlier = rows if before_batch is None else rows.where(F.col("batch_id") < before_batch)
+        return earlier.drop("batch_id")
 
 
 class RunningTotals:

@@ -98,6 +98,13 @@ def test_a_file_that_spark_would_skip_is_refused(spark, tmp_path, name):
         read_csv_table(spark, str(tmp_path), "sellers")
 
 
+def test_a_subfolder_named_like_a_partition_hides_nothing_and_adds_nothing(spark, tmp_path):
+    write_file(tmp_path / "a.csv", SELLER_HEADER, "own")
+    write_file(tmp_path / "year=2017" / "a.csv", SELLER_HEADER, "archived")
+    sellers = read_csv_table(spark, str(tmp_path), "sellers")
+    assert_same_rows(sellers.select("seller_id"), [("own",)])
+
+
 @pytest.fixture
 def remote_dir(spark, tmp_path) -> str:
     """The test's folder under a scheme that only Hadoop reaches, in place of a remote store."""
