@@ -89,7 +89,7 @@ class ReviewMatcher(StreamJob):
         schema = (
             "order_id string, moment timestamp, review_id string, review_score int, period bigint"
         )
-        return BatchLog(self.spark, self._path("events"), schema, ("period",))
+        return BatchLog(self.spark, self._path("events"), schema, "period")
 
     @property
     def _matches(self) -> BatchLog:
@@ -119,7 +119,7 @@ class ReviewMatcher(StreamJob):
     def _match_batch(self, new: DataFrame, batch_id: int) -> None:
         periods = [row.period for row in new.select("period").distinct().collect()]
         nearby = sorted({period + step for period in periods for step in (-1, 0, 1)})
-        earlier = self._events.read(before_batch=batch_id).where(F.col("period").isin(nearby))
+        earlier = self._events.read(before_batch=batch_id, among=nearby)
         pairs = _pairs(new, earlier.unionByName(new)).union(_pairs(earlier, new))
         self._matches.write(pairs, batch_id)
         self._events.write(new.hint("rebalance", "period"), batch_id)
