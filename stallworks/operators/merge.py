@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from stallworks.operators.joins import salted_lookup
 from stallworks.scratch import materialize
-from stallworks.sources.parquet import PartitionedTable, read_or_empty
+from stallworks.sources.parquet import PartitionedTable, save_table
+from stallworks.sources.versions import VersionedFolder
 
 
 def replace_rows(table: PartitionedTable, keys: DataFrame, new_rows: DataFrame) -> None:
@@ -65,18 +66,21 @@ def merge_changes(
     """Apply the latest change of each key, unless the table has seen one at least as new.
 
     `rows_after` turns those changes into the rows that their keys have afterwards, none for a
-    deletion. Applied versions are logged in a hidden folder of the table, so an old change that
-    comes in a later call neither overwrites a row nor revives a deleted one. The log is written
+    deletion. Each key's applied version is kept in a hidden folder of the table, so an old change
+    that comes in a later call neither overwrites a row nor revives a deleted one. That is written
     last: after a failure, call again with the same changes.
     """
-    log_path = f"{table.path}/_changes/applied"
-    log = read_or_empty(table.spark, log_path, changes.select(key, *version).schema)
+    log = VersionedFolder(table.spark, f"{table.path}/_changes/applied")
     news = materialize(latest_per_key(changes, key, version))
-    if not log.isEmpty():
-        applied = log.select(key, F.struct(*version).alias("_applied"))
+    versions = news.select(key, *version)
+    if log.exists():
+        before = table.spark.read.schema(versions.schema).parquet(log.current())
+        applied = before.select(key, F.struct(*version).alias("_applied"))
         stale = news.join(applied, key).where(F.struct(*version) <= F.col("_applied"))
         news = materialize(news.join(stale.select(key), key, "left_anti"))
+        versions = before.join(news, key, "left_anti").union(news.select(key, *version))
     if news.isEmpty():
         return
     replace_rows(table, news.select(key), rows_after(news))
-    news.select(key, *version).write.mode("append").parquet(log_path)
+    save_table(versions, log.spare())
+    log.switch()
