@@ -25,7 +25,7 @@ from stallworks.learning.evaluation import (
 from stallworks.learning.stored import apply_model, constant_prediction, store_model
 from stallworks.models.tables import TablesByName, open_tables
 from stallworks.operators.counts import unambiguous_rows, union_all
-from stallworks.operators.joins import lookup
+from stallworks.operators.joins import join_dimensions, lookup
 from stallworks.reports.geography import ZIP, with_distance, zip_locations
 from stallworks.reports.logistics import FULFILMENT_STAGES, delay_days
 from stallworks.scratch import materialize, output_folder
@@ -90,18 +90,22 @@ def order_features(legs: DataFrame, records: DataFrame, in_records: bool = False
     model would learn to trust a short track record, which would contain the answer.
     """
     usual = dict(records.groupBy("stage").agg(F.sum("log_days") / F.sum("orders")).collect())
-    for stage, owner in STAGE_OWNERS.items():
-        orders, log_days = F.col("orders"), F.col("log_days")
+    by_owner = {
+        owner: records.where(records.stage == stage).select(
+            F.col("owner").alias(owner), F.struct("orders", "log_days").alias(f"{stage}_record")
+        )
+        for stage, owner in STAGE_OWNERS.items()
+    }
+    legs = join_dimensions(legs, **by_owner)
+    for stage in STAGE_OWNERS:
+        orders, log_days = F.col(f"{stage}_record.orders"), F.col(f"{stage}_record.log_days")
         if in_records:
             orders -= F.col(stage).isNotNull().cast("int")
             log_days -= F.zeroifnull(F.log1p(stage))
         steadied = (F.zeroifnull(log_days) + PRIOR_ORDERS * usual.get(stage, 0.0)) / (
             F.zeroifnull(orders) + PRIOR_ORDERS
         )
-        record = records.where(records.stage == stage).withColumnRenamed("owner", owner)
-        legs = legs.join(record, owner, "left").select(
-            *legs.columns, F.expm1(steadied).alias(f"usual_{stage}")
-        )
+        legs = legs.withColumn(f"usual_{stage}", F.expm1(steadied))
     distance = F.max("distance_km") / 1000
     promised = F.greatest(F.max("promised_days"), F.lit(0))
     features = (

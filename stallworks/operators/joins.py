@@ -54,6 +54,12 @@ def join_dimensions(rows: DataFrame, **dimensions: DataFrame) -> DataFrame:
     return rows
 
 
+def with_partners(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Like `join_dimensions` with one table, but only the rows that have a partner in it."""
+    marked = dimension.withColumn("_partner", F.lit(True))
+    return join_dimensions(rows, **{key: marked}).where("_partner").drop("_partner")
+
+
 def referred_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The part of `table` that `rows` refer to.
 

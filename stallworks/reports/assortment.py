@@ -14,7 +14,7 @@ from stallworks.models.staging import UNKNOWN_CATEGORY
 from stallworks.models.tables import open_tables
 from stallworks.operators.baskets import Baskets
 from stallworks.operators.graph import basket_pagerank, connected_components
-from stallworks.operators.joins import lookup
+from stallworks.operators.joins import lookup, with_partners
 from stallworks.operators.overlap import similar_sets
 from stallworks.operators.sizes import shuffle_tasks
 from stallworks.scratch import materialize
@@ -66,7 +66,7 @@ def category_sets(
     known = products.where(F.col(CATEGORY) != UNKNOWN_CATEGORY).select("product_id", CATEGORY)
     # The translation table bounds an order's set of categories, however many items it has.
     baskets = materialize(
-        items.join(known.distinct(), "product_id")
+        with_partners(items, known.distinct(), "product_id")
         .groupBy("order_id")
         .agg(F.collect_set(CATEGORY).alias("items"))
         .select("items")

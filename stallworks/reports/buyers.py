@@ -9,7 +9,7 @@ from stallworks.functions.dates import elapsed_hours, month_number
 from stallworks.jobs import job
 from stallworks.models.facts import purchase_month
 from stallworks.models.tables import TablesByName, open_tables
-from stallworks.operators.joins import lookup
+from stallworks.operators.joins import lookup, with_partners
 from stallworks.operators.ordered import GroupSum, OrderedGroups, Previous, RowNumber, RunningSum
 from stallworks.operators.sketches import distinct_sketch
 from stallworks.scratch import materialize, output_folder
@@ -32,7 +32,7 @@ def buyer_orders(tables: TablesByName, *customer_columns: str) -> DataFrame:
     """The staged orders that have a buyer, with that buyer and any further customer columns."""
     customers = tables["stg_customers"].where(F.col(BUYER).isNotNull())
     buyers = customers.select("customer_id", BUYER, *customer_columns).distinct()
-    return tables["stg_orders"].join(buyers, "customer_id")
+    return with_partners(tables["stg_orders"], buyers, "customer_id")
 
 
 def journeys(orders: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from stallworks.functions.geo import great_circle_km
 from stallworks.jobs import job
 from stallworks.models.tables import TablesByName, open_tables
 from stallworks.operators.clustering import fit_centres, nearest_centre
+from stallworks.operators.joins import with_partners
 from stallworks.operators.proximity import SiteIndex
 from stallworks.operators.quantiles import exact_quantiles
 from stallworks.scratch import materialize
@@ -50,7 +51,7 @@ def freight_bands(tables: TablesByName, locations: DataFrame, band_km: int = 100
     """Items with their mean freight and delivery days, by the distance that they travel."""
     customers = tables["stg_customers"].select("customer_id", CUSTOMER_ZIP)
     sellers = tables["stg_sellers"].select("seller_id", SELLER_ZIP)
-    orders = tables["stg_orders"].join(customers, "customer_id")
+    orders = with_partners(tables["stg_orders"], customers, "customer_id")
     # One seller's items of an order travel together, so they are added up before the joins.
     parcels = (
         tables["stg_order_items"]
