@@ -14,7 +14,7 @@ from stallworks.models.changes import PARTIAL_FACTS, merge_order_changes
 from stallworks.models.dictionary import FACT_SCHEMAS
 from stallworks.models.facts import BY_PURCHASE_MONTH, FACT_MODELS
 from stallworks.models.staging import STAGING_MODELS
-from stallworks.models.tables import MARTS_FOLDER, MODELS, SOURCES_FOLDER, fact_rows
+from stallworks.models.tables import MARTS_FOLDER, SOURCES_FOLDER, fact_rows
 from stallworks.operators.joins import referred_to
 from stallworks.operators.merge import replace_rows
 from stallworks.quality.checks import Check, run_checks
@@ -22,7 +22,7 @@ from stallworks.quality.suite import MODEL_CHECKS
 from stallworks.scratch import materialize, output_folder, scratch_scope
 from stallworks.session import concurrently
 from stallworks.sources.parquet import Layout, PartitionedTable, save_table
-from stallworks.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
+from stallworks.sources.schemas import SOURCE_SCHEMAS
 from stallworks.sources.store import Store
 from stallworks.sources.versions import VersionedFolder
 
@@ -124,19 +124,19 @@ class Warehouse:
         return self.spark.read.parquet(f"{self.location}/test_report")
 
     def attach(self) -> Warehouse:
-        """Name whatever has been built at this location and is missing from the catalog."""
+        """Point the names at what is stored at this location now, whoever wrote it."""
 
         def is_named(table: str) -> bool:
             return self.spark.catalog.tableExists(self.identifier(table))
 
-        for table in (*SOURCE_TABLES, *MODELS):
-            if is_named(table):
-                continue
-            if table in STAGING_MODELS:
-                if all(map(is_named, STAGING_MODELS[table].reads)):
-                    self._create_view(table)
-            elif (versions := self._versions(table)).exists():
+        def name_stored(table: str) -> None:
+            if (versions := self._versions(table)).exists():
                 self._register(table, versions.current(), SCHEMAS[table], LAYOUTS.get(table))
+
+        concurrently(self.spark, name_stored, SCHEMAS)
+        for view, model in STAGING_MODELS.items():
+            if not is_named(view) and all(map(is_named, model.reads)):
+                self._create_view(view)
         return self
 
     def _claim_namespace(self, layer: str) -> None:

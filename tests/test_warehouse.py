@@ -196,7 +196,7 @@ def test_a_load_that_fails_in_mid_write_leaves_the_old_rows(spark, built, copied
             assert_same_rows(reader[table], built[table])
         spark.sql(f"ALTER TABLE {copied.identifier(table)} SET TBLPROPERTIES (same = 1)")
         copied.load_sources({table: renamed(table, -1)})
-        assert copied[table].count() == 40
+        assert copied[table].count() == reattached.attach()[table].count() == 40
         assert spark.sql(f"SHOW TBLPROPERTIES {copied.identifier(table)}").first().key == "same"
 
 
