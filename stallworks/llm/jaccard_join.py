@@ -5,8 +5,7 @@
 3. A text with more shingles of its own than a partner may miss has none, and stops here. The
    others are indexed by the signatures of their prefix: rare shingles alone, frequent ones in
    combinations.
-4. Texts that meet on a signature are verified on their full sets: pair by pair where few meet, and
-   by tiles of a matrix product where a crowd does. A tile returns one row per text, never a pair.
+4. Texts that meet on a signature are verified on their full sets; see `jaccard_links`.
 """
 
 from __future__ import annotations
@@ -17,17 +16,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallworks.llm.frames import boxed, join_summary, text_or_empty, unboxed
-from stallworks.llm.shingles import (
-    RARE_TEXTS,
-    least_overlap,
-    overlap_matrix,
-    prefix_signatures,
-    shingle_sets,
-)
+from stallworks.llm.jaccard_links import verified_links
+from stallworks.llm.shingles import least_overlap, prefix_signatures, shingle_sets
 from stallworks.llm.words import equal_runs, offsets, run_sums
 from stallworks.operators.graph import connected_components
 from stallworks.operators.joins import lookup
@@ -37,10 +31,6 @@ from stallworks.scratch import materialize, materialize_alone
 CHUNK_BYTES = 3 << 20
 COUNTER_BYTES = 8 << 20
 
-# The most that one side of a tile should hold.
-BLOCK_TEXTS = 768
-BLOCK_SHINGLES = 400_000
-
 _KEY, _COUNT = np.dtype("<u4"), np.dtype("<u2")
 _PACKED = "chunk int, counter int, keys binary, counts binary"
 
@@ -64,10 +54,9 @@ def similar_documents(
     that share an id are still judged by their own texts. Other columns are ignored, and no rows
     give no rows.
     """
-    groups = _text_groups(docs, shingle_words, percent, id_column, text_column)
-    doc_id = F.col(id_column).cast("long").alias("doc_id")
-    members = docs.select(doc_id, _fingerprint(text_column).alias("fingerprint"))
-    return members.join(groups, "fingerprint").select(
+    rows = _keyed(docs, id_column, text_column)
+    groups = _text_groups(rows, shingle_words, percent, count_links=True)
+    return rows.join(groups, "fingerprint").select(
         "doc_id",
         "n_shingles",
         F.expr("if(n_shingles > 0, component_id, doc_id) AS component_id"),
@@ -83,35 +72,29 @@ def drop_near_duplicates(
     text_column: str = "text",
 ) -> DataFrame:
     """Keep one row of each component of `similar_documents`, that with the least id, unchanged."""
-    groups = _text_groups(docs, shingle_words, percent, id_column, text_column)
-    linked = groups.where("n_links > 0")
+    rows = _keyed(docs, id_column, text_column)
+    linked = _text_groups(rows, shingle_words, percent, count_links=False).where("n_links > 0")
     kept = linked.where("is_first").select("fingerprint", "component_id")
-    rows = boxed(docs, fingerprint=_fingerprint(text_column), doc_id=F.col(id_column).cast("long"))
     alone = join_summary(rows, linked.select("fingerprint"), "fingerprint", "left_anti")
     first = join_summary(rows, kept, "fingerprint").where("doc_id <=> component_id")
     return unboxed(alone).union(unboxed(first.dropDuplicates(["fingerprint"])))
 
 
-def _fingerprint(text_column: str) -> Column:
-    return F.unhex(F.substring(F.sha2(text_or_empty(text_column), 256), 1, 32))
+def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    text = text_or_empty(text_column)
+    fingerprint = F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+    return boxed(docs, fingerprint=fingerprint, doc_id=F.col(id_column).cast("long"), text=text)
 
 
-def _text_groups(
-    docs: DataFrame, width: int, percent: int, id_column: str, text_column: str
-) -> DataFrame:
+def _text_groups(rows: DataFrame, width: int, percent: int, count_links: bool) -> DataFrame:
     """One row per distinct text; that of a component's least id `is_first`."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be positive, and percent from 1 to 100")
-    rows = docs.select(
-        _fingerprint(text_column).alias("fingerprint"),
-        F.col(id_column).cast("long").alias("doc_id"),
-        text_or_empty(text_column).alias("text"),
-    )
 
     def groups() -> DataFrame:
-        signed = _signed_texts(rows, width, percent)
+        signed = _signed_texts(rows.drop("row"), width, percent)
         texts = materialize(signed.withColumn("node", F.monotonically_increasing_id()))
-        links = materialize(_links(texts.where("size(signatures) > 0"), percent))
+        links = materialize(verified_links(texts, percent, count_links))
         partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
         placed = materialize(
             texts.select("node", "fingerprint", "first_id", "copies", "size")
@@ -129,7 +112,7 @@ def _text_groups(
             "coalesce(first.fingerprint = fingerprint, true) AS is_first",
         )
 
-    return materialize_alone(docs.sparkSession, groups)
+    return materialize_alone(rows.sparkSession, groups)
 
 
 def _signed_texts(rows: DataFrame, width: int, percent: int) -> DataFrame:
@@ -161,7 +144,7 @@ def _signed_texts(rows: DataFrame, width: int, percent: int) -> DataFrame:
         .cogroup(answers.groupBy("chunk"))
         .applyInArrow(
             sign,
-            "fingerprint binary, first_id long, copies long, size long, unshared long, "
+            "fingerprint binary, first_id long, copies long, size long, typical double, "
             "shared array<long>, signatures map<long, long>",
         )
     )
@@ -240,112 +223,7 @@ def _sign_sets(
         signatures[text] = prefix_signatures(shingles[own], frequency[own], size, percent)
     return {
         "size": sizes,
-        "unshared": unshared,
+        "typical": run_sums(np.log(frequency, dtype=np.float32), sizes) / np.maximum(sizes, 1),
         "shared": pa.array(shared, pa.list_(pa.int64())),
         "signatures": pa.array(signatures, pa.map_(pa.int64(), pa.int64())),
     }
-
-
-def _links(texts: DataFrame, percent: int) -> DataFrame:
-    """Rows of a `node`, an `other` of its component, and documents to count as its `partners`.
-
-    A signature of more than `RARE_TEXTS` texts puts them into the crowd of the most typical one.
-    Near copies so come together in a few crowds, however many signatures they share.
-    """
-    signature = F.explode("signatures").alias("signature", "missed")
-    postings = texts.select("node", "size", "unshared", signature)
-    buckets = postings.groupBy("signature").agg(
-        F.count("*").alias("texts"), F.min_by("node", F.struct("unshared", "node")).alias("crowd")
-    )
-    met = materialize(lookup(postings, buckets.where("texts > 1"), "signature", "inner"))
-    is_crowded = F.col("texts") > RARE_TEXTS
-    crowds = materialize(
-        met.where(is_crowded).groupBy("node", "size").agg(F.collect_set("crowd").alias("crowds"))
-    )
-    sets = texts.select("node", "size", "copies", "shared")
-    pairs = _candidate_pairs(met.where(~is_crowded), crowds.drop("size"), percent)
-    return _verify_pairs(pairs, sets, percent).unionByName(_verify_crowds(crowds, sets, percent))
-
-
-def _is_similar(overlap, size, other_size, percent: int):
-    """The Jaccard test in whole numbers, for columns and arrays alike."""
-    return 100 * overlap >= percent * (size + other_size - overlap)
-
-
-def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*(name if name == "signature" else f"other_{name}" for name in rows.columns))
-
-
-def _candidate_pairs(met: DataFrame, crowds: DataFrame, percent: int) -> DataFrame:
-    """The pairs in small buckets that can still be similar, unless a crowd has both texts."""
-    reach = F.expr("least(size - missed, other_size - other_missed)")
-    return (
-        met.join(_as_other(met), "signature")
-        .where("node < other_node")
-        .where(_is_similar(reach, F.col("size"), F.col("other_size"), percent))
-        .select("node", "other_node")
-        .distinct()
-        .join(_as_other(crowds), "other_node", "left")
-        .join(crowds, "node", "left")
-        .where("arrays_overlap(crowds, other_crowds) IS NOT TRUE")
-    )
-
-
-def _verify_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    overlap = F.size(F.array_intersect("shared", "other_shared")).cast("long")
-    return (
-        pairs.join(sets, "node")
-        .join(_as_other(sets), "other_node")
-        .where(_is_similar(overlap, F.col("size"), F.col("other_size"), percent))
-        .selectExpr(
-            "stack(2, node, other_node, other_copies, other_node, other_node, copies)"
-            " AS (node, other, partners)"
-        )
-    )
-
-
-def _verify_crowds(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Cut each crowd into blocks, and give every two blocks to a task as a tile."""
-
-    def verify(tile: pa.Table) -> pa.Table:
-        crowd, low, high = (tile[name][0].as_py() for name in ("crowd", "low", "high"))
-        nodes, sizes, copies = (tile[name].to_numpy() for name in ("node", "size", "copies"))
-        left, right = (np.flatnonzero(tile["block"].to_numpy() == side) for side in (low, high))
-
-        def overlaps(column: str, below: int | None = None) -> np.ndarray:
-            lists = tile[column].combine_chunks()
-            return overlap_matrix(lists.take(left), lists.take(right), below)
-
-        linked = _is_similar(overlaps("shared"), sizes[left, None], sizes[right], percent)
-        # A pair that is in several crowds counts in the first of them.
-        linked &= overlaps("crowds", below=crowd) == 0
-        rows, columns = np.nonzero(np.triu(linked, 1) if low == high else linked)
-        ends = np.concatenate([left[rows], right[columns]])
-        others = np.concatenate([right[columns], left[rows]])
-        partners = np.bincount(ends, copies[others], len(nodes)).astype(np.int64)
-        found = {"node": nodes, "other": _least_reached(nodes, ends, others), "partners": partners}
-        return pa.table(found).filter(partners > 0)
-
-    crowd = F.explode("crowds").alias("crowd")
-    load = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)
-    sizes = crowds.select(crowd, "size").groupBy("crowd").agg(F.ceil(load).alias("blocks"))
-    members = sets.join(crowds.drop("size"), "node").select("*", crowd)
-    return (
-        join_summary(members, sizes, "crowd")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
-        .groupBy("crowd", "low", "high")
-        .applyInArrow(verify, "node long, other long, partners long")
-    )
-
-
-def _least_reached(nodes: np.ndarray, ends: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For each node of a tile, the least one that the links from `ends` to `others` lead to."""
-    ordered, rank = np.unique(nodes, return_inverse=True)
-    ends, others, least = rank[ends], rank[others], np.arange(len(nodes))
-    while (least[ends] != least[others]).any():
-        np.minimum.at(least, least[ends], least[others])
-        while (least[least] != least).any():
-            least = least[least]
-    return ordered[least[rank]]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -85,18 +86,17 @@ def prefix_signatures(
     return signatures
 
 
-def overlap_matrix(left: pa.ListArray, right: pa.ListArray, below: int | None = None) -> np.ndarray:
-    """How many values, or values `below` a limit, each set on the left shares with each right."""
+def overlap_matrix(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    """How many values each set on the left shares with each set on the right."""
     values = [side.flatten().to_numpy() for side in (left, right)]
     common = np.intersect1d(*values)
-    common = common if below is None else common[common < below]
     overlaps = np.zeros((len(left), len(right)), np.int64)
     for ones in zip(*(_incidence(side, own, common) for side, own in zip((left, right), values))):
         overlaps += (ones[0] @ ones[1].T).astype(np.int64)
     return overlaps
 
 
-def _incidence(sets: pa.ListArray, values: np.ndarray, common: np.ndarray):
+def _incidence(sets: pa.ListArray, values: np.ndarray, common: np.ndarray) -> Iterator[np.ndarray]:
     """Which set has which of the `common` values, as matrices of a few columns each."""
     owners = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())
     columns = pc.index_in(values, pa.array(common)).fill_null(-1).to_numpy()

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from stallworks.llm import jaccard_join
+from stallworks.llm import jaccard_join, jaccard_links
 from stallworks.llm.jaccard_join import drop_near_duplicates, similar_documents
 from stallworks.llm.queries import near_duplicate_groups
 from stallworks.llm.shingles import COMMON_TEXTS, RARE_TEXTS, prefix_signatures
@@ -55,7 +55,7 @@ def edited(text: str, edits: int, chance: random.Random) -> str:
 def test_links_equal_brute_force(crowded, monkeypatch, width, percent):
     monkeypatch.setattr(jaccard_join, "CHUNK_BYTES", 40_000)
     monkeypatch.setattr(jaccard_join, "COUNTER_BYTES", 90_000)
-    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 50)
+    monkeypatch.setattr(jaccard_links, "BLOCK_TEXTS", 50)
     chance = random.Random(width)
     groups = [(prose(0, 130), 200), (prose(1, 66), 30)]
     groups += [(prose(n, 20 * n), 5) for n in range(2, 14)]
@@ -63,8 +63,18 @@ def test_links_equal_brute_force(crowded, monkeypatch, width, percent):
     texts += [prose(20, 60) + prose(100 + n, 3 + n % 20) for n in range(60)]
     texts += [" ".join(chance.choices("abc", k=chance.randrange(1, 14))) for _ in range(150)]
     chance.shuffle(texts)
-    found = similar_documents(documents(crowded, texts), width, percent)
-    assert_same_rows(found, brute_force(list(enumerate(texts)), width, percent))
+    docs, expected = documents(crowded, texts), brute_force(list(enumerate(texts)), width, percent)
+    assert_same_rows(similar_documents(docs, width, percent), expected)
+    kept = drop_near_duplicates(docs, width, percent).select("doc_id")
+    assert_same_rows(kept, {(row[2],) for row in expected})
+
+
+def test_a_mass_of_near_copies_is_linked_without_comparing_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_links, "_verify_tile", None)
+    chance, text = random.Random(0), prose(0, 400)
+    docs = documents(spark, [edited(text, 2, chance) for _ in range(10_000)])
+    found = similar_documents(docs, 3, 90).groupBy("component_id", "n_links").count()
+    assert_same_rows(found, [(0, 9999, 10_000)])
 
 
 @pytest.mark.parametrize("percent", [50, 80, 90, 100])
