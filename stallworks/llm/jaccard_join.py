@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from stallworks.llm.frames import boxed, join_summary, text_or_empty, unboxed
 from stallworks.llm.jaccard_links import verified_links
 from stallworks.llm.shingles import least_overlap, prefix_signatures, shingle_sets
-from stallworks.llm.words import equal_runs, offsets, run_sums
+from stallworks.llm.words import offsets, run_sums
 from stallworks.operators.graph import connected_components
 from stallworks.operators.joins import lookup
 from stallworks.scratch import materialize, materialize_alone
@@ -74,10 +74,18 @@ def drop_near_duplicates(
     """Keep one row of each component of `similar_documents`, that with the least id, unchanged."""
     rows = _keyed(docs, id_column, text_column)
     linked = _text_groups(rows, shingle_words, percent, count_links=False).where("n_links > 0")
-    kept = linked.where("is_first").select("fingerprint", "component_id")
-    alone = join_summary(rows, linked.select("fingerprint"), "fingerprint", "left_anti")
-    first = join_summary(rows, kept, "fingerprint").where("doc_id <=> component_id")
-    return unboxed(alone).union(unboxed(first.dropDuplicates(["fingerprint"])))
+    is_first = F.expr("is_first AND doc_id <=> component_id")
+    # Only rows that repeat both a kept id and its text have to meet, for one to be chosen.
+    twins = rows.groupBy("fingerprint", "doc_id").count().where("count > 1")
+    twins = materialize(twins.join(linked, "fingerprint").where(is_first))
+    verdicts = linked.select("fingerprint", "is_first", "component_id")
+    verdicts = verdicts.join(twins.select("fingerprint", "count"), "fingerprint", "left")
+    judged = join_summary(rows, verdicts, "fingerprint", "left")
+    kept = judged.where(F.isnull("is_first") | (is_first & F.isnull("count")))
+    if not twins.isEmpty():
+        repeated = judged.where(is_first & F.isnotnull("count"))
+        kept = kept.union(repeated.dropDuplicates(["fingerprint"]))
+    return unboxed(kept)
 
 
 def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -123,9 +131,8 @@ def _signed_texts(rows: DataFrame, width: int, percent: int) -> DataFrame:
     def list_shingles(chunk: pa.Table) -> pa.Table:
         shingles, _ = shingle_sets(chunk["text"].combine_chunks(), width)
         keys, counts = np.unique(_counting_keys(shingles, counters), return_counts=True)
-        runs = equal_runs(keys >> 32)
-        to = [int(keys[start] >> 32) for start, _ in runs]
-        return _pack([chunk["chunk"][0].as_py()] * len(runs), to, keys, counts, runs)
+        to, lengths = np.unique(keys >> 32, return_counts=True)
+        return _pack(np.full(len(to), chunk["chunk"][0].as_py()), to, keys, counts, lengths)
 
     def sign(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         shingles, sizes = shingle_sets(chunk["text"].combine_chunks(), width)
@@ -188,20 +195,31 @@ def _count_shingles(listed: pa.Table) -> pa.Table:
     codes = pa.array(keys).dictionary_encode().indices.to_numpy()
     totals = np.bincount(codes, counts)[codes]
     is_shared = totals > 1
-    bounds = offsets(run_sums(is_shared, lengths)).tolist()
-    runs = list(zip(bounds, bounds[1:]))
-    answers = _pack(listed["chunk"], listed["counter"], keys[is_shared], totals[is_shared], runs)
-    return answers.filter(np.diff(bounds) > 0)
+    lengths = run_sums(is_shared, lengths)
+    chunks, counters = listed["chunk"].to_numpy(), listed["counter"].to_numpy()
+    return _pack(chunks, counters, keys[is_shared], totals[is_shared], lengths).filter(lengths > 0)
 
 
-def _pack(chunks, counters, keys: np.ndarray, counts: np.ndarray, runs: list) -> pa.Table:
-    keys, counts = keys.astype(_KEY), np.minimum(counts, np.iinfo(_COUNT).max).astype(_COUNT)
+def _pack(
+    chunks: np.ndarray,
+    counters: np.ndarray,
+    keys: np.ndarray,
+    counts: np.ndarray,
+    lengths: np.ndarray,
+) -> pa.Table:
+    """One row for each run of keys that goes between a chunk and a counter."""
+
+    def in_runs(values: np.ndarray) -> pa.Array:
+        bounds = (offsets(lengths) * values.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(values)]
+        return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
     return pa.table(
         {
-            "chunk": np.asarray(chunks, np.int32),
-            "counter": np.asarray(counters, np.int32),
-            "keys": pa.array([keys[start:end].tobytes() for start, end in runs], pa.binary()),
-            "counts": pa.array([counts[start:end].tobytes() for start, end in runs], pa.binary()),
+            "chunk": chunks.astype(np.int32),
+            "counter": counters.astype(np.int32),
+            "keys": in_runs(keys.astype(_KEY)),
+            "counts": in_runs(np.minimum(counts, np.iinfo(_COUNT).max).astype(_COUNT)),
         }
     )
 

@@ -6,11 +6,12 @@ import random
 import numpy as np
 import pytest
 
-from stallworks.llm import jaccard_join, jaccard_links
+from stallworks.llm import frames, jaccard_join, jaccard_links
 from stallworks.llm.jaccard_join import drop_near_duplicates, similar_documents
 from stallworks.llm.queries import near_duplicate_groups
 from stallworks.llm.shingles import COMMON_TEXTS, RARE_TEXTS, prefix_signatures
 from stallworks.plain_sql import plain_sql
+from stallworks.scratch import materialize
 from tests.llm.corpus import (
     ODD_TEXTS,
     corpus_tables,
@@ -20,7 +21,7 @@ from tests.llm.corpus import (
     prose,
     with_extras,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, final_plan
 
 
 def brute_force(rows: list[tuple], width: int, percent: int) -> list[tuple]:
@@ -116,6 +117,15 @@ def test_odd_rows(spark):
     assert_same_rows(kept, [(*row, *docs.columns[2:]) for row in survivors])
 
 
+def test_too_many_groups_to_broadcast_cost_one_shuffle_of_the_documents(crowded, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    chance = random.Random(0)
+    texts = [edited(prose(0, 300), 1, chance) for _ in range(40)] + [prose(1, 50), "", ""]
+    kept = drop_near_duplicates(materialize(documents(crowded, texts)))
+    assert_same_rows(kept, [(number, texts[number]) for number in (0, 40, 41, 42)])
+    assert final_plan(kept).count("text:string") == 1
+
+
 def test_no_rows(spark):
     assert similar_documents(documents(spark, [])).isEmpty()
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
