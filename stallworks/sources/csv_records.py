@@ -46,7 +46,6 @@ def read_records(text_files: DataFrame, file: Column | None = None) -> DataFrame
     `file` must tell the files apart, and is a short hash of the path by default. A carriage return
     before a record's line feed belongs to the line end.
     """
-    configure(text_files.sparkSession)
     line = F.col("value")
     lines = text_files.select(
         (F.hex(F.xxhash64("_metadata.file_path")) if file is None else file).alias("file"),
@@ -92,6 +91,7 @@ def _split_edges(lines: DataFrame) -> dict[Split, _Edges]:
             columns = {"file": file, "block": block, "inside": inside, "ended": ended}
             yield pa.RecordBatch.from_pylist([columns])
 
+    configure(lines.sparkSession)
     schema = "file string, block long, inside array<boolean>, ended array<long>"
     summaries = sorted(lines.drop("value").mapInArrow(summarise, schema).collect())
     edges, inside, number = {}, False, 0

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallworks.jobs import job
-from stallworks.operators.sizes import rows_per_task
+from stallworks.operators.sizes import rows_per_task, shuffle_tasks
 from stallworks.scratch import output_folder, scratch_folder
 from stallworks.session import concurrently
 from stallworks.sources.parquet import read_input
@@ -150,7 +150,7 @@ def _with_repeated_headers(lines: DataFrame) -> DataFrame:
 def _write_pieces(lines: DataFrame, work_dir: str) -> None:
     """Write one text file per `folder` and `piece`, in record order; a null number comes first."""
     (
-        lines.repartition("folder", "piece")
+        lines.repartition(shuffle_tasks(lines.sparkSession), "folder", "piece")
         .sortWithinPartitions("folder", "piece", "record_no")
         .select("folder", "piece", "record_text")
         .write.partitionBy("folder", "piece")
