@@ -186,7 +186,7 @@ def _train_round(texts: DataFrame, owners: pa.Array, softmax: FactoredSoftmax, r
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, prior, weights, squares = shared.value
-        own, words = FactoredSoftmax(prior, weights.copy(), squares.copy()), pa.array(words, "str")
+        own, words = FactoredSoftmax(prior, weights, squares).copy(), pa.array(words, "str")
         random = np.random.default_rng(TaskContext.get().partitionId())
         for batch in slices(batches):
             tokens = _tokens(batch["text"])
@@ -231,7 +231,7 @@ def _score_slots(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head, parameters = shared.value
-        softmax, owners = FactoredSoftmax(*parameters), head["word"][: _owners(head)]
+        softmax, owners = FactoredSoftmax(*parameters).copy(), head["word"][: _owners(head)]
         lifts = np.append(np.log10(1 + head["count"].to_numpy() / smoothing), 0.0)
         for batch in slices(batches):
             tokens = _tokens(batch["text"])

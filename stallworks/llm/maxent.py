@@ -18,6 +18,7 @@ CONTEXTS = ((1,), (1, 2), (2,), (3,))
 
 TOKENS_PER_STEP = 2048
 MAX_LOGIT = 30.0
+CACHE_LINE_BYTES = 64
 
 _BEFORE_TEXT = SLOTS
 _SLOTS_BELOW = FAN_OUT ** np.arange(DEPTH - 1, -1, -1)
@@ -50,6 +51,15 @@ class FactoredSoftmax(NamedTuple):
         rows = len(CONTEXTS) << table_bits
         return cls(prior, np.zeros((rows, FAN_OUT), np.float32), np.zeros(rows))
 
+    def copy(self) -> FactoredSoftmax:
+        """A copy in which no row of weights straddles two cache lines, which halves the misses."""
+        room = np.empty(self.weights.nbytes + CACHE_LINE_BYTES, np.uint8)
+        weights = room[-room.ctypes.data % CACHE_LINE_BYTES :][: self.weights.nbytes]
+        weights = weights.view(np.float32).reshape(self.weights.shape)
+        weights[...] = self.weights
+        # A plain copy of an unpickled array would keep `np.add.at` on its slow path.
+        return FactoredSoftmax(self.prior, weights, self.squares.astype(np.float64))
+
     def log10_probabilities(self, slots: np.ndarray, per_text: np.ndarray) -> np.ndarray:
         """For each token of consecutive texts, the log probability of its slot in its context."""
         windows, found = _windows(slots, per_text), np.empty(len(slots))
