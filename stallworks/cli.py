@@ -144,7 +144,10 @@ def run(args: argparse.Namespace) -> None:
     if stores_output(job):
         options["output_dir"] = args.output
     result = job(build_session(), args.data, **options)
-    _deliver(result, args.output and f"{args.output}/results/{args.job}")
+    if args.output:
+        save_table(result, f"{args.output}/results/{args.job}")
+    else:
+        _print(result)
 
 
 def jobs(_: argparse.Namespace) -> None:
@@ -206,7 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--lake", required=True, help="folder of the lake's releases")
     warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse")
     warehouse.add_argument("--name", default=DEFAULT_NAME, help="prefix of its catalog namespaces")
-    result.add_argument("--output", help="Parquet folder for the result, instead of printing it")
+    result.add_argument("--output", help="new Parquet folder for the result; else it is printed")
 
     option = add(land, result)
     option("--delivery", required=True, help="Parquet table of file_path, record_no, record_text")
@@ -280,7 +283,7 @@ def _export(args: argparse.Namespace) -> tuple[str, dict[str, str], bool]:
 
 def _deliver(rows: DataFrame, folder: str | None) -> None:
     if folder:
-        save_table(rows, folder)
+        rows.write.parquet(folder)
     else:
         _print(rows)
 

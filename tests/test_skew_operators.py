@@ -178,3 +178,12 @@ def test_seller_ratings_of_an_order_with_many_sellers_and_many_reviews(spark, tm
     )
     rated = seller_rating_at_purchase(spark, data_dir)
     assert_same_rows(rated, stated(data_dir, "seller_rating_at_purchase"))
+
+
+def test_a_semi_join_spreads_a_mass_of_identical_rows(crowded):
+    table = crowded.range(0, 3000, 1, 16).selectExpr("if(id % 3 > 0, 'hot', string(id)) AS key")
+    wanted = crowded.sql("VALUES ('hot'), ('hot'), ('3'), (NULL) AS wanted(key)")
+    found = referred_to(table, wanted, "key")
+    assert_same_rows(found, [("3",)] + [("hot",)] * 2000)
+    by_task = found.groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in by_task) < 1000

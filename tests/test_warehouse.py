@@ -180,6 +180,13 @@ def test_an_incomplete_export_changes_nothing(copied, tmp_path, capsys):
     assert run_command("publish", "--allow-missing", raw=raw, lake=lake) == 0
 
 
+def test_old_releases_are_listed_and_left_alone(spark, tmp_path, capsys):
+    releases = [Lake(spark, str(tmp_path)).publish({"a": spark.range(1)}) for _ in range(3)]
+    assert run_command("superseded", lake=tmp_path, keep=2) == 0
+    assert capsys.readouterr().out.split() == releases[:1]
+    assert all(Path(release).exists() for release in releases)
+
+
 def test_a_load_that_fails_in_mid_write_leaves_the_old_rows(spark, built, copied):
     def renamed(table: str, fails_at: int):
         name = F.when(F.col("id") == fails_at, F.raise_error("disk full")).otherwise("new")
@@ -219,6 +226,8 @@ def test_long_results_come_back_whole(spark, built, tmp_path, capsys):
     assert capsys.readouterr().out.split() == ["id", *map(str, range(500))]
     run_command("sql", "FROM range(500)", output=tmp_path / "result", **where)
     assert spark.read.parquet(str(tmp_path / "result")).count() == 500
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        run_command("sql", "FROM range(1)", output=tmp_path, **where)
 
 
 @pytest.mark.parametrize("name", [model for model in MODELS if model.startswith("stg_")])
