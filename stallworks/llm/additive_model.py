@@ -19,7 +19,7 @@ TREE_DEPTH = 2
 # A leaf's value is shrunk as if it had this much more curvature.
 RIDGE = 1.0
 # A tree must lower the deviance by this much. Pairs have far more ways to fit mere noise.
-LEAST_GAIN = 0.25
+LEAST_GAIN = 0.01
 LEAST_PAIR_GAIN = 8.0
 
 

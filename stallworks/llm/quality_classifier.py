@@ -7,7 +7,7 @@ import string
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallworks.llm.additive_model import AdditiveModel, fit_additive_model
@@ -24,6 +24,9 @@ _CHARACTER_CLASSES = {
     "line_breaks": "\n",
 }
 
+# A word as prose has it, in any script: letters, a capital at most in front, and punctuation.
+_PLAIN_WORD = r"^\pP?\pL[\p{Ll}\p{Lo}\pM'’-]*[.,;:!?]?\pP?$"
+
 # Character classes are shares of the bytes, and all from `short_words` on are shares of the words.
 FEATURES = (
     *_CHARACTER_CLASSES,
@@ -34,6 +37,7 @@ FEATURES = (
     "long_words",
     "letter_only_words",
     "upper_case_words",
+    "prose_words",
     "distinct_words",
     "commonest_word",
     "doubled_words",
@@ -152,6 +156,7 @@ def _word_features(words: Words) -> dict[str, np.ndarray]:
     distinct, commonest = _variety(index, words.per_text)
     triples = combine(index, np.roll(index, 1), np.roll(index, 2))[position >= 2]
     n_triples = np.maximum(words.per_text - 2, 0)
+    repeated = (n_triples - _variety(triples, n_triples)[0]) / total
     doubled = (index == np.roll(index, 1)) & (position > 0)
     return {
         "log_words": np.log1p(words.per_text),
@@ -160,10 +165,12 @@ def _word_features(words: Words) -> dict[str, np.ndarray]:
         "long_words": mean(lengths >= 15),
         "letter_only_words": mean(pc.utf8_is_alpha(words.distinct)),
         "upper_case_words": mean(pc.utf8_is_upper(words.distinct)),
+        # Most kinds of junk lower this one share, so even a kind without labels can be told.
+        "prose_words": mean(pc.match_substring_regex(words.distinct, _PLAIN_WORD)) * (1 - repeated),
         "distinct_words": distinct / total,
         "commonest_word": np.maximum(commonest - 1, 0) / total,
         "doubled_words": run_sums(doubled, words.per_text) / total,
-        "repeated_triples": (n_triples - _variety(triples, n_triples)[0]) / total,
+        "repeated_triples": repeated,
     }
 
 

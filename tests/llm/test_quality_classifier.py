@@ -61,6 +61,14 @@ def test_features_depend_on_their_own_text_only(monkeypatch):
     assert [found[name] for name in FEATURES[-4:]] == [0.25, 0.75, 0.75, 0.25]
 
 
+def test_prose_of_any_script_is_told_from_junk_of_any_kind():
+    plain = [prose(1, 300), "L'été, (dit-il) «ça» va.", "Это просто текст.", "هذا نص عادي"]
+    # Deliberately spoiled texts.
+    spoiled = [spam(2), prose(3, 80).upper(), "a | 1 | b | 2 |", "again " * 50]
+    shares = text_features(pa.array(plain + spoiled))[:, FEATURES.index("prose_words")]
+    assert shares[: len(plain)].min() > 0.9 and shares[len(plain) :].max() < 0.3
+
+
 def test_odd_rows(spark, labelled):
     model = fit_quality_model(*labelled)
     good = [(20, prose(300, 80_000)), *[(21, prose(301, 90))] * 2, (None, prose(9, 70))]
