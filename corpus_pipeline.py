@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stallworks.llm.frames import boxed, spread, unboxed
 from stallworks.llm.jaccard_join import drop_near_duplicates
+from stallworks.llm.kept_stages import KeptStages, funnel
 from stallworks.llm.mixing import cycled_weights, plan_mixture, repeat_documents
 from stallworks.llm.packing import assemble_sequences, pack_documents
 from stallworks.llm.quality_classifier import filter_by_quality, fit_quality_model
@@ -80,13 +81,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return relay.rows
 
 
+def run_or_resume(spark: SparkSession, data_dir: str, work_dir: str) -> dict[str, DataFrame]:
+    """Like `run`, but keep every stage's result in `work_dir`, and return them all by name.
+
+    Stages that an earlier run has finished on the same input files are not run again.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    kept = KeptStages(work_dir, [docs, read_table(spark, data_dir, "labels")])
+    for name, stage in STAGES:
+        docs = kept.result(name, lambda: stage(spark, docs, data_dir))
+    return kept.results
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the pipeline from the command line, and store whole padded sequences."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder with the documents and their labels")
     parser.add_argument("--output", required=True, help="new folder for the sequences")
+    parser.add_argument("--work", help="folder that keeps each stage's result, to resume from")
     args = parser.parse_args(argv)
-    pieces = run(build_session("corpus-pipeline"), args.data)
+    spark = build_session("corpus-pipeline")
+    if args.work:
+        results = run_or_resume(spark, args.data, args.work)
+        _, pieces = results.popitem()
+        funnel({"input": read_table(spark, args.data, "documents"), **results}).show()
+    else:
+        pieces = run(spark, args.data)
     assemble_sequences(pieces, pad_to=SEQUENCE_LENGTH).write.parquet(args.output)
 
 
