@@ -5,10 +5,13 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 
-from corpus_pipeline import STAGES, main, run
+import corpus_pipeline
+from corpus_pipeline import STAGES, main, run, run_or_resume
 from stallworks.llm.jaccard_join import similar_documents
+from stallworks.llm.kept_stages import KeptStages, funnel
 from stallworks.llm.packing import pack_documents
 from stallworks.scratch import SHARED_FOLDER_SETTING, materialize
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_extras
@@ -82,6 +85,35 @@ def test_the_command_stores_padded_sequences(spark, corpus_dir, tmp_path):
     assert {len(row.token_ids) for row in sequences} == {4 * 2048}
 
 
+def test_a_run_that_died_goes_on_at_its_unfinished_stage(
+    spark, corpus_dir, tmp_path, monkeypatch, capsys
+):
+    def dies(spark, docs, data_dir):
+        return docs.where("doc_id < 30 OR raise_error('the application dies') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*STAGES[:3], (STAGES[3][0], dies)])
+    with pytest.raises(SparkRuntimeException, match="the application dies"):
+        run_or_resume(spark, corpus_dir, f"{tmp_path}/work")
+
+    finished = [(name, dies) for name, _ in STAGES[:3]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", finished + STAGES[3:])
+    main([f"--data={corpus_dir}", f"--output={tmp_path}/sequences", f"--work={tmp_path}/work"])
+    assert f"jaccard_join|{len(CLEAN + ODD_BUT_CLEAN):9}|" in capsys.readouterr().out
+
+    monkeypatch.undo()
+    resumed = run_or_resume(spark, corpus_dir, f"{tmp_path}/work")["packing"]
+    assert_same_rows(resumed, run(spark, corpus_dir))
+
+
+def test_kept_results_do_not_outlive_their_inputs(spark, tmp_path):
+    for texts, expected in (([], (0, 0)), (["one", None], (2, 3)), (["é"], (3, 5))):
+        documents(spark, texts).write.mode("append").parquet(f"{tmp_path}/documents")
+        docs = spark.read.parquet(f"{tmp_path}/documents")
+        kept = KeptStages(f"{tmp_path}/work", [docs])
+        kept.result("copy", lambda: docs)
+        assert_same_rows(funnel(kept.results), [("copy", *expected)])
+
+
 @pytest.mark.parametrize("operator", [pack_documents, similar_documents])
 def test_tasks_that_are_lost_and_run_again_change_nothing(spark, operator):
     def fail_once(batches):
