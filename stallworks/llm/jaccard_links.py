@@ -5,8 +5,10 @@ them all into the crowd of the most typical one, its leader. Near copies so come
 crowds, however many signatures they share.
 
 A member of a crowd is reduced to its difference from the leader. Most differ so little that they
-are bound to be linked with each other, and are settled without a comparison. Only the rest are
-compared with everyone, in tiles of a matrix product that return one row per text.
+are bound to be linked with each other, and are settled without a comparison. Others, such as
+filled-in forms, are remote: so much that is rare precedes their crowded signatures that two of them
+can only be similar if they also meet in a small bucket. Only the rest are compared with everyone,
+in tiles of a matrix product that return one row per text.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ from stallworks.scratch import materialize
 BLOCK_TEXTS = 768
 BLOCK_SHINGLES = 400_000
 
+# Other clans are named after a node, and no node is negative.
+_REMOTE_CLAN = -1
+
 
 def verified_links(texts: DataFrame, percent: int, count_links: bool) -> DataFrame:
     """Rows of a `node`, an `other` of its component, and documents to count as its `partners`.
@@ -35,11 +40,16 @@ def verified_links(texts: DataFrame, percent: int, count_links: bool) -> DataFra
     """
     sets = texts.where("size(signatures) > 0").select("node", "size", "copies", "shared")
     signature = F.explode("signatures").alias("signature", "missed")
-    postings = texts.select("node", "size", "typical", signature)
+    # Two texts that first match on a signature are similar only if their rooms add up to 0 or more.
+    room = (100 - percent) * F.col("size") - (100 + percent) * F.col("missed")
+    postings = texts.select("node", "size", "typical", signature).withColumn("room", room)
     buckets = postings.groupBy("signature").agg(
-        F.count("*").alias("texts"), F.max_by("node", F.struct("typical", "node")).alias("crowd")
+        F.count("*").alias("texts"),
+        F.max("room").alias("most_room"),
+        F.max_by("node", F.struct("typical", "node")).alias("crowd"),
     )
-    met = materialize(lookup(postings, buckets.where("texts > 1"), "signature", "inner"))
+    met = lookup(postings, buckets.where("texts > 1 AND most_room >= 0"), "signature", "inner")
+    met = materialize(met.where("room + most_room >= 0"))
     is_crowded = F.col("texts") > RARE_TEXTS
     crowds = materialize(_crowds_by_node(met.where(is_crowded)))
     links = _verify_pairs(_candidate_pairs(met.where(~is_crowded), crowds, percent), sets, percent)
@@ -58,15 +68,19 @@ def _as_other(rows: DataFrame) -> DataFrame:
 
 
 def _crowds_by_node(met: DataFrame) -> DataFrame:
-    """Each node's `crowds`, the largest first. A pair is judged in the first that has both."""
-    members = met.select("node", "crowd").distinct()
+    """Each node's `crowds`, the largest first, and whether it `is_remote` in all of them.
+
+    A pair is judged in the first crowd that has both, unless both are remote.
+    """
+    members = met.groupBy("node", "crowd").agg(F.max("room").alias("room"))
     in_order = F.sort_array(F.collect_list(F.struct(-F.col("count"), "crowd")))["crowd"]
     sized = lookup(members, members.groupBy("crowd").count(), "crowd")
-    return sized.groupBy("node").agg(in_order.alias("crowds"))
+    is_remote = F.max("room") < 0
+    return sized.groupBy("node").agg(in_order.alias("crowds"), is_remote.alias("is_remote"))
 
 
 def _candidate_pairs(met: DataFrame, crowds: DataFrame, percent: int) -> DataFrame:
-    """The pairs in small buckets that can still be similar, unless a crowd has both texts."""
+    """The pairs in small buckets that can still be similar, unless a crowd judges them."""
     reach = F.expr("least(size - missed, other_size - other_missed)")
     return (
         met.join(_as_other(met), "signature")
@@ -75,7 +89,7 @@ def _candidate_pairs(met: DataFrame, crowds: DataFrame, percent: int) -> DataFra
         .distinct()
         .join(_as_other(crowds), "other_node", "left")
         .join(crowds, "node", "left")
-        .where("arrays_overlap(crowds, other_crowds) IS NOT TRUE")
+        .where("arrays_overlap(crowds, other_crowds) IS NOT TRUE OR is_remote AND other_is_remote")
     )
 
 
@@ -98,22 +112,24 @@ def _crowd_members(crowds: DataFrame, sets: DataFrame, percent: int, counting: b
     Two members share the leader's shingles, less those that either lacks, plus the differences
     that they have in common. So the Jaccard test falls into one `slack` for each member and a
     term for those common differences. Members of one `clan` need not be compared: they have met
-    in an earlier crowd, or are near enough to this one's leader.
+    in an earlier crowd, are near enough to this one's leader, or are all remote.
     """
     members = crowds.select("*", F.posexplode("crowds").alias("place", "other_node"))
     leaders = join_summary(_as_other(sets), members.select("other_node").distinct(), "other_node")
     lacks, leader_has = F.array_except("other_shared", "shared"), F.size("other_shared")
     overlap = (leader_has - F.size(lacks)).cast("long")
     slack = (100 + percent) * (2 * overlap - leader_has) - 2 * percent * F.col("size")
-    is_near = slack >= 0 if counting else _is_similar(overlap, percent)
+    is_near = (slack >= 0) & ~F.col("is_remote") if counting else _is_similar(overlap, percent)
+    clan = F.when((F.col("place") > 0) | is_near, F.col("crowds")[0])
     return join_summary(join_summary(sets, members, "node"), leaders, "other_node").select(
         F.col("other_node").alias("crowd"),
         "node",
         "copies",
+        "is_remote",
         F.slice("crowds", 1, "place").alias("earlier_crowds"),
         F.concat(lacks, F.array_except("shared", "other_shared")).alias("differs"),
         slack.alias("slack"),
-        F.when((F.col("place") > 0) | is_near, F.col("crowds")[0]).alias("clan"),
+        clan.when(F.col("is_remote"), _REMOTE_CLAN).alias("clan"),
     )
 
 
@@ -162,7 +178,8 @@ def _verify_tile(tile: pa.Table, percent: int) -> pa.Table:
         return overlap_matrix(lists.take(left), lists.take(right))
 
     linked = slack[left, None] + slack[right] + 2 * (100 + percent) * in_common("differs") >= 0
-    linked &= in_common("earlier_crowds") == 0
+    is_remote = tile["is_remote"].to_numpy()
+    linked &= (in_common("earlier_crowds") == 0) & ~(is_remote[left, None] & is_remote[right])
     rows, columns = np.nonzero(np.triu(linked, 1) if low == high else linked)
     ends = np.concatenate([left[rows], right[columns]])
     others = np.concatenate([right[columns], left[rows]])

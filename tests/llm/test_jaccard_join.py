@@ -78,6 +78,37 @@ def test_a_mass_of_near_copies_is_linked_without_comparing_pairs(spark, monkeypa
     assert_same_rows(found, [(0, 9999, 10_000)])
 
 
+def filled_forms(count: int, shortest: int, longest: int) -> list[str]:
+    """One text of 200 words, each time followed by a few of its own."""
+    form, chance = prose(0, 200, 10**6), random.Random(count)
+    return [form + prose(1 + n, chance.randint(shortest, longest), 10**6) for n in range(count)]
+
+
+def test_forms_that_are_not_alike_enough_are_compared_only_with_the_blank_one(spark, monkeypatch):
+    verify = jaccard_links._verify_tile
+
+    def with_the_blank_form(tile, percent):
+        assert tile["is_remote"].to_pylist().count(False) == 1
+        return verify(tile, percent)
+
+    monkeypatch.setattr(jaccard_links, "_verify_tile", with_the_blank_form)
+    docs = documents(spark, filled_forms(1, 0, 0) + filled_forms(5000, 15, 20))
+    found = similar_documents(docs, 3, 90).groupBy("component_id", "n_links").count()
+    assert_same_rows(found, [(0, 5000, 1), (0, 1, 5000)])
+
+
+@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
+def test_forms_with_like_entries_are_linked_once(crowded, monkeypatch, width, percent):
+    monkeypatch.setattr(jaccard_links, "BLOCK_TEXTS", 50)
+    chance, texts = random.Random(width), filled_forms(120, 0, 2 * (105 - percent))
+    for text, copies in zip(texts[:40], itertools.cycle([1, 1, 3, 1, RARE_TEXTS + 2])):
+        texts += [edited(text, 1, chance) for _ in range(copies)]
+    docs, expected = documents(crowded, texts), brute_force(list(enumerate(texts)), width, percent)
+    assert_same_rows(similar_documents(docs, width, percent), expected)
+    kept = drop_near_duplicates(docs, width, percent).select("doc_id")
+    assert_same_rows(kept, {(row[2],) for row in expected})
+
+
 @pytest.mark.parametrize("percent", [50, 80, 90, 100])
 def test_sets_at_the_threshold_share_a_signature_in_every_class(percent):
     chance = np.random.default_rng(percent)
