@@ -46,6 +46,8 @@ def build_session(
             "spark.ui.showConsoleProgress": "false",
             # Recording the Python call site of every column expression slows plan building.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # A job over all source tables generates more classes than Spark keeps by default.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )
