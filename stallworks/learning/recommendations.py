@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stallworks.jobs import job
 from stallworks.learning.evaluation import TRAINING_END, report_metrics
 from stallworks.models.tables import TablesByName, open_tables
-from stallworks.operators.joins import lookup, referred_to
+from stallworks.operators.joins import lookup, referred_to, salted_join
 from stallworks.operators.ordered import Following, GroupSum, OrderedGroups, RowNumber
 from stallworks.reports.buyers import BUYER, buyer_orders
 from stallworks.scratch import materialize, output_folder
@@ -79,13 +79,13 @@ def recommend(purchases: DataFrame, rankings: DataFrame, choices: int = 5) -> Da
     most of it already. Such a list is read further: for a buyer with n products, its first
     n + `choices` entries are sure to hold its best `choices` new ones.
     """
-    owned = purchases.groupBy(BUYER).agg(F.count("*").alias("owned"))
+    owned = materialize(purchases.groupBy(BUYER).agg(F.count("*").alias("owned")))
     has = materialize(lookup(purchases, owned, BUYER).select(BUYER, "owned", "product_id"))
     anchors = has.select(BUYER, "owned", _product_anchor())
     anchors = anchors.union(owned.withColumn("anchor", F.lit(EVERYONE)))
     enough = F.col("owned") + choices
     heads = anchors.withColumn("depth", F.least(enough, F.lit(2 * choices)))
-    exhausted = (
+    exhausted = materialize(
         _read_lists(heads.where(F.col("owned") > choices), rankings)
         .join(has.where(F.col("owned") > choices), [BUYER, "product_id"], "left_semi")
         .groupBy(*anchors.columns, F.least(enough, "length").alias("depth"))
@@ -123,18 +123,19 @@ def _read_lists(readings: DataFrame, rankings: DataFrame) -> DataFrame:
     """For each buyer and `anchor`, the entries of the anchor's list down to the rank `depth`.
 
     Lists are fetched by pages of growing length, so a deep reading is a few requests that spread
-    over many tasks.
+    over many tasks. A page that many ask for, such as the first of `EVERYONE`, is salted.
     """
 
     def page(rank: str) -> Column:
         return F.ceil(F.sqrt(rank) / PAGE_GROWTH)
 
-    pages = F.explode(F.sequence(F.lit(1), page("depth")))
-    return (
-        readings.withColumn("page", pages)
-        .join(rankings.withColumn("page", page("rank")), ["anchor", "page"])
-        .where("rank <= depth")
-    )
+    def on_pages(rows: DataFrame, number: Column) -> DataFrame:
+        numbered = rows.withColumn("page", number)
+        return numbered.withColumn("page", F.concat_ws(":", "page", "anchor"))
+
+    requests = on_pages(readings, F.explode(F.sequence(F.lit(1), page("depth"))))
+    entries = on_pages(rankings, page("rank")).drop("anchor")
+    return salted_join(requests, entries, "page").where("rank <= depth")
 
 
 def _product_anchor() -> Column:

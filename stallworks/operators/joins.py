@@ -45,6 +45,25 @@ def salted_lookup(
     return _salted_left_join(rows, summary, key, hot, {})
 
 
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    *further_keys: str,
+    keys_from: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """An inner join that spreads every value of `key` that is hot on either side over many tasks.
+
+    If the sides are costly to compute, name the tables that their keys stem from as `keys_from`.
+    """
+    (hot_left,), (hot_right,) = (_hot_keys(side, key) for side in keys_from or (left, right))
+    hot_left, hot_right = _without_null(hot_left), _without_null(hot_right)
+    if not hot_left and not hot_right:
+        return left.join(right, [key, *further_keys])
+    left, right = _salted(left.dropna(subset=key), right, key, hot_left, hot_right)
+    return left.join(right, [key, *further_keys, "_salt"]).drop("_salt")
+
+
 def join_dimensions(rows: DataFrame, **dimensions: DataFrame) -> DataFrame:
     """Left join to tables, each given under its key, which should be unique but need not be."""
     sides = [(rows, *dimensions), *((dimension, key) for key, dimension in dimensions.items())]
@@ -104,27 +123,43 @@ def _salted_left_join(
     hot_left: Mapping[str | None, float],
     hot_right: Mapping[str | None, float],
 ) -> DataFrame:
-    """Deal the rows of each hot key out to its salts, and send their partners to all of them."""
     columns = [*left.columns, *(column for column in right.columns if column != key)]
-    hot_right = {value: rows for value, rows in hot_right.items() if value is not None}
-    hot = {**hot_left, **hot_right}
-    if not hot:
+    hot_right = _without_null(hot_right)
+    if not hot_left and not hot_right:
         return left.join(right, key, "left").select(*columns)
 
+    left, right = _salted(left, right.withColumn("_matched", F.lit(True)), key, hot_left, hot_right)
+    # A key that is hot on the right has partners, so its salts that found none mean nothing.
+    joined = left.join(right, [key, "_salt"], "left")
+    return joined.where(~_is_among(key, hot_right) | F.col("_matched")).select(*columns)
+
+
+def _salted(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    hot_left: Mapping[str | None, float],
+    hot_right: Mapping[str, float],
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of each hot key out to its salts, and send their partners to all of them."""
+    hot = {**hot_left, **hot_right}
     salts_per_row = SALTS_PER_TASK * shuffle_tasks(left.sparkSession) / sum(hot.values())
     salts = _by_key(key, {value: math.ceil(rows * salts_per_row) for value, rows in hot.items()}, 1)
     # Dealing by input split spreads identical copies, and a retried task picks the same salts.
     one_salt, all_salts = F.array(F.spark_partition_id() % salts), F.sequence(F.lit(0), salts - 1)
-    deals_right = F.col(key).isNotNull() & F.col(key).isin(list(hot_right))
-    left = left.withColumn("_salt", F.explode(F.when(deals_right, all_salts).otherwise(one_salt)))
-    right = (
-        right.where(F.col(key).isNotNull())
-        .withColumn("_salt", F.explode(F.when(deals_right, one_salt).otherwise(all_salts)))
-        .withColumn("_matched", F.lit(True))
+    deals_right, right = _is_among(key, hot_right), right.where(F.col(key).isNotNull())
+    return (
+        left.withColumn("_salt", F.explode(F.when(deals_right, all_salts).otherwise(one_salt))),
+        right.withColumn("_salt", F.explode(F.when(deals_right, one_salt).otherwise(all_salts))),
     )
-    # A key that is hot on the right has partners, so its salts that found none mean nothing.
-    joined = left.join(right, [key, "_salt"], "left").where(~deals_right | F.col("_matched"))
-    return joined.select(*columns)
+
+
+def _without_null(hot: Mapping[str | None, float]) -> dict[str, float]:
+    return {value: rows for value, rows in hot.items() if value is not None}
+
+
+def _is_among(key: str, hot: Mapping[str, float]) -> Column:
+    return F.col(key).isNotNull() & F.col(key).isin(list(hot))
 
 
 def _by_key(key: str, numbers: Mapping[str | None, int], default: int) -> Column:

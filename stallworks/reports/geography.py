@@ -9,9 +9,10 @@ from stallworks.functions.geo import great_circle_km
 from stallworks.jobs import job
 from stallworks.models.tables import TablesByName, open_tables
 from stallworks.operators.clustering import fit_centres, nearest_centre
-from stallworks.operators.joins import with_partners
+from stallworks.operators.joins import join_dimensions, salted_join, with_partners
 from stallworks.operators.proximity import SiteIndex
 from stallworks.operators.quantiles import exact_quantiles
+from stallworks.operators.sizes import fits_broadcast
 from stallworks.scratch import materialize
 
 ZIP = "zip_code_prefix"
@@ -39,10 +40,19 @@ def zip_locations(geolocation: DataFrame) -> DataFrame:
 
 
 def with_distance(rows: DataFrame, locations: DataFrame) -> DataFrame:
-    """Add the places of the seller's and the customer's zip prefix, and their `distance_km`."""
-    for party in ("seller", "customer"):
-        places = locations.select(*(F.col(c).alias(f"{party}_{c}") for c in (ZIP, "lat", "lng")))
-        rows = rows.join(places, f"{party}_{ZIP}", "left")
+    """Add the places of the seller's and the customer's zip prefix, and their `distance_km`.
+
+    If the stored `locations` are too many to be sent to every task, hot prefixes are salted.
+    """
+    places = {
+        f"{party}_{ZIP}": locations.select(*(F.col(c).alias(f"{party}_{c}") for c in (ZIP, *AXES)))
+        for party in ("seller", "customer")
+    }
+    if fits_broadcast(locations):
+        for key, own in places.items():
+            rows = rows.join(own, key, "left")
+    else:
+        rows = join_dimensions(materialize(rows), **places)
     distance = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
     return rows.withColumn("distance_km", distance)
 
@@ -53,13 +63,12 @@ def freight_bands(tables: TablesByName, locations: DataFrame, band_km: int = 100
     sellers = tables["stg_sellers"].select("seller_id", SELLER_ZIP)
     orders = with_partners(tables["stg_orders"], customers, "customer_id")
     # One seller's items of an order travel together, so they are added up before the joins.
-    parcels = (
-        tables["stg_order_items"]
-        .groupBy("order_id", "seller_id")
-        .agg(F.count("*").alias("items"), F.sum("freight_value").alias("freight"))
-        .join(sellers, "seller_id")
-        .join(orders, "order_id")
+    sold = tables["stg_order_items"]
+    parcels = sold.groupBy("order_id", "seller_id").agg(
+        F.count("*").alias("items"), F.sum("freight_value").alias("freight")
     )
+    parcels = salted_join(parcels, sellers, "seller_id", keys_from=(sold, sellers))
+    parcels = salted_join(parcels, orders, "order_id", keys_from=(sold, tables["stg_orders"]))
     items, days = F.col("items"), F.col("delivery_days")
     mean_days = F.sum(items * days) / F.sum(F.when(days.isNotNull(), items))
     band = (F.floor(F.col("distance_km") / band_km) * band_km).cast("int")

@@ -12,7 +12,7 @@ from stallworks.functions.dates import SECONDS_PER_HOUR
 from stallworks.jobs import job
 from stallworks.models.staging import STAGING_MODELS
 from stallworks.models.tables import open_tables
-from stallworks.operators.joins import lookup, referred_to
+from stallworks.operators.joins import lookup, referred_to, salted_join
 from stallworks.sources.parquet import read_or_empty
 from stallworks.streaming.base import StreamJob
 from stallworks.streaming.replay import replay_tables
@@ -139,7 +139,7 @@ def _pairs(purchase_events: DataFrame, review_events: DataFrame) -> DataFrame:
     )
     waited = F.unix_micros("review_answer_timestamp") - F.unix_micros("order_purchase_timestamp")
     return (
-        purchases.join(reviews, ["order_id", "period"])
+        salted_join(purchases, reviews, "order_id", "period")
         .where(waited.between(0, REVIEW_WINDOW_HOURS * SECONDS_PER_HOUR * 10**6))
         .select(*purchases.columns[:2], "review_id", "review_score", "review_answer_timestamp")
     )

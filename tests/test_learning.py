@@ -217,7 +217,7 @@ def test_recommendations_are_new_and_hit_more_than_best_sellers(spark, large_dir
     assert list(reported(tmp_path)) == [hits, baseline_hits]
 
 
-def test_recommendations_equal_those_from_reading_all_lists_whole(spark):
+def test_recommendations_equal_those_from_reading_all_lists_whole(either_session):
     rng = np.random.default_rng(1)
     sizes = [1, 2, 3, 6, 12, 30, 37, 40] * 4
     rows = [
@@ -226,7 +226,7 @@ def test_recommendations_equal_those_from_reading_all_lists_whole(spark):
         for moment, product in enumerate(rng.permutation(40)[:size])
     ]
     schema = "customer_unique_id string, product_id string, bought_at int"
-    purchases = materialize(spark.createDataFrame(rows, schema))
+    purchases = materialize(either_session.createDataFrame(rows, schema))
     rankings = materialize(fit_rankings(purchases))
 
     entries = sorted(rankings.collect(), key=lambda entry: (-entry.score, entry.product_id))

@@ -11,7 +11,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallworks.operators.joins import join_dimensions, lookup, referred_to, salted_lookup
+from stallworks.operators.joins import (
+    join_dimensions,
+    lookup,
+    referred_to,
+    salted_join,
+    salted_lookup,
+)
 from stallworks.operators.ordered import (
     Following,
     GroupSum,
@@ -133,6 +139,15 @@ def test_a_key_that_is_hot_on_both_sides_changes_no_row(crowded, copied_key):
     assert_same_rows(join_dimensions(rows, key=dimension), rows.join(dimension, "key", "left"))
 
 
+def test_an_inner_join_spreads_a_hot_key_of_either_side_or_both(crowded):
+    many, few = with_copies(crowded, "'hot'", "detail"), few_keys(crowded)
+    some = crowded.range(0, 60, 1, 30).selectExpr("'hot' AS key", "id % 3 AS detail")
+    for left, right, *further_keys in ((many, few), (few, many), (many, some, "detail")):
+        joined = salted_join(left, right, "key", *further_keys)
+        assert_same_rows(joined, left.join(right, ["key", *further_keys]))
+        assert largest_task_share(joined) < 0.4
+
+
 def test_lookup_lets_spark_split_a_hot_key(spark):
     session = session_with(
         spark,
