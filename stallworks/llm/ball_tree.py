@@ -13,7 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 
 LEAF_SIZE = 128
-NO_SCORE = -np.iinfo(np.int64).max
+LAST_ID = np.iinfo(np.int64).max
+NO_SCORE = -LAST_ID
 
 # Bounds are widened by this share, far more than rounding can take away.
 _SLACK = 1e-9
@@ -49,14 +50,22 @@ class ShardSearch:
     """The `k` best `scores` and their `ids` in one shard, for a block of queries.
 
     `floors` holds what each query is known to reach already. It rises as better vectors are found,
-    and no ball that stays below it is opened. Places left unfilled have `NO_SCORE`.
+    and no ball that stays below it is opened. A vector that only ties with it counts up to the id
+    in `floor_ids`, which keeps out a mass of copies. Places left unfilled have `NO_SCORE`.
     """
 
-    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int):
+    def __init__(
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        floors: np.ndarray,
+        k: int,
+        floor_ids: np.ndarray | int = LAST_ID,
+    ) -> None:
         self._query_ids, self._exact_queries, self._k = query_ids, queries, k
         self._queries = queries.astype(np.float64)
         self._lengths = np.linalg.norm(self._queries, axis=1)
-        self.floors = floors.copy()
+        self.floors, self.floor_ids = floors.copy(), np.full(len(queries), floor_ids)
         self.scores = np.full((len(queries), k), NO_SCORE)
         self.ids = np.zeros((len(queries), k), np.int64)
         self.products = 0
@@ -87,8 +96,9 @@ class ShardSearch:
 
     def _keep_best(self, asking: np.ndarray, ids: np.ndarray, products: np.ndarray) -> None:
         self.products += products.size
-        counts = (products >= self.floors[asking, None]) & (ids != self._query_ids[asking, None])
-        rows, columns = np.nonzero(counts)
+        floors = self.floors[asking, None]
+        wins = (products > floors) | ((products == floors) & (ids <= self.floor_ids[asking, None]))
+        rows, columns = np.nonzero(wins & (ids != self._query_ids[asking, None]))
         improved = asking[np.unique(rows)]
         owners = np.concatenate([np.repeat(improved, self._k), asking[rows]])
         scores = np.concatenate([self.scores[improved].ravel(), products[rows, columns]])
@@ -96,4 +106,5 @@ class ShardSearch:
         order = np.lexsort((found, -scores, owners))
         best = order[np.searchsorted(owners[order], improved)[:, None] + np.arange(self._k)]
         self.scores[improved], self.ids[improved] = scores[best], found[best]
-        self.floors[improved] = np.maximum(self.floors[improved], scores[best[:, -1]])
+        full = improved[self.scores[improved, -1] != NO_SCORE]
+        self.floors[full], self.floor_ids[full] = self.scores[full, -1], self.ids[full, -1]

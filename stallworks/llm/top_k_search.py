@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallworks.llm.ball_tree import NO_SCORE, ShardSearch
+from stallworks.llm.ball_tree import LAST_ID, NO_SCORE, ShardSearch
 from stallworks.scratch import materialize
 
 # Each wave searches this many times the shards of all waves before it.
@@ -43,7 +43,8 @@ def top_k_inner_products(
     Vectors hold integers, as `quantized` gives them. The candidates are dealt into shards of about
     `shard_rows`, and a task searches one shard's ball tree for one block of queries. Shards are
     searched in growing waves. After each, every query's kth score so far is shared with all later
-    tasks, which skip the balls that cannot reach it and return nothing below it.
+    tasks, which skip the balls that cannot reach it and return nothing below it. Its id is shared
+    too, so the copies of one vector are not returned by every shard.
 
     Ties go to the smaller id, and no query is matched with its own id. Rows with a null id, a null
     vector or a null in it take no part. A shorter vector, even an empty one, counts as padded with
@@ -61,10 +62,11 @@ def top_k_inner_products(
     while searched < shards:
         wave = range(searched, min(shards, max(1, searched * WAVE_GROWTH)))
         if best is None:
-            asking = queries.withColumn("floor", F.lit(None).cast("long"))
+            asking = queries.withColumns({"floor": F.lit(NO_SCORE), "floor_id": F.lit(LAST_ID)})
         else:
             best = materialize(best)
-            floors = best.where(F.col("rank") == k).select("query", F.col("score").alias("floor"))
+            kth = best.where(F.col("rank") == k)
+            floors = kth.selectExpr("query", "score AS floor", "vec_id AS floor_id")
             asking = queries.join(floors, "query", "left")
         found = _search_wave(asking, candidates, wave, blocks, k)
         best = _ranked(found if best is None else found.unionByName(best.drop("rank")), k)
@@ -93,7 +95,8 @@ def _search_wave(
             return pa.table({name: pa.array([], pa.int64()) for name in names})
         asked, held = _matrices(block["vector"], shard["vector"])
         numbers, ids = block["query"].to_numpy(), block["id"].to_numpy()
-        best = ShardSearch(ids, asked, block["floor"].fill_null(NO_SCORE).to_numpy(), k)
+        floors = block["floor"].fill_null(NO_SCORE).to_numpy()
+        best = ShardSearch(ids, asked, floors, k, block["floor_id"].fill_null(LAST_ID).to_numpy())
         best.search(shard["id"].to_numpy(), held)
         filled = np.nonzero(best.scores != NO_SCORE)
         columns = numbers[filled[0]], ids[filled[0]], best.ids[filled], best.scores[filled]

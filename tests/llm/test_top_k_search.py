@@ -52,6 +52,13 @@ def test_a_shared_kth_score_spares_most_products():
     assert told.products < alone.products < len(ids[asked]) * len(ids) / 2
 
 
+def test_copies_that_lose_the_tie_are_not_returned():
+    copies = np.ones((1000, 4), np.int64)
+    best = ShardSearch(np.array([-1, -2]), copies[:2], np.array([4, 4]), 5, np.array([9, 101]))
+    best.search(np.arange(100, 2100, 2), copies)
+    assert [ids[found].tolist() for ids, found in zip(best.ids, best.scores == 4)] == [[], [100]]
+
+
 def test_unusable_vectors_become_null(spark):
     given = [[0.5, -0.0004, 1e-9], [], None, [1.0, None], [math.nan], [-math.inf], [1e30]]
     vectors = spark.createDataFrame(list(enumerate(given)), "id long, vector array<float>")
