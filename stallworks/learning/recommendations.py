@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stallworks.jobs import job
 from stallworks.learning.evaluation import TRAINING_END, report_metrics
 from stallworks.models.tables import TablesByName, open_tables
-from stallworks.operators.joins import lookup, referred_to, salted_join
+from stallworks.operators.joins import has_hot_key, lookup, referred_to, salted_join, salted_lookup
 from stallworks.operators.ordered import Following, GroupSum, OrderedGroups, RowNumber
 from stallworks.reports.buyers import BUYER, buyer_orders
 from stallworks.scratch import materialize, output_folder
@@ -26,22 +26,32 @@ EVERYONE = "everyone"
 # Added to a product's buyers, so that one chance pair on a rare product counts for little.
 PRIOR_BUYERS = 3
 
+# All that is offered to a buyer of up to this many products fits in one row.
+FEW_PRODUCTS = 32
+
 # Page n of a list ends at the rank (n * PAGE_GROWTH) ** 2.
 PAGE_GROWTH = 4
 
 
 def first_purchases(tables: TablesByName) -> DataFrame:
     """When each buyer first bought each of their products: `bought_at`."""
-    # Repeats are merged on both sides first, so that they cannot multiply in the join.
-    items = tables["stg_order_items"].select("order_id", "product_id").dropna().distinct()
+    items = tables["stg_order_items"].select("order_id", "product_id").dropna()
     orders = (
         buyer_orders(tables)
-        .where(F.col("order_purchase_timestamp").isNotNull())
-        .groupBy("order_id", BUYER)
-        .agg(F.min("order_purchase_timestamp").alias("bought_at"))
+        .select("order_id", BUYER, F.col("order_purchase_timestamp").alias("bought_at"))
+        .where(F.col("bought_at").isNotNull())
     )
-    purchases = items.join(orders, "order_id").groupBy(BUYER, "product_id")
-    return purchases.agg(F.min("bought_at").alias("bought_at"))
+    if not (
+        has_hot_key(items, "order_id")
+        or has_hot_key(tables["stg_orders"], "order_id")
+        or has_hot_key(tables["stg_customers"], "customer_id")
+    ):
+        # Every order fits a task, so one shuffle of each side serves both the merge and the join.
+        items, orders = items.repartition("order_id"), orders.repartition("order_id")
+    # Repeats are merged on both sides first, so that they cannot multiply in the join.
+    earliest = F.min("bought_at").alias("bought_at")
+    purchases = items.distinct().join(orders.groupBy("order_id", BUYER).agg(earliest), "order_id")
+    return purchases.groupBy(BUYER, "product_id").agg(earliest)
 
 
 def fit_rankings(purchases: DataFrame) -> DataFrame:
@@ -49,8 +59,9 @@ def fit_rankings(purchases: DataFrame) -> DataFrame:
 
     A score is the share of the anchor's buyers who also took the product. Each purchase is paired
     with its buyer's next one, so even a buyer of millions of products adds one pair per purchase.
+    `purchases` are read several times, so they should be stored.
     """
-    timeline = OrderedGroups.of(purchases, [BUYER], ["bought_at", "product_id"])
+    timeline = OrderedGroups.of(purchases, [BUYER], ["bought_at", "product_id"], is_stored=True)
     neighbours = (
         timeline.annotate(next=Following("product_id"))
         .rows()
@@ -75,15 +86,76 @@ def fit_rankings(purchases: DataFrame) -> DataFrame:
 def recommend(purchases: DataFrame, rankings: DataFrame, choices: int = 5) -> DataFrame:
     """Each buyer's best products among those they do not have, numbered by `choice_no`.
 
-    The result is that of reading all lists whole. The head of a list is enough unless the buyer has
-    most of it already. Such a list is read further: for a buyer with n products, its first
-    n + `choices` entries are sure to hold its best `choices` new ones.
+    The result is that of reading all lists whole: for a buyer with n products, the first
+    n + `choices` entries of a list are sure to hold its best `choices` new ones.
+    """
+    owned = purchases.groupBy(BUYER).agg(F.count("*").alias("owned"))
+    large_buyers = materialize(owned.where(F.col("owned") > FEW_PRODUCTS))
+    if large_buyers.isEmpty():
+        return _for_small_buyers(purchases, rankings, choices)
+    small = _for_small_buyers(lookup(purchases, large_buyers, BUYER, "anti"), rankings, choices)
+    return small.unionByName(_for_large_buyers(purchases, large_buyers, rankings, choices))
+
+
+def hit_metrics(
+    recommended: DataFrame, baseline: DataFrame, later_purchases: DataFrame
+) -> DataFrame:
+    """How many buyers went on to buy a recommended product, and one of the baseline's."""
+    offers = recommended.withColumn("is_baseline", F.lit(False)).unionByName(
+        baseline.withColumn("is_baseline", F.lit(True))
+    )
+    return (
+        offers.join(later_purchases, [BUYER, "product_id"], "left_semi")
+        .select(BUYER, "is_baseline")
+        .distinct()
+        .selectExpr("count_if(NOT is_baseline) AS hits", "count_if(is_baseline) AS baseline_hits")
+    )
+
+
+def _for_small_buyers(purchases: DataFrame, rankings: DataFrame, choices: int) -> DataFrame:
+    """The choices of buyers with at most `FEW_PRODUCTS`, each buyer's picked within one row.
+
+    The head of a list travels as one array per purchase. That of `EVERYONE` is the same for all,
+    so it is added after the last shuffle.
     """
-    owned = materialize(purchases.groupBy(BUYER).agg(F.count("*").alias("owned")))
-    has = materialize(lookup(purchases, owned, BUYER).select(BUYER, "owned", "product_id"))
+    entries = rankings.where(F.col("rank") <= FEW_PRODUCTS + choices)
+    entry = F.struct((-F.col("score")).alias("best_first"), "product_id")
+    head = F.sort_array(F.collect_list(entry)).alias("head")
+    heads = entries.where(F.col("anchor") != EVERYONE).groupBy("anchor").agg(head)
+    popular = entries.where(F.col("anchor") == EVERYONE).agg(head).scalar()
+
+    anchors = purchases.select(BUYER, "product_id", _product_anchor())
+    readings = anchors.withColumn("depth", F.count("*").over(Window.partitionBy(BUYER)) + choices)
+    buyers = (
+        salted_lookup(readings, heads, "anchor", keys_from=anchors)
+        .select(BUYER, "product_id", F.slice("head", 1, F.col("depth").cast("int")).alias("head"))
+        # Collecting before the shuffle would cost a sort and make nothing smaller.
+        .repartition(BUYER)
+        .groupBy(BUYER)
+        .agg(F.collect_list("product_id").alias("has"), F.collect_list("head").alias("heads"))
+        .withColumn("popular", F.slice(popular, 1, F.size("has") + choices))
+    )
+    offers = F.sort_array(F.concat(F.flatten("heads"), "popular"))["product_id"]
+    # This keeps the first, and so the best, place of a product that is on several lists.
+    best = F.slice(F.array_except(offers, "has"), 1, choices)
+    placed = buyers.select(BUYER, F.posexplode(best).alias("place", "product_id"))
+    return placed.select(BUYER, (F.col("place") + 1).alias("choice_no"), "product_id")
+
+
+def _for_large_buyers(
+    purchases: DataFrame, owned: DataFrame, rankings: DataFrame, choices: int
+) -> DataFrame:
+    """The choices of the buyers counted in `owned`, whose offers are spread over many tasks.
+
+    The head of a list is enough unless the buyer has most of it already. Only then is the list
+    read further.
+    """
+    has = materialize(lookup(purchases, owned, BUYER, "inner").select(BUYER, "owned", "product_id"))
     anchors = has.select(BUYER, "owned", _product_anchor())
     anchors = anchors.union(owned.withColumn("anchor", F.lit(EVERYONE)))
     enough = F.col("owned") + choices
+    within_reach = rankings.where(F.col("rank") <= owned.agg(F.max(enough)).first()[0])
+    rankings = materialize(referred_to(within_reach, anchors, "anchor"))
     heads = anchors.withColumn("depth", F.least(enough, F.lit(2 * choices)))
     exhausted = materialize(
         _read_lists(heads.where(F.col("owned") > choices), rankings)
@@ -104,21 +176,6 @@ def recommend(purchases: DataFrame, rankings: DataFrame, choices: int = 5) -> Da
     )
 
 
-def hit_metrics(
-    recommended: DataFrame, baseline: DataFrame, later_purchases: DataFrame
-) -> DataFrame:
-    """How many buyers went on to buy a recommended product, and one of the baseline's."""
-    offers = recommended.withColumn("is_baseline", F.lit(False)).unionByName(
-        baseline.withColumn("is_baseline", F.lit(True))
-    )
-    return (
-        offers.join(later_purchases, [BUYER, "product_id"], "left_semi")
-        .select(BUYER, "is_baseline")
-        .distinct()
-        .selectExpr("count_if(NOT is_baseline) AS hits", "count_if(is_baseline) AS baseline_hits")
-    )
-
-
 def _read_lists(readings: DataFrame, rankings: DataFrame) -> DataFrame:
     """For each buyer and `anchor`, the entries of the anchor's list down to the rank `depth`.
 

@@ -93,6 +93,12 @@ def referred_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return _to_be_shuffled(marked.where("_referred").drop("_referred"))
 
 
+def has_hot_key(rows: DataFrame, key: str) -> bool:
+    """Whether some value of `key` seems to have more rows than one task should take."""
+    (hot,) = _hot_keys(rows, key)
+    return bool(hot)
+
+
 def _to_be_shuffled(side: DataFrame) -> DataFrame:
     """Have Spark shuffle a side of a join even if it is already partitioned by the key.
 

@@ -126,14 +126,19 @@ class OrderedGroups:
     sliced: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> OrderedGroups:
-        """Find the large groups of `rows` and slice them. No `keys` means one large group."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], is_stored: bool = False
+    ) -> OrderedGroups:
+        """Find the large groups of `rows` and slice them. No `keys` means one large group.
+
+        Pass `is_stored` for rows that come straight from a table, to spare them a scratch copy.
+        """
         if not keys:
             return cls(keys, order_by, sliced=_slice(rows.withColumn(_GROUP, F.lit(0)), order_by))
         if is_small(rows):
             return cls(keys, order_by, whole=rows)
 
-        rows, key = materialize(rows), F.struct(*keys)
+        rows, key = rows if is_stored else materialize(rows), F.struct(*keys)
         numbered = key.alias("_key"), F.monotonically_increasing_id().alias(_GROUP)
         large = materialize(large_groups(rows, keys).select(*numbered))
         if large.isEmpty():

@@ -17,15 +17,17 @@ from stallworks.learning.delivery import delivery_days_model, late_delivery_mode
 from stallworks.learning.forecast import category_revenue_forecast
 from stallworks.learning.recommendations import (
     EVERYONE,
+    first_purchases,
     fit_rankings,
     product_recommendations,
     recommend,
 )
 from stallworks.learning.sentiment import review_sentiment_model
 from stallworks.learning.topics import review_topics
+from stallworks.models.tables import open_tables
 from stallworks.plain_sql import statement_names
 from stallworks.scratch import materialize
-from tests.support import assert_same_rows, duck, write_inputs
+from tests.support import assert_same_rows, at, duck, shuffled_rows, write_inputs
 
 CUTOFF = "TIMESTAMPTZ '2018-06-01 00:00:00+00'"
 SINGLE_ORDERS = """(
@@ -240,6 +242,33 @@ def test_recommendations_equal_those_from_reading_all_lists_whole(either_session
     assert_same_rows(recommend(purchases, rankings), expected)
 
 
+def test_offers_to_ordinary_buyers_are_not_shuffled_one_by_one(spark):
+    rng = np.random.default_rng(2)
+    rows = [
+        (f"b{buyer}", f"p{product}", moment)
+        for buyer in range(300)
+        for moment, product in enumerate(rng.permutation(60)[:4])
+    ]
+    schema = "customer_unique_id string, product_id string, bought_at int"
+    purchases = materialize(spark.createDataFrame(rows, schema))
+    recommended = recommend(purchases, materialize(fit_rankings(purchases)))
+    assert 0 < shuffled_rows(recommended) < 4 * len(rows)
+    assert len(recommended.collect()) == 5 * 300
+
+
+def test_repeated_rows_give_one_first_purchase(either_session, tmp_path):
+    early, late = at("2018-01-01"), at("2018-02-01")
+    sold = [("o1", "p1")] * 20 + [("o2", "p1"), ("o2", "p2"), ("o2", None)]
+    data_dir = write_inputs(
+        tmp_path,
+        order_items=[(order, 1, product, "s", None, 1.0, 0.0) for order, product in sold],
+        shop_orders=[("o1", "c", None, early), ("o1", "c", None, late), ("o2", "c", None, late)],
+        customers=[("c", "b"), ("c", "b"), ("c", None)],
+    )
+    purchases = first_purchases(open_tables(either_session, data_dir))
+    assert_same_rows(purchases, [("b", "p1", early), ("b", "p2", late)])
+
+
 def test_topics_cover_all_comments_and_tell_complaints_from_praise(spark, large_dir):
     commented = r"""
         SELECT count(*), count(*) FILTER (review_score <= 2) FROM order_reviews
