@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stallworks.operators.sizes import is_small, large_groups
+from stallworks.operators.sizes import input_rows, is_small, large_groups, tasks_for
 from stallworks.scratch import materialize
 
 _GROUP, _SLICE = "_group", "_slice"
@@ -134,17 +134,19 @@ class OrderedGroups:
         Pass `is_stored` for rows that come straight from a table, to spare them a scratch copy.
         """
         if not keys:
-            return cls(keys, order_by, sliced=_slice(rows.withColumn(_GROUP, F.lit(0)), order_by))
+            sliced = _slice(rows.withColumn(_GROUP, F.lit(0)), order_by, input_rows(rows))
+            return cls(keys, order_by, sliced=sliced)
         if is_small(rows):
             return cls(keys, order_by, whole=rows)
 
         rows, key = rows if is_stored else materialize(rows), F.struct(*keys)
         numbered = key.alias("_key"), F.monotonically_increasing_id().alias(_GROUP)
-        large = materialize(large_groups(rows, keys).select(*numbered))
+        large = materialize(large_groups(rows, keys).select(*numbered, "estimated_rows"))
         if large.isEmpty():
             return cls(keys, order_by, whole=rows)
-        is_large = key == F.col("_key")
-        sliced = _slice(rows.join(large, is_large).drop("_key"), order_by)
+        (large_rows,) = large.agg(F.sum("estimated_rows")).first()
+        large, is_large = large.drop("estimated_rows"), key == F.col("_key")
+        sliced = _slice(rows.join(large, is_large).drop("_key"), order_by, large_rows)
         return cls(keys, order_by, rows.join(large, is_large, "left_anti"), sliced)
 
     def annotate(self, **measures: Measure) -> OrderedGroups:
@@ -181,7 +183,9 @@ class OrderedGroups:
         return self.sliced.join(carries, [_GROUP, _SLICE]).withColumns(results).drop("_carry")
 
 
-def _slice(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    ranged = rows.repartitionByRange(_GROUP, *order_by)
+def _slice(rows: DataFrame, order_by: Sequence[str], estimated_rows: float) -> DataFrame:
+    # Spark collects some 300 sample rows per range, so ask for no more ranges than the rows need.
+    slices = tasks_for(rows.sparkSession, estimated_rows)
+    ranged = rows.repartitionByRange(slices, _GROUP, *order_by)
     # Range bounds come from a sample, so they are fixed by storing the rows once.
     return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))

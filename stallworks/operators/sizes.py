@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ TASKS_WORTH_A_SEARCH = 3
 
 SAMPLED_ROWS_PER_TASK = 100
 
+# Tasks that are cut from an estimate are planned this full, since they come out uneven.
+PLANNED_FILL = 0.5
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of one key, group or file may go to one task before they are split up."""
@@ -29,6 +33,14 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, estimated_rows: float) -> int:
+    """Enough tasks for that many rows and for all cores, but no more than a shuffle starts with."""
+    needed = math.ceil(estimated_rows / (PLANNED_FILL * rows_per_task(spark)))
+    widest = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    cores = spark.sparkContext.defaultParallelism
+    return min(max(needed, cores), int(widest or shuffle_tasks(spark)))
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the tables that `rows` are read from, without running anything.
 

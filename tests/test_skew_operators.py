@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -28,7 +29,7 @@ from stallworks.operators.ordered import (
     RunningSum,
 )
 from stallworks.operators.quantiles import exact_quantiles
-from stallworks.operators.sizes import is_small, large_groups
+from stallworks.operators.sizes import ROWS_PER_TASK_SETTING, is_small, large_groups
 from stallworks.reports.sellers import FEW_REVIEWS, seller_rating_at_purchase
 from stallworks.scratch import materialize
 from tests.support import assert_same_rows, at, final_plan, session_with, stated, write_inputs
@@ -91,6 +92,29 @@ def test_no_task_gets_a_large_group_whole(crowded):
     assert largest_task_share(numbered.where("number = id + 1")) < 0.6
 
 
+@pytest.mark.parametrize("keys", [["key"], []], ids=["by_key", "one_group"])
+def test_slices_follow_the_rows_and_not_the_width_of_shuffles(spark, monkeypatch, keys):
+    session = session_with(
+        spark,
+        {
+            ROWS_PER_TASK_SETTING: "1000",
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4000",
+        },
+    )
+    plans = []
+
+    def recording(rows: DataFrame) -> DataFrame:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr("stallworks.operators.ordered.materialize", recording)
+    rows = session.range(20_000).selectExpr("'hot' AS key", "id * 7 % 20000 AS position")
+    numbered = OrderedGroups.of(rows, keys, ["position"]).annotate(number=RowNumber()).rows()
+    (ranges,) = re.findall(r"rangepartitioning\(.*, (\d+)\)", "".join(plans))
+    assert 10 <= int(ranges) <= max(50, session.sparkContext.defaultParallelism)
+    assert numbered.where("number = position + 1").count() == 20_000
+
+
 def test_exact_quantiles_are_those_of_numpy(either_session):
     rng = random.Random(2)
     rows = [(rng.choice(KEYS), rng.choice([None, 0.0, 0.0, rng.random()])) for _ in range(150)]
