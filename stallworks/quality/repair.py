@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallworks.jobs import job
@@ -30,25 +30,42 @@ def split_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """One row for each key and all rows without one; and beside them every other row.
 
     The row with the fewest nulls survives. Ties go to the least row, compared column by column
-    with null last.
+    with null last. `rows` are read more than once, so they should come straight from a table.
     """
     columns, has_key = rows.columns, F.col(key).isNotNull()
-    order = F.struct(
+    counts = rows.where(has_key).groupBy(key).agg(F.count("*").alias("_rows"))
+    # Far more hashes than keys fit a broadcast. Keys that share one are still judged apart.
+    key_hash = F.when(has_key, F.xxhash64(key)).alias("_hash")
+    repeated = counts.where("_rows > 1").groupBy(key_hash).agg(F.max("_rows").alias("_rows"))
+    numbered = rows.select(*columns, key_hash, F.monotonically_increasing_id().alias("_number"))
+    marked = salted_lookup(numbered, materialize(repeated), "_hash")
+
+    single = marked.where("_rows IS NULL").select(columns)
+    judged = materialize(_mark_survivors(marked.where("_rows IS NOT NULL"), key, columns))
+    kept = single.union(judged.where("_survives").select(columns))
+    return kept, judged.where("NOT _survives").select(columns)
+
+
+def _mark_survivors(repeats: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The `columns` with `_survives`, of rows that have a `_number` and their key's `_rows`.
+
+    A key's n rows are ranked in √n slices, and then only the slices' leaders against each other,
+    so that a hot key is spread over many tasks.
+    """
+    order = [
         sum(F.isnull(column).cast("int") for column in columns),
-        *(part for column in columns for part in (F.isnull(column), F.col(column))),
+        *(F.asc_nulls_last(column) for column in columns),
         "_number",
-    )
-    # Stored with a number each, so that one of several identical rows can be told from the others.
-    numbered = materialize(rows.withColumn("_number", F.monotonically_increasing_id()))
-    survivors = (
-        numbered.where(has_key)
-        .groupBy(key)
-        .agg(F.min(order)["_number"].alias("_survivor"), F.count("*").alias("_rows"))
-        .where("_rows > 1")
-    )
-    judged = salted_lookup(numbered, materialize(survivors), key)
-    survives = F.coalesce(F.col("_number") == F.col("_survivor"), F.lit(True))
-    return judged.where(survives).select(columns), judged.where(~survives).select(columns)
+    ]
+
+    def is_first(group: Column) -> Column:
+        return F.row_number().over(Window.partitionBy(key, group).orderBy(*order)) == 1
+
+    own_slice, leads = F.pmod(F.hash("_number"), F.floor(F.sqrt("_rows"))), F.col("_leads")
+    # The leaders meet in the null group, while the other rows stay in their slices.
+    survives = leads & is_first(F.when(~leads, own_slice))
+    ranked = repeats.withColumn("_leads", is_first(own_slice))
+    return ranked.select(*columns, survives.alias("_survives"))
 
 
 @job

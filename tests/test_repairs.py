@@ -6,13 +6,18 @@ import datetime as dt
 import math
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
 from stallworks.cli import main
-from stallworks.quality.repair import KEYS, source_key_repair
+from stallworks.quality import repair
+from stallworks.quality.repair import KEYS, source_key_repair, split_repeats
 from stallworks.quality.restatements import build_differences
+from stallworks.scratch import materialize
 from stallworks.sources.compaction import compact_table, partition_files
-from stallworks.sources.parquet import PartitionedTable
+from stallworks.sources.parquet import PartitionedTable, read_input
 from stallworks.sources.schemas import INPUT_SCHEMAS
-from tests.support import assert_same_rows, duck, files_below, rows_of, write_inputs
+from tests.support import assert_same_rows, duck, files_below, final_plan, rows_of, write_inputs
 
 
 def survivors_and_others(rows: list[tuple]) -> tuple[list[tuple], list[tuple]]:
@@ -52,6 +57,48 @@ def test_one_row_of_each_key_survives_and_every_item_counts_once(
     assert found.count() == len(given.table("stg_order_items"))
 
 
+def test_only_the_rows_of_repeated_keys_are_compared_and_stored(spark, tmp_path, monkeypatch):
+    sellers = [(f"s{number}", "01000", "santos", "SP") for number in range(500)]
+    rows = read_input(spark, write_inputs(tmp_path, sellers=sellers + sellers[:3]), "sellers")
+    stored = []
+    monkeypatch.setattr(repair, "materialize", lambda own: stored.append(own) or materialize(own))
+
+    kept, removed = split_repeats(rows, "seller_id")
+    assert [own.count() for own in stored] == [3, 6]
+    assert "seller_city" not in final_plan(stored[0])
+    assert "hashpartitioning" not in final_plan(kept)
+    assert final_plan(removed).count("FileScan") == 1
+    assert_same_rows(kept, sellers)
+    assert_same_rows(removed, sellers[:3])
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_hot_null_and_empty_keys_are_split_exactly(either_session, monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(F, "xxhash64", lambda key: F.length(key) % 2)
+    texts, numbers = (None, "", "B", "a", "é"), (None, math.nan, math.inf, 1.0)
+    rows = [("hot", text, number) for text in texts for number in numbers] * 20
+    rows += [(None, None, None), (None, "a", 1.0), ("", "a", 1.0), ("twice", None, None)] * 2
+    rows += [("nan", "a", math.nan), ("nan", "a", None), ("tie", None, 1.0), ("tie", "z", None)]
+    rows += [("HOT", None, None), ("hot ", "a", 1.0)]
+    given = either_session.createDataFrame(rows, "id string, t string, d double")
+    for found, expected in zip(split_repeats(given, "id"), survivors_and_others(rows)):
+        assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("rows", [[], [("a", 1), (None, 2), (None, 2)]])
+def test_a_table_without_repeated_keys_stays_whole(either_session, rows):
+    kept, removed = split_repeats(either_session.createDataFrame(rows, "id string, n int"), "id")
+    assert_same_rows(kept, rows)
+    assert removed.isEmpty()
+
+
+def test_of_two_zeros_the_earlier_survives_with_its_sign(either_session):
+    rows = [("a", -0.0), ("a", 0.0), ("b", 0.0), ("b", -0.0)]
+    parts = split_repeats(either_session.createDataFrame(rows, "id string, d double"), "id")
+    assert [str(rows_of(part)) for part in parts] == [str(rows[::2]), str(rows[1::2])]
+
+
 def test_builds_differ_by_values_and_repeats_but_not_by_rounding(either_session):
     same = [("nan", None, math.nan), ("null", None, None), ("inf", "a", math.inf)]
     old = [("rounded", "a", 0.1 + 0.2), ("twice", "a", 1.0), ("gone", "", 1.0), ("big", "a", 1e308)]
